@@ -34,8 +34,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same columns, types and rows, in any order."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """Check for the same columns, types and rows, in any order, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _rows(actual), _rows(expected)
@@ -44,6 +44,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         f"{extra.total()} extra rows, such as {sorted(extra, key=repr)[:3]}; "
         f"{missing.total()} missing rows, such as {sorted(missing, key=repr)[:3]}"
     )
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

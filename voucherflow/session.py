@@ -8,6 +8,8 @@ SESSION_OPTIONS = {
     # Joins on hot keys rely on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A cycle compiles several hundred classes, and a stream needs the same ones for each batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column operation makes plans ten times slower to
     # build, which shows in short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
