@@ -3,6 +3,7 @@
 import io
 import os
 import zipfile
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -119,14 +120,14 @@ def zipped(compression: int = zipfile.ZIP_STORED, **entries: bytes) -> bytes:
     return buffer.getvalue()
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
+def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Add a file to each given table. Tables that don't exist yet are created, issuers filled."""
     for table, schema in SCHEMAS.items():
         place = folder / f"{table}.parquet"
         if table in rows or not place.exists():
             place.mkdir(parents=True, exist_ok=True)
             number = len(list(place.iterdir()))
-            content = rows.get(table, ISSUERS if table == "issuers" else [])
+            content = list(rows.get(table, ISSUERS if table == "issuers" else []))
             file = place / f"part-{number:03d}.parquet"
             pq.write_table(pa.Table.from_pylist(content, to_arrow_schema(schema)), file)
             # Streams take files in the order of their modification times.

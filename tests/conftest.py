@@ -65,3 +65,24 @@ def source(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def configure(spark):
+    """Set session options for one test."""
+    changed = []
+
+    def set_options(options: dict[str, str]) -> None:
+        for key, value in options.items():
+            changed.append((key, spark.conf.get(key)))
+            spark.conf.set(key, value)
+
+    yield set_options
+    for key, value in reversed(changed):
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep Spark from merging a small shuffle into one task, which would hide slicing errors."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -28,7 +28,8 @@ def document_number() -> Column:
 
 def voucher_path() -> Column:
     """The document of a newly issued voucher."""
-    return F.format_string("%1$s/%1$s-%2$02d-%3$s.xml", "ruc", "tipo", document_number())
+    prefix = F.expr("concat(ruc, '/', ruc, '-', lpad(tipo, 2, '0'), '-')")
+    return F.concat(prefix, document_number(), F.lit(".xml"))
 
 
 def void_path(run_date: date) -> Column:

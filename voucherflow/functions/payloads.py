@@ -33,21 +33,21 @@ def payload_text() -> Column:
         END""")
 
 
-def pairs(text: ColumnOrName) -> Column:
-    """The text's (key, value) pairs in order. A key left over at the end has a null value."""
-
-    def without_empty_end(pieces: Column) -> Column:
-        ends_empty = F.element_at(pieces, -1) == ""
-        return F.slice(pieces, 1, F.size(pieces) - ends_empty.cast("int"))
-
-    def paired(pieces: Column) -> Column:
-        keys = F.filter(pieces, lambda _, at: at % 2 == 0)
-        return F.transform(
-            keys,
-            lambda key, at: F.struct(key.alias("key"), F.get(pieces, at * 2 + 1).alias("value")),
-        )
+def pieces(text: ColumnOrName) -> Column:
+    """The text cut at every bar, each piece trimmed. There is no escaping."""
+    return F.transform(F.split(text, r"\|"), strip)
+
+
+def without_empty_end(cut: ColumnOrName) -> Column:
+    """The pieces without the empty one that a closing bar leaves behind."""
+    return F.slice(cut, 1, F.size(cut) - (F.element_at(cut, -1) == "").cast("int"))
+
 
-    return let(let(F.transform(F.split(text, r"\|"), strip), without_empty_end), paired)
+def pairs(cut: ColumnOrName) -> Column:
+    """The pieces as (key, value) pairs in order. A key left over at the end has a null value."""
+    keys = F.filter(cut, lambda _, at: at.bitwiseAND(1) == 0)
+    texts = F.filter(cut, lambda _, at: at.bitwiseAND(1) == 1)
+    return F.arrays_zip(keys.alias("key"), texts.alias("value"))
 
 
 def values(payload_pairs: ColumnOrName, key: str) -> Column:
@@ -60,8 +60,8 @@ def field(payload_pairs: ColumnOrName, key: str) -> Column:
     return F.try_element_at(values(payload_pairs, key), F.lit(-1))
 
 
-def fields(payload_pairs: ColumnOrName) -> Column:
-    """A map from each key to its last value. Sorting keeps this cheap for very long payloads."""
+def as_json(payload_pairs: ColumnOrName) -> Column:
+    """A JSON object of each key's last value. Sorting keeps this cheap for very long payloads."""
 
     def last_of_each_key(entries: Column) -> Column:
         return F.filter(
@@ -69,10 +69,20 @@ def fields(payload_pairs: ColumnOrName) -> Column:
         )
 
     entries = F.transform(
-        payload_pairs,
-        lambda pair, at: F.struct(pair["key"].alias("key"), at.alias("at"), pair.alias("pair")),
+        payload_pairs, lambda pair, at: F.struct(pair["key"].alias("key"), at, pair.alias("pair"))
     )
-    return F.map_from_entries(let(F.sort_array(entries), last_of_each_key)["pair"])
+    return F.to_json(F.map_from_entries(let(F.sort_array(entries), last_of_each_key)["pair"]))
+
+
+def from_json(json: ColumnOrName) -> Column:
+    """The pairs of an object that ``as_json`` wrote.
+
+    Spark's parser refuses a name of over 50,000 characters, which a shifted payload can have. Such
+    an object is read as a list of its names and values instead.
+    """
+    strings = F.regexp_extract_all(json, F.lit(r'"(?:[^"\\]++|\\.)*+"|null'), 0)
+    as_list = F.from_json(F.format_string("[%s]", F.array_join(strings, ",")), "array<string>")
+    return F.coalesce(F.map_entries(F.from_json(json, "map<string,string>")), let(as_list, pairs))
 
 
 def as_money(text: Column) -> Column:

@@ -30,18 +30,21 @@ def envelope(arguments: str) -> Column:
 
 
 def is_complete(body: ColumnOrName) -> Column:
-    """Whether a reply ends with its closing Envelope tag."""
-    closing = rf"</{_PREFIX}Envelope>[{WHITE_SPACE}]*+\z"
-    return F.coalesce(F.regexp_like(body, F.lit(closing)), F.lit(False))
+    """Whether a reply ends with its closing Envelope tag. Only the last tag is looked at."""
+    last_tag = F.substring_index(body, "<", -1)
+    closes = matches(last_tag, f"/{_PREFIX}Envelope>[{WHITE_SPACE}]*+") & F.contains(body, F.lit("<"))
+    return F.coalesce(closes, F.lit(False))
 
 
 def element_text(body: ColumnOrName, name: str) -> Column:
     """The text of the first element of that name, as written; null if there is none.
 
-    Self-closed tags, longer names and the bare word inside a text don't count.
+    Self-closed tags, longer names and the bare word inside a text don't count. Most replies lack
+    most elements, which a plain search for the name finds out faster than the pattern.
     """
-    element = rf"(?s)<{_PREFIX}{name}(?:\s[^>]*+)?(?<!/)>(.*?)</"
-    return F.get(F.regexp_extract_all(body, F.lit(element), 1), 0)
+    element = rf"<{_PREFIX}{name}(?:\s[^>]*+)?(?<!/)>([^<]*+(?:<(?!/)[^<]*+)*+)</"
+    text = F.get(F.regexp_extract_all(body, F.lit(element), 1), 0)
+    return F.when(F.contains(body, F.lit(name)), text)
 
 
 def to_base64(content: ColumnOrName) -> Column:
@@ -52,7 +55,7 @@ def to_base64(content: ColumnOrName) -> Column:
 def from_base64(text: ColumnOrName) -> Column:
     """The bytes of strictly valid, possibly wrapped base64; null for anything else."""
     packed = F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
-    is_valid = (F.octet_length(packed) % 4 == 0) & matches(packed, "[A-Za-z0-9+/]*+={0,2}")
+    is_valid = (F.octet_length(packed) % 4 == 0) & matches(packed, r"[\p{Alnum}+/]*+={0,2}")
     return F.unbase64(F.when(is_valid, packed))
 
 

@@ -1,6 +1,6 @@
 """Checks of the ledger against itself, its amounts and the reply log."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.codes import ERROR, PENDING, REJECTED, SENT, VOID_REQUESTED, VOIDING
 from voucherflow.functions import soap
+from voucherflow.functions.clock import lima_time
 from voucherflow.functions.common import MONEY_TOTAL, first_match, money_sum
 from voucherflow.operators import replies
 from voucherflow.operators.graphs import connected_components
@@ -238,3 +239,27 @@ def unmatched_replies(responses: DataFrame, vouchers: DataFrame, issuers: DataFr
         .select("response_id", "ruc", "operation", "subject", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def late_filings(
+    ledger: DataFrame, responses: DataFrame, today: date, deadline_days: int
+) -> DataFrame:
+    """Invoices that reached their service after the deadline, or are pending and already past it.
+
+    An invoice is filed on the Lima day of the first submission that got through.
+    """
+    filings = (
+        replies.read_replies(responses.where(F.col("operation") == codes.SEND_BILL))
+        .where("succeeded")
+        .groupBy("ruc", "channel", "ruta_xml")
+        .agg(F.to_date(lima_time(F.min("received_at"))).alias("filed_on"))
+    )
+    invoices = ledger.where(f"tipo = {codes.INVOICE} AND channel IS NOT NULL")
+    days_late = f"datediff(coalesce(filed_on, DATE '{today}'), issue_date) - {deadline_days}"
+    return (
+        skew_join(invoices, filings, ["ruc", "channel", "ruta_xml"], "left")
+        .where(f"filed_on IS NOT NULL OR estado_id = {PENDING}")
+        .selectExpr("id", "ruc", "to_date(fecha_emision) AS issue_date", "filed_on", "total")
+        .withColumn("days_late", F.expr(days_late))
+        .where("days_late > 0")
+    )

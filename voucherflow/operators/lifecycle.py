@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.codes import ERROR, REJECTED, SENT, VOIDING
 from voucherflow.functions import paths, soap
+from voucherflow.functions.clock import MICROS_PER_HOUR, period_start
 from voucherflow.functions.common import first_match
-from voucherflow.operators.joins import flag_known, skew_join
+from voucherflow.operators.joins import flag_known, having_key, skew_join
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 
 SHARED_FILE = "shared_file"
+REQUEUED = "requeued"
 
 # The outcomes with which a worker changes a voucher.
-CHANGING_OUTCOMES = ("answered", "sent", SHARED_FILE)
+CHANGING_OUTCOMES = ("answered", "sent", SHARED_FILE, REQUEUED)
 
 # What a voucher is waiting for.
 _BILL = f"operation = '{codes.SEND_BILL}'"
@@ -182,3 +184,22 @@ def undecodable_acknowledgements(answered: DataFrame) -> DataFrame:
 
 def _acknowledged(answered: DataFrame) -> DataFrame:
     return answered.where(f"{_OK} AND operation != '{codes.SEND_SUMMARY}'")
+
+
+def failed_submissions(ledger: DataFrame) -> DataFrame:
+    """Vouchers in error that were never summarised or voided, with the call that sent them."""
+    failed = ledger.where(
+        f"estado_id = {ERROR} AND fecha_anulacion IS NULL AND coalesce(n_ticket, '') = ''"
+    )
+    return failed.withColumns({"operation": F.lit(codes.SEND_BILL), "subject": F.col("ruta_xml")})
+
+
+def requeue(matched: DataFrame, down_hours: DataFrame) -> DataFrame:
+    """Of failed vouchers, those whose call failed while the service was down, pending again."""
+    failures = matched.where(f"NOT {_OK}").withColumn(
+        "hour", period_start("reply.received_at", MICROS_PER_HOUR)
+    )
+    pending = {"estado_id": F.lit(codes.PENDING), "mensaje_error": F.lit("")}
+    return having_key(failures, down_hours, ["channel", "hour"]).withColumns(
+        {**pending, "queue": F.lit("retry"), "outcome": F.lit(REQUEUED)}
+    )

@@ -1,11 +1,17 @@
 """Credit and debit notes, which amend a voucher or another note."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherflow import codes
 from voucherflow.functions import names, payloads
-from voucherflow.functions.common import first_match, matches, translate_code
+from voucherflow.functions.common import (
+    MONEY_TOTAL,
+    first_match,
+    matches,
+    money_sum,
+    translate_code,
+)
 from voucherflow.operators import requests as rq
 from voucherflow.operators.graphs import follow_pointers
 from voucherflow.operators.joins import skew_join
@@ -14,17 +20,18 @@ from voucherflow.sources.schemas import DOCUMENT_KEY
 from voucherflow.sources.scratch import stage
 
 
-def resolve_chains(requests: DataFrame, issuers: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """Per incoming note, the voucher at the end of its chain and the number of steps to it.
+def trace_notes(requests: DataFrame, issuers: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """Each incoming note with ``root``, the voucher at the end of its chain, and the depth of it.
 
     A note's referencia means another incoming note of its issuer if there is one, else a voucher.
     The status is resolved, circular for a chain without end, or dangling for one that breaks off.
     """
     notes = stage(_first_notes(requests, issuers))
-    amended = notes.select("request_id", "empresa_id", "amends").withColumns(
-        names.document_id_parts("amends")
+    amended = (
+        notes.select("request_id", "empresa_id", "amends")
+        .withColumns(names.document_id_parts("amends"))
+        .withColumn("tipo", translate_code("type_code", codes.TIPO_OF_TYPE))
     )
-    amended = amended.withColumn("tipo", translate_code("type_code", codes.TIPO_OF_TYPE))
     known_notes = notes.selectExpr(*DOCUMENT_KEY, "request_id AS target")
     links = skew_join(amended, known_notes, DOCUMENT_KEY, "left")
 
@@ -33,25 +40,56 @@ def resolve_chains(requests: DataFrame, issuers: DataFrame, vouchers: DataFrame)
     chains = follow_pointers(pointers).unionByName(
         last_notes.selectExpr("request_id AS node", "request_id AS target", "0L AS hops")
     )
-    roots = find_vouchers(last_notes, vouchers.select("id", *DOCUMENT_KEY)).selectExpr(
-        "request_id AS target", "voucher.id AS root_id"
+    roots = find_vouchers(last_notes, vouchers.select("id", "total", *DOCUMENT_KEY)).selectExpr(
+        "request_id AS target", "voucher AS root"
     )
-    status = first_match({"circular": "target IS NULL", "dangling": "root_id IS NULL"}, "resolved")
-    return skew_join(chains, roots, ["target"], "left").select(
-        F.col("node").alias("request_id"),
-        status.alias("status"),
-        "root_id",
-        F.expr("if(root_id IS NULL, NULL, int(hops + 1)) AS depth"),
+    status = first_match({"circular": "target IS NULL", "dangling": "root IS NULL"}, "resolved")
+    return (
+        skew_join(chains, roots, ["target"], "left")
+        .select(
+            F.col("node").alias("request_id"),
+            status.alias("status"),
+            "root",
+            F.expr("if(root IS NULL, NULL, int(hops + 1)) AS depth"),
+        )
+        .join(notes.select("request_id", "tipo", "total"), "request_id")
+    )
+
+
+def over_credited(traced: DataFrame) -> DataFrame:
+    """Vouchers whose credit notes exceed their total plus their debit notes, and by how much."""
+
+    def total_of(tipo: int) -> Column:
+        return money_sum(F.expr(f"if(tipo = {tipo}, total, NULL)"))
+
+    excess = f"cast(credit_total - debit_total - voucher_total AS {MONEY_TOTAL})"
+    return (
+        traced.where("root IS NOT NULL")
+        .groupBy("root.id", "root.empresa_id", F.col("root.total").alias("voucher_total"))
+        .agg(
+            F.count("*").alias("n_notes"),
+            total_of(codes.CREDIT_NOTE).alias("credit_total"),
+            total_of(codes.DEBIT_NOTE).alias("debit_total"),
+        )
+        .withColumn("excess", F.expr(excess))
+        .where("excess > 0")
     )
 
 
 def _first_notes(requests: DataFrame, issuers: DataFrame) -> DataFrame:
-    """The first request for each note, with ``amends``: its referencia, if that is well-formed."""
+    """The first request for each note, with its total and, if well-formed, what it ``amends``."""
     posts = rq.valid_posts(requests.where(F.col("endpoint") == codes.ISSUE), issuers)
     typed = posts.withColumn("tipo", translate_code("type_code", codes.TIPO_OF_TYPE))
     notes = rq.with_pairs(typed.where(F.col("tipo").isin(codes.CREDIT_NOTE, codes.DEBIT_NOTE)))
-    amends = payloads.field("pairs", "referencia").alias("amends")
-    firsts = rq.earliest(
-        notes.select(*DOCUMENT_KEY, *rq.ARRIVAL_ORDER, amends), DOCUMENT_KEY, rq.ARRIVAL_ORDER
+    parsed = notes.select(
+        *DOCUMENT_KEY,
+        *rq.ARRIVAL_ORDER,
+        payloads.field("pairs", "referencia").alias("amends"),
+        payloads.field("pairs", "total").alias("total"),
+    )
+    return rq.earliest(parsed, DOCUMENT_KEY, rq.ARRIVAL_ORDER).withColumns(
+        {
+            "amends": F.when(matches("amends", names.DOCUMENT_ID), F.col("amends")),
+            "total": payloads.as_money(F.col("total")),
+        }
     )
-    return firsts.withColumn("amends", F.when(matches("amends", names.DOCUMENT_ID), F.col("amends")))

@@ -27,7 +27,8 @@ def number_rows(
     )
     rows_before = F.coalesce(F.sum("_size").over(_earlier_slices()), F.lit(0))
     shifts = slices.select(*_SLICE_KEY, (rows_before + 1 - F.col("_first")).alias("_shift"))
-    return sliced.join(shifts, _SLICE_KEY).select(
+    # Staged, the shifts have a known size, and are broadcast unless the groups are very many.
+    return sliced.join(stage(shifts), _SLICE_KEY).select(
         *rows.columns, F.expr("_place + _shift").alias(name)
     )
 

@@ -81,12 +81,16 @@ VOID_POLLS = (DIRECT_VOID_POLL, OSE_VOID_POLL)
 POLLS = (SUMMARY_POLL, *VOID_POLLS)
 
 
+def in_any(queues: Sequence[Queue], cutoff: datetime | None) -> str:
+    """The SQL condition for a ledger row to be in at least one of the queues."""
+    return "(" + " OR ".join(queue.holds(cutoff) for queue in queues) + ")"
+
+
 def in_queues(ledger: DataFrame, queues: Sequence[Queue], cutoff: datetime | None) -> DataFrame:
     """One row per voucher and queue that holds it, from a single scan."""
     tags = ", ".join(f"if({queue.holds(cutoff)}, '{queue.name}', NULL)" for queue in queues)
-    in_any = " OR ".join(queue.holds(cutoff) for queue in queues)
     return (
-        ledger.where(in_any)
+        ledger.where(in_any(queues, cutoff))
         .withColumn("queue", F.expr(f"explode(array({tags}))"))
         .where("queue IS NOT NULL")
     )
@@ -108,8 +112,7 @@ def with_call(ledger: DataFrame, queues: Sequence[Queue], cutoff: datetime) -> D
 
 def waiting_for_calls(ledger: DataFrame, queues: Sequence[Queue], cutoff: datetime) -> DataFrame:
     """Only the queues' vouchers, each with the call it waits for."""
-    in_any = " OR ".join(queue.holds(cutoff) for queue in queues)
-    return with_call(ledger.where(in_any), queues, cutoff)
+    return with_call(ledger.where(in_any(queues, cutoff)), queues, cutoff)
 
 
 def cap_per_issuer(queue: DataFrame, cap: int) -> DataFrame:
@@ -188,3 +191,14 @@ def backlog_ageing(ledger: DataFrame, settings: Settings) -> DataFrame:
         F.expr("min(since) AS oldest"),
         money_sum("total").alias("total"),
     )
+
+
+def next_metered_batch(ledger: DataFrame, settings: Settings) -> DataFrame:
+    """The vouchers that the intermediary's next run takes, and how many their issuer has left."""
+    queued = ledger.where(OSE_SUBMIT.holds(settings.ose_cutoff))
+    left_over = F.greatest(F.count("*") - settings.ose_cap, F.lit(0)).alias("n_left_waiting")
+    return (
+        cap_per_issuer(queued, settings.ose_cap)
+        .join(queued.groupBy("empresa_id").agg(left_over), "empresa_id")
+        .select("id", "empresa_id", "ruc", "place", "ruta_xml", "n_left_waiting")
+    )

@@ -10,7 +10,7 @@ from voucherflow.functions import soap
 from voucherflow.functions.common import fingerprint, first_match
 from voucherflow.operators.joins import skew_join
 from voucherflow.operators.queues import Queue
-from voucherflow.sources.schemas import CALL_KEY, SCHEMAS, TICKET_KEY
+from voucherflow.sources.schemas import CALL_KEY, TICKET_KEY
 
 REPLY_ORDER = ("received_at", "response_id")
 
@@ -33,28 +33,37 @@ def subject() -> Column:
 
 def with_elements(responses: DataFrame) -> DataFrame:
     """Add complete, and from complete SOAP bodies fault, message, ose_ticket and cdr_b64."""
-    body = F.when(F.col("complete"), F.col("body"))
-    cdr_b64 = F.when(
-        F.col("operation") == GET_STATUS, soap.element_text(body, "content")
-    ).otherwise(soap.element_text(body, "applicationResponse"))
+
+    def text(name: str) -> Column:
+        return F.when(F.col("complete"), soap.element_text("body", name))
+
+    is_poll = F.col("operation") == GET_STATUS
     return responses.withColumn("complete", soap.is_complete("body")).withColumns(
         {
-            "fault": soap.element_text(body, "faultstring"),
-            "message": soap.element_text(body, "message"),
-            "ose_ticket": soap.element_text(body, "ticket"),
-            "cdr_b64": cdr_b64,
+            "fault": text("faultstring"),
+            "message": text("message"),
+            "ose_ticket": text("ticket"),
+            "cdr_b64": F.when(is_poll, text("content")).otherwise(text("applicationResponse")),
         }
     )
 
 
+def is_readable() -> Column:
+    """Whether a response answers a known operation with a verdict or a whole envelope."""
+    has_answer = (
+        F.when(F.expr(_IS_DIRECT), F.isnotnull("success"))
+        .when(F.col("channel") == OSE, soap.is_complete("body"))
+        .otherwise(False)
+    )
+    return F.expr(f"operation IN {OPERATIONS}") & has_answer
+
+
 def read_replies(responses: DataFrame) -> DataFrame:
     """Bring the replies of both channels into one shape.
 
     Adds subject, readable and the REPLY_FACTS. ``succeeded`` is null for an unreadable reply.
     ``cdr`` holds the acknowledgement: empty if there is none, null if it can't be decoded.
     """
-    readable = f"""operation IN {OPERATIONS} AND CASE channel
-        WHEN '{DIRECT}' THEN success IS NOT NULL WHEN '{OSE}' THEN complete ELSE false END"""
     succeeded = f"""CASE
         WHEN NOT readable THEN NULL
         WHEN {_IS_DIRECT} THEN success
@@ -71,7 +80,7 @@ def read_replies(responses: DataFrame) -> DataFrame:
     )
     return (
         with_elements(responses)
-        .withColumns({"subject": subject(), "readable": F.expr(readable)})
+        .withColumns({"subject": subject(), "readable": is_readable()})
         .withColumns(
             {
                 "succeeded": F.expr(succeeded),
@@ -98,8 +107,7 @@ def deciding_replies(replies: DataFrame) -> DataFrame:
 
 def unreadable_replies(responses: DataFrame) -> DataFrame:
     """The responses that say nothing usable, once each and as they came."""
-    unreadable = read_replies(responses).where("NOT readable")
-    return unreadable.select(*SCHEMAS["responses"].names).dropDuplicates(["response_id"])
+    return responses.where(~is_readable()).dropDuplicates(["response_id"])
 
 
 def ticket_events(responses: DataFrame) -> DataFrame:

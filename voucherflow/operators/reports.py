@@ -4,7 +4,7 @@ Every window here runs over rows that are already reduced to one per day, hour o
 size depends on the calendar and not on the traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherflow import codes
@@ -15,6 +15,10 @@ from voucherflow.operators.joins import skew_join
 from voucherflow.operators.ledger import amount_totals
 from voucherflow.operators.ordering import first_rows
 from voucherflow.sources.schemas import AMOUNT_COLUMNS, TICKET_KEY
+from voucherflow.sources.scratch import stage
+
+# The fewest replies in an hour from which a service is judged to be down.
+MIN_REPLIES = 3
 
 _TOTAL_OF_TIPO = {
     codes.INVOICE: "invoice_total",
@@ -28,7 +32,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def monthly_tax_totals(ledger: DataFrame, amounts: DataFrame) -> DataFrame:
     """Each issuer's filed sales and VAT per month. Credit notes are subtracted."""
 
-    def net(column: str):
+    def net(column: str) -> Column:
         return money_sum(F.expr(f"if(tipo = {codes.CREDIT_NOTE}, -{column}, {column})"))
 
     filed = ledger.where(
@@ -121,12 +125,9 @@ def ticket_turnaround(responses: DataFrame) -> DataFrame:
     )
 
 
-def service_outages(responses: DataFrame, min_replies: int) -> DataFrame:
-    """Runs of consecutive hours in which most of a channel's replies did not succeed.
-
-    An hour with fewer than ``min_replies`` says too little, and ends a run.
-    """
-    per_issuer = (
+def hourly_replies(responses: DataFrame) -> DataFrame:
+    """n_replies and n_bad, those that did not succeed, per channel, hour and ruc."""
+    return (
         replies.read_replies(responses)
         .select(
             "response_id",
@@ -139,16 +140,28 @@ def service_outages(responses: DataFrame, min_replies: int) -> DataFrame:
         .groupBy("channel", "hour", "ruc")
         .agg(F.count("*").alias("n_replies"), F.count_if("is_bad").alias("n_bad"))
     )
-    # Along a run of consecutive hours, the hour less its place among the down hours is constant.
-    place = F.row_number().over(Window.partitionBy("channel").orderBy("hour"))
-    down_hours = (
-        per_issuer.groupBy("channel", "hour")
+
+
+def down_hours(hourly: DataFrame, min_replies: int = MIN_REPLIES) -> DataFrame:
+    """(channel, hour) in which most replies were bad. Fewer than ``min_replies`` say too little."""
+    return (
+        hourly.groupBy("channel", "hour")
         .agg(F.sum("n_replies").alias("n_replies"), F.sum("n_bad").alias("n_bad"))
         .where(f"n_replies >= {min_replies} AND 2 * n_bad > n_replies")
-        .select("channel", "hour", (F.col("hour") - place * MICROS_PER_HOUR).alias("outage"))
+        .select("channel", "hour")
+    )
+
+
+def service_outages(responses: DataFrame, min_replies: int = MIN_REPLIES) -> DataFrame:
+    """Each run of consecutive down hours of a channel, with its replies and the issuers it hit."""
+    hourly = stage(hourly_replies(responses))
+    # Along a run of consecutive hours, the hour less its place among the down hours is constant.
+    place = F.row_number().over(Window.partitionBy("channel").orderBy("hour"))
+    runs = down_hours(hourly, min_replies).withColumn(
+        "outage", F.col("hour") - place * MICROS_PER_HOUR
     )
     return (
-        skew_join(per_issuer, down_hours, ["channel", "hour"])
+        skew_join(hourly, runs, ["channel", "hour"])
         .groupBy("channel", "outage")
         .agg(
             F.expr("timestamp_micros(min(hour)) AS outage_start"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voucherflow import codes
 from voucherflow.functions import names, paths, payloads
-from voucherflow.functions.common import first_match
+from voucherflow.functions.common import first_match, money_sum
 from voucherflow.operators.joins import skew_join
 from voucherflow.operators.ledger import issuer_channel
 
@@ -44,17 +44,14 @@ def with_name_parts(requests: DataFrame) -> DataFrame:
 
 def with_route(named: DataFrame) -> DataFrame:
     """Add the struct route (doc_kind, tipo, wants_pdf, ack); null if the type is unsupported."""
-    choices = " ".join(
-        f"WHEN '{route.channel} {route.endpoint} {route.type_code}' THEN struct("
+    routes = ", ".join(
+        f"'{route.channel} {route.endpoint} {route.type_code}', struct("
         f"'{route.doc_kind}' AS doc_kind, {route.tipo} AS tipo,"
         f" {route.wants_pdf} AS wants_pdf, '{route.ack}' AS ack)"
         for route in codes.ROUTES
     )
-    return (
-        named.withColumn("_asked", F.concat_ws(" ", "channel", "endpoint", "type_code"))
-        .withColumn("route", F.expr(f"if(stem IS NULL, NULL, CASE _asked {choices} END)"))
-        .drop("_asked")
-    )
+    asked = "concat(channel, ' ', endpoint, ' ', type_code)"
+    return named.withColumn("route", F.expr(f"try_element_at(map({routes}), {asked})"))
 
 
 def with_issuer(requests: DataFrame, issuers: DataFrame, prefix: str = "") -> DataFrame:
@@ -65,7 +62,12 @@ def with_issuer(requests: DataFrame, issuers: DataFrame, prefix: str = "") -> Da
 
 def with_pairs(requests: DataFrame) -> DataFrame:
     """Add pairs: the payload's keys and values in order."""
-    return requests.withColumn("pairs", payloads.pairs(payloads.payload_text()))
+    # Each step uses its input several times, so it gets a column rather than an expression.
+    return (
+        requests.withColumn("pairs", payloads.pieces(payloads.payload_text()))
+        .withColumn("pairs", payloads.without_empty_end("pairs"))
+        .withColumn("pairs", payloads.pairs("pairs"))
+    )
 
 
 def rejection(*reasons: str) -> Column:
@@ -134,7 +136,9 @@ def normalize_payloads(requests: DataFrame) -> DataFrame:
 
 def payload_pairs(requests: DataFrame) -> DataFrame:
     """One row per request and pair. is_last marks the pair that counts where a key repeats."""
-    exploded = with_pairs(distinct_requests(requests)).select("request_id", F.posexplode("pairs"))
+    # Before a plain explode Spark would parse each payload again, to see whether it is empty.
+    parsed = with_pairs(distinct_requests(requests))
+    exploded = parsed.select("request_id", F.posexplode_outer("pairs")).where("pos IS NOT NULL")
     pairs = exploded.selectExpr(
         "request_id", "pos + 1 AS pair_no", "col.key AS pair_key", "col.value AS pair_value"
     )
@@ -144,13 +148,8 @@ def payload_pairs(requests: DataFrame) -> DataFrame:
 
 
 def payload_files(parsed: DataFrame) -> DataFrame:
-    """The fields of requests as JSON objects, each under its issuer and staging path."""
-    return parsed.select(
-        "ruc",
-        paths.request_path("json").alias("path"),
-        "request_id",
-        F.to_json("fields").alias("json"),
-    )
+    """The ``json`` of requests, each under its issuer and staging path."""
+    return parsed.select("ruc", paths.request_path("json").alias("path"), "request_id", "json")
 
 
 def first_payload_files(requests: DataFrame, issuers: DataFrame) -> DataFrame:
@@ -159,7 +158,7 @@ def first_payload_files(requests: DataFrame, issuers: DataFrame) -> DataFrame:
         *requests.columns, paths.request_path("json").alias("path")
     )
     firsts = with_pairs(earliest(candidates, ["path"], ARRIVAL_ORDER))
-    return payload_files(firsts.withColumn("fields", payloads.fields("pairs")))
+    return payload_files(firsts.withColumn("json", payloads.as_json("pairs")))
 
 
 def conflicting_resends(requests: DataFrame) -> DataFrame:
@@ -184,3 +183,26 @@ def conflicting_resends(requests: DataFrame) -> DataFrame:
         )
         .where("n_requests > 1")
     )
+
+
+def instalment_schedule(requests: DataFrame, issuers: DataFrame) -> DataFrame:
+    """Per issuer and month, the instalments that fall due on the requested credit sales.
+
+    A resent sale counts once, as first sent. Instalments without a real date have a null month.
+    """
+    posts = valid_posts(requests.where(F.col("endpoint") == codes.CREDIT_SALE), issuers)
+    sales = earliest(
+        with_route(posts).where("route IS NOT NULL"),
+        ["ruc", "type_code", "serie", "correlativo"],
+        ARRIVAL_ORDER,
+    )
+    return (
+        with_pairs(sales)
+        .select("ruc", "request_id", F.inline(payloads.instalments("pairs")))
+        .groupBy("ruc", F.trunc("due_date", "month").alias("due_month"))
+        .agg(
+            F.count_distinct("request_id").alias("n_sales"),
+            F.count("*").alias("n_instalments"),
+            money_sum("amount").alias("amount_due"),
+        )
+    )

@@ -62,6 +62,16 @@ def unmatched_replies(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def late_filings(
+    spark: SparkSession, source: str, settings: Settings = OCTOBER_CLOSE, deadline_days: int = 3
+) -> DataFrame:
+    """Find invoices that were sent too long after their issue date, or are overdue by now."""
+    tables = open_tables(spark, source)
+    return ledger_audits.late_filings(
+        ledger_of(tables), tables["responses"], settings.run_date, deadline_days
+    )
+
+
 def file_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find files that are named but missing or empty, and files that nothing names."""
     tables = open_tables(spark, source)

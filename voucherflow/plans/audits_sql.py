@@ -141,3 +141,18 @@ FULL JOIN (
     FROM vouchers WHERE ruta_cdr <> '' GROUP BY ALL
 ) c USING (path)
 WHERE problem IS NOT NULL"""
+
+LATE_FILINGS = f"""
+WITH {LEDGER}, {REPLIES},
+invoices AS (
+    SELECT *, fecha_emision::DATE AS issue_date, (
+        SELECT make_timestamp(epoch_us(min(received_at)) - 5 * 3600000000)::DATE FROM replies r
+        WHERE r.ruc = v.ruc AND r.channel = v.channel AND r.subject = v.ruta_xml
+          AND operation = 'sendBill' AND succeeded
+    ) AS filed_on
+    FROM ledger v WHERE tipo = 1 AND channel IS NOT NULL
+)
+SELECT id, ruc, issue_date, filed_on, total,
+       (coalesce(filed_on, if(estado_id = 1, DATE '2024-10-31', NULL)) - issue_date - 3)::INTEGER
+           AS days_late
+FROM invoices WHERE days_late > 0"""

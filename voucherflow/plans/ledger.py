@@ -92,3 +92,19 @@ def daily_state_counts(
     return updates.daily_state_counts(
         tables["vouchers"], tables["voucher_updates"], first_day, n_days
     )
+
+
+def compact_warehouse(
+    spark: SparkSession, root: str, settings: Settings = OCTOBER_CLOSE, min_folders: int = 16
+) -> DataFrame:
+    """Rewrite each table that runs and micro-batches have spread over ``min_folders`` or more.
+
+    Nothing is deleted, so earlier versions stay readable. Returns the names of those tables.
+    """
+
+    def compact(tables: Tables) -> Changes:
+        spread = {name: len([*at.folders, *at.patches]) for name, at in tables.layouts.items()}
+        return Changes({name: tables[name] for name in spread if spread[name] >= min_folders})
+
+    published = Warehouse(spark, None, root).run(settings.run_id("compact"), compact)
+    return spark.createDataFrame([(name,) for name in published.outputs], "table string")

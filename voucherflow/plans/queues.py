@@ -30,3 +30,10 @@ def backlog_ageing(
 ) -> DataFrame:
     """Show how much work and money waits per queue and issuer, and how old it is."""
     return queues.backlog_ageing(ledger_of(open_tables(spark, source)), settings)
+
+
+def next_ose_batch(
+    spark: SparkSession, source: str, settings: Settings = OCTOBER_CLOSE
+) -> DataFrame:
+    """Preview what the capped intermediary worker takes next, and what each issuer has left."""
+    return queues.next_metered_batch(ledger_of(open_tables(spark, source)), settings)

@@ -51,3 +51,9 @@ FROM (
     FROM queued WHERE after_cutoff
 )
 GROUP BY ALL"""
+
+NEXT_OSE_BATCH = f"""
+WITH {_QUEUED}
+SELECT id, empresa_id, ruc, (rank() OVER (PARTITION BY empresa_id ORDER BY id))::INTEGER AS place,
+       ruta_xml, greatest(count(*) OVER (PARTITION BY empresa_id) - 80, 0) AS n_left_waiting
+FROM queued WHERE queue = 'ose_submit' AND after_cutoff QUALIFY place <= 80"""

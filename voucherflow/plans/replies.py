@@ -26,7 +26,9 @@ def ticket_turnaround(spark: SparkSession, source: str) -> DataFrame:
     return reports.ticket_turnaround(open_tables(spark, source)["responses"])
 
 
-def service_outages(spark: SparkSession, source: str, min_replies: int = 3) -> DataFrame:
+def service_outages(
+    spark: SparkSession, source: str, min_replies: int = reports.MIN_REPLIES
+) -> DataFrame:
     """Find the periods in which a remote service was failing, and how many issuers they hit."""
     return reports.service_outages(open_tables(spark, source)["responses"], min_replies)
 

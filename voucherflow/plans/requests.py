@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherflow.functions import payloads
 from voucherflow.operators import notes, requests
 from voucherflow.plans.outputs import by_issuer
 from voucherflow.settings import OCTOBER_CLOSE, Settings
@@ -43,8 +44,23 @@ def conflicting_resends(spark: SparkSession, source: str) -> DataFrame:
 
 def resolve_note_chains(spark: SparkSession, source: str) -> DataFrame:
     """Trace each incoming note, through other notes, to the voucher it finally amends."""
+    traced = _traced_notes(open_tables(spark, source))
+    return traced.selectExpr("request_id", "status", "root.id AS root_id", "depth")
+
+
+def over_credited_vouchers(spark: SparkSession, source: str) -> DataFrame:
+    """Find vouchers from which incoming notes would take back more than they are worth."""
+    return notes.over_credited(_traced_notes(open_tables(spark, source)))
+
+
+def _traced_notes(tables: Tables) -> DataFrame:
+    return notes.trace_notes(tables["requests"], tables["issuers"], tables["vouchers"])
+
+
+def instalment_schedule(spark: SparkSession, source: str) -> DataFrame:
+    """Total what each issuer's customers owe on its credit sales, by the month it falls due."""
     tables = open_tables(spark, source)
-    return notes.resolve_chains(tables["requests"], tables["issuers"], tables["vouchers"])
+    return requests.instalment_schedule(tables["requests"], tables["issuers"])
 
 
 def stage_payload_json(
@@ -60,5 +76,5 @@ def stage_payload_json(
         return Changes(upsert={"payloads": by_issuer(files)})
 
     published = Warehouse(spark, source, output).run(settings.run_id("stage_payloads"), store)
-    fields = F.explode(F.from_json("json", "map<string,string>")).alias("field_key", "field_value")
+    fields = F.inline(payloads.from_json("json")).alias("field_key", "field_value")
     return published.written("payloads").select("path", fields, "request_id")

@@ -5,6 +5,8 @@ from voucherflow.plans.shared_sql import (
     PAYLOAD_FIELDS,
     PAYLOAD_PAIRS,
     PAYLOAD_TEXTS,
+    money,
+    total,
 )
 
 ROUTE_REQUESTS = f"""
@@ -78,10 +80,9 @@ WHERE method = 'POST' AND endpoint IN ('issue', 'credit_sale')
   AND ruc IS NOT NULL AND name_ruc IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1"""
 
-RESOLVE_NOTE_CHAINS = f"""
-WITH RECURSIVE {NAMED_REQUESTS}, {PAYLOAD_FIELDS},
+_CHAINS = f"""RECURSIVE {NAMED_REQUESTS}, {PAYLOAD_FIELDS},
 notes AS (
-    SELECT request_id, id AS empresa_id, type_code, serie, correlativo,
+    SELECT request_id, id AS empresa_id, type_code, serie, correlativo, total,
            regexp_extract(referencia, '^([0-9]{{1,2}})-([A-Za-z0-9]+)-([0-9]{{1,18}})$',
                           ['t', 's', 'n']) AS amends
     FROM named JOIN issuers USING (ruc) LEFT JOIN fields USING (request_id)
@@ -104,9 +105,40 @@ ended(request_id, root_id, depth) AS (
     SELECT request_id, voucher_id, 1 FROM pointers WHERE next_id IS NULL
     UNION ALL
     SELECT p.request_id, root_id, depth + 1 FROM pointers p JOIN ended e ON p.next_id = e.request_id
-)
+)"""
+
+RESOLVE_NOTE_CHAINS = f"""
+WITH {_CHAINS}
 SELECT request_id,
        CASE WHEN e.depth IS NULL THEN 'circular' WHEN root_id IS NULL THEN 'dangling'
             ELSE 'resolved' END AS status,
        root_id, if(root_id IS NULL, NULL, e.depth) AS depth
 FROM notes LEFT JOIN ended e USING (request_id)"""
+
+OVER_CREDITED_VOUCHERS = f"""
+WITH {_CHAINS}
+SELECT v.id, v.empresa_id, v.total AS voucher_total, count(*) AS n_notes,
+       {total("if(type_code = 3, n.total, 0)")} AS credit_total,
+       {total("if(type_code = 4, n.total, 0)")} AS debit_total,
+       (credit_total - debit_total - v.total)::DECIMAL(28,2) AS excess
+FROM notes n JOIN ended USING (request_id) JOIN vouchers v ON v.id = root_id
+GROUP BY v.id, v.empresa_id, v.total HAVING excess > 0"""
+
+INSTALMENT_SCHEDULE = f"""
+WITH {NAMED_REQUESTS}, {PAYLOAD_PAIRS},
+sales AS (
+    SELECT * FROM named SEMI JOIN issuers USING (ruc)
+    WHERE method = 'POST' AND endpoint = 'credit_sale'
+      AND channel || type_code IN ('direct1', 'direct2', 'ose1')
+    QUALIFY row_number() OVER (
+        PARTITION BY ruc, type_code, serie, correlativo ORDER BY received_at, request_id) = 1
+),
+instalments AS (
+    SELECT ruc, request_id, regexp_extract(pair_value, '(?s);(.*)', 1) AS amount,
+           try_cast(regexp_extract(pair_value, '^([0-9]{{4}}-[0-9][0-9]-[0-9][0-9])(;|$)', 1)
+                    AS DATE) AS due_date
+    FROM sales JOIN pairs USING (request_id) WHERE pair_key = 'cuota' AND pair_value IS NOT NULL
+)
+SELECT ruc, date_trunc('month', due_date)::DATE AS due_month, count(DISTINCT request_id) AS n_sales,
+       count(*) AS n_instalments, {total(money("amount"))} AS amount_due
+FROM instalments GROUP BY ALL"""

@@ -89,3 +89,8 @@ WITH {_WAITING}
 SELECT ruc, coalesce(c.last_no, 0) AS previous_no, coalesce(n, 0) AS n_voids,
        previous_no + n_voids AS last_no
 FROM void_counters c FULL JOIN (SELECT ruc, count(*) AS n FROM waiting GROUP BY ruc) USING (ruc)"""
+
+FOREIGN_VOID_REQUESTS = f"""
+WITH {accepted_voids("'void', 'void_portal'")}
+SELECT request_id, received_at, ruc, name_ruc AS holder_ruc, voucher_id, total
+FROM screened JOIN vouchers ON id = voucher_id WHERE rejection IS NULL AND ruc <> name_ruc"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.functions import paths
 from voucherflow.functions.common import fingerprint, first_match, is_blank
-from voucherflow.operators import backlog, lifecycle, outbox, queues, replies
+from voucherflow.operators import backlog, lifecycle, outbox, queues, replies, reports
+from voucherflow.operators.joins import having_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inputs import ledger_of
@@ -30,14 +31,12 @@ _IS_CHANGED = f"outcome IN {lifecycle.CHANGING_OUTCOMES}"
 def submit(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Send the files of the queues' vouchers, and settle those that have an answer."""
     due = queues.due_now(ledger_of(tables), taken, settings)
-    artifacts = tables["artifacts"]
-    settled = stage(lifecycle.settle(due, _deciding(tables, taken), artifacts, _applied(tables)))
-    results = settled
+    settled = results = stage(_settle(due, tables, taken))
     if void_queues := [queue.name for queue in taken if queue in queues.VOID_SUBMISSIONS]:
         voids = settled.where(F.col("queue").isin(void_queues))
         reached = stage(lifecycle.fan_out_failures(voids, tables["vouchers"]))
         results = settled.select(*reached.columns).unionByName(reached)
-    changes = _send(settled, artifacts, settings) | _record(results, tables, taken, settings)
+    changes = _send(settled, tables, settings) | _record(results, tables, taken, settings)
     if any(queue.operation == codes.SEND_BILL for queue in taken):
         changes |= _archive(settled)
     return changes
@@ -45,22 +44,33 @@ def submit(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Change
 
 def poll(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Ask about the tickets of the queues' vouchers, and settle those that have an answer."""
-    due = queues.due_now(ledger_of(tables), taken, settings)
-    settled = stage(lifecycle.settle(due, _deciding(tables, taken), applied=_applied(tables)))
+    settled = stage(_settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken))
     return _ask(settled, settings) | _record(settled, tables, taken, settings) | _archive(settled)
 
 
-def _deciding(tables: Tables, taken: Sequence[Queue]) -> DataFrame:
-    responses = replies.for_queues(tables["responses"], taken)
-    return replies.deciding_replies(replies.readable_replies(responses))
+def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
+    """The due vouchers with their outcomes.
 
+    Replies, files and the log hold all history, and a queue is a small part of it. They are cut
+    down to the queue first, so for a short queue they are only scanned, never parsed or shuffled.
+    """
+    due = stage(due)
+    files = applied = None
+    if any(queue.operation != codes.GET_STATUS for queue in taken):
+        files = having_key(tables["artifacts"], due.selectExpr("ruta_xml AS path"), ["path"])
+    if "worker_log" in tables:
+        applied = having_key(tables["worker_log"].where(_IS_CHANGED), due, ["id"])
+    return lifecycle.settle(due, _deciding(due, tables, taken), files, applied)
 
-def _applied(tables: Tables) -> DataFrame | None:
-    return tables["worker_log"].where(_IS_CHANGED) if "worker_log" in tables else None
 
+def _deciding(calls: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
+    responses = replies.for_queues(tables["responses"], taken)
+    awaited = having_key(responses.withColumn("subject", replies.subject()), calls, CALL_KEY)
+    return replies.deciding_replies(replies.readable_replies(awaited))
 
-def _send(checked: DataFrame, artifacts: DataFrame, settings: Settings) -> Changes:
-    requests = outbox.submissions(checked.where("has_file"), artifacts)
+
+def _send(checked: DataFrame, tables: Tables, settings: Settings) -> Changes:
+    requests = outbox.submissions(checked.where("has_file"), tables["artifacts"])
     missing = checked.where("NOT has_file").select("queue", "id", "ruc", "ruta_xml")
     return Changes(
         append={
@@ -181,17 +191,16 @@ def drain_ose_backlog(
     def drain(tables: Tables) -> Changes:
         taken = [queues.OSE_SUBMIT]
         waiting = queues.waiting_for_calls(ledger_of(tables), taken, settings.ose_cutoff)
-        artifacts = tables["artifacts"]
-        if_taken = lifecycle.settle(waiting, _deciding(tables, taken), artifacts, _applied(tables))
-        planned = stage(
-            backlog.plan_runs(if_taken.withColumn("settles", F.expr(_IS_CHANGED)), settings.ose_cap)
-        )
+        if_taken = _settle(waiting, tables, taken).withColumn("settles", F.expr(_IS_CHANGED))
+        if_taken = stage(if_taken)
+        runs = backlog.plan_runs(if_taken.select("empresa_id", "id", "settles"), settings.ose_cap)
+        planned = if_taken.join(stage(runs.select("id", "first_run")), "id")
         outcome = first_match({"starved": "first_run IS NULL", "settled": "settles"}, "blocking")
         state = F.expr(f"if(first_run IS NULL, {codes.PENDING}, estado_id) AS estado_id")
         report = planned.select("id", "empresa_id", outcome.alias("outcome"), "first_run", state)
         settled = planned.where("first_run IS NOT NULL")
         return (
-            _send(settled, artifacts, settings)
+            _send(settled, tables, settings)
             | _record(settled, tables, taken, settings)
             | _archive(settled)
             | Changes(replace={"ose_backlog": report})
@@ -201,6 +210,28 @@ def drain_ose_backlog(
     return warehouse.run(settings.run_id("drain_ose_backlog"), drain)["ose_backlog"]
 
 
+def retry_outage_failures(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
+) -> DataFrame:
+    """Put vouchers whose submission failed during a service outage back into their queue.
+
+    No worker takes a voucher in error, so these would otherwise stay there. Returns each one with
+    the failed reply, which is not applied to it again.
+    """
+
+    def retry(tables: Tables) -> Changes:
+        taken = queues.VOUCHER_SUBMISSIONS
+        failed = stage(lifecycle.failed_submissions(ledger_of(tables)))
+        matched = lifecycle.match_replies(failed, _deciding(failed, tables, taken))
+        down_hours = reports.down_hours(reports.hourly_replies(tables["responses"]))
+        would_be_taken = queues.in_any(taken, settings.ose_cutoff)
+        requeued = stage(lifecycle.requeue(matched, down_hours).where(would_be_taken))
+        return _record(requeued, tables, taken, settings)
+
+    published = Warehouse(spark, source, output).run(settings.run_id("retry_failures"), retry)
+    return published.written("worker_log").select("id", "response_id", "estado_id")
+
+
 def build_submission_outbox(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
 ) -> DataFrame:
@@ -209,8 +240,7 @@ def build_submission_outbox(
     def prepare(tables: Tables) -> Changes:
         taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
         due = queues.due_now(ledger_of(tables), taken, settings)
-        artifacts = tables["artifacts"]
-        return _send(flag_stored_files(due, artifacts), artifacts, settings)
+        return _send(stage(flag_stored_files(due, tables["artifacts"])), tables, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
     return published.written("submission_outbox").drop("empresa_id", "run_at")
@@ -245,7 +275,8 @@ def archive_acknowledgements(
         named = ledger_of(tables).where("ruta_xml != ''")
         waiting = queues.waiting_for_calls(named, taken, settings.ose_cutoff)
         places = waiting.select(*CALL_KEY, paths.acknowledgement_path().alias("cdr_path"))
-        matched = lifecycle.match_replies(places.distinct(), _deciding(tables, taken))
+        places = stage(places.distinct())
+        matched = lifecycle.match_replies(places, _deciding(places, tables, taken))
         answered = stage(matched.where("reply.succeeded"))
         origins = lifecycle.acknowledgements(answered).select("ruc", "path", "response_id")
         return _archive(answered) | Changes(upsert={"acknowledgements": origins})

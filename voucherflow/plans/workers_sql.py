@@ -1,5 +1,6 @@
 """The results of the workers, in DuckDB SQL."""
 
+from voucherflow.plans.replies_sql import SERVICE_OUTAGES
 from voucherflow.plans.shared_sql import LEDGER, REPLIES
 
 _STORED = "coalesce(v.ruta_xml IN (SELECT path FROM artifacts), false)"
@@ -190,3 +191,12 @@ files AS (
 SELECT path, response_id, octet_length(bytes) AS n_bytes, sha256(bytes) AS sha256
 FROM files WHERE octet_length(bytes) > 0
 QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at DESC, response_id DESC) = 1"""
+
+RETRY_OUTAGE_FAILURES = f"""
+WITH {LEDGER}, {REPLIES}
+SELECT id, response_id, 1 AS estado_id
+FROM ledger v JOIN latest r USING (ruc, channel, ruta_xml) JOIN ({SERVICE_OUTAGES}) USING (channel)
+WHERE v.estado_id = 4 AND fecha_anulacion IS NULL AND coalesce(v.n_ticket, '') = ''
+  AND if(channel = 'direct', tipo = 1, fecha_emision >= TIMESTAMP '2024-10-02')
+  AND operation = 'sendBill' AND NOT succeeded
+  AND received_at >= outage_start AND received_at < outage_end"""

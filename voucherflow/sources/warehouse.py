@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.sources.files import Location
-from voucherflow.sources.schemas import UPSERT_KEYS
 from voucherflow.sources.scratch import fresh_folder, workspace
-from voucherflow.sources.tables import PATCH_NO, Layout, Tables, overlay
+from voucherflow.sources.tables import PATCH_NO, Layout, Tables
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +109,7 @@ class Warehouse:
         before = self.latest()
         folder = f"{self.root}/runs/{run_id}/{before.version + 1}-{uuid.uuid4().hex}"
         with workspace(self.spark):
-            after = _write(before, _rewriting(before, job(before), rewrite), folder)
+            after = _write(before, job(before), rewrite, folder)
         return self._publish(run_id, before.version + 1, after)
 
     def run_steps(
@@ -131,14 +130,10 @@ class Warehouse:
         for step, job in steps.items():
             for name, folders in draft.run(step, job, rewrite=()).outputs.items():
                 outputs.setdefault(name, []).extend(folders)
-        after = draft.compact("rewrite", rewrite)
+        after = draft.run("rewrite", lambda now: Changes({name: now[name] for name in rewrite}))
         public = replace(after, layouts=_public(after.layouts), outputs=_public(outputs))
         return self._publish(run_id, number, public)
 
-    def compact(self, run_id: str, names: Collection[str]) -> Tables:
-        """Rewrite tables into one folder each, so that reading them merges nothing."""
-        return self.run(run_id, lambda tables: Changes({name: tables[name] for name in names}))
-
     def _manifest(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{number:010d}.json")
 
@@ -166,35 +161,29 @@ def _public(by_table: Mapping) -> dict:
     return {name: value for name, value in by_table.items() if not name.startswith("_")}
 
 
-def _rewriting(tables: Tables, changes: Changes, names: Collection[str]) -> Changes:
-    """Turn upserts into the named tables into replacements of the whole table."""
-    whole = {
-        name: overlay(tables[name], rows, UPSERT_KEYS[name])
-        for name, rows in changes.upsert.items()
-        if name in names
-    }
-    partial = {name: rows for name, rows in changes.upsert.items() if name not in names}
-    return Changes({**changes.replace, **whole}, changes.append, partial)
-
-
-def _write(before: Tables, changes: Changes, folder: str) -> Tables:
+def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: str) -> Tables:
     """Write all changed tables side by side, and return the view that includes them."""
-    layouts, outputs, writes = dict(before.layouts), {}, []
-    for name, rows in changes.rows().items():
+
+    @inheritable_thread_target(before.spark)
+    def write_table(name: str, rows: DataFrame) -> Layout:
         path = f"{folder}/{name}"
         if name in changes.replace or name not in before:
-            layouts[name] = Layout(rows.schema.jsonValue(), [path])
-        else:
-            old = before.layout(name)
-            old.check_fits(name, rows)
-            if name in changes.append:
-                layouts[name] = replace(old, folders=[*old.folders, path])
-            else:
-                rows = rows.withColumn(PATCH_NO, F.lit(len(old.patches)))
-                layouts[name] = replace(old, patches=[*old.patches, path])
-        outputs[name] = [path]
-        writes.append((inheritable_thread_target(before.spark)(rows.write.parquet), path))
+            rows.write.parquet(path)
+            return Layout(rows.schema.jsonValue(), [path])
+        old = before.layout(name)
+        old.check_fits(name, rows)
+        if name in changes.append:
+            rows.write.parquet(path)
+            return replace(old, folders=[*old.folders, path])
+        rows.withColumn(PATCH_NO, F.lit(len(old.patches))).write.parquet(path)
+        patched = replace(old, patches=[*old.patches, path])
+        if name not in rewrite:
+            return patched
+        replace(before, layouts={name: patched})[name].write.parquet(f"{path}-whole")
+        return Layout(old.schema, [f"{path}-whole"])
+
+    rows = changes.rows()
     with ThreadPoolExecutor() as pool:
-        for pending in [pool.submit(*write) for write in writes]:
-            pending.result()
-    return replace(before, layouts=layouts, outputs=outputs)
+        layouts = dict(zip(rows, pool.map(write_table, rows.keys(), rows.values())))
+    outputs = {name: [f"{folder}/{name}"] for name in rows}
+    return replace(before, layouts={**before.layouts, **layouts}, outputs=outputs)

@@ -42,8 +42,8 @@ class _Flow(NamedTuple):
 
     def watches(self, settings: Settings) -> str:
         """The SQL condition for a voucher to start here. A void needs its document first."""
-        queued = " OR ".join(queue.holds(settings.ose_cutoff) for queue in self.queues)
-        return f"({queued}) AND ({queues.VOID_BUILD.condition}) IS NOT TRUE"
+        queued = queues.in_any(self.queues, settings.ose_cutoff)
+        return f"{queued} AND ({queues.VOID_BUILD.condition}) IS NOT TRUE"
 
 
 _SUBMISSIONS = _Flow("submissions", [queues.VOUCHER_SUBMISSIONS])
