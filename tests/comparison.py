@@ -4,10 +4,12 @@ import importlib
 import importlib.util
 from collections import Counter
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from voucherflow.catalog import ENTRY_POINTS
@@ -24,6 +26,16 @@ def sql_of(function: Callable) -> str | None:
 STATED_IN_SQL = [name for name, function in ENTRY_POINTS.items() if sql_of(function)]
 
 
+def run_selected(request: pytest.FixtureRequest, check: Callable) -> dict[pytest.Item, Future]:
+    """Call ``check`` with the parameters of each selected test that uses the calling fixture.
+
+    On small tables a job spends its time planning on one core, so several run side by side.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {test: pool.submit(check, **test.callspec.params) for test in tests}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:

@@ -23,6 +23,8 @@ def spark(tmp_path_factory, event_log_folder):
             "spark.sql.warehouse.dir": str(scratch / "tables"),
             # No result may depend on the session's time zone, so use an unhelpful one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Made-up rows compress so well that a hot key would not show in its size.
+            "spark.shuffle.compress": "false",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(event_log_folder),
             "spark.eventLog.compress": "false",
@@ -33,10 +35,8 @@ def spark(tmp_path_factory, event_log_folder):
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Small tables never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-                f" -Dderby.system.home={scratch}"
+                f"-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Dderby.system.home={scratch}"
             ),
         },
     )

@@ -2,18 +2,22 @@
 
 import pytest
 
-from tests.comparison import STATED_IN_SQL, assert_matches_sql, sql_of
+from tests.comparison import STATED_IN_SQL, assert_matches_sql, run_selected, sql_of
 from voucherflow.catalog import ENTRY_POINTS
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    entry_point = ENTRY_POINTS[name]
-    result = entry_point(spark, awkward_tables)
-    assert assert_matches_sql(result, sql_of(entry_point), awkward_tables) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables, sample_tables):
+    def compare(name: str, tables: str) -> int:
+        folder = awkward_tables if tables == "awkward" else sample_tables(tables)
+        entry_point = ENTRY_POINTS[name]
+        return assert_matches_sql(entry_point(spark, folder), sql_of(entry_point), folder)
+
+    return run_selected(request, compare)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_tables, name):
-    entry_point, folder = ENTRY_POINTS[name], sample_tables("sf0.01")
-    assert assert_matches_sql(entry_point(spark, folder), sql_of(entry_point), folder) > 0
+def test_result_matches_sql(comparisons, request, name, tables):
+    n_rows = comparisons[request.node].result()
+    assert n_rows > 0

@@ -64,6 +64,7 @@ class Tables:
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     outputs: Mapping[str, Sequence[str]] = field(default_factory=dict)
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
         if name in self.substitutes or name in self.layouts:
@@ -73,15 +74,12 @@ class Tables:
         return Location(self.spark, f"{self.source}/{name}.parquet").exists()
 
     def __getitem__(self, name: str) -> DataFrame:
+        """A table. Its files are listed once, so a job sees the same rows each time it asks."""
         if name in self.substitutes:
             return self.substitutes[name]
-        layout = self.layout(name)
-        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
-        if layout.patches:
-            return self._patched(rows, layout, UPSERT_KEYS[name])
-        if name in PER_ISSUER_TABLES and self._size(layout) <= BROADCAST_BYTES:
-            return F.broadcast(rows)
-        return rows
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None if nothing has created it yet."""
@@ -102,6 +100,15 @@ class Tables:
             raise KeyError(f"no job has written table {name} yet")
         return Layout(SCHEMAS[name].jsonValue(), [source_path(self.spark, self.source, name)])
 
+    def _open(self, name: str) -> DataFrame:
+        layout = self.layout(name)
+        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
+        if layout.patches:
+            return self._patched(rows, layout, UPSERT_KEYS[name])
+        if name in PER_ISSUER_TABLES and self._size(layout) <= BROADCAST_BYTES:
+            return F.broadcast(rows)
+        return rows
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
