@@ -14,6 +14,9 @@ from tests.builders import envelope, issuer, zipped
 RUCS = [f"2000000000{n}" for n in range(1, 7)]
 STRANGER = "20999999999"
 ISSUER_IDS = [1] * 6 + [2] * 6 + [3, 3, 4, 5, 6, 99]
+ENDPOINTS = ["issue", "issue", "credit_sale", "void", "void_portal"]
+OPERATIONS = ["sendBill", "sendSummary", "getStatus"]
+FIRST_CALL = datetime(2024, 10, 30, tzinfo=UTC)
 SERIES = ["F001"] * 6 + ["f001", "B1"]
 
 TEXTS = [
@@ -21,7 +24,7 @@ TEXTS = [
     "",
     " \t",
     " D'Ñu & \"Co\" <S.A.> ",
-    "a\x01b\r\nc￾",
+    "a\x01b\r\nc\ufffe",
     "& &  &amp; ]]>",
     "Árbol\xa0\U0001f600 ",
     "null",
@@ -167,7 +170,7 @@ def _voucher(random: Random, id: int, empresa_id: int | None = None) -> dict:
         "mensaje_error": mensaje_error,
         "n_ticket": random.choice([None, random.choice(TICKETS), random.choice(TICKETS)]),
         "ruta_xml": _path(random, ruc),
-        "ruta_cdr": random.choice([None, "", f"{ruc}/R-1.zip", f"{ruc}/R-2.zip", _path(random, ruc)]),
+        "ruta_cdr": random.choice([None, "", f"{ruc}/R-{id % 2 + 1}.zip", _path(random, ruc)]),
     }
 
 
@@ -201,17 +204,18 @@ def _payload(random: Random) -> bytes:
 
 
 def _request(random: Random, request_id: int) -> dict:
-    endpoint = _mostly(random, random.choice(["issue", "issue", "credit_sale", "void", "void_portal"]), "Issue", "issue")
+    endpoint = _mostly(random, random.choice(ENDPOINTS), "Issue", "issue")
     ruc = random.choice([RUCS[0], RUCS[1], random.choice(RUCS)])
     is_note = endpoint == "issue" and random.random() < 0.5
-    document = _document_id(random, *((["3", "04"], 12) if is_note else (["1", "01", "02", "3"], 70)))
+    types, n_numbers = (["3", "04"], 12) if is_note else (["1", "01", "02", "3"], 70)
+    document = _document_id(random, types, n_numbers)
     prefix = _mostly(random, "A-" if "void" in endpoint else "", "", "A-", "7b-")
     name = f"{prefix}{_mostly(random, ruc, RUCS[0], STRANGER)}-{document}.txt"
     payload = _payload(random)
     cut = random.choice([len(payload), len(payload), random.randint(0, len(payload))])
     return {
         "request_id": request_id,
-        "received_at": _instant(random, datetime(2024, 10, 30, tzinfo=UTC), 400),
+        "received_at": _instant(random, FIRST_CALL, 400),
         "channel": _mostly(random, random.choice(["direct", "ose"]), "OSE", "direct"),
         "endpoint": endpoint,
         "method": _mostly(random, "POST", "GET", "post", "POST"),
@@ -232,8 +236,8 @@ def _body(random: Random) -> str | None:
     ]
     parts = random.sample(answers, random.randrange(4)) + random.sample(FRAGMENTS, 2)
     body = envelope("".join(random.sample(parts, len(parts))))
-    odd = (None, "", "<html>502</html>", body[:-3], body + " \r\n", body + ".", "<ticket></Envelope>")
-    return _mostly(random, body, *odd)
+    other_bodies = (None, "", "<html>502</html>", "<ticket></Envelope>", "/Envelope>")
+    return _mostly(random, body, body[:-3], body + " \r\n", body + ".", *other_bodies)
 
 
 def _response(random: Random, response_id: int) -> dict:
@@ -241,10 +245,10 @@ def _response(random: Random, response_id: int) -> dict:
     codes = ["0", "0", "000", "2000", "03999", "1999", "4000", "0\n", " 0", "", None, "0" * 30]
     return {
         "response_id": response_id,
-        "received_at": _instant(random, datetime(2024, 10, 30, tzinfo=UTC), random.choice([9, 900])),
+        "received_at": _instant(random, FIRST_CALL, random.choice([9, 900])),
         "ruc": _mostly(random, RUCS[issuer_no], STRANGER, RUCS[0]),
         "channel": _mostly(random, ["direct", "ose"][issuer_no % 2], "direct", "ose", "other"),
-        "operation": _mostly(random, random.choice(["sendBill", "sendSummary", "getStatus"]), "ping"),
+        "operation": _mostly(random, random.choice(OPERATIONS), "ping"),
         "ruta_xml": _path(random, RUCS[issuer_no]),
         "n_ticket": random.choice(TICKETS),
         "body": _body(random),
@@ -263,10 +267,12 @@ def _content(random: Random, path: str) -> bytes:
         return _mostly(random, f"<{tag}>{text}</{tag}>", "", f"<{tag}/>", f"<{tag}> {text}</{tag}>")
 
     def line() -> str:
-        return element("Numero", f"F001-{random.randrange(40)}") + element("Total", "118", "0.0", "x")
+        number = f"F001-{random.randrange(40)}"
+        return element("Numero", number) + element("Total", "118", "0.0", "x")
 
     if "-RC-" in path:
-        root, children = "Resumen", "".join(f"<Linea>{line()}</Linea>" for _ in range(random.randrange(90)))
+        root = "Resumen"
+        children = "".join(f"<Linea>{line()}</Linea>" for _ in range(random.randrange(90)))
     elif "/R-" in path:
         root = "Constancia"
         children = element("Codigo", "0", "2500", "98") + element("Nota", "a &amp; é") * 2
@@ -274,8 +280,10 @@ def _content(random: Random, path: str) -> bytes:
         root, children = "Documento", line() + line()
     xml = f'<?xml version="1.0" encoding="UTF-8"?><{root}>{children}</{root}>'.encode()
     if path.endswith(".zip"):
-        packed = zipped(random.choice([ZIP_STORED, ZIP_DEFLATED]), a_txt=b"", b_xml=xml, c_xml=b"<c/>")
-        return _mostly(random, packed, xml, packed[:-9], zipped(a_txt=xml), packed.replace(b"F0", b"G0"))
+        method = random.choice([ZIP_STORED, ZIP_DEFLATED])
+        packed = zipped(method, a_txt=b"", b_xml=xml, c_xml=b"<c/>")
+        damaged = (xml, packed[:-9], zipped(a_txt=xml), packed.replace(b"F0", b"G0"))
+        return _mostly(random, packed, *damaged)
     return _mostly(random, xml, b"", xml[:-4], xml + b"x", b"<Otro/>")
 
 

@@ -29,7 +29,8 @@ def later(minutes: int, **changes) -> Settings:
 
 
 def issuer(id: int, ruc: str, tipo_empresa_id: int | None, **changes) -> dict:
-    return {"id": id, "ruc": ruc, "tipo_empresa_id": tipo_empresa_id, "razon_social": "ÑU & CO"} | changes
+    identity = {"id": id, "ruc": ruc, "tipo_empresa_id": tipo_empresa_id}
+    return identity | {"razon_social": "ÑU & CO"} | changes
 
 
 ISSUERS = [issuer(DIRECT_ID, DIRECT_RUC, 2), issuer(OSE_ID, OSE_RUC, 1)]

@@ -10,7 +10,7 @@ from voucherflow.plans.intake import intake_credit_sales, intake_issue_requests
 
 
 def test_an_accepted_request_becomes_a_voucher_with_all_its_files(spark, source, output):
-    sent = request(1, "02-B001-007", texto="total|1|total|5.90|nombre_cliente|Ñu|".encode("latin-1"))
+    sent = request(1, "02-B001-007", texto="total|1|total|5.90|caja|Ñu|".encode("latin-1"))
     intake_issue_requests(spark, source(requests=[sent, sent], vouchers=[voucher(4)]), output)
 
     tables = open_tables(spark, output)
@@ -22,7 +22,7 @@ def test_an_accepted_request_becomes_a_voucher_with_all_its_files(spark, source,
     stem = f"{DIRECT_RUC}/{DIRECT_RUC}-02-B001-007"
     assert rows_of(tables["pdf_queue"], "voucher_id", "path") == [(5, f"{stem}.pdf")]
     [(path, payload)] = rows_of(tables["payloads"], "path", "json")
-    assert (path, json.loads(payload)) == (f"{stem}.json", {"total": "5.90", "nombre_cliente": "Ñu"})
+    assert (path, json.loads(payload)) == (f"{stem}.json", {"total": "5.90", "caja": "Ñu"})
     assert rows_of(audits.file_reference_audit(spark, output), "first_voucher_id") == [(4,)]
     assert audits.stored_document_audit(spark, output).isEmpty()
 
@@ -45,7 +45,8 @@ def test_rejects_are_kept_whole_with_their_reason(spark, source, output):
     ]
     intake_issue_requests(spark, source(requests=sent, vouchers=[voucher(9)]), output)
     reasons = ["wrong_method", "unknown_issuer", "bad_name", "unsupported_type", *["repeated"] * 2]
-    assert rows_of(open_tables(spark, output)["rejected_requests"], "request_id", "reason", "texto") == [
+    rejected = open_tables(spark, output)["rejected_requests"]
+    assert rows_of(rejected, "request_id", "reason", "texto") == [
         (row["request_id"], reason, row["texto"]) for row, reason in zip(sent, reasons)
     ]
 

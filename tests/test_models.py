@@ -51,7 +51,8 @@ def test_the_forecast_learns_a_weekly_pattern_and_never_sees_the_future(spark, s
     ledger = [voucher(id, fecha_emision=day) for id, day in enumerate(saturdays * 10)]
     future = [voucher(-id, empresa_id=id, fecha_emision=datetime(2024, 10, 25)) for id in (1, 2)]
     folder = source(vouchers=[*ledger, *future, voucher(-3, fecha_emision=None)])
-    week = rows_of(models.forecast_daily_volume(spark, folder), "forecast_date", "actual", "forecast", "baseline")
+    result = models.forecast_daily_volume(spark, folder)
+    week = rows_of(result, "forecast_date", "actual", "forecast", "baseline")
     _, actual, forecast, baseline = zip(*week)
     assert actual == (1, 0, 0, 0, 0, 0, 0)
     assert forecast == pytest.approx((0, 10, 0, 0, 0, 0, 0))

@@ -80,6 +80,6 @@ def test_planned_runs_equal_running_the_queue_dry(spark, many_partitions, cap):
         for issuer, share in enumerate(shares)
     }
     rows = [(issuer, *entry) for issuer, queue in queues.items() for entry in queue.items()]
-    planned = plan_runs(spark.createDataFrame(rows, "empresa_id long, id long, settles boolean"), cap)
+    queued = spark.createDataFrame(rows, "empresa_id long, id long, settles boolean")
     expected = [entry for queue in queues.values() for entry in _first_runs(queue, cap).items()]
-    assert rows_of(planned, "id", "first_run") == expected
+    assert rows_of(plan_runs(queued, cap), "id", "first_run") == expected

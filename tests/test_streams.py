@@ -71,7 +71,8 @@ def test_a_poll_reply_waits_for_its_ticket(spark, source, output):
         return rows_of(lifecycle.stream_ticket_lifecycle(spark, folder, output), "mensaje_error")
 
     poll = reply(2, operation="getStatus", n_ticket="T")
-    folder = source(vouchers=[voucher(1, estado_id=5)], responses=[poll, poll | {"response_id": 3, "success": None}])
+    unreadable = poll | {"response_id": 3, "success": None}
+    folder = source(vouchers=[voucher(1, estado_id=5)], responses=[poll, unreadable])
     assert state() == [(None,)]
     source(responses=[reply(1, operation="sendSummary", reply_ticket="T")])
     assert state() == [("Anulacion Aceptada",)]
@@ -93,7 +94,8 @@ def test_a_late_request_joins_two_bursts(spark, source, output):
         return request(minutes, received_at=NOON + timedelta(minutes=minutes))
 
     def bursts() -> list[tuple]:
-        return rows_of(monitors.stream_request_bursts(spark, folder, output), "n_requests", "n_names")
+        result = monitors.stream_request_bursts(spark, folder, output)
+        return rows_of(result, "n_requests", "n_names")
 
     folder = source(requests=[at(0), at(10)])
     assert bursts() == [(1, 1), (1, 1)]

@@ -97,8 +97,9 @@ def test_compaction_keeps_the_rows(spark, warehouse):
 
 
 def test_rows_that_do_not_fit_their_table_are_refused(warehouse):
+    without_total = warehouse.latest()["vouchers"].drop("total")
     with pytest.raises(SchemaMismatch, match="column total is missing"):
-        warehouse.run("run", lambda now: Changes(append={"vouchers": now["vouchers"].drop("total")}))
+        warehouse.run("run", lambda now: Changes(append={"vouchers": without_total}))
 
 
 def test_a_source_with_a_missing_or_mistyped_column_fails_clearly(spark, source):

@@ -69,7 +69,9 @@ def test_the_intermediary_takes_its_cap_from_the_cutoff_on(spark, source, output
         4: "<faultstring>a &amp; b</faultstring><applicationResponse>UEs=</applicationResponse>",
     }
     folder = source(
-        vouchers=[voucher(id, empresa_id=OSE_ID, fecha_emision=at) for id, at in enumerate(issued, 1)],
+        vouchers=[
+            voucher(id, empresa_id=OSE_ID, fecha_emision=at) for id, at in enumerate(issued, 1)
+        ],
         responses=[ose_reply(id, text, ruta_xml=path(id)) for id, text in fragments.items()],
         artifacts=[stored(path(id)) for id in range(1, 6)],
     )
@@ -79,7 +81,8 @@ def test_the_intermediary_takes_its_cap_from_the_cutoff_on(spark, source, output
     expected = [(2, 3, ""), (3, 3, ""), (4, 4, "a &amp; b")]
     assert rows_of(result, "id", "estado_id", "mensaje_error") == expected
     tables = open_tables(spark, output)
-    assert rows_of(tables.written("artifacts"), "path", "content") == [(f"{OSE_RUC}/R-2.xml", b"PK")]
+    archived = rows_of(tables.written("artifacts"), "path", "content")
+    assert archived == [(f"{OSE_RUC}/R-2.xml", b"PK")]
     assert rows_of(tables["undecodable_acknowledgements"], "response_id") == [(3,)]
 
 

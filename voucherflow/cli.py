@@ -20,7 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     entry_point = ENTRY_POINTS[options.pop("name")]
     result_folder = options.pop("result", None)
     if _takes(entry_point, "settings"):
-        given = {field.name: options.pop(field.name) for field in fields(Settings) if field.name in options}
+        names = options.keys() & {field.name for field in fields(Settings)}
+        given = {name: options.pop(name) for name in names}
         options["settings"] = Settings(**{"run_at": datetime.now(UTC), **given})
 
     logging.basicConfig(format="%(asctime)s %(message)s")

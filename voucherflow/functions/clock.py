@@ -13,14 +13,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
-def wall_clock(moment: datetime) -> Column:
-    """A literal that compares with the ledger's times."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ')}'")
-
-
 def lima_time(instant: ColumnOrName) -> Column:
     """What the clocks in Lima show at an instant."""
-    epoch = wall_clock(datetime.fromtimestamp(0, LIMA))
+    epoch = F.expr(f"TIMESTAMP_NTZ '{datetime.fromtimestamp(0, LIMA):%Y-%m-%d %H:%M:%S}'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 

@@ -31,9 +31,8 @@ def envelope(arguments: str) -> Column:
 
 def is_complete(body: ColumnOrName) -> Column:
     """Whether a reply ends with its closing Envelope tag. Only the last tag is looked at."""
-    last_tag = F.substring_index(body, "<", -1)
-    closes = matches(last_tag, f"/{_PREFIX}Envelope>[{WHITE_SPACE}]*+") & F.contains(body, F.lit("<"))
-    return F.coalesce(closes, F.lit(False))
+    closes = matches(F.substring_index(body, "<", -1), f"/{_PREFIX}Envelope>[{WHITE_SPACE}]*+")
+    return F.coalesce(closes & F.contains(body, F.lit("<")), F.lit(False))
 
 
 def element_text(body: ColumnOrName, name: str) -> Column:

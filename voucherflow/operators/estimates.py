@@ -35,7 +35,7 @@ def distinct_customers(vouchers: DataFrame) -> DataFrame:
     monthly = identified.groupBy("empresa_id", month).agg(
         F.count("*").alias("n_vouchers"), F.hll_sketch_agg(customer, HLL_PRECISION).alias("sketch")
     )
-    period = "explode(array(date_format(cast(month AS timestamp_ntz), 'yyyy-MM'), 'all'))"
+    period = "explode(array(date_format(month, 'yyyy-MM'), 'all'))"
     return (
         monthly.withColumn("period", F.expr(period))
         .groupBy("empresa_id", "period")

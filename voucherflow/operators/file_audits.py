@@ -131,7 +131,8 @@ def reconcile_summaries(
         "sum(n_vouchers) AS n_vouchers",
         *[f"if(bool_and(readable), {value}, NULL) AS {name}" for name, value in findings.items()],
     )
-    return per_file.where("readable IS NOT NULL").select("path", "n_vouchers", "readable", *findings)
+    stored = per_file.where("readable IS NOT NULL")
+    return stored.select("path", "n_vouchers", "readable", *findings)
 
 
 def hidden_rejections(ledger: DataFrame, artifacts: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def daily_volume(vouchers: DataFrame, first_day: date, last_day: date) -> DataFr
     )
 
 
-def forecast_volume(vouchers: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
+def forecast_volume(
+    vouchers: DataFrame, first_day: date, last_day: date, horizon: int
+) -> DataFrame:
     """Learn from ``first_day`` to ``last_day`` and forecast the ``horizon`` days after it.
 
     Beside each forecast stand the issuer's plain mean as a baseline, and the actual volume.

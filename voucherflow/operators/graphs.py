@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of (a, b) links with the lowest node they are connected to.
 
     Returns (node, component) for every node that is linked to another. Each pass hooks nodes
-    onto their lowest neighbour and contracts the resulting trees, which at least halves the
+    onto their lowest neighbour and collapses the resulting trees, which at least halves the
     graph every second pass.
     """
     edges = _distinct_edges(links)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always able to split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
@@ -38,3 +40,12 @@ def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among ``keys``, which holds each once."""
     flagged = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
     return flagged.withColumn(flag, F.isnotnull(flag))
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, ahead of work that is costly for their size.
+
+    Adaptive execution goes by bytes, and would leave such work to too few tasks.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, unique_key)

@@ -181,7 +181,7 @@ def linked_groups(vouchers: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("file").alias("n_files")
     )
-    return skew_join(members, groups, ["group_id"]).select("id", "group_id", "group_size", "n_files")
+    return skew_join(members, groups, ["group_id"]).select("id", *groups.columns)
 
 
 def invoice_status_drift(ledger: DataFrame, responses: DataFrame) -> DataFrame:

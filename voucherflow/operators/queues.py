@@ -107,7 +107,8 @@ def with_call(ledger: DataFrame, queues: Sequence[Queue], cutoff: datetime) -> D
         f" {'n_ticket' if queue.operation == GET_STATUS else 'ruta_xml'} AS subject)"
         for queue in queues
     )
-    return ledger.withColumn("call", F.expr(f"CASE {choices} END")).select(*ledger.columns, "call.*")
+    call = F.expr(f"CASE {choices} END")
+    return ledger.withColumn("call", call).select(*ledger.columns, "call.*")
 
 
 def waiting_for_calls(ledger: DataFrame, queues: Sequence[Queue], cutoff: datetime) -> DataFrame:
@@ -176,10 +177,10 @@ def backlog_ageing(ledger: DataFrame, settings: Settings) -> DataFrame:
 
     A void has waited since it was asked for, anything else since it was issued.
     """
-    is_void = F.col("estado_id").isin(codes.VOID_REQUESTED, codes.VOIDING)
+    is_void = f"estado_id IN ({codes.VOID_REQUESTED}, {codes.VOIDING})"
     queued = (
         in_queues(ledger, REPORTED_QUEUES, settings.ose_cutoff)
-        .withColumn("since", F.when(is_void, ledger.fecha_anulacion).otherwise(ledger.fecha_emision))
+        .withColumn("since", F.expr(f"if({is_void}, fecha_anulacion, fecha_emision)"))
         .withColumn("age", F.datediff(F.lit(settings.run_date), F.to_date("since")))
     )
     return queued.groupBy("queue", "empresa_id").agg(

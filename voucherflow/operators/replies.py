@@ -22,7 +22,8 @@ _IS_DIRECT = f"channel = '{DIRECT}'"
 
 def for_queues(responses: DataFrame, queues: Sequence[Queue]) -> DataFrame:
     """The responses on the channels and operations that the queues wait for."""
-    wanted = (f"channel = '{queue.channel}' AND operation = '{queue.operation}'" for queue in queues)
+    calls = sorted({(queue.channel, queue.operation) for queue in queues})
+    wanted = [f"channel = '{channel}' AND operation = '{name}'" for channel, name in calls]
     return responses.where(" OR ".join(wanted))
 
 

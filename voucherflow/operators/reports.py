@@ -35,11 +35,10 @@ def monthly_tax_totals(ledger: DataFrame, amounts: DataFrame) -> DataFrame:
     def net(column: str) -> Column:
         return money_sum(F.expr(f"if(tipo = {codes.CREDIT_NOTE}, -{column}, {column})"))
 
-    filed = ledger.where(
-        f"estado_id = {codes.SENT} AND tipo IN {tuple(_TOTAL_OF_TIPO)} AND fecha_emision IS NOT NULL"
-    )
+    filed = ledger.where(f"estado_id = {codes.SENT} AND tipo IN {tuple(_TOTAL_OF_TIPO)}")
     return (
-        filed.join(amount_totals(amounts), "id", "left")
+        filed.where("fecha_emision IS NOT NULL")
+        .join(amount_totals(amounts), "id", "left")
         .groupBy("ruc", F.trunc(F.to_date("fecha_emision"), "month").alias("issue_month"))
         .agg(
             F.count("*").alias("n_vouchers"),

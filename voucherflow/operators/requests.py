@@ -98,7 +98,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
 def check_issuers(requests: DataFrame, issuers: DataFrame) -> DataFrame:
     """Per request, whether its sender is known, named in it and calling on its own channel."""
     senders = issuers.select(
-        "ruc", F.col("id").alias("empresa_id"), "razon_social", issuer_channel().alias("own_channel")
+        "ruc", F.expr("id AS empresa_id"), "razon_social", issuer_channel().alias("own_channel")
     )
     named = with_issuer(with_name_parts(distinct_requests(requests)), issuers, "name_")
     status = F.coalesce(

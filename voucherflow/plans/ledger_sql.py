@@ -11,7 +11,8 @@ SELECT id, empresa_id, ruc, channel, tipo, serie, correlativo, fecha_emision, to
 FROM ledger LEFT JOIN amounts ON comprobante_id = id GROUP BY ALL"""
 
 LAST_WRITTEN_VALUES = ", ".join(
-    f"coalesce(last(u.{name} ORDER BY seq) FILTER (u.{name} IS NOT NULL), any_value(v.{name})) {name}"
+    f"""coalesce(last(u.{name} ORDER BY seq) FILTER (u.{name} IS NOT NULL), any_value(v.{name}))
+        AS {name}"""
     for name in "estado_id mensaje_error n_ticket ruta_xml ruta_cdr fecha_anulacion".split()
 )
 

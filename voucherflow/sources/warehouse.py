@@ -164,7 +164,6 @@ def _public(by_table: Mapping) -> dict:
 def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: str) -> Tables:
     """Write all changed tables side by side, and return the view that includes them."""
 
-    @inheritable_thread_target(before.spark)
     def write_table(name: str, rows: DataFrame) -> Layout:
         path = f"{folder}/{name}"
         if name in changes.replace or name not in before:
@@ -182,8 +181,12 @@ def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: s
         replace(before, layouts={name: patched})[name].write.parquet(f"{path}-whole")
         return Layout(old.schema, [f"{path}-whole"])
 
-    rows = changes.rows()
+    # Each thread gets its own copy of the caller's job group, so that cancelling reaches it.
     with ThreadPoolExecutor() as pool:
-        layouts = dict(zip(rows, pool.map(write_table, rows.keys(), rows.values())))
-    outputs = {name: [f"{folder}/{name}"] for name in rows}
+        writes = {
+            name: pool.submit(inheritable_thread_target(before.spark)(write_table), name, rows)
+            for name, rows in changes.rows().items()
+        }
+    layouts = {name: write.result() for name, write in writes.items()}
+    outputs = {name: [f"{folder}/{name}"] for name in writes}
     return replace(before, layouts={**before.layouts, **layouts}, outputs=outputs)

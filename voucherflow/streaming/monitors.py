@@ -55,7 +55,8 @@ def stream_reply_health(
     verdicts = replies.read_replies(read_stream(warehouse, "responses", settings)).select(
         "response_id", "received_at", "channel", "operation", "succeeded"
     )
-    return drain(warehouse, "reply_health", first_arrivals(verdicts), _count_replies)["reply_health"]
+    tables = drain(warehouse, "reply_health", first_arrivals(verdicts), _count_replies)
+    return tables["reply_health"]
 
 
 def _bursts(activity: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def _bursts(activity: DataFrame) -> DataFrame:
     slots = (
         activity.groupBy("ruc", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("pause", pause)
-        .select("ruc", "slot", F.count_if(F.col("pause") > BURST_PAUSE).over(in_time).alias("burst"))
+        .withColumn("starts_burst", pause > BURST_PAUSE)
+        .select("ruc", "slot", F.count_if("starts_burst").over(in_time).alias("burst"))
     )
     return (
         skew_join(activity, slots, ["ruc", "slot"])
@@ -118,8 +119,9 @@ def stream_request_bursts(
     """
     warehouse = Warehouse(spark, source, output)
     requests = read_stream(warehouse, "requests", settings).where("ruc IS NOT NULL")
-    calls = first_arrivals(requests.select("request_id", "received_at", "ruc", "endpoint", "nombre"))
-    return drain(warehouse, "request_bursts", calls, _revise_bursts)["request_bursts"]
+    calls = requests.select("request_id", "received_at", "ruc", "endpoint", "nombre")
+    tables = drain(warehouse, "request_bursts", first_arrivals(calls), _revise_bursts)
+    return tables["request_bursts"]
 
 
 def _watch_tickets(tables: Tables, batch: DataFrame) -> Changes:
