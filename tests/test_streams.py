@@ -6,7 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_rows
-from tests.builders import NOON, amount, receipt, reply, request, rows_of, void_request, voucher
+from tests.builders import (
+    NOON,
+    amount,
+    later,
+    receipt,
+    reply,
+    request,
+    rows_of,
+    void_request,
+    voucher,
+)
 from tests.comparison import assert_matches_sql, sql_of
 from voucherflow import Warehouse, open_tables
 from voucherflow.plans.voids import intake_header_voids
@@ -56,6 +66,14 @@ def test_three_batches_with_a_crash_after_the_second(spark, source, output, monk
     assert open_tables(spark, output).version == 3
 
 
+def test_files_can_be_taken_one_per_batch(spark, source, output):
+    source(responses=[reply(1)])
+    folder = source(responses=[reply(1), reply(2, success=False)])
+    health = monitors.stream_reply_health(spark, folder, output, later(0, files_per_batch=1))
+    assert rows_of(health, "n_replies", "n_succeeded", "n_failed") == [(2, 1, 1)] * 4
+    assert open_tables(spark, output).version == 2
+
+
 def test_a_late_receipt_gets_a_further_summary_and_a_resent_one_gets_none(spark, source, output):
     folder = source(vouchers=[receipt(1)], amounts=[amount(1), amount(2)])
     arrivals.stream_daily_summaries(spark, folder, output)

@@ -11,8 +11,23 @@ from voucherflow.catalog import ENTRY_POINTS
 from voucherflow.session import build_session
 from voucherflow.settings import Settings
 from voucherflow.sources.certificates import read_certificates
+from voucherflow.sources.database import Database
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int | None: int}
+_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int | None: int,
+    str | None: str,
+}
+_HELP = {
+    "source": "a folder of source tables, or a warehouse",
+    "output": "the folder to create",
+    "root": "the folder to work on",
+    "landing": "the folder in which request files land",
+    "certificates": "a folder with one RUC.pem per issuer",
+    "database": "a JDBC URL",
+    "job": "the name of the job to run",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if "certificates" in options:
         options["certificates"] = read_certificates(spark, options["certificates"])
+    if "database" in options:
+        options |= {"database": Database(options["database"]), "job": ENTRY_POINTS[options["job"]]}
     result = entry_point(spark, **options)
     if result_folder:
         result.write.parquet(result_folder)
@@ -62,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, help="a folder")
+        command.add_argument(parameter.name, help=_HELP[parameter.name])
     elif parameter.name == "output":
         command.add_argument("--output", help="the warehouse; without it, this is a trial run")
     elif parameter.name == "days":

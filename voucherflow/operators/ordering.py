@@ -8,7 +8,7 @@ carries what it needs to know about the slices before it.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voucherflow.functions.common import ColumnOrName
@@ -81,10 +81,15 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
     Range boundaries come from a sample, so the result is staged to keep them from moving.
     """
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    positions = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    # As a struct, a group with a null in its key still joins with itself.
-    return stage(ranged.withColumns(positions)).withColumn("_group", F.struct(F.lit(0), *group))
+    positions = {
+        "_table": F.lit(0),
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    # As a struct, a group key may be empty or hold nulls and still join with itself.
+    return stage(ranged.withColumns(positions)).withColumn("_group", F.struct("_table", *group))
 
 
-def _earlier_slices():
+def _earlier_slices() -> WindowSpec:
+    """A group has at most one row per shuffle partition here, however many rows it has."""
     return Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -74,8 +74,9 @@ def train(examples: DataFrame) -> DataFrame:
         .groupBy(F.lit(ISSUER).alias("term"), "empresa_id")
         .agg(F.expr(step).alias("weight"))
     )
-    shared = examples.sparkSession.createDataFrame(weights.items(), "term string, weight double")
-    return offsets.unionByName(shared.coalesce(1), allowMissingColumns=True)
+    terms = F.arrays_zip(F.lit(list(weights)), F.lit(list(weights.values())))
+    shared = examples.sparkSession.range(1).select(F.inline(terms).alias("term", "weight"))
+    return offsets.unionByName(shared, allowMissingColumns=True)
 
 
 def score(examples: DataFrame, model: DataFrame) -> DataFrame:

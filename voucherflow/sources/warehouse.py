@@ -27,6 +27,7 @@ from voucherflow.sources.tables import PATCH_NO, Layout, Tables
 log = logging.getLogger(__name__)
 
 LEDGER = ("vouchers",)
+DRAFT_ONLY = "draft_"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ class ConcurrentRun(RuntimeError):
 class Warehouse:
     """Numbered versions of the tables, kept under ``root`` on top of a read-only ``source``.
 
-    Without a root the versions go to a fresh scratch folder, which makes any job a trial run.
+    The source is a folder of tables or another warehouse; without one, the source of the last run
+    applies. Without a root the versions go to a fresh scratch folder, which makes a trial run.
     """
 
     def __init__(self, spark: SparkSession, source: str | Tables | None, root: str | None = None):
@@ -85,6 +87,7 @@ class Warehouse:
             return replace(self._base, version=0, run_id=None, outputs={})
         manifest = json.loads(self._manifest(number).read_text())
         layouts = {name: Layout(**layout) for name, layout in manifest.pop("layouts").items()}
+        manifest["source"] = self._base.source or manifest["source"]
         return Tables(self.spark, version=number, layouts=layouts, **manifest)
 
     def finished(self, run_id: str) -> Tables | None:
@@ -118,7 +121,7 @@ class Warehouse:
         """Run several jobs in order and publish their changes as one version.
 
         The steps commit to a private draft, so a restart resumes after the last finished step.
-        Tables whose name starts with an underscore live only in that draft.
+        Tables whose name starts with DRAFT_ONLY are not published.
         """
         if done := self.finished(run_id):
             log.info("%s is already published as version %d", run_id, done.version)
@@ -154,11 +157,13 @@ def open_tables(spark: SparkSession, folder: str | None) -> Tables:
     """The tables in a source folder, or the latest version if the folder is a warehouse."""
     if folder is None:
         return Tables(spark, None)
-    return Warehouse(spark, Tables(spark, Location(spark, folder).absolute()), folder).latest()
+    warehouse = Warehouse(spark, None, folder)
+    latest = warehouse.latest()
+    return latest if latest.version else Tables(spark, warehouse.root)
 
 
 def _public(by_table: Mapping) -> dict:
-    return {name: value for name, value in by_table.items() if not name.startswith("_")}
+    return {name: value for name, value in by_table.items() if not name.startswith(DRAFT_ONLY)}
 
 
 def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: str) -> Tables:
