@@ -56,7 +56,8 @@ def test_every_verdict_on_a_direct_invoice(spark, source, output):
     assert rows_of(tables.written("artifacts"), "path", "content") == [
         (f"{DIRECT_RUC}/R-{id}.zip", b"acknowledged") for id in (2, 3, 4, 5)
     ]
-    assert tables["submission_outbox"].count() == 7
+    outbox = rows_of(tables["submission_outbox"], "ruta_xml", "is_settled")
+    assert outbox == [(path(id), id != 7) for id in range(1, 8)]
     assert rows_of(tables["unreadable_replies"], "response_id") == [(7,)]
     assert rows_of(tables["missing_files"], "id") == [(8,)]
 

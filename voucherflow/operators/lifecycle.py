@@ -14,12 +14,6 @@ from voucherflow.operators.joins import flag_known, having_key, skew_join
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 
-SHARED_FILE = "shared_file"
-REQUEUED = "requeued"
-
-# The outcomes with which a worker changes a voucher.
-CHANGING_OUTCOMES = ("answered", "sent", SHARED_FILE, REQUEUED)
-
 # What a voucher is waiting for.
 _BILL = f"operation = '{codes.SEND_BILL}'"
 _SUMMARY = f"operation = '{codes.SEND_SUMMARY}' AND estado_id = {SENT}"
@@ -85,19 +79,19 @@ def match_replies(waiting: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 def apply_replies(matched: DataFrame) -> DataFrame:
-    """The vouchers as their replies leave them. ``moved`` says whether a transition applied."""
+    """The vouchers as their replies leave them. is_settled says whether a transition applied."""
     choices = " ".join(
         f"WHEN {rule.call} AND {rule.reply} THEN struct("
         + ", ".join(f"{getattr(rule, name)} AS {name}" for name in REPLY_COLUMNS)
         + ")"
         for rule in TRANSITIONS
     )
-    new_values = {name: F.expr(f"if(moved, next.{name}, {name})") for name in REPLY_COLUMNS}
+    new_values = {name: F.expr(f"if(is_settled, next.{name}, {name})") for name in REPLY_COLUMNS}
     return (
         matched.withColumn("verdict", soap.verdict_state("reply.cdr_code"))
         .withColumn("cdr_path", paths.acknowledgement_path())
         .withColumn("next", F.expr(f"CASE WHEN reply IS NULL THEN NULL {choices} END"))
-        .withColumn("moved", F.isnotnull("next"))
+        .withColumn("is_settled", F.isnotnull("next"))
         .withColumns(new_values)
         .drop("verdict", "next")
     )
@@ -115,12 +109,13 @@ def settle(
     reply. ``applied`` holds the (id, response_id) of earlier runs: a voucher that was put back
     into a queue waits for a new reply instead of taking the old one again.
     """
-    matched = match_replies(due, deciding)
     if artifacts is None:
-        matched = matched.withColumn("has_file", F.lit(True))
+        checked = due.withColumn("has_file", F.lit(True))
     else:
-        matched = flag_stored_files(matched, artifacts)
-    matched = matched.withColumn("response_id", F.col("reply.response_id"))
+        checked = flag_stored_files(due, artifacts)
+    # One acknowledgement may answer millions of receipts, so it isn't copied onto them.
+    verdicts = deciding.withColumn("reply", F.col("reply").dropFields("cdr"))
+    matched = match_replies(checked, verdicts).withColumn("response_id", F.col("reply.response_id"))
     if applied is None:
         matched = matched.withColumn("is_stale", F.lit(False))
     else:
@@ -130,14 +125,14 @@ def settle(
             "missing_file": "NOT has_file",
             "no_ticket": f"operation = '{codes.GET_STATUS}' AND coalesce(subject, '') = ''",
             "unanswered": "reply IS NULL",
-            "refused": "NOT moved",
+            "refused": "NOT is_settled",
             "sent": _SUMMARY,
         },
         otherwise="answered",
     )
     usable = matched.withColumn("reply", F.expr("if(has_file AND NOT is_stale, reply, NULL)"))
     settled = apply_replies(usable).withColumn("outcome", outcome)
-    return settled.select(*due.columns, "has_file", "reply", "cdr_path", "outcome")
+    return settled.select(*due.columns, "has_file", "reply", "cdr_path", "outcome", "is_settled")
 
 
 def fan_out_failures(settled: DataFrame, vouchers: DataFrame) -> DataFrame:
@@ -151,39 +146,39 @@ def fan_out_failures(settled: DataFrame, vouchers: DataFrame) -> DataFrame:
     failed = {
         "estado_id": F.lit(ERROR),
         "mensaje_error": F.col("reply.error_text"),
-        "outcome": F.lit(SHARED_FILE),
+        "outcome": F.lit("shared_file"),
+        "is_settled": F.lit(True),
     }
     reached = skew_join(bystanders, refusals, shared_file).withColumns(failed)
-    return reached.select(*VOUCHER_COLUMNS, "queue", "reply", "outcome")
+    return reached.select(*VOUCHER_COLUMNS, "queue", "reply", "outcome", "is_settled")
 
 
-def acknowledgements(answered: DataFrame) -> DataFrame:
-    """The files to store, once per path, as (ruc, path, response_id, content).
+def acknowledged_paths(vouchers: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Each call and cdr_path of the vouchers once, with the reply that acknowledges it.
 
-    A rejection is acknowledged too; a failed call is not. Where several replies lead to one path
-    the latest wins.
+    A rejection is acknowledged too. A failed call is not, nor one that only returns a ticket.
     """
+    places = vouchers.where(f"operation != '{codes.SEND_SUMMARY}'").select(*CALL_KEY, "cdr_path")
+    return match_replies(places.distinct(), deciding).where(_OK)
+
+
+def acknowledgement_files(acknowledged: DataFrame) -> DataFrame:
+    """(ruc, path, response_id, content) to store. Of several replies for a path the latest wins."""
     latest = F.max_by(
         F.struct("ruc", "reply.response_id", F.col("reply.cdr").alias("content")),
         F.struct("reply.received_at", "reply.response_id"),
     )
     return (
-        _acknowledged(answered)
-        .where("octet_length(reply.cdr) > 0")
+        acknowledged.where("octet_length(reply.cdr) > 0")
         .groupBy(F.col("cdr_path").alias("path"))
         .agg(latest.alias("latest"))
         .select("latest.ruc", "path", "latest.response_id", "latest.content")
     )
 
 
-def undecodable_acknowledgements(answered: DataFrame) -> DataFrame:
+def undecodable_acknowledgements(acknowledged: DataFrame) -> DataFrame:
     """The deciding replies whose acknowledgement is damaged and has to be asked for again."""
-    damaged = _acknowledged(answered).where("reply.cdr IS NULL")
-    return damaged.select("reply.response_id", *CALL_KEY).distinct()
-
-
-def _acknowledged(answered: DataFrame) -> DataFrame:
-    return answered.where(f"{_OK} AND operation != '{codes.SEND_SUMMARY}'")
+    return acknowledged.where("reply.cdr IS NULL").select("reply.response_id", *CALL_KEY).distinct()
 
 
 def failed_submissions(ledger: DataFrame) -> DataFrame:
@@ -199,7 +194,11 @@ def requeue(matched: DataFrame, down_hours: DataFrame) -> DataFrame:
     failures = matched.where(f"NOT {_OK}").withColumn(
         "hour", period_start("reply.received_at", MICROS_PER_HOUR)
     )
-    pending = {"estado_id": F.lit(codes.PENDING), "mensaje_error": F.lit("")}
-    return having_key(failures, down_hours, ["channel", "hour"]).withColumns(
-        {**pending, "queue": F.lit("retry"), "outcome": F.lit(REQUEUED)}
-    )
+    pending = {
+        "estado_id": F.lit(codes.PENDING),
+        "mensaje_error": F.lit(""),
+        "queue": F.lit("retry"),
+        "outcome": F.lit("requeued"),
+        "is_settled": F.lit(True),
+    }
+    return having_key(failures, down_hours, ["channel", "hour"]).withColumns(pending)

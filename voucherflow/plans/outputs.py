@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voucherflow.operators.joins import lacking_key
+from voucherflow.operators.replies import unreadable_replies
 from voucherflow.operators.requests import ACCEPTED
 from voucherflow.settings import Settings
 from voucherflow.sources.schemas import SCHEMAS
+from voucherflow.sources.tables import Tables
+from voucherflow.sources.warehouse import Changes
 
 
 def stamped(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -31,3 +35,10 @@ def rejected_requests(decided: DataFrame, settings: Settings) -> DataFrame:
     """The requests that were turned away, whole and with the reason, so they can be replayed."""
     rejected = decided.where(F.col("outcome") != ACCEPTED)
     return stamped(rejected.selectExpr(*SCHEMAS["requests"].names, "outcome AS reason"), settings)
+
+
+def quarantine_replies(tables: Tables, responses: DataFrame) -> Changes:
+    """Set aside the unreadable ones among the responses, unless an earlier run has."""
+    known = tables.get("unreadable_replies")
+    new = lacking_key(unreadable_replies(responses), known, ["response_id"])
+    return Changes(append={"unreadable_replies": new})

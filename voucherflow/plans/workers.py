@@ -18,55 +18,58 @@ from voucherflow.operators.joins import having_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inputs import ledger_of
-from voucherflow.plans.outputs import by_issuer, stamped
+from voucherflow.plans.outputs import by_issuer, quarantine_replies, stamped
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse
 
-_IS_CHANGED = f"outcome IN {lifecycle.CHANGING_OUTCOMES}"
-
 
 def submit(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Send the files of the queues' vouchers, and settle those that have an answer."""
-    due = queues.due_now(ledger_of(tables), taken, settings)
-    settled = results = stage(_settle(due, tables, taken))
+    settled, deciding = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
+    results = settled
     if void_queues := [queue.name for queue in taken if queue in queues.VOID_SUBMISSIONS]:
         voids = settled.where(F.col("queue").isin(void_queues))
         reached = stage(lifecycle.fan_out_failures(voids, tables["vouchers"]))
         results = settled.select(*reached.columns).unionByName(reached)
     changes = _send(settled, tables, settings) | _record(results, tables, taken, settings)
     if any(queue.operation == codes.SEND_BILL for queue in taken):
-        changes |= _archive(settled)
+        changes |= _archive(settled.where("is_settled"), deciding)
     return changes
 
 
 def poll(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Ask about the tickets of the queues' vouchers, and settle those that have an answer."""
-    settled = stage(_settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken))
-    return _ask(settled, settings) | _record(settled, tables, taken, settings) | _archive(settled)
+    settled, deciding = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
+    return (
+        _ask(settled, settings)
+        | _record(settled, tables, taken, settings)
+        | _archive(settled.where("is_settled"), deciding)
+    )
 
 
-def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
-    """The due vouchers with their outcomes.
+def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> tuple[DataFrame, DataFrame]:
+    """The due vouchers with their outcomes, and the deciding replies to their calls.
 
     Replies, files and the log hold all history, and a queue is a small part of it. They are cut
     down to the queue first, so for a short queue they are only scanned, never parsed or shuffled.
     """
     due = stage(due)
+    deciding = _deciding(due, tables, taken)
     files = applied = None
     if any(queue.operation != codes.GET_STATUS for queue in taken):
         files = having_key(tables["artifacts"], due.selectExpr("ruta_xml AS path"), ["path"])
     if "worker_log" in tables:
-        applied = having_key(tables["worker_log"].where(_IS_CHANGED), due, ["id"])
-    return lifecycle.settle(due, _deciding(due, tables, taken), files, applied)
+        applied = having_key(tables["worker_log"].where("is_settled"), due, ["id"])
+    return stage(lifecycle.settle(due, deciding, files, applied)), deciding
 
 
 def _deciding(calls: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
     responses = replies.for_queues(tables["responses"], taken)
     awaited = having_key(responses.withColumn("subject", replies.subject()), calls, CALL_KEY)
-    return replies.deciding_replies(replies.readable_replies(awaited))
+    return stage(replies.deciding_replies(replies.readable_replies(awaited)))
 
 
 def _send(checked: DataFrame, tables: Tables, settings: Settings) -> Changes:
@@ -93,23 +96,23 @@ def _ask(due: DataFrame, settings: Settings) -> Changes:
 def _record(
     results: DataFrame, tables: Tables, taken: Sequence[Queue], settings: Settings
 ) -> Changes:
-    log = results.select("queue", "id", "outcome", "reply.response_id", *lifecycle.REPLY_COLUMNS)
-    responses = replies.for_queues(tables["responses"], taken)
-    return Changes(
+    log = results.select(
+        "queue", "id", "outcome", "is_settled", "reply.response_id", *lifecycle.REPLY_COLUMNS
+    )
+    return quarantine_replies(tables, replies.for_queues(tables["responses"], taken)) | Changes(
         append={"worker_log": stamped(log, settings)},
-        upsert={
-            "vouchers": results.where(_IS_CHANGED).select(*VOUCHER_COLUMNS),
-            "unreadable_replies": replies.unreadable_replies(responses),
-        },
+        upsert={"vouchers": results.where("is_settled").select(*VOUCHER_COLUMNS)},
     )
 
 
-def _archive(answered: DataFrame) -> Changes:
-    files = lifecycle.acknowledgements(answered)
+def _archive(vouchers: DataFrame, deciding: DataFrame) -> Changes:
+    acknowledged = lifecycle.acknowledged_paths(vouchers, deciding)
+    files = lifecycle.acknowledgement_files(acknowledged)
     return Changes(
         upsert={
             "artifacts": by_issuer(files.select("path", "content")),
-            "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(answered),
+            "acknowledgements": files.drop("content"),
+            "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(acknowledged),
         }
     )
 
@@ -191,18 +194,18 @@ def drain_ose_backlog(
     def drain(tables: Tables) -> Changes:
         taken = [queues.OSE_SUBMIT]
         waiting = queues.waiting_for_calls(ledger_of(tables), taken, settings.ose_cutoff)
-        if_taken = _settle(waiting, tables, taken).withColumn("settles", F.expr(_IS_CHANGED))
-        if_taken = stage(if_taken)
-        runs = backlog.plan_runs(if_taken.select("empresa_id", "id", "settles"), settings.ose_cap)
-        planned = if_taken.join(stage(runs.select("id", "first_run")), "id")
-        outcome = first_match({"starved": "first_run IS NULL", "settled": "settles"}, "blocking")
+        if_taken, deciding = _settle(waiting, tables, taken)
+        queue = if_taken.selectExpr("empresa_id", "id", "is_settled AS settles")
+        runs = stage(backlog.plan_runs(queue, settings.ose_cap).select("id", "first_run"))
+        planned = if_taken.join(runs, "id")
+        outcome = first_match({"starved": "first_run IS NULL", "settled": "is_settled"}, "blocking")
         state = F.expr(f"if(first_run IS NULL, {codes.PENDING}, estado_id) AS estado_id")
         report = planned.select("id", "empresa_id", outcome.alias("outcome"), "first_run", state)
         settled = planned.where("first_run IS NOT NULL")
         return (
             _send(settled, tables, settings)
             | _record(settled, tables, taken, settings)
-            | _archive(settled)
+            | _archive(settled.where("is_settled"), deciding)
             | Changes(replace={"ose_backlog": report})
         )
 
@@ -232,28 +235,28 @@ def retry_outage_failures(
     return published.written("worker_log").select("id", "response_id", "estado_id")
 
 
+def _unsettled(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> DataFrame:
+    return queues.due_now(ledger_of(tables), taken, settings).withColumn("is_settled", F.lit(False))
+
+
 def build_submission_outbox(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
 ) -> DataFrame:
     """Write one request per voucher or void file that is due on either channel; settle nothing."""
 
     def prepare(tables: Tables) -> Changes:
-        taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
-        due = queues.due_now(ledger_of(tables), taken, settings)
+        due = _unsettled(tables, settings, queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS)
         return _send(stage(flag_stored_files(due, tables["artifacts"])), tables, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
-    return published.written("submission_outbox").drop("empresa_id", "run_at")
+    return published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
 
 
 def build_poll_outbox(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
 ) -> DataFrame:
     """Write one status request per open ticket, and return them with the vouchers that wait."""
-
-    def due(tables: Tables) -> DataFrame:
-        return queues.due_now(ledger_of(tables), queues.POLLS, settings)
-
+    due = partial(_unsettled, settings=settings, taken=queues.POLLS)
     published = Warehouse(spark, source, output).run(
         settings.run_id("poll_outbox"), lambda tables: _ask(due(tables), settings)
     )
@@ -276,10 +279,7 @@ def archive_acknowledgements(
         waiting = queues.waiting_for_calls(named, taken, settings.ose_cutoff)
         places = waiting.select(*CALL_KEY, paths.acknowledgement_path().alias("cdr_path"))
         places = stage(places.distinct())
-        matched = lifecycle.match_replies(places, _deciding(places, tables, taken))
-        answered = stage(matched.where("reply.succeeded"))
-        origins = lifecycle.acknowledgements(answered).select("ruc", "path", "response_id")
-        return _archive(answered) | Changes(upsert={"acknowledgements": origins})
+        return _archive(places, _deciding(places, tables, taken))
 
     published = Warehouse(spark, source, output).run(settings.run_id("archive"), archive)
     stored = published.written("artifacts").select("path", *fingerprint("content"))

@@ -125,7 +125,6 @@ UPSERT_KEYS = {
     "artifacts": ("path",),
     "payloads": ("path",),
     "acknowledgements": ("path",),
-    "unreadable_replies": ("response_id",),
     "undecodable_acknowledgements": ("response_id",),
     "unmatched_writes": ("seq",),
     "write_marks": ("id",),

@@ -19,6 +19,7 @@ from voucherflow.operators.joins import having_key
 from voucherflow.operators.lifecycle import REPLY_COLUMNS
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inputs import ledger_of
+from voucherflow.plans.outputs import quarantine_replies
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
@@ -71,12 +72,11 @@ def _follow(flow: _Flow, tables: Tables, batch: DataFrame, settings: Settings) -
         )
     moved = stage(vouchers.where("response_id IS NOT NULL"))
     followed = moved.select("id", "response_id", "start", F.struct(*REPLY_COLUMNS).alias("left"))
-    return Changes(
+    return quarantine_replies(tables, batch) | Changes(
         upsert={
             "vouchers": moved.select(*VOUCHER_COLUMNS),
             f"followed_{flow.name}": followed,
             f"deciding_{flow.name}": revised,
-            "unreadable_replies": replies.unreadable_replies(batch),
         }
     )
 
