@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always able to split.
+    """An equi-join in the shape that lets adaptive execution split its oversized partitions.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after
     the join relies on its partitioning. It silently doesn't when a side was just aggregated by

@@ -1,13 +1,24 @@
-"""Metadata operations on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark reads up to a row group at a time, and documents are large and compress tenfold.
+DOCUMENT_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 _publishing = threading.Lock()
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows to a folder that doesn't exist yet."""
+    writer = rows.write
+    if {"content", "content_b64"} & set(rows.columns):
+        writer = writer.option("parquet.block.size", DOCUMENT_ROW_GROUP_BYTES)
+    writer.parquet(folder)
+
+
 class Location:
     """A file or folder, addressed through Hadoop's FileSystem API."""
 

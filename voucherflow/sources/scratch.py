@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherflow.sources.files import Location
+from voucherflow.sources.files import Location, write_parquet
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -54,5 +54,5 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     parent = _workspace.get()
     folder = f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -20,7 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherflow.sources.files import Location
+from voucherflow.sources.files import Location, write_parquet
 from voucherflow.sources.scratch import fresh_folder, workspace
 from voucherflow.sources.tables import PATCH_NO, Layout, Tables
 
@@ -172,18 +172,18 @@ def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: s
     def write_table(name: str, rows: DataFrame) -> Layout:
         path = f"{folder}/{name}"
         if name in changes.replace or name not in before:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return Layout(rows.schema.jsonValue(), [path])
         old = before.layout(name)
         old.check_fits(name, rows)
         if name in changes.append:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return replace(old, folders=[*old.folders, path])
-        rows.withColumn(PATCH_NO, F.lit(len(old.patches))).write.parquet(path)
+        write_parquet(rows.withColumn(PATCH_NO, F.lit(len(old.patches))), path)
         patched = replace(old, patches=[*old.patches, path])
         if name not in rewrite:
             return patched
-        replace(before, layouts={name: patched})[name].write.parquet(f"{path}-whole")
+        write_parquet(replace(before, layouts={name: patched})[name], f"{path}-whole")
         return Layout(old.schema, [f"{path}-whole"])
 
     # Each thread gets its own copy of the caller's job group, so that cancelling reaches it.
