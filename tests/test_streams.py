@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, and across stops and restarts."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,6 +75,12 @@ def test_files_can_be_taken_one_per_batch(spark, source, output):
     assert open_tables(spark, output).version == 2
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, source, output):
+    monitors.stream_reply_health(spark, source(responses=[reply(1)]), output)
+    assert list(Path(output, "checkpoints").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_receipt_gets_a_further_summary_and_a_resent_one_gets_none(spark, source, output):
     folder = source(vouchers=[receipt(1)], amounts=[amount(1), amount(2)])
     arrivals.stream_daily_summaries(spark, folder, output)

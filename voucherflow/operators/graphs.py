@@ -15,11 +15,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns (node, target, hops) with that last target, or with nulls where the chain runs into a
     cycle. Every pass doubles the distance covered and rewrites only the unfinished chains.
     """
-    walking = stage(pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
+    walking = pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived")
     arrived: list[DataFrame] = []
-    n_walking, n_before = walking.count(), None
-    # Distances to a chain's end have no gaps, so when a pass finishes nothing only cycles remain.
-    while n_walking not in (0, n_before):
+    n_walking = None
+    while True:
         onward = reduce(DataFrame.unionByName, arrived, walking).selectExpr(
             "node AS target", "target AS next", "hops AS more_hops", "arrived AS next_arrived"
         )
@@ -33,7 +32,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         )
         arrived.append(moved.where("arrived"))
         walking = moved.where("NOT arrived")
-        n_walking, n_before = walking.count(), n_walking
+        n_before, n_walking = n_walking, walking.count()
+        # Distances to a chain's end have no gaps, so if a pass finishes nothing only cycles remain.
+        if n_walking in (0, n_before):
+            break
     return reduce(DataFrame.unionByName, arrived, walking).selectExpr(
         "node", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops"
     )

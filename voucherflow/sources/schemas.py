@@ -123,6 +123,7 @@ UPSERT_KEYS = {
     "vouchers": ("id",),
     "requests": ("request_id",),
     "artifacts": ("path",),
+    "draft_artifacts": ("path",),
     "payloads": ("path",),
     "acknowledgements": ("path",),
     "undecodable_acknowledgements": ("response_id",),
