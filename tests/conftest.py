@@ -8,12 +8,7 @@ from voucherflow.session import build_session
 
 
 @pytest.fixture(scope="session")
-def event_log_folder(tmp_path_factory):
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, event_log_folder):
+def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
@@ -26,7 +21,7 @@ def spark(tmp_path_factory, event_log_folder):
             # Made-up rows compress so well that a hot key would not show in its size.
             "spark.shuffle.compress": "false",
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(event_log_folder),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.excludedPatterns": ",".join(

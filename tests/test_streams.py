@@ -17,8 +17,9 @@ from tests.builders import (
     rows_of,
     void_request,
     voucher,
+    write_tables,
 )
-from tests.comparison import assert_matches_sql, sql_of
+from tests.comparison import assert_matches_sql, run_selected, sql_of
 from voucherflow import Warehouse, open_tables
 from voucherflow.plans.voids import intake_header_voids
 from voucherflow.streaming import arrivals, lifecycle, monitors
@@ -37,29 +38,24 @@ STREAMED_TABLES = {
 IN_REQUEST_ORDER = (arrivals.stream_issue_intake, arrivals.stream_void_intake)
 
 
-@pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
-def test_three_batches_with_a_crash_after_the_second(spark, source, output, monkeypatch, stream):
+def run_in_three_batches(spark, stream, place: Path) -> None:
     tables, streamed = awkward_rows(seed=2), STREAMED_TABLES[stream]
     rows = tables.pop(streamed)
     if stream in IN_REQUEST_ORDER:
         rows.sort(key=lambda row: row["request_id"])
     third = len(rows) // 3
     late_copies = [] if streamed == "vouchers" else rows[: 2 * third : 5]
+    folder, output = write_tables(place / "source", **tables), str(place / "warehouse")
 
-    folder = source(**tables, **{streamed: rows[:third]})
-    stream(spark, folder, output)
-
-    def publish_and_crash(*arguments, run=Warehouse.run, **options):
-        run(*arguments, **options)
-        raise InterruptedError("stopped before the stream recorded its progress")
+    def deliver(batch: list[dict]):
+        write_tables(place / "source", **{streamed: batch})
+        return stream(spark, folder, output)
 
-    source(**{streamed: rows[third : 2 * third]})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Warehouse, "run", publish_and_crash)
-        stream(spark, folder, output)
+    deliver(rows[:third])
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(rows[third : 2 * third])
+    result, sql = deliver(rows[2 * third :] + late_copies), sql_of(stream)
 
-    source(**{streamed: rows[2 * third :] + late_copies})
-    result, sql = stream(spark, folder, output), sql_of(stream)
     if stream is arrivals.stream_daily_summaries:
         assert result.where("n_summaries NOT BETWEEN 1 AND least(n_receipts, 3)").isEmpty()
         result, sql = result.drop("n_summaries"), f"SELECT * EXCLUDE (n_summaries) FROM ({sql})"
@@ -67,6 +63,30 @@ def test_three_batches_with_a_crash_after_the_second(spark, source, output, monk
     assert open_tables(spark, output).version == 3
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    crashed = set()
+
+    def crash_after_second_version(warehouse, *arguments, run=Warehouse.run, **options):
+        published = run(warehouse, *arguments, **options)
+        if published.version == 2 and warehouse.root not in crashed:
+            crashed.add(warehouse.root)
+            raise InterruptedError("stopped before the stream recorded its progress")
+        return published
+
+    base = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "run", crash_after_second_version)
+        return run_selected(
+            request, lambda stream: run_in_three_batches(spark, stream, base / stream.__name__)
+        )
+
+
+@pytest.mark.parametrize("stream", STREAMED_TABLES, ids=lambda stream: stream.__name__)
+def test_three_batches_with_a_crash_after_the_second(interrupted_runs, request, stream):
+    interrupted_runs[request.node].result()
+
+
 def test_files_can_be_taken_one_per_batch(spark, source, output):
     source(responses=[reply(1)])
     folder = source(responses=[reply(1), reply(2, success=False)])
