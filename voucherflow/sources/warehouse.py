@@ -149,7 +149,7 @@ class Warehouse:
         }
         if not self._manifest(number).publish_text(json.dumps(manifest)):
             raise ConcurrentRun(f"version {number} of {self.root} appeared during {run_id}")
-        log.info("%s published version %d: %s", run_id, number, ", ".join(tables.outputs))
+        log.info("%s published version %d of %s", run_id, number, self.root)
         return replace(tables, version=number, run_id=run_id)
 
 
