@@ -60,17 +60,24 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file, which must not exist yet."""
+        self._create(self._path, content)
+
     def publish_text(self, text: str) -> bool:
         """Create the file in one step, or return False if somebody else has created it."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._create(draft, text.encode())
         # HDFS refuses to rename onto an existing file; other systems need the check and the lock.
         with _publishing:
             return not self.exists() and self._system.rename(draft, self._path)
 
     def delete(self) -> None:
         self._system.delete(self._path, True)
+
+    def _create(self, path, content: bytes) -> None:
+        stream = self._system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()

@@ -4,32 +4,37 @@ A staged table is computed once however often it is read, has no lineage to repl
 executor is lost, and gives the planner its true size.
 """
 
-import tempfile
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.sources.files import Location, write_parquet
 
+LOCAL_SCRATCH_VARIABLE = "VOUCHERFLOW_LOCAL_SCRATCH"
+
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session that runs on one machine falls back on a temporary folder.
+    Only a session that runs in one process may name none. It then uses the folder in the
+    environment variable VOUCHERFLOW_LOCAL_SCRATCH, or else one in its SQL warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="voucherflow-"))
-    return context.getCheckpointDir()
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse)
 
 
 def fresh_folder(spark: SparkSession) -> str:
@@ -52,7 +57,30 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to shared storage and read them back, in their own session or another."""
     spark = spark or rows.sparkSession
+    return _round_trip(rows, _staging_folder(spark), spark)
+
+
+def staged_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Stage a function's result, and remove whatever it staged on the way there.
+
+    The function's first argument is a session or a DataFrame.
+    """
+
+    @wraps(build)
+    def run(first: SparkSession | DataFrame, /, *args, **kwargs) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        folder = _staging_folder(spark)
+        with workspace(spark):
+            return _round_trip(build(first, *args, **kwargs), folder, spark)
+
+    return run
+
+
+def _staging_folder(spark: SparkSession) -> str:
     parent = _workspace.get()
-    folder = f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark)
+    return f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark)
+
+
+def _round_trip(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
