@@ -89,5 +89,20 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
 
 
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each segment's bytes. Spark moves these whole, where it would convert a list by element."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def from_binaries(binaries: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    binaries = binaries.cast(pa.large_binary())
+    _, offsets, data = binaries.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(binaries) + 1, 8 * binaries.offset)
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], kind)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from voucherflow.llm.arrays import chain
-from voucherflow.llm.counts import min_shards, shard_column, shard_of
+from voucherflow.llm.bundles import n_shards_for, shard_column, shard_of
 from voucherflow.sources.scratch import stage
 
 # Together these give about one false positive in a hundred.
@@ -83,7 +83,7 @@ def broadcast_prefilter(keys: DataFrame, max_bytes: int) -> Broadcast[BloomFilte
         bits = shard_bits(entries(shard["key"].to_numpy()))
         return pa.table({"shard": shard["shard"][:1], "bits": [bits]})
 
-    n_shards = max(min_shards(spark), n_keys // KEYS_PER_SHARD)
+    n_shards = n_shards_for(spark, n_keys, KEYS_PER_SHARD)
     by_shard = keys.select(shard_column("key", n_shards), "key").groupBy("shard")
     shards = stage(by_shard.applyInArrow(fill, "shard long, bits binary"))
     return spark.sparkContext.broadcast(BloomFilter.gather(shards, n_shards))

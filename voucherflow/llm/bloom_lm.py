@@ -23,7 +23,8 @@ from voucherflow.llm.arrays import (
     to_struct,
 )
 from voucherflow.llm.bloom import BloomFilter, entries, shard_bits
-from voucherflow.llm.counts import broadcast_frequent, reduce_counts, shard_column, shards_for
+from voucherflow.llm.bundles import shard_column
+from voucherflow.llm.counts import broadcast_frequent, reduce_counts, shards_for
 from voucherflow.llm.runtime import operator, text_function
 from voucherflow.llm.words import NGrams
 from voucherflow.operators.joins import skew_join

@@ -1,8 +1,7 @@
 """Exact counts of hashed words and n-grams over a whole corpus.
 
-Tasks count their own texts first and shuffle the counts as one pair of arrays per shard, where a
-shard is a range of hashes. That takes about nine bytes per distinct key, and a key that fills a
-third of the corpus weighs no more than any other.
+Tasks count their own texts first and shuffle the counts in bundles. That takes about nine bytes
+per distinct key, and a key that fills a third of the corpus weighs no more than any other.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,40 +11,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import run_starts, to_lists
+from voucherflow.llm.arrays import run_starts
+from voucherflow.llm.bundles import Records, n_shards_for, pooled, reduce_by_shard, shard_of
 from voucherflow.llm.runtime import text_slices
 
 # One shard per this much text keeps a shard's counts below some tens of MB.
 TEXT_BYTES_PER_SHARD = 4 * 1024 * 1024
-# A task sends its counts when it has seen this many keys.
-KEYS_PER_FLUSH = 4_000_000
+# A task sends its counts when it has seen this many bytes of keys.
+FLUSH_BYTES = 32 * 1024 * 1024
 # At most this many keys count as frequent. They take 16 bytes each in a broadcast.
 MAX_FREQUENT_KEYS = 2**22
 
 type KeysOf = Callable[[pa.Array], np.ndarray]
 
 
-def min_shards(spark: SparkSession) -> int:
-    """Enough shards that hashing deals them out evenly over the shuffle partitions."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shards_for(docs: DataFrame) -> int:
     """How many shards the counts of these texts need."""
-    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(min_shards(docs.sparkSession), n_bytes // TEXT_BYTES_PER_SHARD)
-
-
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys >> 32) + 2**31) * n_shards >> 32
-
-
-def shard_column(key: str, n_shards: int) -> Column:
-    """``shard_of`` as an expression."""
-    return F.shiftright((F.shiftright(key, 32) + 2**31) * n_shards, 32).alias("shard")
+    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0]
+    return n_shards_for(docs.sparkSession, n_bytes, TEXT_BYTES_PER_SHARD)
 
 
 def reduce_counts(
@@ -60,37 +46,23 @@ def reduce_counts(
     ``reduce`` gets a shard's number, its distinct keys and their counts, and returns columns.
     """
 
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = []
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                seen.append(keys_of(texts))
-                if sum(map(len, seen)) >= KEYS_PER_FLUSH:
-                    yield _by_shard(seen, n_shards)
-                    seen = []
-        if seen:
-            yield _by_shard(seen, n_shards)
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        keys, counts = (parts[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.int64)
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        slices = (texts for batch in batches for texts in text_slices(batch["text"]))
+        for seen in pooled(({"key": keys_of(texts)} for texts in slices), FLUSH_BYTES):
+            keys = seen.pop("key")
+            keys.sort()
+            firsts = np.flatnonzero(run_starts(keys))
+            keys, counts = keys[firsts], np.diff(firsts, append=len(keys)).astype(np.int32)
+            yield {"key": keys, "count": counts, "shard": shard_of(keys, n_shards)}
+
+    def add_up(shard: int, partial: Records) -> dict:
+        order = np.argsort(partial["key"])
+        keys, counts = partial["key"][order], partial["count"][order].astype(np.int64)
         firsts = np.flatnonzero(run_starts(keys))
-        shard = parts["shard"][0].as_py()
-        return pa.table(reduce(shard, keys[firsts], np.add.reduceat(counts, firsts)))
-
-    partial = "shard long, keys array<long>, counts array<int>"
-    counted = docs.select("text").mapInArrow(count_locally, partial)
-    return counted.groupBy("shard").applyInArrow(add_up, schema)
-
+        return reduce(shard, keys[firsts], np.add.reduceat(counts, firsts))
 
-def _by_shard(seen: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(seen), return_counts=True)
-    shards = shard_of(keys, n_shards)
-    firsts = np.flatnonzero(run_starts(shards))
-    bounds = np.append(firsts, len(keys))
-    columns = [shards[firsts], to_lists(keys, bounds), to_lists(counts.astype(np.int32), bounds)]
-    return pa.record_batch(columns, ["shard", "keys", "counts"])
+    fields = {"key": np.int64, "count": np.int32}
+    return reduce_by_shard(docs.select("text"), count_locally, fields, add_up, schema)
 
 
 def repeated_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -115,15 +87,17 @@ class FrequentKeys:
         return places >= 0, self.values[places]
 
 
-def broadcast_frequent(counts: DataFrame, value: Column | str) -> Broadcast[FrequentKeys]:
+def broadcast_frequent(
+    counts: DataFrame, value: Column | str, more_than: int = 1
+) -> Broadcast[FrequentKeys]:
     """Broadcast the values of the frequent keys in a table (key, count, ...).
 
-    A key is frequent if it is repeated and holds more than one in MAX_FREQUENT_KEYS of all
-    occurrences, which bounds their number for any corpus. Tasks resolve these keys themselves,
+    A key is frequent if its count is above ``more_than`` and above one in MAX_FREQUENT_KEYS of
+    all occurrences, which bounds their number for any corpus. Tasks resolve these keys themselves,
     so joins on the others are much smaller.
     """
     total = counts.select(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") > max(1, total // MAX_FREQUENT_KEYS))
+    frequent = counts.where(F.col("count") > max(more_than, total // MAX_FREQUENT_KEYS))
     keys, values = (c.to_numpy() for c in frequent.select("key", value).toArrow().columns)
     table = FrequentKeys(pd.Index(keys), np.append(values, 0))
     return counts.sparkSession.sparkContext.broadcast(table)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voucherflow.llm.arrays import bounds_of, from_lists, ranges, to_lists
+from voucherflow.llm.arrays import bounds_of, from_lists, ranges, to_binaries, to_lists
 from voucherflow.llm.runtime import SLICE_BYTES, operator, text_function, unpack_row, whole_row
 from voucherflow.operators.ordering import number_rows
 from voucherflow.sources.scratch import stage
@@ -73,10 +73,7 @@ def tokenize_pieces(
         n_pieces = -(-np.diff(bounds) // capacity)
         piece_nos = ranges(np.zeros_like(n_pieces), n_pieces)
         starts = np.repeat(bounds[:-1], n_pieces) + capacity * piece_nos
-        offsets = (np.append(starts, len(ids)) * ID_BYTES).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-        pieces = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        return to_lists(pieces, bounds_of(n_pieces))
+        return to_lists(to_binaries(ids, np.append(starts, len(ids))), bounds_of(n_pieces))
 
     at_once = DISTINCT_WORDS_BYTES if ignores_spacing else SLICE_BYTES
     pieces = text_function(cut, "array<binary>", at_once)(F.make_valid_utf8("text"))
