@@ -48,7 +48,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Check for the same columns, types and rows, in any order, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual = result.toArrow()
+    assert_same_table(actual, run_sql(sql, folder))
+    return actual.num_rows
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _rows(actual), _rows(expected)
     extra, missing = actual_rows - expected_rows, expected_rows - actual_rows
@@ -56,7 +61,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
         f"{extra.total()} extra rows, such as {sorted(extra, key=repr)[:3]}; "
         f"{missing.total()} missing rows, such as {sorted(missing, key=repr)[:3]}"
     )
-    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
