@@ -3,13 +3,16 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns
+from voucherflow.llm import tokenizing
 from voucherflow.llm.packing import assemble_sequences, place_pieces, plan_slots, tokenize_pieces
 from voucherflow.llm.queries import TOKENIZER_FILE, packed_pieces, read_table
 
@@ -72,6 +75,15 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name, by_word):
     assert sorted(pieces.collect()) == expected
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 50)
+    definition, rng = Path(tokenizer_file()).read_text("utf-8"), random.Random(11)
+    plain, by_word = tokenizing.TextEncoder(definition), tokenizing.WordEncoder(definition)
+    for batch in [[None], *([prose(rng, 60), ""] for _ in range(10)), ODD_TEXTS]:
+        expected, found = (each.encode(pa.array(batch, pa.string())) for each in (plain, by_word))
+        assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+
+
 def test_sequences_give_every_piece_back(spark, many_partitions):
     rng = random.Random(7)
     texts = [*ODD_TEXTS, *["hot"] * 200, *(prose(rng, rng.randint(1, 60)) for _ in range(200))]

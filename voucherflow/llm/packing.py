@@ -4,31 +4,24 @@ This is best-fit decreasing (Ding et al., 2024), planned on the histogram of len
 al., 2021). The plan's size depends on the sequence length only, never on the number of documents.
 """
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Mapping
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from voucherflow.llm.arrays import bounds_of, from_lists, ranges, to_binaries, to_lists
-from voucherflow.llm.runtime import SLICE_BYTES, operator, text_function, unpack_row, whole_row
+from voucherflow.llm.arrays import bounds_of, ranges, to_binaries, to_lists
+from voucherflow.llm.runtime import operator, text_function, unpack_row, whole_row
+from voucherflow.llm.tokenizing import encoder_for
 from voucherflow.operators.ordering import number_rows
 from voucherflow.sources.scratch import stage
 
 ID_BYTES = 4
-# The more text is read at once, the smaller the share of its words that are distinct.
-DISTINCT_WORDS_BYTES = 32 * 1024 * 1024
-_WORDS_PER_CALL = 256
-# Any word that is one token and seldom ends another word will do to part words.
-_DIVIDER = "^"
+ENCODED_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 
 class Slots(NamedTuple):
@@ -56,18 +49,17 @@ def tokenize_pieces(
 
     Returns (doc_id, piece, start, length, ids), with ``ids`` as little-endian unsigned 32-bit
     integers. ``tokenizer_file`` is the JSON of the tokenizers library; executors don't need it.
-    Set ``ignores_spacing`` for a tokenizer that splits at white space and drops it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
+    Set ``ignores_spacing`` for a tokenizer that splits at white space and drops it. Words' ids
+    are then remembered, which gives the same ids several times faster.
 
     A null or empty text is the end id alone. Repeated rows and null ids give pieces like others.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    encode = _encode_by_word if ignores_spacing else _encode
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = encode(_tokenizer(definition.value), texts.fill_null(""))
+        ids, bounds = encoder_for(definition.value, ignores_spacing).encode(texts)
         ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
         bounds = bounds + np.arange(len(bounds))
         n_pieces = -(-np.diff(bounds) // capacity)
@@ -75,8 +67,7 @@ def tokenize_pieces(
         starts = np.repeat(bounds[:-1], n_pieces) + capacity * piece_nos
         return to_lists(to_binaries(ids, np.append(starts, len(ids))), bounds_of(n_pieces))
 
-    at_once = DISTINCT_WORDS_BYTES if ignores_spacing else SLICE_BYTES
-    pieces = text_function(cut, "array<binary>", at_once)(F.make_valid_utf8("text"))
+    pieces = text_function(cut, "array<binary>", ENCODED_BYTES_AT_ONCE)(F.make_valid_utf8("text"))
     return (
         docs.select("doc_id", pieces.alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
@@ -157,41 +148,3 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
             if n_used < n_batch:
                 insort(batches, (room, first + n_used, n_batch - n_used))
     return plan
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, and the bounds that cut them into texts."""
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    divider, _ = _encode(tokenizer, pa.array([_DIVIDER]))
-    distinct = [
-        _encode_words(tokenizer, words.dictionary[start : start + _WORDS_PER_CALL], divider)
-        for start in range(0, len(words.dictionary), _WORDS_PER_CALL)
-    ]
-    encoded = pa.concat_arrays(distinct).take(words.indices)
-    return encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_numpy()
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array, divider: np.ndarray) -> pa.ListArray:
-    """The ids of each word. One call for all is faster, if the dividers can be told in its ids."""
-    ids, _ = _encode(tokenizer, pa.array([f" {_DIVIDER} ".join([*words.to_pylist(), ""])]))
-    is_divider = np.isin(ids, divider)
-    ends = np.flatnonzero(is_divider)
-    if len(ends) != len(words):
-        return to_lists(*_encode(tokenizer, words))
-    return to_lists(ids[~is_divider], np.concatenate([[0], ends - np.arange(len(ends))]))
