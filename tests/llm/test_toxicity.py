@@ -1,6 +1,7 @@
 """The insulting sentences in this file are made up for the test."""
 
 import random
+from statistics import mean
 
 import pytest
 
@@ -78,8 +79,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 def test_held_out_accuracy(spark, sample_tables):
     source = sample_tables("sf0.1")
     rows = toxicity_scores(spark, source).join(read_table(spark, source, "labels"), "doc_id")
-    flagged = dict(rows.where("held_out").groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] > 0.95 and flagged[0] < 0.01
+    rows = rows.where("held_out").collect()
+    assert mean(row.predicted for row in rows if not row.toxic) < 0.01
+    assert mean(row.predicted for row in rows if row.toxic) > 0.9
+    # Some junk is labelled toxic although none of its abusive words are left in it.
+    assert mean(row.predicted for row in rows if row.toxic and row.quality) > 0.95
 
 
 def test_held_out_labels_have_no_effect(spark, sample_tables, tmp_path):

@@ -63,7 +63,7 @@ class Training:
     max_counterfactuals: int = 20_000
     max_features: int = 1_000
     fairness: float = 1.0
-    sparsity: float = 1e-4
+    sparsity: float = 1e-5
     n_steps: int = 1_000
 
 
@@ -206,7 +206,7 @@ def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _featurise(texts: pa.Array, features: np.ndarray) -> _Matrix:
-    """The square root of how dense each of the features is in each text."""
+    """How dense each of the features is in each text, on a scale that flattens out."""
     words, numbers, hashes = _word_features(texts)
     columns = pd.Index(features).get_indexer(hashes.ravel()).reshape(hashes.shape)
     telling = (columns >= 0).any(axis=1)[numbers]
@@ -214,7 +214,7 @@ def _featurise(texts: pa.Array, features: np.ndarray) -> _Matrix:
     cells = owners(words.bounds)[telling, None] << 32 | columns
     cells, counts = np.unique(cells[columns >= 0], return_counts=True)
     lengths = 1 + np.diff(words.bounds) / LENGTH_DAMPING
-    values = np.sqrt(counts / lengths[cells >> 32])
+    values = np.log1p(counts / lengths[cells >> 32])
     return _Matrix(len(texts), cells >> 32, cells & 0xFFFFFFFF, values)
 
 
