@@ -21,7 +21,7 @@ from voucherflow.llm.runtime import text_slices
 # One shard per this much text keeps a shard's counts below some tens of MB.
 TEXT_BYTES_PER_SHARD = 4 * 1024 * 1024
 # A task sends its counts when it has seen this many bytes of keys.
-FLUSH_BYTES = 32 * 1024 * 1024
+FLUSH_BYTES = 16 * 1024 * 1024
 # At most this many keys count as frequent. They take 16 bytes each in a broadcast.
 MAX_FREQUENT_KEYS = 2**22
 

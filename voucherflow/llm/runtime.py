@@ -21,31 +21,38 @@ from voucherflow.sources.scratch import fresh_folder, staged_result
 # Arrays derived from this much text stay in the processor's cache and take some tens of MB.
 SLICE_BYTES = 1024 * 1024
 
-_EAGER_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPERATOR_OPTIONS = {
+    # Every step ends in a staged table, so its shuffle files can go as soon as it ends, instead of
+    # at the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap and in the Python process.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000k",
+}
 
 
 def operator[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Run a function of a DataFrame at once, and keep nothing on disk but its result.
-
-    Every step of it ends in a staged table, so a step's shuffle files can go as soon as it ends,
-    instead of at the next garbage collection.
-    """
+    """Run a function of a DataFrame at once, and keep nothing on disk but its result."""
     staged = staged_result(build)
 
     @wraps(build)
     def run(rows: DataFrame, /, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         ship_library(spark.sparkContext)
-        before = spark.conf.get(_EAGER_SHUFFLE_CLEANUP)
-        spark.conf.set(_EAGER_SHUFFLE_CLEANUP, "true")
+        before = {key: spark.conf.get(key) for key in _OPERATOR_OPTIONS}
+        _configure(spark, _OPERATOR_OPTIONS)
         try:
             return staged(rows, *args, **kwargs)
         finally:
-            spark.conf.set(_EAGER_SHUFFLE_CLEANUP, before)
+            _configure(spark, before)
 
     return run
 
 
+def _configure(spark: SparkSession, options: dict[str, str]) -> None:
+    for key, value in options.items():
+        spark.conf.set(key, value)
+
+
 @lru_cache(maxsize=1)
 def ship_library(context: SparkContext) -> None:
     """Send this package to the executors, so that it need not be installed there."""
