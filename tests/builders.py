@@ -122,10 +122,10 @@ def zipped(compression: int = zipfile.ZIP_STORED, **entries: bytes) -> bytes:
 
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
-    """Add a file to each given table. Tables that don't exist yet are created, issuers filled."""
+    """Add a file to each given table. Required ones that don't exist are made, issuers filled."""
     for table, schema in SCHEMAS.items():
         place = folder / f"{table}.parquet"
-        if table in rows or not place.exists():
+        if table in rows or not (place.exists() or table == "certificates"):
             place.mkdir(parents=True, exist_ok=True)
             number = len(list(place.iterdir()))
             content = list(rows.get(table, ISSUERS if table == "issuers" else []))

@@ -19,7 +19,7 @@ from tests.builders import (
     voucher,
     write_tables,
 )
-from tests.comparison import assert_matches_sql, run_selected, sql_of
+from tests.comparison import assert_matches_sql, run_selected, run_sql, sql_of
 from voucherflow import Warehouse, open_tables
 from voucherflow.plans.voids import intake_header_voids
 from voucherflow.streaming import arrivals, lifecycle, monitors
@@ -31,6 +31,7 @@ STREAMED_TABLES = {
     arrivals.stream_ledger_upserts: "voucher_updates",
     lifecycle.stream_submission_status: "responses",
     lifecycle.stream_ticket_lifecycle: "responses",
+    lifecycle.stream_acknowledgements: "responses",
     monitors.stream_reply_health: "responses",
     monitors.stream_request_bursts: "requests",
     monitors.stream_overdue_tickets: "responses",
@@ -62,6 +63,15 @@ def run_in_three_batches(spark, stream, place: Path) -> None:
     assert_matches_sql(result, sql, folder)
     assert open_tables(spark, output).version == 3
 
+    if stream in (lifecycle.stream_submission_status, lifecycle.stream_ticket_lifecycle):
+        acknowledged = f"""
+            SELECT ruta_cdr FROM ({sql_of(lifecycle.stream_acknowledgements)})
+            WHERE n_bytes > 0 GROUP BY ALL HAVING bool_and(id IN (SELECT id FROM ({sql})))"""
+        wanted = set(run_sql(acknowledged, folder)["ruta_cdr"].to_pylist())
+        tables = open_tables(spark, output)
+        own_files = tables["artifacts"].join(tables["acknowledgements"], "path")
+        assert wanted and wanted <= {path for (path,) in rows_of(own_files, "path")}
+
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, tmp_path_factory):
@@ -122,6 +132,18 @@ def test_a_poll_reply_waits_for_its_ticket(spark, source, output):
     source(responses=[reply(1, operation="sendSummary", reply_ticket="T")])
     assert state() == [("Anulacion Aceptada",)]
     assert rows_of(open_tables(spark, output)["unreadable_replies"], "response_id") == [(3,)]
+    assert rows_of(open_tables(spark, output)["artifacts"], "content") == [(b"acknowledged",)]
+
+
+def test_a_superseded_reply_takes_its_acknowledgement_with_it(spark, source, output):
+    def files_after(**reply_changes) -> list[tuple]:
+        lifecycle.stream_submission_status(spark, source(responses=[reply(**reply_changes)]), output)
+        return rows_of(open_tables(spark, output)["artifacts"], "content")
+
+    source(vouchers=[voucher(1)])
+    assert files_after(response_id=2, cdr_zip=b"first") == [(b"first",)]
+    assert files_after(response_id=3, success=False) == []
+    assert files_after(response_id=4, cdr_zip=b"newest") == [(b"newest",)]
 
 
 def test_a_newer_reply_does_not_undo_a_void_requested_in_between(spark, source, output):

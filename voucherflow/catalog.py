@@ -12,11 +12,14 @@ from voucherflow.plans import (
     ledger,
     loading,
     models,
+    nights,
     queues,
+    recovery,
     rendering,
     replies,
     reports,
     requests,
+    signing,
     summaries,
     voids,
     workers,
@@ -28,7 +31,10 @@ _MODULES = (
     intake,
     voids,
     summaries,
+    nights,
     workers,
+    recovery,
+    signing,
     rendering,
     loading,
     ledger,

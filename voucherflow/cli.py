@@ -21,7 +21,7 @@ _PARSERS = {
 }
 _HELP = {
     "source": "a folder of source tables, or a warehouse",
-    "output": "the folder to create",
+    "output": "the folder to write to",
     "root": "the folder to work on",
     "landing": "the folder in which request files land",
     "certificates": "a folder with one RUC.pem per issuer",
@@ -82,6 +82,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name, help=_HELP[parameter.name])
     elif parameter.name == "output":
         command.add_argument("--output", help="the warehouse; without it, this is a trial run")
+    elif parameter.name == "certificates":
+        command.add_argument("--certificates", help=_HELP["certificates"])
     elif parameter.name == "days":
         command.add_argument("--days", type=date.fromisoformat, nargs="+")
     elif parameter.name == "settings":

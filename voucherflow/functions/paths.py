@@ -38,19 +38,13 @@ def void_path(run_date: date) -> Column:
     return F.format_string(pattern, "ruc", "void_no", "id")
 
 
-def summary_path(run_date: date, with_issue_date: bool) -> Column:
-    """A daily summary.
-
-    The plain name is only safe for a number that no stored file uses. With the issue date added
-    it cannot replace a plainly named file.
-    """
-    suffix = F.date_format("issue_date", "-yyyyMMdd") if with_issue_date else F.lit("")
-    pattern = f"%1$s/%1$s-RC-{run_date:%Y%m%d}-%2$d%3$s.xml"
-    return F.format_string(pattern, "ruc", "summary_no", suffix)
+def summary_path(run_date: date, number: ColumnOrName = "summary_no") -> Column:
+    """A daily summary."""
+    return F.format_string(f"%1$s/%1$s-RC-{run_date:%Y%m%d}-%2$s.xml", "ruc", number)
 
 
 def summary_pattern(run_date: date | None = None) -> str:
-    """Plainly named summaries, of one run date or any. Group 1 is the ruc, group 2 the number."""
+    """The paths of summaries, of one run date or any. Group 1 is the ruc, group 2 the number."""
     day = f"{run_date:%Y%m%d}" if run_date else "[0-9]{8}"
     return rf"\A([0-9]{{11}})/\1-RC-{day}-([0-9]{{1,9}})\.xml\z"
 

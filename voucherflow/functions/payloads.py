@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voucherflow import codes
-from voucherflow.functions.common import ColumnOrName, let, matches, strip
+from voucherflow.functions.common import ColumnOrName, let, matches, or_empty, strip
 
 VOID_REASON = "motivo_de_baja"
 
@@ -60,8 +60,8 @@ def field(payload_pairs: ColumnOrName, key: str) -> Column:
     return F.try_element_at(values(payload_pairs, key), F.lit(-1))
 
 
-def as_json(payload_pairs: ColumnOrName) -> Column:
-    """A JSON object of each key's last value. Sorting keeps this cheap for very long payloads."""
+def fields(payload_pairs: ColumnOrName) -> Column:
+    """A map of each key's last value. Sorting keeps this cheap for very long payloads."""
 
     def last_of_each_key(entries: Column) -> Column:
         return F.filter(
@@ -71,11 +71,11 @@ def as_json(payload_pairs: ColumnOrName) -> Column:
     entries = F.transform(
         payload_pairs, lambda pair, at: F.struct(pair["key"].alias("key"), at, pair.alias("pair"))
     )
-    return F.to_json(F.map_from_entries(let(F.sort_array(entries), last_of_each_key)["pair"]))
+    return F.map_from_entries(let(F.sort_array(entries), last_of_each_key)["pair"])
 
 
 def from_json(json: ColumnOrName) -> Column:
-    """The pairs of an object that ``as_json`` wrote.
+    """The pairs of ``fields`` that were written as a JSON object.
 
     Spark's parser refuses a name of over 50,000 characters, which a shifted payload can have. Such
     an object is read as a list of its names and values instead.
@@ -107,9 +107,9 @@ def items(payload_pairs: ColumnOrName) -> Column:
     """
     figures = r";([0-9]{1,9}(?:\.[0-9]{1,3})?);([^;]*)\z"
     return F.transform(
-        F.array_compact(values(payload_pairs, "item")),
+        values(payload_pairs, "item"),
         lambda item: F.struct(
-            F.regexp_replace(item, figures, "").alias("description"),
+            F.regexp_replace(or_empty(item), figures, "").alias("description"),
             F.regexp_extract(item, figures, 1).try_cast("decimal(12,3)").alias("quantity"),
             as_money(F.regexp_extract(item, figures, 2)).alias("amount"),
         ),

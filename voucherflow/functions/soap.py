@@ -14,19 +14,28 @@ from voucherflow.functions.markup import render
 _PREFIX = r"(?:[^\s<>/:!?]++:)?"
 
 # Whatever drains the outbox adds the security header, so no credential reaches a table.
-_ENVELOPE = """
+_OPENING = """
     <env:Envelope xmlns:env="http://schemas.xmlsoap.org/soap/envelope/">
       <env:Body>
-        <bill:{operation:raw} xmlns:bill="http://service.sunat.gob.pe">
-          {arguments:raw}
+        <bill:{operation:raw} xmlns:bill="http://service.sunat.gob.pe">"""
+_CLOSING = """
         </bill:{operation:raw}>
       </env:Body>
     </env:Envelope>"""
 
 
+def opening() -> Column:
+    """What comes before the arguments in a request for the row's operation."""
+    return render(_OPENING)
+
+
+def closing() -> Column:
+    return render(_CLOSING)
+
+
 def envelope(arguments: str) -> Column:
     """The request for the row's operation, given a template for its arguments."""
-    return render(_ENVELOPE, arguments=render(arguments))
+    return F.concat(opening(), render(arguments), closing())
 
 
 def is_complete(body: ColumnOrName) -> Column:

@@ -67,11 +67,9 @@ def sorted_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return values[distinct], bounds_of(segment_sums(distinct, bounds))
 
 
-def set_digests(members: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
-    """128 bits that identify each segment's set of distinct members."""
-    return to_struct(
-        high=segment_sums(mix(members), bounds), low=segment_sums(chain(members, 1), bounds)
-    )
+def set_digests(members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two halves of 128 bits that identify each segment's set of distinct hashes."""
+    return segment_sums(mix(members), bounds), segment_sums(members, bounds)
 
 
 def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:

@@ -5,37 +5,22 @@ a light first half. Lines meet on their rarest words with just a size, a positio
 Only those that the filters leave a possible partner are read again, and verified exactly.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import (
-    bounds_of,
-    portions,
-    ranges,
-    run_starts,
-    set_digests,
-    sorted_sets,
-    to_lists,
-    to_struct,
-)
+from voucherflow.functions.common import let
+from voucherflow.llm.arrays import to_lists
 from voucherflow.llm.counts import FrequentKeys, broadcast_frequent, repeated_keys
-from voucherflow.llm.runtime import (
-    document_key,
-    operator,
-    text_function,
-    unpack_row,
-    whole_groups,
-    whole_row,
-)
-from voucherflow.llm.set_filters import PAIR_BUDGET, Jaccard
-from voucherflow.llm.set_join import BLOCK_LOAD, link_sets, rare_first, rarity_class
+from voucherflow.llm.line_sketches import LineSketches, line_sets
+from voucherflow.llm.runtime import document_key, operator, text_function, unpack_row, whole_row
+from voucherflow.llm.set_filters import Jaccard
+from voucherflow.llm.set_join import BLOCK_LOAD, link_sets, rarity_class
 from voucherflow.llm.words import Words
-from voucherflow.operators.joins import skew_join
+from voucherflow.operators.joins import flag_likely, skew_join
 from voucherflow.sources.scratch import stage
 
 # A word in more prefixes than this skips the light half: all its lines go on to be verified.
@@ -74,29 +59,15 @@ def remove_similar_lines(
 def _removals(docs: DataFrame, jaccard: Jaccard, max_screened: int, block_load: int) -> DataFrame:
     """(document, line_nos) for the documents that lose lines."""
     rarities = _word_rarities(docs)
-    lines = stage(_sketch_lines(docs, rarities, jaccard))
-
+    lines = LineSketches(docs, rarities, jaccard)
     # Lines with equal sets are joined as their first, however many they are.
-    classes = lines.groupBy("digest").agg(
-        F.min("line").alias("first_line"),
-        F.count("*").alias("copies"),
-        F.first("sketch").alias("sketch"),
-    )
-    classes = stage(classes.withColumn("class_id", F.monotonically_increasing_id()))
-    screened = _screen(classes.select("class_id", "sketch.*"), jaccard, max_screened)
-    candidates = stage(classes.join(screened, "class_id").select("class_id", "first_line"))
-    # Numbered in order of appearance, so that a lower id is an earlier line.
-    in_order = candidates.orderBy("first_line")
-    candidates = stage(in_order.withColumn("set_id", F.monotonically_increasing_id()))
-
-    links = link_sets(stage(_word_sets(docs, candidates, rarities)), jaccard, False, block_load)
-    matched = links.where("earliest < set_id").select("set_id").distinct()
-    later = candidates.join(matched, "set_id").select("class_id", F.lit(True).alias("is_later"))
-    losing = classes.join(later, "class_id", "left").where("is_later OR copies > 1")
-    losing = losing.select("digest", "first_line", "is_later")
-    removed = skew_join(lines.select("digest", "line"), losing, ["digest"])
-    removed = removed.where("is_later OR line != first_line").select("line.*")
-    return removed.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    copies = stage(lines.later_copies())
+    meetings = stage(lines.meetings(copies, max_screened))
+
+    sets = stage(_word_sets(docs, stage(lines.by_document(meetings)), rarities))
+    links = link_sets(sets, jaccard, count_links=False, block_load=block_load, meetings=meetings)
+    later_matches = links.where("earliest < set_id").select("set_id")
+    return lines.by_document(copies.union(later_matches)).select("document", "line_nos")
 
 
 def _word_rarities(docs: DataFrame) -> Broadcast[FrequentKeys]:
@@ -105,117 +76,18 @@ def _word_rarities(docs: DataFrame) -> Broadcast[FrequentKeys]:
     return broadcast_frequent(counts, rarity_class("count"))
 
 
-def _line_sets(words: Words, rarities: FrequentKeys) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of every line from rare to common, and the bounds of the lines."""
-    tokens = rare_first(words.hashes, rarities.look_up(words.hashes)[1])
-    return sorted_sets(tokens, np.searchsorted(words.starts, words.line_bounds))
-
-
-def _sketch_lines(
-    docs: DataFrame, rarities: Broadcast[FrequentKeys], jaccard: Jaccard
-) -> DataFrame:
-    """(line, digest, sketch) for every line that has a word.
-
-    A sketch is the line's size, its prefix, and a 128-bit map in which each word flips one bit.
-    """
-
-    def sketch(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        tokens, bounds = _line_sets(words, rarities.value)
-        sizes = np.diff(bounds)
-        prefix_sizes = np.minimum(sizes - jaccard.least_overlap(sizes) + 1, sizes)
-        # Half a hash will do for a prefix word: mixing up two words only adds candidates.
-        prefixes = tokens[ranges(bounds[:-1], prefix_sizes)].astype(np.int32)
-        flips = 1 << (tokens & 63)
-        high, both = (_parities(bits, bounds) for bits in (flips * (tokens >> 6 & 1), flips))
-        sketches = to_struct(
-            size=sizes.astype(np.int32),
-            high=high,
-            low=both ^ high,
-            prefix=to_lists(prefixes, bounds_of(prefix_sizes)),
-        )
-        lines = to_struct(digest=set_digests(tokens, bounds), sketch=sketches)
-        return to_lists(lines, np.searchsorted(words.line_bounds, words.text_bounds))
-
-    sketched = text_function(
-        sketch,
-        "array<struct<digest: struct<high: long, low: long>,"
-        " sketch: struct<size: int, high: long, low: long, prefix: array<int>>>>",
-    )
-    return (
-        docs.select(document_key(), sketched("text").alias("lines"))
-        .select("document", F.posexplode("lines").alias("line_no", "sketched"))
-        .where("sketched.sketch.size > 0")
-        .select(F.struct("document", "line_no").alias("line"), "sketched.*")
-    )
-
-
-def _parities(bits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The exclusive or of each segment."""
-    running = np.concatenate([[0], np.bitwise_xor.accumulate(bits)])[bounds]
-    return running[1:] ^ running[:-1]
-
-
-def _screen(sketches: DataFrame, jaccard: Jaccard, max_screened: int) -> DataFrame:
-    """The ``class_id`` of every sketch that may be similar to another."""
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, ["token"], "size", PAIR_BUDGET):
-            yield batch.select(["class_id"]).filter(_has_possible_partner(batch, jaccard))
-
-    postings = sketches.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
-    crowded = postings.groupBy("token").count().where(F.col("count") > max_screened)
-    crowded = stage(crowded.select("token"))
-    meeting = skew_join(postings, crowded, ["token"], "left_anti")
-    meeting = meeting.repartition("token").sortWithinPartitions("token")
-    unscreened = skew_join(postings, crowded, ["token"], "left_semi").select("class_id")
-    return stage(meeting.mapInArrow(screen, "class_id long").union(unscreened).distinct())
-
-
-def _has_possible_partner(postings: pa.RecordBatch, jaccard: Jaccard) -> np.ndarray:
-    """Mark the postings that pass every filter with some other posting of their word."""
-    lists = np.cumsum(run_starts(postings["token"].to_numpy())) << 32
-    order = np.argsort(lists | postings["size"].to_numpy())
-    sizes, places = (postings[c].to_numpy()[order].astype(np.int64) for c in ("size", "place"))
-    high, low = (postings[c].to_numpy()[order].view(np.uint64) for c in ("high", "low"))
-    remaining = sizes - places
-
-    # Length: a line meets those after it that are not too long. As the shorter of the two, it
-    # must have the word in a yet shorter prefix.
-    rows = np.flatnonzero(remaining >= jaccard.needed_overlap(sizes, sizes))
-    longest = np.minimum(jaccard.largest_match(sizes[rows]), 2**31)
-    n_partners = np.searchsorted(lists | sizes, lists[rows] | longest, "right") - rows - 1
-
-    possible = np.zeros(len(sizes), bool)
-    for part in portions(n_partners, PAIR_BUDGET):
-        left = np.repeat(rows[part], n_partners[part])
-        right = ranges(rows[part] + 1, n_partners[part])
-        left_sizes, right_sizes = sizes[left], sizes[right]
-        needed = jaccard.needed_overlap(left_sizes, right_sizes)
-        # Position: enough words must remain. Bitmap: a bit differs only if some word does.
-        passes = np.minimum(remaining[left], remaining[right]) >= needed
-        differing = sum(np.bitwise_count(half[left] ^ half[right]) for half in (high, low))
-        passes &= differing <= left_sizes + right_sizes - 2 * needed
-        possible[order[left[passes]]] = possible[order[right[passes]]] = True
-    return possible
-
-
-def _word_sets(
-    docs: DataFrame, candidates: DataFrame, rarities: Broadcast[FrequentKeys]
-) -> DataFrame:
-    """Read the candidates' lines again, as the sets that ``link_sets`` takes."""
+def _word_sets(docs: DataFrame, wanted: DataFrame, rarities: Broadcast[FrequentKeys]) -> DataFrame:
+    """Read the wanted lines again, as the sets that ``link_sets`` takes."""
 
     def ordered_words(lines: pa.Array) -> pa.Array:
-        return to_lists(*_line_sets(Words(lines), rarities.value))
-
-    wanted = F.collect_list(F.struct("first_line.line_no", "set_id")).alias("wanted")
-    wanted = candidates.groupBy("first_line.document").agg(wanted)
-    texts = skew_join(docs.select(document_key(), "text"), wanted, ["document"])
-    lines = _lines("text", lambda _: F.col("wanted.line_no")).alias("line")
-    lines = texts.select(F.inline(F.arrays_zip("wanted", lines)))
-    lines = lines.select("wanted.set_id", "line").distinct()
+        return to_lists(*line_sets(Words(lines), rarities.value))
+
+    texts = flag_likely(docs.select(document_key(), "text"), wanted, ["document"], "is_wanted")
+    texts = texts.where("is_wanted").dropDuplicates(["document"]).join(wanted, "document")
+    picked = _lines("text", lambda _: F.col("line_nos"))
+    lines = texts.select("first_id", F.inline(F.arrays_zip("line_nos", picked)).alias("no", "line"))
     tokens = text_function(ordered_words, "array<long>")("line").alias("tokens")
-    sets = lines.select("set_id", tokens)
+    sets = lines.select(F.expr("first_id + no AS set_id"), tokens)
     return sets.selectExpr("set_id", "bigint(size(tokens)) AS size", "1L AS copies", "tokens")
 
 
@@ -225,5 +97,4 @@ def _lines(text: str, numbers: Callable[[Column], Column]) -> Column:
     def pick(lines: Column) -> Column:
         return F.transform(numbers(F.size(lines)), lambda number: lines[number])
 
-    # As the argument of a function, the text is split once and not once for each line.
-    return F.transform(F.array(F.split(text, "\n")), pick)[0]
+    return let(F.split(text, "\n"), pick)

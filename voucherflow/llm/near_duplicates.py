@@ -102,9 +102,10 @@ def _shingled(docs: DataFrame, shared: DataFrame, width: int, jaccard: Jaccard)
         n_kept = segment_sums(kept, bounds)
         is_candidate = (sizes > 0) & (n_kept >= jaccard.least_overlap(sizes))
         kept &= np.repeat(is_candidate, sizes)
+        high, low = set_digests(shingles, bounds)
         return to_struct(
             n_shingles=sizes,
-            digest=set_digests(shingles, bounds),
+            digest=to_struct(high=high, low=low),
             is_candidate=is_candidate,
             shingles=to_lists(shingles[kept], bounds_of(n_kept * is_candidate)),
         )

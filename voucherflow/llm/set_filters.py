@@ -169,12 +169,12 @@ def summarise_links(batch: pa.RecordBatch, jaccard: Jaccard) -> pa.RecordBatch:
         for one, other in ((left, right), (right, left)):
             np.add.at(n_links, one, copies[other])
             np.minimum.at(earliest, one, ids[other])
-        roots = _unite(roots, left, right)
+        roots = unite(roots, left, right)
     columns = {"set_id": ids, "root": ids[roots], "earliest": earliest, "n_links": n_links}
     return pa.record_batch(columns).filter(n_links > 0)
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the trees of each pair. Every row points straight at its root, before and after."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from voucherflow.llm.runtime import operator, whole_groups
 from voucherflow.llm.set_filters import TILE_KEY, Jaccard, summarise_links
-from voucherflow.operators.joins import flag_known, skew_join
+from voucherflow.operators.joins import skew_join
 from voucherflow.sources.scratch import stage
 
 # A block holds about this many tokens, where a set counts as at least MIN_LOAD.
@@ -32,6 +32,8 @@ MIN_LOAD = 512
 _HASH_BITS = 55
 _CLASSES_PER_DOUBLING = 4
 
+_IS_SETTLED = "settled_by IS NOT NULL"
+
 
 def rare_first(keys: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Tokens that sort from rare to common, from hashes and their ``rarity_class``."""
@@ -49,7 +51,11 @@ def rarity_class(count: str) -> Column:
 
 @operator
 def link_sets(
-    sets: DataFrame, jaccard: Jaccard, count_links: bool = True, block_load: int = BLOCK_LOAD
+    sets: DataFrame,
+    jaccard: Jaccard,
+    count_links: bool = True,
+    block_load: int = BLOCK_LOAD,
+    meetings: DataFrame | None = None,
 ) -> DataFrame:
     """Find the similar ones among distinct ``sets`` (set_id, size, copies, tokens).
 
@@ -62,55 +68,68 @@ def link_sets(
     ``copies`` of all matches.
 
     Counting takes time with the square of a group of near copies. Without ``count_links``, the
-    sets that match a crowded host are not compared with each other, and ``n_links`` is left out.
+    guests of a crowded host that match its first guest are *settled*: they are not compared with
+    each other, and ``n_links`` is left out. Only then may a caller name the hosts itself, as
+    ``meetings`` (set_id, host) in which any two similar sets share one.
     """
-    guests = stage(_guests(sets, jaccard)).withColumn("settled", F.lit(False))
+    guests = _guests(sets, jaccard) if meetings is None else _invited(sets, meetings, jaccard)
+    guests = stage(guests).withColumn("settled_by", F.lit(None).cast("long"))
     blocks = stage(_blocks(guests, block_load))
     if not count_links and not blocks.isEmpty():
-        matching = _matching_host(guests, blocks.select("host"), sets, jaccard)
-        guests = stage(flag_known(guests.drop("settled"), matching, "settled"))
+        settled = _settled(guests, blocks, sets, jaccard)
+        guests = stage(guests.drop("settled_by").join(settled, ["set_id", "host"], "left"))
         blocks = stage(_blocks(guests, block_load))
 
     links = _join_tiles(_seat(guests, blocks), sets, jaccard, block_load)
     if count_links:
         return links
-    settled = guests.where("settled AND set_id != host")
-    return links.drop("n_links").union(settled.select("set_id", "host", "host"))
+    settled = guests.where("settled_by != set_id").select("set_id", "settled_by", "settled_by")
+    return links.drop("n_links").union(settled)
+
+
+def _load() -> Column:
+    return F.greatest("size", F.lit(MIN_LOAD)).alias("load")
+
+
+def _prefix(jaccard: Jaccard) -> Column:
+    least_overlap = F.expr(f"(size * {jaccard.shared} + {jaccard.of - 1}) DIV {jaccard.of}")
+    length = F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int")
+    return F.slice("tokens", 1, length)
+
+
+def _invited(sets: DataFrame, meetings: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Guests that are to be joined on their whole prefixes."""
+    places = F.sequence(F.lit(0), F.size(_prefix(jaccard)) - 1).alias("places")
+    return meetings.join(sets.select("set_id", _load(), places), "set_id")
 
 
 def _guests(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """(set_id, host, load, places): where in its prefix a set has tokens of each host."""
-    least_overlap = F.expr(f"(size * {jaccard.shared} + {jaccard.of - 1}) DIV {jaccard.of}")
-    prefix_length = F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int")
-    postings = sets.select(
-        "set_id",
-        F.greatest("size", F.lit(MIN_LOAD)).alias("load"),
-        F.posexplode(F.slice("tokens", 1, prefix_length)).alias("place", "token"),
-    )
+    postings = sets.select("set_id", _load(), F.posexplode(_prefix(jaccard)).alias("place", "token"))
     hosts = postings.groupBy("token").agg(F.min("set_id").alias("host"), F.count("*").alias("n"))
     hosted = skew_join(postings, hosts.where("n > 1").drop("n"), ["token"])
     return hosted.groupBy("set_id", "host", "load").agg(F.collect_list("place").alias("places"))
 
 
 def _blocks(guests: DataFrame, block_load: int) -> DataFrame:
-    """For each crowded host, how many blocks its open and its settled guests fill."""
+    """For each crowded host, its first guest and how many blocks its open and settled ones fill."""
     blocks = guests.groupBy("host").agg(
-        F.ceil(F.expr("sum(if(settled, 0, load))") / block_load).alias("n_open"),
-        F.ceil(F.expr("sum(if(settled, load, 0))") / block_load).alias("n_settled"),
+        F.min("set_id").alias("first"),
+        F.ceil(F.expr(f"sum(if({_IS_SETTLED}, 0, load))") / block_load).alias("n_open"),
+        F.ceil(F.expr(f"sum(if({_IS_SETTLED}, load, 0))") / block_load).alias("n_settled"),
     )
     return blocks.where("n_open + n_settled > 1")
 
 
-def _matching_host(
-    guests: DataFrame, crowded: DataFrame, sets: DataFrame, jaccard: Jaccard
-) -> DataFrame:
-    """(set_id, host) for the guests of crowded hosts that are their host or are similar to it."""
-    hosts = sets.selectExpr("set_id AS host", "size AS host_size", "tokens AS host_tokens")
+def _settled(guests: DataFrame, crowded: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """(set_id, host, settled_by) for the guests of crowded hosts that match the first guest."""
+    firsts = sets.selectExpr("set_id AS first", "size AS first_size", "tokens AS first_tokens")
+    firsts = stage(crowded.join(firsts, "first").select("host", *firsts.columns))
     pairs = skew_join(skew_join(guests, crowded, ["host"], "left_semi"), sets, ["set_id"])
-    pairs = skew_join(pairs, stage(hosts.join(crowded, "host", "left_semi")), ["host"])
-    overlap = F.size(F.array_intersect("tokens", "host_tokens")).cast("long")
-    similar = overlap * (jaccard.shared + jaccard.of) >= F.expr("size + host_size") * jaccard.shared
-    return pairs.where(similar | F.expr("set_id = host")).select("set_id", "host")
+    overlap = F.size(F.array_intersect("tokens", "first_tokens")).cast("long")
+    similar = overlap * (jaccard.shared + jaccard.of) >= F.expr("size + first_size") * jaccard.shared
+    matching = skew_join(pairs, firsts, ["host"]).where(similar | F.expr("set_id = first"))
+    return matching.selectExpr("set_id", "host", "first AS settled_by")
 
 
 def _seat(guests: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -124,8 +143,8 @@ def _seat(guests: DataFrame, blocks: DataFrame) -> DataFrame:
         dealt.where("n_open > 0")
         .selectExpr(
             "*",
-            f"if(settled, n_open + pmod({lot}, n_settled), pmod({lot}, n_open)) AS block",
-            "explode(sequence(0L, n_open + if(settled, 0, n_settled) - 1)) AS other",
+            f"if({_IS_SETTLED}, n_open + pmod({lot}, n_settled), pmod({lot}, n_open)) AS block",
+            f"explode(sequence(0L, n_open + if({_IS_SETTLED}, 0, n_settled) - 1)) AS other",
         )
         .selectExpr(
             "set_id",

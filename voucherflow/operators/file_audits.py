@@ -15,17 +15,12 @@ from voucherflow.operators.summaries import as_documents
 _LEDGER_NUMBER = "concat(serie, '-', correlativo)"
 
 
-def file_sizes(artifacts: DataFrame, parts: DataFrame | None = None) -> DataFrame:
-    """(path, n_bytes) rows that add up to the size of each stored file."""
-    pieces = artifacts if parts is None else artifacts.unionByName(parts.select("path", "content"))
-    return pieces.selectExpr("path", "bigint(coalesce(octet_length(content), 0)) AS n_bytes")
-
-
-def unmatched_paths(vouchers: DataFrame, sizes: DataFrame) -> DataFrame:
+def unmatched_paths(vouchers: DataFrame, store: DataFrame) -> DataFrame:
     """Paths that are named but missing or empty, or stored but named by no voucher."""
     named = vouchers.selectExpr(
         "id", "stack(2, ruta_xml, true, ruta_cdr, false) AS (path, is_xml)"
     ).where("path != ''")
+    sizes = store.selectExpr("path", "bigint(octet_length(content)) AS n_bytes")
     facts = (
         named.unionByName(sizes, allowMissingColumns=True)
         .groupBy("path")
@@ -70,9 +65,7 @@ def misstated_documents(vouchers: DataFrame, artifacts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_summaries(
-    vouchers: DataFrame, artifacts: DataFrame, parts: DataFrame | None = None
-) -> DataFrame:
+def reconcile_summaries(vouchers: DataFrame, store: DataFrame) -> DataFrame:
     """Per stored summary, how its lines compare with the vouchers that point to it.
 
     n_unlisted counts vouchers without a line, n_unlinked lines without a voucher, and
@@ -80,12 +73,9 @@ def reconcile_summaries(
     side by side instead of being joined, so a number used many times makes no pairs.
     """
     is_summary = F.col("path").rlike(paths.summary_pattern())
-    files = artifacts.where("content IS NOT NULL")
-    if parts is not None:
-        files = files.unionByName(as_documents(parts))
     xml = read_document("Resumen", records={"Linea": ["Numero", "Total"]})
     lines = (
-        files.where(is_summary)
+        as_documents(store.where(is_summary))
         .select("path", xml.alias("xml"))
         .selectExpr("path", "xml IS NOT NULL AS readable", "explode_outer(xml.Linea) AS line")
         .select(

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many rows of 16 bytes. It is selective up to some 50 million keys.
+FILTER_WORDS = 2**22
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -36,6 +39,20 @@ def lacking_key(rows: DataFrame, others: DataFrame | None, on: Sequence[str]) ->
     return skew_join(rows, others.select(*on).distinct(), on, "left_anti")
 
 
+def flag_likely(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add a column that is true if the row's key is in ``others``, and nearly always false if not.
+
+    ``rows`` are not shuffled, so wide rows can be thinned out before an exact join. The keys are
+    folded into a Bloom filter, whose 64-bit words are broadcast as a table of bounded size.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {at} & 63))" for at in (32, 40, 48)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, mask.eqNullSafe(mask.bitwiseAND(F.col("_bits"))).alias(flag))
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among ``keys``, which holds each once."""
     flagged = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

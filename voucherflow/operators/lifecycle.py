@@ -12,6 +12,7 @@ from voucherflow.functions.clock import MICROS_PER_HOUR, period_start
 from voucherflow.functions.common import first_match
 from voucherflow.operators.joins import flag_known, having_key, skew_join
 from voucherflow.operators.ledger import flag_stored_files
+from voucherflow.operators.queues import VOID_SUBMISSIONS
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 
 # What a voucher is waiting for.
@@ -70,6 +71,7 @@ TRANSITIONS = (
 )
 
 REPLY_COLUMNS = Transition._fields[2:]
+SHARED_FILE = ("empresa_id", "ruta_xml")
 
 
 def match_replies(waiting: DataFrame, deciding: DataFrame) -> DataFrame:
@@ -113,9 +115,7 @@ def settle(
         checked = due.withColumn("has_file", F.lit(True))
     else:
         checked = flag_stored_files(due, artifacts)
-    # One acknowledgement may answer millions of receipts, so it isn't copied onto them.
-    verdicts = deciding.withColumn("reply", F.col("reply").dropFields("cdr"))
-    matched = match_replies(checked, verdicts).withColumn("response_id", F.col("reply.response_id"))
+    matched = match_replies(checked, deciding).withColumn("response_id", F.col("reply.response_id"))
     if applied is None:
         matched = matched.withColumn("is_stale", F.lit(False))
     else:
@@ -135,21 +135,23 @@ def settle(
     return settled.select(*due.columns, "has_file", "reply", "cdr_path", "outcome", "is_settled")
 
 
-def fan_out_failures(settled: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """The other vouchers that refused voids put into error, because they share the refused file.
+def refused_voids(settled: DataFrame) -> DataFrame:
+    """Of a worker's vouchers, those whose void was refused, with their file and the reply."""
+    is_void = F.col("queue").isin([queue.name for queue in VOID_SUBMISSIONS])
+    return settled.where(is_void).where(f"NOT {_OK}").select("id", *SHARED_FILE, "queue", "reply")
 
-    ``settled`` must come from void submissions, which take every voucher in the requested state.
-    """
-    shared_file = ["empresa_id", "ruta_xml"]
-    refusals = settled.where(f"NOT {_OK}").select(*shared_file, "queue", "reply").distinct()
-    bystanders = vouchers.where(f"NOT estado_id <=> {codes.VOID_REQUESTED}")
+
+def fan_out_failures(refused: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """The other vouchers that refused voids put into error, because they share the refused file."""
+    refusals = refused.drop("id").distinct()
     failed = {
         "estado_id": F.lit(ERROR),
         "mensaje_error": F.col("reply.error_text"),
         "outcome": F.lit("shared_file"),
         "is_settled": F.lit(True),
     }
-    reached = skew_join(bystanders, refusals, shared_file).withColumns(failed)
+    sharing = skew_join(vouchers, refusals, SHARED_FILE)
+    reached = sharing.join(refused.select("id"), "id", "left_anti").withColumns(failed)
     return reached.select(*VOUCHER_COLUMNS, "queue", "reply", "outcome", "is_settled")
 
 

@@ -24,6 +24,7 @@ def trace_notes(requests: DataFrame, issuers: DataFrame, vouchers: DataFrame) ->
     """Each incoming note with ``root``, the voucher at the end of its chain, and the depth of it.
 
     A note's referencia means another incoming note of its issuer if there is one, else a voucher.
+    ``total`` is that of the request which intake would accept, and has_route says if there is one.
     The status is resolved, circular for a chain without end, or dangling for one that breaks off.
     """
     notes = stage(_first_notes(requests, issuers))
@@ -52,19 +53,22 @@ def trace_notes(requests: DataFrame, issuers: DataFrame, vouchers: DataFrame) ->
             "root",
             F.expr("if(root IS NULL, NULL, int(hops + 1)) AS depth"),
         )
-        .join(notes.select("request_id", "tipo", "total"), "request_id")
+        .join(notes.select("request_id", "tipo", "has_route", "total"), "request_id")
     )
 
 
 def over_credited(traced: DataFrame) -> DataFrame:
-    """Vouchers whose credit notes exceed their total plus their debit notes, and by how much."""
+    """Vouchers whose credit notes exceed their total plus their debit notes, and by how much.
+
+    Notes that intake turns away, as it does debit notes on the direct channel, don't count.
+    """
 
     def total_of(tipo: int) -> Column:
         return money_sum(F.expr(f"if(tipo = {tipo}, total, NULL)"))
 
     excess = f"cast(credit_total - debit_total - voucher_total AS {MONEY_TOTAL})"
     return (
-        traced.where("root IS NOT NULL")
+        traced.where("root IS NOT NULL AND has_route")
         .groupBy("root.id", "root.empresa_id", F.col("root.total").alias("voucher_total"))
         .agg(
             F.count("*").alias("n_notes"),
@@ -80,14 +84,22 @@ def _first_notes(requests: DataFrame, issuers: DataFrame) -> DataFrame:
     """The first request for each note, with its total and, if well-formed, what it ``amends``."""
     posts = rq.valid_posts(requests.where(F.col("endpoint") == codes.ISSUE), issuers)
     typed = posts.withColumn("tipo", translate_code("type_code", codes.TIPO_OF_TYPE))
-    notes = rq.with_pairs(typed.where(F.col("tipo").isin(codes.CREDIT_NOTE, codes.DEBIT_NOTE)))
-    parsed = notes.select(
+    notes = typed.where(F.col("tipo").isin(codes.CREDIT_NOTE, codes.DEBIT_NOTE))
+    parsed = rq.with_pairs(rq.with_route(notes)).select(
         *DOCUMENT_KEY,
         *rq.ARRIVAL_ORDER,
+        F.isnotnull("route").alias("has_route"),
         payloads.field("pairs", "referencia").alias("amends"),
         payloads.field("pairs", "total").alias("total"),
     )
-    return rq.earliest(parsed, DOCUMENT_KEY, rq.ARRIVAL_ORDER).withColumns(
+    arrival = F.struct(*rq.ARRIVAL_ORDER)
+    firsts = parsed.groupBy(*DOCUMENT_KEY).agg(
+        F.min_by("request_id", arrival).alias("request_id"),
+        F.min_by("amends", arrival).alias("amends"),
+        F.bool_or("has_route").alias("has_route"),
+        F.min_by("total", F.when(F.col("has_route"), arrival)).alias("total"),
+    )
+    return firsts.withColumns(
         {
             "amends": F.when(matches("amends", names.DOCUMENT_ID), F.col("amends")),
             "total": payloads.as_money(F.col("total")),

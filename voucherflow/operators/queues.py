@@ -77,6 +77,7 @@ REPORTED_QUEUES = (
 )
 VOUCHER_SUBMISSIONS = (DIRECT_INVOICES, OSE_SUBMIT)
 VOID_SUBMISSIONS = (DIRECT_VOID_SUBMIT, OSE_VOID_SUBMIT)
+SUBMISSIONS = (*VOUCHER_SUBMISSIONS, SUMMARY_SEND, *VOID_SUBMISSIONS)
 VOID_POLLS = (DIRECT_VOID_POLL, OSE_VOID_POLL)
 POLLS = (SUMMARY_POLL, *VOID_POLLS)
 
@@ -159,7 +160,7 @@ def dispatch_order(ledger: DataFrame) -> DataFrame:
     # One row per issuer and queue, so the queue-wide numbers need no sort of the vouchers.
     turn = Window.partitionBy("queue").orderBy(F.expr(f"if({is_build}, ~empresa_id, empresa_id)"))
     turns = (
-        queued.groupBy(*issuer)
+        numbered.groupBy(*issuer)
         .count()
         .select(
             *issuer,

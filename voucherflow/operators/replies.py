@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voucherflow.codes import DIRECT, GET_STATUS, OPERATIONS, OSE, SEND_BILL, SEND_SUMMARY
 from voucherflow.functions import soap
 from voucherflow.functions.common import fingerprint, first_match
-from voucherflow.operators.joins import skew_join
+from voucherflow.operators.joins import flag_likely, skew_join
 from voucherflow.operators.queues import Queue
 from voucherflow.sources.schemas import CALL_KEY, TICKET_KEY
 
@@ -94,10 +94,29 @@ def read_replies(responses: DataFrame) -> DataFrame:
     )
 
 
-def readable_replies(responses: DataFrame, facts: Sequence[str] = REPLY_FACTS) -> DataFrame:
+def readable_replies(responses: DataFrame) -> DataFrame:
     """The call of each readable reply, with the reply's facts as the struct ``reply``."""
     replies = read_replies(responses).where("readable AND subject IS NOT NULL")
-    return replies.select(*CALL_KEY, F.struct(*facts).alias("reply"))
+    return replies.select(*CALL_KEY, F.struct(*REPLY_FACTS).alias("reply"))
+
+
+def sift_replies(responses: DataFrame, calls: DataFrame) -> DataFrame:
+    """What a worker needs of the reply log, from one scan in which no body is shuffled.
+
+    A reply that may answer one of the calls has its call and its ``reply``. An unreadable one is
+    kept whole as ``unreadable``. All others, which are most, are not even parsed.
+    """
+    flagged = flag_likely(responses.withColumn("subject", subject()), calls, CALL_KEY, "awaited")
+    return read_replies(flagged.where(F.col("awaited") | ~is_readable())).select(
+        *CALL_KEY,
+        F.when(F.col("readable"), F.struct(*REPLY_FACTS)).alias("reply"),
+        F.when(~F.col("readable"), F.struct(*responses.columns)).alias("unreadable"),
+    )
+
+
+def without_bytes(replies: DataFrame) -> DataFrame:
+    """One acknowledgement may answer millions of receipts, so it isn't copied onto them."""
+    return replies.withColumn("reply", F.col("reply").dropFields("cdr"))
 
 
 def deciding_replies(replies: DataFrame) -> DataFrame:

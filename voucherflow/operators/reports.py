@@ -126,9 +126,13 @@ def ticket_turnaround(responses: DataFrame) -> DataFrame:
 
 def hourly_replies(responses: DataFrame) -> DataFrame:
     """n_replies and n_bad, those that did not succeed, per channel, hour and ruc."""
+    return count_by_hour(replies.read_replies(responses))
+
+
+def count_by_hour(outcomes: DataFrame) -> DataFrame:
+    """``hourly_replies`` of replies that have been read already."""
     return (
-        replies.read_replies(responses)
-        .select(
+        outcomes.select(
             "response_id",
             "channel",
             "ruc",

@@ -60,11 +60,12 @@ def with_issuer(requests: DataFrame, issuers: DataFrame, prefix: str = "") -> Da
     return skew_join(requests, ids, [f"{prefix}ruc"], "left")
 
 
-def with_pairs(requests: DataFrame) -> DataFrame:
-    """Add pairs: the payload's keys and values in order."""
+def with_pairs(requests: DataFrame, where: str = "true") -> DataFrame:
+    """Add pairs: the payload's keys and values in order. Rows that fail ``where`` get null."""
+    text = F.when(F.expr(where), payloads.payload_text())
     # Each step uses its input several times, so it gets a column rather than an expression.
     return (
-        requests.withColumn("pairs", payloads.pieces(payloads.payload_text()))
+        requests.withColumn("pairs", payloads.pieces(text))
         .withColumn("pairs", payloads.without_empty_end("pairs"))
         .withColumn("pairs", payloads.pairs("pairs"))
     )
@@ -158,7 +159,7 @@ def first_payload_files(requests: DataFrame, issuers: DataFrame) -> DataFrame:
         *requests.columns, paths.request_path("json").alias("path")
     )
     firsts = with_pairs(earliest(candidates, ["path"], ARRIVAL_ORDER))
-    return payload_files(firsts.withColumn("json", payloads.as_json("pairs")))
+    return payload_files(firsts.withColumn("json", F.to_json(payloads.fields("pairs"))))
 
 
 def conflicting_resends(requests: DataFrame) -> DataFrame:

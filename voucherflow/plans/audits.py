@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import file_audits, ledger_audits
-from voucherflow.plans.inputs import ledger_of
+from voucherflow.plans.inputs import ledger_of, stored_files
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.scratch import staged_result
 from voucherflow.sources.warehouse import open_tables
 
 
@@ -22,6 +23,7 @@ def stranded_vouchers(
     )
 
 
+@staged_result
 def numbering_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the ranges of numbers missing from each issuer's document series."""
     return ledger_audits.numbering_gaps(open_tables(spark, source)["vouchers"])
@@ -43,6 +45,7 @@ def void_failure_exposure(spark: SparkSession, source: str) -> DataFrame:
     return ledger_audits.void_failure_exposure(ledger_of(open_tables(spark, source)))
 
 
+@staged_result
 def linked_voucher_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the vouchers that shared files or tickets force to be repaired or resent together."""
     return ledger_audits.linked_groups(open_tables(spark, source)["vouchers"])
@@ -75,8 +78,7 @@ def late_filings(
 def file_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find files that are named but missing or empty, and files that nothing names."""
     tables = open_tables(spark, source)
-    sizes = file_audits.file_sizes(tables["artifacts"], tables.get("artifact_parts"))
-    return file_audits.unmatched_paths(tables["vouchers"], sizes)
+    return file_audits.unmatched_paths(tables["vouchers"], stored_files(tables))
 
 
 def stored_document_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -88,9 +90,7 @@ def stored_document_audit(spark: SparkSession, source: str) -> DataFrame:
 def stored_summary_audit(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile the lines of every stored summary with the receipts that point to it."""
     tables = open_tables(spark, source)
-    return file_audits.reconcile_summaries(
-        tables["vouchers"], tables["artifacts"], tables.get("artifact_parts")
-    )
+    return file_audits.reconcile_summaries(tables["vouchers"], stored_files(tables))
 
 
 def hidden_ose_rejections(spark: SparkSession, source: str) -> DataFrame:

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame
 
 from voucherflow.operators.ledger import join_issuers
+from voucherflow.operators.parts import PART_COLUMNS, as_single_parts
 from voucherflow.sources.tables import Tables
 
 
 def ledger_of(tables: Tables) -> DataFrame:
     """The vouchers of known issuers, with their issuer's ruc and channel."""
     return join_issuers(tables["vouchers"], tables["issuers"])
+
+
+def stored_files(tables: Tables) -> DataFrame:
+    """The whole file store as parts: single files, and the summaries that jobs have written."""
+    if "artifacts" not in tables and "artifact_parts" in tables:
+        return tables["artifact_parts"]
+    files = as_single_parts(tables["artifacts"]).select(*PART_COLUMNS)
+    return files.unionByName(tables["artifact_parts"]) if "artifact_parts" in tables else files

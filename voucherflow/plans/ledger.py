@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import updates
+from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.ledger import join_issuers, with_amount_totals
 from voucherflow.plans.inputs import ledger_of
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import AMOUNT_COLUMNS, STATE_COLUMNS, VOUCHER_COLUMNS
-from voucherflow.sources.scratch import stage
+from voucherflow.sources.scratch import stage, staged_result
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse, open_tables
 
@@ -35,11 +36,19 @@ def join_ledger(tables: Tables) -> Changes:
     return Changes(replace={"ledger": ledger, "orphan_vouchers": orphans.select(*VOUCHER_COLUMNS)})
 
 
-def merge_updates(tables: Tables) -> Changes:
-    """Apply the update feed, remembering which write last set each column of each voucher."""
-    feed = tables["voucher_updates"]
-    merged = stage(updates.merge_writes(tables["vouchers"], feed, tables.get("write_marks")))
+def merge_updates(tables: Tables, only_new: bool = False) -> Changes:
+    """Apply the update feed, remembering which writes applied and which last set each column.
+
+    With ``only_new``, the writes that never applied before are taken as a feed of their own. They
+    take effect even if an earlier run has applied a write with a higher seq.
+    """
+    new = lacking_key(tables["voucher_updates"], tables.get("applied_writes"), ["seq"])
+    feed = stage(new) if only_new else tables["voucher_updates"]
+    marks = tables.get("write_marks")
+    merged = stage(updates.merge_writes(tables["vouchers"], feed, marks, override=only_new))
+    applied = having_key(feed if only_new else new, merged, updates.WRITE_KEY)
     return Changes(
+        append={"applied_writes": applied.select("seq").distinct()},
         upsert={
             "vouchers": merged.select(*VOUCHER_COLUMNS),
             "write_marks": merged.select("id", "n_writes", *updates.MARK_COLUMNS),
@@ -72,12 +81,14 @@ def apply_voucher_updates(
     )
 
 
+@staged_result
 def voucher_status_history(spark: SparkSession, source: str) -> DataFrame:
     """Turn the update feed into each voucher's history of states, with validity periods."""
     tables = open_tables(spark, source)
     return updates.status_history(tables["vouchers"], tables["voucher_updates"])
 
 
+@staged_result
 def transition_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the state changes in the update feed, and flag those the lifecycle doesn't allow."""
     tables = open_tables(spark, source)

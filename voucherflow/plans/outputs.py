@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voucherflow.operators import lifecycle
 from voucherflow.operators.joins import lacking_key
 from voucherflow.operators.replies import unreadable_replies
 from voucherflow.operators.requests import ACCEPTED
 from voucherflow.settings import Settings
 from voucherflow.sources.schemas import SCHEMAS
-from voucherflow.sources.tables import Tables
+from voucherflow.sources.tables import Tables, withdrawing
 from voucherflow.sources.warehouse import Changes
 
 
@@ -42,3 +43,20 @@ def quarantine_replies(tables: Tables, responses: DataFrame) -> Changes:
     known = tables.get("unreadable_replies")
     new = lacking_key(unreadable_replies(responses), known, ["response_id"])
     return Changes(append={"unreadable_replies": new})
+
+
+def store_acknowledgements(acknowledged: DataFrame, outdated: DataFrame | None = None) -> Changes:
+    """Store the replies' acknowledgements at their cdr_path, and set undecodable ones aside.
+
+    Files at the ``outdated`` paths leave the store unless one of the replies has bytes for them.
+    """
+    files = lifecycle.acknowledgement_files(acknowledged)
+    if outdated is not None:
+        files = withdrawing(files, outdated)
+    return Changes(
+        upsert={
+            "artifacts": by_issuer(files.drop("ruc", "response_id")),
+            "acknowledgements": files.drop("content"),
+            "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(acknowledged),
+        }
+    )

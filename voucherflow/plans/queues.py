@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voucherflow.operators import queues
 from voucherflow.plans.inputs import ledger_of
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.scratch import staged_result
 from voucherflow.sources.warehouse import open_tables
 
 
@@ -20,6 +21,7 @@ def issuers_with_work(spark: SparkSession, source: str) -> DataFrame:
     return queues.issuers_with_work(ledger_of(open_tables(spark, source)))
 
 
+@staged_result
 def dispatch_order(spark: SparkSession, source: str) -> DataFrame:
     """Number the three ordered direct queues in the sequence their workers go through them."""
     return queues.dispatch_order(ledger_of(open_tables(spark, source)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import faults, replies, reports
+from voucherflow.sources.scratch import staged_result
 from voucherflow.sources.warehouse import open_tables
 
 
@@ -26,6 +27,7 @@ def ticket_turnaround(spark: SparkSession, source: str) -> DataFrame:
     return reports.ticket_turnaround(open_tables(spark, source)["responses"])
 
 
+@staged_result
 def service_outages(
     spark: SparkSession, source: str, min_replies: int = reports.MIN_REPLIES
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def service_outages(
     return reports.service_outages(open_tables(spark, source)["responses"], min_replies)
 
 
+@staged_result
 def cluster_fault_texts(spark: SparkSession, source: str, min_similarity: float = 0.6) -> DataFrame:
     """Group the intermediary's free-text faults into causes, so that each is fixed once."""
     return faults.recurring_causes(open_tables(spark, source)["responses"], min_similarity)

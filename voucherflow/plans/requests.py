@@ -7,6 +7,7 @@ from voucherflow.functions import payloads
 from voucherflow.operators import notes, requests
 from voucherflow.plans.outputs import by_issuer
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.scratch import staged_result
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse, open_tables
 
@@ -42,12 +43,14 @@ def conflicting_resends(spark: SparkSession, source: str) -> DataFrame:
     return requests.conflicting_resends(open_tables(spark, source)["requests"])
 
 
+@staged_result
 def resolve_note_chains(spark: SparkSession, source: str) -> DataFrame:
     """Trace each incoming note, through other notes, to the voucher it finally amends."""
     traced = _traced_notes(open_tables(spark, source))
     return traced.selectExpr("request_id", "status", "root.id AS root_id", "depth")
 
 
+@staged_result
 def over_credited_vouchers(spark: SparkSession, source: str) -> DataFrame:
     """Find vouchers from which incoming notes would take back more than they are worth."""
     return notes.over_credited(_traced_notes(open_tables(spark, source)))

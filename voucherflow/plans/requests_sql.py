@@ -121,7 +121,16 @@ SELECT v.id, v.empresa_id, v.total AS voucher_total, count(*) AS n_notes,
        {total("if(type_code = 3, n.total, 0)")} AS credit_total,
        {total("if(type_code = 4, n.total, 0)")} AS debit_total,
        (credit_total - debit_total - v.total)::DECIMAL(28,2) AS excess
-FROM notes n JOIN ended USING (request_id) JOIN vouchers v ON v.id = root_id
+FROM (
+    SELECT id AS empresa_id, type_code, serie, correlativo, total
+    FROM named JOIN issuers USING (ruc) LEFT JOIN fields USING (request_id)
+    WHERE method = 'POST' AND endpoint = 'issue'
+      AND (channel, type_code) IN (('direct', 3), ('ose', 3), ('ose', 4))
+    QUALIFY row_number() OVER (
+        PARTITION BY ruc, type_code, serie, correlativo ORDER BY received_at, request_id) = 1
+) n
+JOIN notes USING (empresa_id, type_code, serie, correlativo) JOIN ended USING (request_id)
+JOIN vouchers v ON v.id = root_id
 GROUP BY v.id, v.empresa_id, v.total HAVING excess > 0"""
 
 INSTALMENT_SCHEDULE = f"""

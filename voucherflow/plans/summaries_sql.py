@@ -4,8 +4,13 @@ from voucherflow.plans.intake_sql import decisions
 from voucherflow.plans.shared_sql import LEDGER, WHITE_SPACE, total
 from voucherflow.plans.shared_sql import SUMMARY_LINES as _LINES
 
-_PATH = """ruc || '/' || ruc || '-RC-20241031-' || summary_no
-    || strftime(issue_date, '-%Y%m%d') || '.xml'"""
+_PREFIX = "ruc || '/' || ruc || '-RC-20241031-'"
+_PATH = f"""{_PREFIX} || coalesce((
+    SELECT '0' || arg_max(rest, length(rest)) FROM (
+        SELECT path[37:] AS rest FROM (SELECT path FROM artifacts UNION SELECT ruta_xml FROM vouchers)
+        WHERE path[:36] = {_PREFIX})
+    WHERE ltrim(rest, '0') = summary_no || '.xml' AND length(rest) <= 13
+), summary_no || '.xml')"""
 
 BUILD_DAILY_SUMMARIES = f"""
 WITH {_LINES}

@@ -6,6 +6,7 @@ replies that the transport has logged in ``responses``. A voucher without a repl
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,67 +14,106 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.functions import paths
 from voucherflow.functions.common import fingerprint, first_match, is_blank
-from voucherflow.operators import backlog, lifecycle, outbox, queues, replies, reports
-from voucherflow.operators.joins import having_key
+from voucherflow.operators import backlog, lifecycle, outbox, parts, queues, replies, reports
+from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
-from voucherflow.plans.inputs import ledger_of
-from voucherflow.plans.outputs import by_issuer, quarantine_replies, stamped
+from voucherflow.plans.inputs import ledger_of, stored_files
+from voucherflow.plans.outputs import quarantine_replies, stamped, store_acknowledgements
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.parallel import side_by_side
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse
 
 
+class _Exchange(NamedTuple):
+    """The due vouchers with their outcomes, and what was fetched for them."""
+
+    settled: DataFrame
+    sifted: DataFrame
+    files: DataFrame | None
+
+
 def submit(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
-    """Send the files of the queues' vouchers, and settle those that have an answer."""
-    settled, deciding = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
-    results = settled
-    if void_queues := [queue.name for queue in taken if queue in queues.VOID_SUBMISSIONS]:
-        voids = settled.where(F.col("queue").isin(void_queues))
-        reached = stage(lifecycle.fan_out_failures(voids, tables["vouchers"]))
-        results = settled.select(*reached.columns).unionByName(reached)
-    changes = _send(settled, tables, settings) | _record(results, tables, taken, settings)
-    if any(queue.operation == codes.SEND_BILL for queue in taken):
-        changes |= _archive(settled.where("is_settled"), deciding)
+    """Send the files of the queues' vouchers, and settle all vouchers that the answers concern."""
+    changes, refused = send_and_settle(tables, settings, taken)
+    if any(queue in queues.VOID_SUBMISSIONS for queue in taken):
+        changes += fail_shared_files(tables, settings, refused)
     return changes
 
 
+def send_and_settle(
+    tables: Tables, settings: Settings, taken: Sequence[Queue]
+) -> tuple[Changes, DataFrame]:
+    """Send and settle the queues' own vouchers. Also returns the voids that were refused."""
+    settled, sifted, files = _settle(_due(tables, settings, taken), tables, taken)
+    changes = _send(settled, files, settings) + record(settled, settings) + _set_aside(sifted, tables)
+    if any(queue.operation == codes.SEND_BILL for queue in taken):
+        changes += _archive(settled.where("is_settled"), sifted)
+    return changes, lifecycle.refused_voids(settled)
+
+
+def fail_shared_files(tables: Tables, settings: Settings, refused: DataFrame) -> Changes:
+    """Put the vouchers into error that share their file with a refused void."""
+    return record(stage(lifecycle.fan_out_failures(refused, tables["vouchers"])), settings)
+
+
 def poll(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Ask about the tickets of the queues' vouchers, and settle those that have an answer."""
-    settled, deciding = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
+    settled, sifted, _ = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
     return (
         _ask(settled, settings)
-        | _record(settled, tables, taken, settings)
-        | _archive(settled.where("is_settled"), deciding)
+        + record(settled, settings)
+        + _set_aside(sifted, tables)
+        + _archive(settled.where("is_settled"), sifted)
     )
 
 
-def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> tuple[DataFrame, DataFrame]:
-    """The due vouchers with their outcomes, and the deciding replies to their calls.
+def _sendable(tables: Tables) -> DataFrame:
+    """The ledger without the vouchers whose draft is known to be impossible to sign."""
+    return lacking_key(ledger_of(tables), tables.get("unsigned_documents"), ["ruta_xml"])
+
+
+def _due(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> DataFrame:
+    return queues.due_now(_sendable(tables), taken, settings)
+
 
-    Replies, files and the log hold all history, and a queue is a small part of it. They are cut
-    down to the queue first, so for a short queue they are only scanned, never parsed or shuffled.
+def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange:
+    """Fetch the due vouchers' replies and files, and apply the replies.
+
+    Replies, files and the log hold all history, and a queue is a small part of it. Each is
+    scanned once and cut down to the queue before anything is parsed or shuffled.
     """
     due = stage(due)
-    deciding = _deciding(due, tables, taken)
-    files = applied = None
+    fetches = [partial(_sift, due, tables, taken)]
     if any(queue.operation != codes.GET_STATUS for queue in taken):
-        files = having_key(tables["artifacts"], due.selectExpr("ruta_xml AS path"), ["path"])
+        fetches.append(lambda: stage(outbox.files_of(due, stored_files(tables))))
+    sifted, files, *_ = *side_by_side(tables.spark, fetches), None
+
+    stored = None if files is None else files.where("part_no = 1")
+    applied = None
     if "worker_log" in tables:
         applied = having_key(tables["worker_log"].where("is_settled"), due, ["id"])
-    return stage(lifecycle.settle(due, deciding, files, applied)), deciding
+    verdicts = replies.deciding_replies(replies.without_bytes(sifted.where("reply IS NOT NULL")))
+    return _Exchange(stage(lifecycle.settle(due, verdicts, stored, applied)), sifted, files)
+
+
+def _sift(calls: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
+    return stage(replies.sift_replies(replies.for_queues(tables["responses"], taken), calls))
+
+
+def _deciding(sifted: DataFrame) -> DataFrame:
+    return replies.deciding_replies(sifted.where("reply IS NOT NULL"))
 
 
-def _deciding(calls: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
-    responses = replies.for_queues(tables["responses"], taken)
-    awaited = having_key(responses.withColumn("subject", replies.subject()), calls, CALL_KEY)
-    return stage(replies.deciding_replies(replies.readable_replies(awaited)))
+def _set_aside(sifted: DataFrame, tables: Tables) -> Changes:
+    return quarantine_replies(tables, sifted.where("unreadable IS NOT NULL").select("unreadable.*"))
 
 
-def _send(checked: DataFrame, tables: Tables, settings: Settings) -> Changes:
-    requests = outbox.submissions(checked.where("has_file"), tables["artifacts"])
+def _send(checked: DataFrame, files: DataFrame, settings: Settings) -> Changes:
+    requests = outbox.submissions(outbox.calls(checked.where("has_file")), files)
     missing = checked.where("NOT has_file").select("queue", "id", "ruc", "ruta_xml")
     return Changes(
         append={
@@ -93,28 +133,19 @@ def _ask(due: DataFrame, settings: Settings) -> Changes:
     )
 
 
-def _record(
-    results: DataFrame, tables: Tables, taken: Sequence[Queue], settings: Settings
-) -> Changes:
+def record(results: DataFrame, settings: Settings) -> Changes:
+    """Log what a worker did with each voucher, and put the settled ones into the ledger."""
     log = results.select(
         "queue", "id", "outcome", "is_settled", "reply.response_id", *lifecycle.REPLY_COLUMNS
     )
-    return quarantine_replies(tables, replies.for_queues(tables["responses"], taken)) | Changes(
+    return Changes(
         append={"worker_log": stamped(log, settings)},
         upsert={"vouchers": results.where("is_settled").select(*VOUCHER_COLUMNS)},
     )
 
 
-def _archive(vouchers: DataFrame, deciding: DataFrame) -> Changes:
-    acknowledged = lifecycle.acknowledged_paths(vouchers, deciding)
-    files = lifecycle.acknowledgement_files(acknowledged)
-    return Changes(
-        upsert={
-            "artifacts": by_issuer(files.select("path", "content")),
-            "acknowledgements": files.drop("content"),
-            "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(acknowledged),
-        }
-    )
+def _archive(vouchers: DataFrame, sifted: DataFrame) -> Changes:
+    return store_acknowledgements(lifecycle.acknowledged_paths(vouchers, _deciding(sifted)))
 
 
 def _run_worker(warehouse: Warehouse, settings: Settings, queue: Queue) -> DataFrame:
@@ -193,8 +224,8 @@ def drain_ose_backlog(
 
     def drain(tables: Tables) -> Changes:
         taken = [queues.OSE_SUBMIT]
-        waiting = queues.waiting_for_calls(ledger_of(tables), taken, settings.ose_cutoff)
-        if_taken, deciding = _settle(waiting, tables, taken)
+        waiting = queues.waiting_for_calls(_sendable(tables), taken, settings.ose_cutoff)
+        if_taken, sifted, files = _settle(waiting, tables, taken)
         queue = if_taken.selectExpr("empresa_id", "id", "is_settled AS settles")
         runs = stage(backlog.plan_runs(queue, settings.ose_cap).select("id", "first_run"))
         planned = if_taken.join(runs, "id")
@@ -203,10 +234,11 @@ def drain_ose_backlog(
         report = planned.select("id", "empresa_id", outcome.alias("outcome"), "first_run", state)
         settled = planned.where("first_run IS NOT NULL")
         return (
-            _send(settled, tables, settings)
-            | _record(settled, tables, taken, settings)
-            | _archive(settled.where("is_settled"), deciding)
-            | Changes(replace={"ose_backlog": report})
+            _send(settled, files, settings)
+            + record(settled, settings)
+            + _set_aside(sifted, tables)
+            + _archive(settled.where("is_settled"), sifted)
+            + Changes(replace={"ose_backlog": report})
         )
 
     warehouse = Warehouse(spark, source, output)
@@ -225,31 +257,38 @@ def retry_outage_failures(
     def retry(tables: Tables) -> Changes:
         taken = queues.VOUCHER_SUBMISSIONS
         failed = stage(lifecycle.failed_submissions(ledger_of(tables)))
-        matched = lifecycle.match_replies(failed, _deciding(failed, tables, taken))
+        sifted = _sift(failed, tables, taken)
+        matched = lifecycle.match_replies(failed, _deciding(sifted))
         down_hours = reports.down_hours(reports.hourly_replies(tables["responses"]))
         would_be_taken = queues.in_any(taken, settings.ose_cutoff)
         requeued = stage(lifecycle.requeue(matched, down_hours).where(would_be_taken))
-        return _record(requeued, tables, taken, settings)
+        return record(requeued, settings) + _set_aside(sifted, tables)
 
     published = Warehouse(spark, source, output).run(settings.run_id("retry_failures"), retry)
     return published.written("worker_log").select("id", "response_id", "estado_id")
 
 
 def _unsettled(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> DataFrame:
-    return queues.due_now(ledger_of(tables), taken, settings).withColumn("is_settled", F.lit(False))
+    return _due(tables, settings, taken).withColumn("is_settled", F.lit(False))
 
 
 def build_submission_outbox(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
 ) -> DataFrame:
-    """Write one request per voucher or void file that is due on either channel; settle nothing."""
+    """Write one request per voucher or void file that is due on either channel; settle nothing.
+
+    Returns one row per request, with the whole file and the whole body.
+    """
 
     def prepare(tables: Tables) -> Changes:
-        due = _unsettled(tables, settings, queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS)
-        return _send(stage(flag_stored_files(due, tables["artifacts"])), tables, settings)
+        taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
+        due = stage(_unsettled(tables, settings, taken))
+        files = stage(outbox.files_of(due, stored_files(tables)))
+        return _send(flag_stored_files(due, files.where("part_no = 1")), files, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
-    return published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
+    requests = published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
+    return parts.joined_parts(requests, ["content_b64", "body"])
 
 
 def build_poll_outbox(
@@ -279,7 +318,7 @@ def archive_acknowledgements(
         waiting = queues.waiting_for_calls(named, taken, settings.ose_cutoff)
         places = waiting.select(*CALL_KEY, paths.acknowledgement_path().alias("cdr_path"))
         places = stage(places.distinct())
-        return _archive(places, _deciding(places, tables, taken))
+        return _archive(places, _sift(places, tables, taken))
 
     published = Warehouse(spark, source, output).run(settings.run_id("archive"), archive)
     stored = published.written("artifacts").select("path", *fingerprint("content"))

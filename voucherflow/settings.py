@@ -16,7 +16,9 @@ class Settings:
         ose_cutoff: Vouchers issued before this Lima time are not sent to the intermediary.
         ose_cap: How many vouchers the intermediary takes per issuer and run.
         first_summary_no: The number of an issuer's first summary on a run date.
-        lines_per_part: A summary with more lines than this is stored in several parts.
+        lines_per_part: How many of a document's lines go into one row of the store or the outbox.
+        first_intake_id: Intake gives no voucher a lower id. Set it above any id that the source
+            may come to hold, if both add vouchers.
         files_per_batch: The most input files in a micro-batch; None takes all that have arrived.
     """
 
@@ -24,7 +26,8 @@ class Settings:
     ose_cutoff: datetime = datetime(2024, 10, 2)
     ose_cap: int = 80
     first_summary_no: int = 30
-    lines_per_part: int = 5000
+    lines_per_part: int = 1000
+    first_intake_id: int = 1
     files_per_batch: int | None = None
 
     def __post_init__(self) -> None:

@@ -43,6 +43,11 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> str:
+        """A text that changes when files are added, removed or replaced."""
+        summary = self._system.getContentSummary(self._path)
+        return f"{summary.getFileCount()}-{summary.getLength()}-{self.modified_at()}"
+
     def children(self) -> list[str]:
         """The names in the folder; none if it doesn't exist."""
         if not self.exists():

@@ -88,6 +88,7 @@ SCHEMAS = {
         cdr_zip=BYTES,
     ),
     "artifacts": _schema(path=TEXT, content=BYTES),
+    "certificates": _schema(ruc=TEXT, pem=TEXT),
     "voucher_updates": _schema(
         seq=LONG,
         written_at=INSTANT,
@@ -123,7 +124,7 @@ UPSERT_KEYS = {
     "vouchers": ("id",),
     "requests": ("request_id",),
     "artifacts": ("path",),
-    "draft_artifacts": ("path",),
+    "artifact_parts": ("path", "part_no"),
     "payloads": ("path",),
     "acknowledgements": ("path",),
     "undecodable_acknowledgements": ("response_id",),
@@ -131,8 +132,11 @@ UPSERT_KEYS = {
     "write_marks": ("id",),
     "deciding_submissions": CALL_KEY,
     "deciding_tickets": CALL_KEY,
+    "deciding_replies": CALL_KEY,
+    "followed_replies": ("id",),
     "followed_submissions": ("id",),
     "followed_tickets": ("id",),
+    "request_bursts": ("ruc", "burst_start"),
     "ticket_watch": TICKET_KEY,
 }
 

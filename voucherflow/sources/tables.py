@@ -13,10 +13,12 @@ from voucherflow.sources.schemas import INT, SCHEMAS, UPSERT_KEYS, check_schema
 
 # Tables with one row per company are broadcast while their files stay below this size. Beyond
 # it they are shuffled like any other table.
-PER_ISSUER_TABLES = ("issuers", "void_counters")
+PER_ISSUER_TABLES = ("issuers", "void_counters", "certificates")
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 PATCH_NO = "_patch_no"
+# An upserted row in which this column is true takes its key out of the table.
+WITHDRAWN = "_withdrawn"
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,18 @@ def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(newer.select(*key), list(key), "left_anti").unionByName(newer)
 
 
+def withdrawing(rows: DataFrame, old_keys: DataFrame) -> DataFrame:
+    """The rows to upsert, with a withdrawal of each of the old keys that is not among them."""
+    gone = old_keys.join(rows, old_keys.columns, "left_anti").withColumn(WITHDRAWN, F.lit(True))
+    return rows.unionByName(gone, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Tables:
-    """The tables as of one version. Version 0 is the source folder alone."""
+    """The tables as of one version. Version 0 is the source folder alone.
+
+    ``ledger_stamp`` tells what the source's vouchers looked like when they were last taken in.
+    """
 
     spark: SparkSession
     source: str | None
@@ -63,6 +74,7 @@ class Tables:
     run_id: str | None = None
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     outputs: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    ledger_stamp: str | None = None
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -116,8 +128,10 @@ class Tables:
         return sum(Location(self.spark, folder).size() for folder in layout.folders)
 
     def _patched(self, rows: DataFrame, layout: Layout, key: Sequence[str]) -> DataFrame:
-        patches = self._scan(StructType.fromJson(layout.schema).add(PATCH_NO, INT), layout.patches)
+        schema = StructType.fromJson(layout.schema).add(PATCH_NO, INT).add(WITHDRAWN, "boolean")
+        patches = self._scan(schema, layout.patches)
         if len(layout.patches) > 1:
-            newest = F.max_by(F.struct(*rows.columns), PATCH_NO).alias("newest")
+            newest = F.max_by(F.struct(*rows.columns, WITHDRAWN), PATCH_NO).alias("newest")
             patches = patches.groupBy(*key).agg(newest).select("newest.*")
-        return overlay(rows, patches.drop(PATCH_NO), key).select(*rows.columns)
+        untouched = rows.join(patches.select(*key), list(key), "left_anti").select(*rows.columns)
+        return untouched.union(patches.where(f"{WITHDRAWN} IS NOT TRUE").select(*rows.columns))

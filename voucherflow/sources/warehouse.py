@@ -13,14 +13,15 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherflow.sources.arrivals import with_arrivals
 from voucherflow.sources.files import Location, write_parquet
+from voucherflow.sources.parallel import side_by_side
 from voucherflow.sources.scratch import fresh_folder, workspace
 from voucherflow.sources.tables import PATCH_NO, Layout, Tables
 
@@ -38,15 +39,18 @@ class Changes:
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     upsert: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def __or__(self, other: "Changes") -> "Changes":
-        """Both sets of changes, which must concern different tables."""
-        if shared := self.rows().keys() & other.rows().keys():
-            raise ValueError(f"both sides change {sorted(shared)}")
-        return Changes(
-            {**self.replace, **other.replace},
-            {**self.append, **other.append},
-            {**self.upsert, **other.upsert},
-        )
+    def __add__(self, other: "Changes") -> "Changes":
+        """Both sets of changes. They may append to the same table, or upsert different keys."""
+
+        def united(own: Mapping[str, DataFrame], more: Mapping[str, DataFrame]) -> dict:
+            both = {name: own[name].unionByName(more[name]) for name in own.keys() & more.keys()}
+            return {**own, **more, **both}
+
+        append, upsert = united(self.append, other.append), united(self.upsert, other.upsert)
+        names = [*self.replace, *other.replace, *append, *upsert]
+        if clashing := {name for name in names if names.count(name) > 1}:
+            raise ValueError(f"both sides change {sorted(clashing)}")
+        return Changes({**self.replace, **other.replace}, append, upsert)
 
     def rows(self) -> dict[str, DataFrame]:
         return {**self.replace, **self.append, **self.upsert}
@@ -103,14 +107,16 @@ class Warehouse:
     def run(self, run_id: str, job: Job, rewrite: Collection[str] = LEDGER) -> Tables:
         """Run a job on the latest version and publish its changes, unless that is already done.
 
-        An upsert into a table named in ``rewrite`` writes the whole table anew. Any other
-        upsert writes just its own rows, and readers merge them in.
+        The job sees the vouchers that have reached the source since. An upsert into a table named
+        in ``rewrite`` writes the whole table anew. Any other upsert writes just its own rows, and
+        readers merge them in.
         """
         if done := self.finished(run_id):
             log.info("%s is already published as version %d", run_id, done.version)
             return done
         before = self.latest()
         folder = f"{self.root}/runs/{run_id}/{before.version + 1}-{uuid.uuid4().hex}"
+        before = with_arrivals(before, f"{folder}/arrivals")
         with workspace(self.spark):
             after = _write(before, job(before), rewrite, folder)
         return self._publish(run_id, before.version + 1, after)
@@ -133,7 +139,7 @@ class Warehouse:
         for step, job in steps.items():
             for name, folders in draft.run(step, job, rewrite=()).outputs.items():
                 outputs.setdefault(name, []).extend(folders)
-        after = draft.run("rewrite", lambda now: Changes({name: now[name] for name in rewrite}))
+        after = draft.run("rewrite", lambda now: Changes({n: _whole(now, n) for n in rewrite}))
         public = replace(after, layouts=_public(after.layouts), outputs=_public(outputs))
         return self._publish(run_id, number, public)
 
@@ -146,6 +152,7 @@ class Warehouse:
             "source": tables.source,
             "layouts": {name: asdict(layout) for name, layout in tables.layouts.items()},
             "outputs": tables.outputs,
+            "ledger_stamp": tables.ledger_stamp,
         }
         if not self._manifest(number).publish_text(json.dumps(manifest)):
             raise ConcurrentRun(f"version {number} of {self.root} appeared during {run_id}")
@@ -166,6 +173,12 @@ def _public(by_table: Mapping) -> dict:
     return {name: value for name, value in by_table.items() if not name.startswith(DRAFT_ONLY)}
 
 
+def _whole(tables: Tables, name: str) -> DataFrame:
+    """A table to be written anew. The ledger goes by state, so that a queue's scan skips the rest."""
+    rows = tables[name]
+    return rows.sortWithinPartitions("estado_id", "id") if name in LEDGER else rows
+
+
 def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: str) -> Tables:
     """Write all changed tables side by side, and return the view that includes them."""
 
@@ -183,15 +196,11 @@ def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: s
         patched = replace(old, patches=[*old.patches, path])
         if name not in rewrite:
             return patched
-        write_parquet(replace(before, layouts={name: patched})[name], f"{path}-whole")
+        write_parquet(_whole(replace(before, layouts={name: patched}), name), f"{path}-whole")
         return Layout(old.schema, [f"{path}-whole"])
 
-    # Each thread gets its own copy of the caller's job group, so that cancelling reaches it.
-    with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(before.spark)(write_table), name, rows)
-            for name, rows in changes.rows().items()
-        }
-    layouts = {name: write.result() for name, write in writes.items()}
-    outputs = {name: [f"{folder}/{name}"] for name in writes}
+    changed = changes.rows()
+    writes = [partial(write_table, name, rows) for name, rows in changed.items()]
+    layouts = dict(zip(changed, side_by_side(before.spark, writes)))
+    outputs = {name: [f"{folder}/{name}"] for name in changed}
     return replace(before, layouts={**before.layouts, **layouts}, outputs=outputs)

@@ -9,7 +9,7 @@ from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.summaries import SUMMARY_KEY
 from voucherflow.plans.intake import take_in_documents
 from voucherflow.plans.ledger import merge_updates
-from voucherflow.plans.summaries import summarize_receipts
+from voucherflow.plans.summaries import has_receipts_to_summarize, summarize_receipts
 from voucherflow.plans.voids import take_in_voids
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import DOCUMENT_KEY, STATE_COLUMNS
@@ -20,6 +20,8 @@ from voucherflow.streaming.runner import drain, read_stream
 # A decision can't wait for a request with an earlier clock, so streams go by order of arrival.
 _STREAM_ORDER = ("request_id",)
 
+_PENDING_RECEIPT = f"tipo = {codes.RECEIPT} AND estado_id = {codes.PENDING}"
+
 
 def stream_issue_intake(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
@@ -64,21 +66,31 @@ def stream_daily_summaries(
 ) -> DataFrame:
     """Summarise receipts as they arrive. A late one gets a further summary for its day.
 
-    Returns the totals per issuer and day over all summaries written.
+    An arriving row only says which receipt to look at. It is judged as the ledger now has it, so
+    one that was voided meanwhile is left alone. Receipts that other jobs made pending in the
+    warehouse are summarised last. Returns the totals per issuer and day over all summaries.
     """
 
-    def summarize(tables: Tables, batch: DataFrame) -> Changes:
-        if "summary_lines" in tables:
-            reported = tables["summary_lines"].selectExpr("voucher_id AS id")
-            batch = lacking_key(batch, having_key(reported, batch, ["id"]), ["id"])
-        return summarize_receipts(tables.substituting(vouchers=batch), settings)
+    def unreported(tables: Tables) -> DataFrame:
+        pending = tables["vouchers"].where(_PENDING_RECEIPT)
+        if "summary_lines" not in tables:
+            return pending
+        reported = tables["summary_lines"].selectExpr("voucher_id AS id")
+        return lacking_key(pending, having_key(reported, pending, ["id"]), ["id"])
+
+    def summarize(tables: Tables, batch: DataFrame | None = None) -> Changes:
+        waiting = unreported(tables)
+        chosen = waiting if batch is None else having_key(waiting, batch, ["id"])
+        return summarize_receipts(tables, settings, among=chosen)
 
     warehouse = Warehouse(spark, source, output)
-    receipts = read_stream(warehouse, "vouchers", settings).where(
-        f"tipo = {codes.RECEIPT} AND estado_id = {codes.PENDING}"
-    )
-    summaries = drain(warehouse, "daily_summaries", receipts, summarize)["summaries"]
-    return summaries.groupBy(*SUMMARY_KEY).agg(
+    has_history = warehouse.latest().version > 0
+    receipts = read_stream(warehouse, "vouchers", settings).where(_PENDING_RECEIPT).select("id")
+    tables = drain(warehouse, "daily_summaries", receipts, summarize)
+    if has_history and has_receipts_to_summarize(tables, unreported(tables)):
+        tables = warehouse.run(f"daily_summaries-after-{tables.version}", summarize, rewrite=())
+    by_day = tables["summaries"].groupBy(*SUMMARY_KEY)
+    return by_day.agg(
         F.count("*").alias("n_summaries"),
         F.sum("n_receipts").alias("n_receipts"),
         F.sum("n_lines").alias("n_lines"),

@@ -5,21 +5,26 @@ possible. One holds each call's deciding reply, including polls whose ticket isn
 other holds, for each voucher that was moved, the values it started with and those it was left
 with. A voucher that is still as it was left is decided again from its start; one that another
 job has changed since is taken as it now is.
+
+Acknowledgements are stored in the same version as the ledger change that points to them. When a
+reply is superseded its file is replaced or withdrawn, so the store doesn't depend on the batches.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow import codes
+from voucherflow.functions.common import fingerprint
 from voucherflow.operators import lifecycle, queues, replies
-from voucherflow.operators.joins import having_key
+from voucherflow.operators.joins import flag_likely, having_key, skew_join
 from voucherflow.operators.lifecycle import REPLY_COLUMNS
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inputs import ledger_of
-from voucherflow.plans.outputs import quarantine_replies
+from voucherflow.plans.outputs import quarantine_replies, store_acknowledgements
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
@@ -27,9 +32,6 @@ from voucherflow.sources.tables import Tables, overlay
 from voucherflow.sources.warehouse import Changes, Warehouse
 from voucherflow.streaming.runner import drain, read_stream
 
-# The acknowledgements themselves are left to the job that archives them.
-_FACTS = [fact for fact in replies.REPLY_FACTS if fact != "cdr"]
-
 
 class _Flow(NamedTuple):
     """The queues that a stream follows, in the order in which a voucher passes through them."""
@@ -49,36 +51,74 @@ class _Flow(NamedTuple):
 
 _SUBMISSIONS = _Flow("submissions", [queues.VOUCHER_SUBMISSIONS])
 _TICKETS = _Flow("tickets", [queues.VOID_SUBMISSIONS, queues.POLLS])
+_REPLIES = _Flow("replies", [queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS, queues.POLLS])
 
 
 def _follow(flow: _Flow, tables: Tables, batch: DataFrame, settings: Settings) -> Changes:
     held = tables.get(f"deciding_{flow.name}")
-    arrived = replies.readable_replies(batch, _FACTS)
+    arrived = replies.readable_replies(batch)
     if held is not None:
         arrived = arrived.unionByName(having_key(held, arrived, CALL_KEY))
     revised = stage(replies.deciding_replies(arrived))
     deciding = revised if held is None else overlay(held, revised, CALL_KEY)
 
-    vouchers = _from_start(_touched(flow, tables, revised), tables.get(f"followed_{flow.name}"))
-    vouchers = vouchers.where(flow.watches(settings)).withColumns(
-        {"start": F.struct(*REPLY_COLUMNS), "response_id": F.expr("bigint(NULL)")}
+    earlier = tables.get(f"followed_{flow.name}")
+    vouchers = _from_start(_touched(flow, tables, revised), earlier)
+    moved = stage(_decide(flow, vouchers, replies.without_bytes(deciding), settings))
+    left = F.struct(*REPLY_COLUMNS).alias("left")
+    followed = moved.select("id", "response_id", "start", left, "acknowledged")
+    progress = {
+        "vouchers": moved.select(*VOUCHER_COLUMNS),
+        f"followed_{flow.name}": followed,
+        f"deciding_{flow.name}": revised,
+    }
+    files = _revise_files(tables, followed, earlier, deciding)
+    return quarantine_replies(tables, batch) + Changes(upsert=progress) + files
+
+
+def _decide(flow: _Flow, vouchers: DataFrame, verdicts: DataFrame, settings: Settings) -> DataFrame:
+    """The vouchers that replies move, with their start, their last reply and ``acknowledged``.
+
+    That is the call and cdr_path of the reply, if it brings an acknowledgement.
+    """
+    place = f"struct({', '.join(CALL_KEY)}, cdr_path)"
+    no_place = f"cast(NULL AS struct<{': string, '.join(CALL_KEY)}: string, cdr_path: string>)"
+    brings_one = f"reply.succeeded AND operation != '{codes.SEND_SUMMARY}'"
+    vouchers = vouchers.where(flow.watches(settings)).selectExpr(
+        "*",
+        f"struct({', '.join(REPLY_COLUMNS)}) AS start",
+        "bigint(NULL) AS response_id",
+        f"{no_place} AS acknowledged",
     )
     for step in flow.steps:
         waiting = queues.with_call(vouchers, step, settings.ose_cutoff)
         vouchers = (
-            lifecycle.apply_replies(lifecycle.match_replies(waiting, deciding))
+            lifecycle.apply_replies(lifecycle.match_replies(waiting, verdicts))
             .withColumn("response_id", F.coalesce("reply.response_id", "response_id"))
+            .withColumn("acknowledged", F.expr(f"if({brings_one}, {place}, acknowledged)"))
             .select(*vouchers.columns)
         )
-    moved = stage(vouchers.where("response_id IS NOT NULL"))
-    followed = moved.select("id", "response_id", "start", F.struct(*REPLY_COLUMNS).alias("left"))
-    return quarantine_replies(tables, batch) | Changes(
-        upsert={
-            "vouchers": moved.select(*VOUCHER_COLUMNS),
-            f"followed_{flow.name}": followed,
-            f"deciding_{flow.name}": revised,
-        }
-    )
+    return vouchers.where("response_id IS NOT NULL")
+
+
+def _revise_files(
+    tables: Tables, followed: DataFrame, earlier: DataFrame | None, deciding: DataFrame
+) -> Changes:
+    """Choose anew the file at each path that the moved vouchers point to or pointed to."""
+
+    def places(vouchers: DataFrame) -> DataFrame:
+        return vouchers.where("acknowledged IS NOT NULL").select("acknowledged.*")
+
+    if earlier is None:
+        return store_acknowledgements(lifecycle.acknowledged_paths(places(followed), deciding))
+    # A voucher that has moved on to its void keeps the acknowledgement of its own document.
+    redecided = earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi")
+    paths = places(followed).union(places(redecided))
+    claims = having_key(places(overlay(earlier, followed, ["id"])), paths, ["cdr_path"])
+    old_files = redecided.selectExpr("acknowledged.cdr_path AS path", "response_id")
+    outdated = having_key(tables["acknowledgements"], old_files, ["path", "response_id"])
+    acknowledged = lifecycle.acknowledged_paths(claims, deciding)
+    return store_acknowledgements(stage(acknowledged), stage(outdated.select("path")))
 
 
 def _touched(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:
@@ -102,12 +142,14 @@ def _from_start(vouchers: DataFrame, followed: DataFrame | None) -> DataFrame:
     return vouchers.join(followed, "id", "left").withColumns(restored).select(*vouchers.columns)
 
 
+def _drain(flow: _Flow, warehouse: Warehouse, settings: Settings) -> Tables:
+    responses = replies.for_queues(read_stream(warehouse, "responses", settings), flow.queues)
+    return drain(warehouse, flow.name, responses, partial(_follow, flow, settings=settings))
+
+
 def _run(flow: _Flow, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Drain the replies; return the vouchers that were moved or still wait, with response_id."""
-    responses = replies.for_queues(read_stream(warehouse, "responses", settings), flow.queues)
-    tables = drain(
-        warehouse, flow.name, responses, lambda now, batch: _follow(flow, now, batch, settings)
-    )
+    tables = _drain(flow, warehouse, settings)
     followed = tables[f"followed_{flow.name}"].select("id", "response_id")
     return (
         ledger_of(tables)
@@ -136,3 +178,21 @@ def stream_ticket_lifecycle(
     """
     vouchers = _run(_TICKETS, Warehouse(spark, source, output), settings)
     return vouchers.select("id", "estado_id", "mensaje_error", "n_ticket")
+
+
+def stream_acknowledgements(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
+) -> DataFrame:
+    """Follow submissions, summaries and voids in one stream, and store each acknowledgement.
+
+    Returns each voucher whose deciding reply brought one, rejections included, with the size and
+    digest of the file that a reply left at its ruta_cdr.
+    """
+    tables = _drain(_REPLIES, Warehouse(spark, source, output), settings)
+    acknowledged = tables[f"followed_{_REPLIES.name}"].where("acknowledged IS NOT NULL")
+    vouchers = acknowledged.select("id", "response_id", "left.estado_id", "left.ruta_cdr")
+    likely = flag_likely(tables["artifacts"], tables["acknowledgements"], ["path"], "is_own")
+    files = likely.where("is_own").select("path", *fingerprint("content"))
+    files = having_key(files, tables["acknowledgements"], ["path"])
+    described = skew_join(vouchers, files.withColumnRenamed("path", "ruta_cdr"), ["ruta_cdr"], "left")
+    return described.select(*vouchers.columns, "n_bytes", "sha256")

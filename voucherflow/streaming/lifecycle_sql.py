@@ -33,3 +33,28 @@ SELECT id, if(NOT succeeded, 4, state) AS estado_id, CASE succeeded
     ELSE sub_state END AS mensaje_error, v.n_ticket
 FROM submitted v LEFT JOIN latest r ON r.ruc = v.ruc AND r.channel = v.channel
     AND operation = 'getStatus' AND subject = if(state IN (3, 6), nullif(v.n_ticket, ''), NULL)"""
+
+STREAM_ACKNOWLEDGEMENTS = f"""
+WITH {LEDGER}, {REPLIES},
+calls AS (
+    SELECT id, s.estado_id, 'sendBill' AS operation, ruta_xml AS subject
+    FROM ({STREAM_SUBMISSION_STATUS}) s JOIN ledger USING (id)
+    UNION ALL
+    SELECT id, estado_id, 'getStatus', n_ticket FROM ({STREAM_TICKET_LIFECYCLE})
+    WHERE estado_id IN (3, 6) AND mensaje_error IN ('Anulacion Aceptada', 'Resumen Aceptado')
+),
+acknowledged AS (
+    SELECT id, response_id, received_at, c.estado_id,
+           concat(ruc, if(c.estado_id = 6, '/anulaciones/R-', '/R-'),
+                  if(channel = 'direct', file_stem || '.zip', file_name)) AS path,
+           if(channel = 'direct', cdr_zip, from_base64(if(is_base64, packed, NULL))) AS bytes
+    FROM calls c JOIN ledger USING (id) JOIN latest USING (ruc, channel, operation, subject)
+    WHERE succeeded
+),
+files AS (
+    SELECT path, arg_max(bytes, (received_at, response_id)) AS content
+    FROM acknowledged WHERE octet_length(bytes) > 0 GROUP BY path
+)
+SELECT id, response_id, estado_id, path AS ruta_cdr, octet_length(content) AS n_bytes,
+       sha256(content) AS sha256
+FROM acknowledged LEFT JOIN files USING (path)"""

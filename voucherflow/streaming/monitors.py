@@ -15,7 +15,8 @@ from voucherflow.operators import replies
 from voucherflow.operators.joins import having_key, skew_join
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import TICKET_KEY
-from voucherflow.sources.tables import Tables
+from voucherflow.sources.scratch import stage
+from voucherflow.sources.tables import Tables, withdrawing
 from voucherflow.sources.warehouse import Changes, Warehouse
 from voucherflow.streaming.runner import drain, first_arrivals, read_stream
 
@@ -100,14 +101,17 @@ def _revise_bursts(tables: Tables, batch: DataFrame) -> Changes:
 
     # A burst that ended more than a pause before the sender's earliest new request is final.
     reach = activity.groupBy("ruc").agg((F.min("first_at") - BURST_PAUSE).alias("reach"))
-    known = tables["request_bursts"].join(reach, "ruc", "left")
-    is_open = "(unix_micros(burst_end) >= reach) IS TRUE"
-    reopened = known.where(is_open).groupBy("ruc").agg(F.expr("min(burst_start) AS since"))
-    earlier = skew_join(tables["request_activity"], reopened, ["ruc"])
-    earlier = earlier.where("first_at >= unix_micros(since)").drop("since")
-    final = known.where(f"NOT ({is_open})").drop("reach")
-    bursts = final.unionByName(_bursts(activity.unionByName(earlier)))
-    return Changes({"request_bursts": bursts}, {"request_activity": activity})
+    reopened = skew_join(tables["request_bursts"], reach, ["ruc"])
+    reopened = stage(reopened.where("unix_micros(burst_end) >= reach").select("ruc", "burst_start"))
+    starts = reopened.groupBy("ruc").agg(F.expr("unix_micros(min(burst_start)) AS since"))
+    revised = activity
+    if (earliest := starts.select(F.min("since")).first()[0]) is not None:
+        # As a constant the bound reaches the scan, which then skips the files of older batches.
+        recent = tables["request_activity"].where(F.col("first_at") >= earliest)
+        earlier = skew_join(recent, starts, ["ruc"]).where("first_at >= since").drop("since")
+        revised = activity.unionByName(earlier)
+    bursts = withdrawing(stage(_bursts(revised)), reopened)
+    return Changes(append={"request_activity": activity}, upsert={"request_bursts": bursts})
 
 
 def stream_request_bursts(
