@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from voucherflow.operators.ledger import join_issuers
 from voucherflow.operators.parts import PART_COLUMNS, as_single_parts
-from voucherflow.sources.tables import Tables
+from voucherflow.sources.tables import KeyFilter, Tables, all_keys
 
 
 def ledger_of(tables: Tables) -> DataFrame:
@@ -12,9 +12,13 @@ def ledger_of(tables: Tables) -> DataFrame:
     return join_issuers(tables["vouchers"], tables["issuers"])
 
 
-def stored_files(tables: Tables) -> DataFrame:
-    """The whole file store as parts: single files, and the summaries that jobs have written."""
-    if "artifacts" not in tables and "artifact_parts" in tables:
-        return tables["artifact_parts"]
-    files = as_single_parts(tables["artifacts"]).select(*PART_COLUMNS)
-    return files.unionByName(tables["artifact_parts"]) if "artifact_parts" in tables else files
+def stored_files(tables: Tables, keep: KeyFilter = all_keys) -> DataFrame:
+    """The file store as parts: single files, and the summaries that jobs have written.
+
+    ``keep`` may pick rows by their path. The others are dropped before any shuffle.
+    """
+    parts = tables.narrowed("artifact_parts", keep) if "artifact_parts" in tables else None
+    if "artifacts" not in tables and parts is not None:
+        return parts
+    files = as_single_parts(tables.narrowed("artifacts", keep)).select(*PART_COLUMNS)
+    return files if parts is None else files.unionByName(parts)

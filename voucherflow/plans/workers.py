@@ -89,7 +89,7 @@ def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange
     due = stage(due)
     fetches = [partial(_sift, due, tables, taken)]
     if any(queue.operation != codes.GET_STATUS for queue in taken):
-        fetches.append(lambda: stage(outbox.files_of(due, stored_files(tables))))
+        fetches.append(lambda: stage(stored_files(tables, partial(outbox.files_of, due))))
     sifted, files, *_ = *side_by_side(tables.spark, fetches), None
 
     stored = None if files is None else files.where("part_no = 1")
@@ -283,7 +283,7 @@ def build_submission_outbox(
     def prepare(tables: Tables) -> Changes:
         taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
         due = stage(_unsettled(tables, settings, taken))
-        files = stage(outbox.files_of(due, stored_files(tables)))
+        files = stage(stored_files(tables, partial(outbox.files_of, due)))
         return _send(flag_stored_files(due, files.where("part_no = 1")), files, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)

@@ -1,6 +1,6 @@
 """A fixed view of all tables: the source folder, overlaid with what jobs have published."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
@@ -20,6 +20,12 @@ PATCH_NO = "_patch_no"
 # An upserted row in which this column is true takes its key out of the table.
 WITHDRAWN = "_withdrawn"
 
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -97,6 +103,15 @@ class Tables:
         """The table, or None if nothing has created it yet."""
         return self[name] if name in self else None
 
+    def narrowed(self, name: str, keep: KeyFilter) -> DataFrame:
+        """The rows of a table that pass a filter on its key.
+
+        The filter runs before patches are merged in, so the merge shuffles only those rows.
+        """
+        if name in self.substitutes or not self.layout(name).patches:
+            return keep(self[name])
+        return self._patched(self.layout(name), UPSERT_KEYS[name], keep)
+
     def written(self, name: str) -> DataFrame:
         """Only the rows that this version's run wrote to a table."""
         return self._scan(StructType.fromJson(self.layouts[name].schema), self.outputs[name])
@@ -114,9 +129,9 @@ class Tables:
 
     def _open(self, name: str) -> DataFrame:
         layout = self.layout(name)
-        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
         if layout.patches:
-            return self._patched(rows, layout, UPSERT_KEYS[name])
+            return self._patched(layout, UPSERT_KEYS[name], all_keys)
+        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
         if name in PER_ISSUER_TABLES and self._size(layout) <= BROADCAST_BYTES:
             return F.broadcast(rows)
         return rows
@@ -127,9 +142,10 @@ class Tables:
     def _size(self, layout: Layout) -> int:
         return sum(Location(self.spark, folder).size() for folder in layout.folders)
 
-    def _patched(self, rows: DataFrame, layout: Layout, key: Sequence[str]) -> DataFrame:
+    def _patched(self, layout: Layout, key: Sequence[str], keep: KeyFilter) -> DataFrame:
+        rows = keep(self._scan(StructType.fromJson(layout.schema), layout.folders))
         schema = StructType.fromJson(layout.schema).add(PATCH_NO, INT).add(WITHDRAWN, "boolean")
-        patches = self._scan(schema, layout.patches)
+        patches = keep(self._scan(schema, layout.patches))
         if len(layout.patches) > 1:
             newest = F.max_by(F.struct(*rows.columns, WITHDRAWN), PATCH_NO).alias("newest")
             patches = patches.groupBy(*key).agg(newest).select("newest.*")
