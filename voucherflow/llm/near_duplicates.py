@@ -15,11 +15,11 @@ from voucherflow.llm.arrays import (
 )
 from voucherflow.llm.bloom import broadcast_prefilter
 from voucherflow.llm.counts import repeated_keys
+from voucherflow.llm.link_groups import group_links
 from voucherflow.llm.runtime import document_key, operator, text_function, unpack_row, whole_row
 from voucherflow.llm.set_filters import Jaccard
 from voucherflow.llm.set_join import BLOCK_LOAD, link_sets, rare_first_column
 from voucherflow.llm.words import Words
-from voucherflow.operators.graphs import connected_components
 from voucherflow.operators.joins import skew_join
 from voucherflow.sources.scratch import stage
 
@@ -68,12 +68,12 @@ def _groups(
     classes = stage(_classes(texts))
     links = link_sets(stage(_rare_first(classes, shared)), jaccard, count_links, block_load)
 
-    classes = _with_components(classes.drop("shingles"), links)
-    n_links = F.lit(None).cast("long")
     if count_links:
-        degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("to_others"))
-        classes = classes.join(degrees, "set_id", "left")
-        n_links = F.zeroifnull("to_others") + F.zeroifnull(F.col("copies") - 1)
+        n_links = F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)
+    else:
+        n_links = F.lit(None).cast("long")
+        links = links.withColumn("n_links", n_links)
+    classes = _with_components(classes.drop("shingles"), links)
     return skew_join(texts.drop("shingles"), classes, ["digest"], "left").select(
         "document",
         "n_shingles",
@@ -139,8 +139,7 @@ def _rare_first(classes: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _with_components(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each class's own lowest id and first document by those of its component."""
-    components = connected_components(links.selectExpr("set_id AS a", "root AS b"))
-    classes = classes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    classes = classes.join(group_links(links), "set_id", "left")
     classes = stage(classes.withColumn("component", F.coalesce("component", "set_id")))
     names = classes.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min("document").alias("first_document")
