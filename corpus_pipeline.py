@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from voucherflow.llm.line_dedup import remove_similar_lines
 from voucherflow.llm.mixing import mix_sources
 from voucherflow.llm.near_duplicates import drop_near_duplicates
-from voucherflow.llm.packing import place_pieces
-from voucherflow.llm.queries import MIX, SEQUENCE_LENGTH, read_table, token_pieces, toxicity_model
+from voucherflow.llm.packing import pack_documents
+from voucherflow.llm.queries import MIX, SEQUENCE_LENGTH, read_table, tokenizer_file, toxicity_model
 from voucherflow.llm.toxicity import drop_toxic
 from voucherflow.llm.words import WORD
 from voucherflow.sources.scratch import stage, staged_result
@@ -49,7 +49,8 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of every input row, with its token ids and its place in a sequence."""
-    return place_pieces(token_pieces(docs), SEQUENCE_LENGTH)
+    packed = pack_documents(docs, tokenizer_file(), SEQUENCE_LENGTH, ignores_spacing=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -11,12 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.llm.arrays import bounds_of, ranges, to_binaries, to_lists
-from voucherflow.llm.runtime import operator, text_function, unpack_row, whole_row
+from voucherflow.llm.runtime import document_key, operator, text_function, unpack_row, whole_row
 from voucherflow.llm.tokenizing import encoder_for
+from voucherflow.operators.joins import skew_join
 from voucherflow.operators.ordering import number_rows
 from voucherflow.sources.scratch import stage
 
@@ -54,9 +55,43 @@ def tokenize_pieces(
 
     A null or empty text is the end id alone. Repeated rows and null ids give pieces like others.
     """
+    piece_ids = _piece_ids(docs.sparkSession, tokenizer_file, capacity, end_id, ignores_spacing)
+    return _piece_rows(docs.select("doc_id", piece_ids), capacity)
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    ignores_spacing: bool = False,
+) -> DataFrame:
+    """``place_pieces`` of ``tokenize_pieces``, without ever storing or shuffling the ids.
+
+    Ids take more room than their text. So the plan is made from lengths alone, and each text is
+    tokenised again once it has met its slots. Odd rows are treated as in those two functions.
+    """
+    piece_ids = _piece_ids(docs.sparkSession, tokenizer_file, capacity, end_id, ignores_spacing)
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    pieces = _piece_rows(docs.select("doc_id", document_key(), row_no, piece_ids), capacity)
+    placed = place_pieces(pieces.drop("ids"), capacity)
+
+    slot = F.struct("piece", "start", "length", "sequence_id", "offset")
+    slots = placed.groupBy("row_no", "document").agg(F.collect_list(slot).alias("slots"))
+    texts = docs.select(document_key(), "text").dropDuplicates(["document"])
+    slotted = skew_join(slots, texts, ["document"]).select("document.doc_id", "slots", piece_ids)
+    return slotted.select("doc_id", "pieces", F.inline("slots")).selectExpr(
+        "doc_id", "piece", "start", "length", "pieces[piece] AS ids", "sequence_id", "offset"
+    )
+
+
+def _piece_ids(
+    spark: SparkSession, tokenizer_file: str, capacity: int, end_id: int, ignores_spacing: bool
+) -> Column:
+    """The column ``pieces``: the ids of each piece of the column ``text``."""
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder_for(definition.value, ignores_spacing).encode(texts)
@@ -67,17 +102,19 @@ def tokenize_pieces(
         starts = np.repeat(bounds[:-1], n_pieces) + capacity * piece_nos
         return to_lists(to_binaries(ids, np.append(starts, len(ids))), bounds_of(n_pieces))
 
-    pieces = text_function(cut, "array<binary>", ENCODED_BYTES_AT_ONCE)(F.make_valid_utf8("text"))
-    return (
-        docs.select("doc_id", pieces.alias("pieces"))
-        .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            F.expr(f"octet_length(ids) DIV {ID_BYTES}").alias("length"),
-            "ids",
-        )
+    pieces = text_function(cut, "array<binary>", ENCODED_BYTES_AT_ONCE)
+    return pieces(F.make_valid_utf8("text")).alias("pieces")
+
+
+def _piece_rows(tokenized: DataFrame, capacity: int) -> DataFrame:
+    """Turn the column ``pieces`` into rows with (piece, start, length, ids)."""
+    others = tokenized.drop("pieces").columns
+    return tokenized.select(*others, F.posexplode("pieces").alias("piece", "ids")).select(
+        *others,
+        "piece",
+        (F.col("piece").cast("long") * capacity).alias("start"),
+        F.expr(f"octet_length(ids) DIV {ID_BYTES}").alias("length"),
+        "ids",
     )
 
 

@@ -95,9 +95,14 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return nearest_codes(codes, codes.where(F.col("id") % QUERY_STRIDE == 0), n_bits)
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Cut documents into pieces with the production tokenizer, by default from TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    """Cut documents into pieces with the production tokenizer."""
+    path = tokenizer_file(tokenizer_dir)
     pieces = tokenize_pieces(docs, path, SEQUENCE_LENGTH, ignores_spacing=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
