@@ -67,6 +67,18 @@ def test_one_document_of_each_group_stays_even_without_the_prefilter(spark, monk
     assert sorted(kept.collect()) == [row for row in sorted(docs.collect()) if row.doc_id in firsts]
 
 
+def test_two_crowds_joined_by_one_document_are_one_group(spark):
+    def run(start, end):
+        return " ".join(map(str, range(start, end)))
+
+    crowd = range(BLOCK_LOAD // MIN_LOAD + 10)
+    texts = [f"{run(start, start + 104)} own{n}" for start in (0, 22) for n in crowd]
+    texts.append(run(0, 126))
+    firsts = sorted({component for _, _, component, _ in groups_by_all_pairs(texts, 5, 0.8)})
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert sorted(row.doc_id for row in kept.collect()) == firsts == [0]
+
+
 def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     def run(start, end):
         return " ".join(map(str, range(start, end)))

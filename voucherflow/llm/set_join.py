@@ -65,7 +65,8 @@ def link_sets(
     Returns one or more rows (set_id, root, earliest, n_links) for each set that has a match. The
     edges from ``set_id`` to ``root`` connect what the similar pairs connect. ``earliest`` is below
     ``set_id`` in some row exactly if a set with a lower id matches. ``n_links`` adds up to the
-    ``copies`` of all matches.
+    ``copies`` of all matches. Every root has a row with itself as root, and so has a settled first
+    guest (see below) that matches nothing.
 
     Counting takes time with the square of a group of near copies. Without ``count_links``, the
     guests of a crowded host that match its first guest are *settled*: they are not compared with
@@ -83,7 +84,8 @@ def link_sets(
     links = _join_tiles(_seat(guests, blocks), sets, jaccard, block_load)
     if count_links:
         return links
-    settled = guests.where("settled_by != set_id").select("set_id", "settled_by", "settled_by")
+    # A first guest may be linked in no tile, and as a root it still needs a row of its own.
+    settled = guests.where(_IS_SETTLED).select("set_id", "settled_by", "settled_by")
     return links.drop("n_links").union(settled)
 
 
