@@ -15,6 +15,8 @@ from voucherflow.llm.secret_scan import redact, scan_secrets, window_entropies
 
 HEX = "9f3a1c77d04be2856af1093cd7e4b650"
 RANDOM = "q7Zp2LxV9mKd4RwB8tYc1NfH"
+BASE32 = string.ascii_lowercase + "234567"
+BASE36 = string.ascii_lowercase + string.digits
 
 
 def found(spark, texts, **options):
@@ -65,12 +67,22 @@ def test_allow_list_suppresses_entropy_spans_only(spark):
 
 def test_random_keys_are_found(spark):
     rng = random.Random(3)
-    alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", BASE36]
     keys = ["".join(rng.choices(alphabet, k=40)) for alphabet in alphabets for _ in range(300)]
     spans = found(spark, [f"use {key} here" for key in keys])
     assert sum(key in dict(each).values() for key, each in zip(keys, spans)) >= 0.99 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [BASE32, BASE36], ids=["base32", "base36"])
+@pytest.mark.parametrize(("length", "least_share"), [(20, 0.9), (24, 0.95), (32, 0.99)])
+def test_short_lower_case_keys_are_found(spark, alphabet, length, least_share):
+    rng = random.Random(length)
+    keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(2000)]
+    spans = found(spark, [f"use {key} here" for key in keys])
+    n_found = sum(key in dict(each).values() for key, each in zip(keys, spans))
+    assert n_found >= least_share * len(keys)
+
+
 def test_incremental_entropy_equals_the_definition():
     run = "".join(random.Random(4).choices("aaabcdeXYZ019+/", k=3000))
     windows = (Counter(run[at : at + 20]).values() for at in range(len(run) - 19))

@@ -49,6 +49,7 @@ PATTERNS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", 24, 3.0),
     CharacterClass("entropy_base32", "A-Z0-9", 20, 3.5),
+    CharacterClass("entropy_base36", "a-z0-9", 20, 3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 20, 3.8),
 )
 
