@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.functions import paths
 from voucherflow.functions.common import fingerprint, first_match, is_blank
-from voucherflow.operators import backlog, lifecycle, outbox, parts, queues, replies, reports
+from voucherflow.operators import backlog, lifecycle, outbox, queues, replies, reports
 from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
@@ -277,7 +277,8 @@ def build_submission_outbox(
 ) -> DataFrame:
     """Write one request per voucher or void file that is due on either channel; settle nothing.
 
-    Returns one row per request, with the whole file and the whole body.
+    Returns a row per part of each request. Joined in order of part_no, their content_b64 is the
+    file and their body is the request.
     """
 
     def prepare(tables: Tables) -> Changes:
@@ -287,8 +288,7 @@ def build_submission_outbox(
         return _send(flag_stored_files(due, files.where("part_no = 1")), files, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
-    requests = published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
-    return parts.joined_parts(requests, ["content_b64", "body"])
+    return published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
 
 
 def build_poll_outbox(

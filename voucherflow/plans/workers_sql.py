@@ -161,7 +161,8 @@ due AS (
     UNION ALL (SELECT *, 'sendBill' FROM ledger WHERE {_OSE_PENDING} {_FIRST_80})
     UNION ALL SELECT *, 'sendSummary' FROM ledger WHERE channel IS NOT NULL AND estado_id = 5
 )
-SELECT ruc, operation, ruta_xml, channel, count(*) AS n_vouchers, file_name,
+SELECT ruc, operation, ruta_xml, channel, count(*) AS n_vouchers,
+       1::BIGINT AS part_no, 1::BIGINT AS n_parts, file_name,
        to_base64(content) AS content_b64, {_envelope(_FILE_ARGUMENTS)} AS body
 FROM due JOIN artifacts ON path = ruta_xml GROUP BY ALL"""
 
