@@ -15,6 +15,7 @@ from tests.builders import (
     reply,
     request,
     rows_of,
+    stored,
     void_request,
     voucher,
     write_tables,
@@ -146,6 +147,24 @@ def test_a_superseded_reply_takes_its_acknowledgement_with_it(spark, source, out
     assert files_after(response_id=4, cdr_zip=b"newest") == [(b"newest",)]
 
 
+def test_withdrawing_an_acknowledgement_hides_no_file_of_the_source(spark, source, output):
+    def files_after(**reply_changes) -> list[tuple]:
+        folder = source(responses=[reply(**reply_changes)])
+        lifecycle.stream_submission_status(spark, folder, output)
+        return rows_of(open_tables(spark, output)["artifacts"], "content")
+
+    source(vouchers=[voucher(1)], artifacts=[stored("early.xml", b"early")])
+    assert files_after(response_id=2, cdr_zip=b"first") == [(b"early",), (b"first",)]
+    [(path,)] = rows_of(open_tables(spark, output)["acknowledgements"], "path")
+    assert files_after(response_id=3, success=False) == [(b"early",)]
+    assert open_tables(spark, output)["acknowledgements"].isEmpty()
+
+    source(artifacts=[stored(path, b"given"), stored("late.xml", b"late")])
+    files = rows_of(open_tables(spark, output)["artifacts"], "content")
+    assert files == [(b"early",), (b"given",), (b"late",)]
+    assert files_after(response_id=4, cdr_zip=b"newest") == [(b"early",), (b"late",), (b"newest",)]
+
+
 def test_a_newer_reply_does_not_undo_a_void_requested_in_between(spark, source, output):
     folder = source(
         vouchers=[voucher(1)], responses=[reply(1)], requests=[void_request(1, "01-F001-1")]
@@ -169,6 +188,12 @@ def test_a_late_request_joins_two_bursts(spark, source, output):
     source(requests=[at(5)])
     assert bursts() == [(3, 1)]
 
+    layout = open_tables(spark, output).layout("request_bursts")
+    assert rows_of(spark.read.parquet(*layout.folders, *layout.patches), "n_requests") == [(3,)]
+    source(requests=[at(30)])
+    assert bursts() == [(1, 1), (3, 1)]
+    assert rows_of(open_tables(spark, output).written("request_bursts"), "n_requests") == [(1,)]
+
 
 def test_a_timely_confirmation_that_arrives_late_withdraws_the_alert(spark, source, output):
     folder = source(responses=[reply(0, operation="sendSummary", reply_ticket="T")])

@@ -1,5 +1,7 @@
 """Conventions for the tables that jobs publish."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from voucherflow.operators.joins import lacking_key
 from voucherflow.operators.replies import unreadable_replies
 from voucherflow.operators.requests import ACCEPTED
 from voucherflow.settings import Settings
-from voucherflow.sources.schemas import SCHEMAS
-from voucherflow.sources.tables import Tables, withdrawing
+from voucherflow.sources.schemas import SCHEMAS, UPSERT_KEYS
+from voucherflow.sources.scratch import stage
+from voucherflow.sources.tables import Tables, overlay
 from voucherflow.sources.warehouse import Changes
 
 
@@ -45,14 +48,9 @@ def quarantine_replies(tables: Tables, responses: DataFrame) -> Changes:
     return Changes(append={"unreadable_replies": new})
 
 
-def store_acknowledgements(acknowledged: DataFrame, outdated: DataFrame | None = None) -> Changes:
-    """Store the replies' acknowledgements at their cdr_path, and set undecodable ones aside.
-
-    Files at the ``outdated`` paths leave the store unless one of the replies has bytes for them.
-    """
+def store_acknowledgements(acknowledged: DataFrame) -> Changes:
+    """Store the replies' acknowledgements at their cdr_path, and set undecodable ones aside."""
     files = lifecycle.acknowledgement_files(acknowledged)
-    if outdated is not None:
-        files = withdrawing(files, outdated)
     return Changes(
         upsert={
             "artifacts": by_issuer(files.drop("ruc", "response_id")),
@@ -60,3 +58,20 @@ def store_acknowledgements(acknowledged: DataFrame, outdated: DataFrame | None =
             "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(acknowledged),
         }
     )
+
+
+def withdrawing(tables: Tables, changes: Changes, outdated: DataFrame, *names: str) -> Changes:
+    """Also take the ``outdated`` keys that are not upserted again out of the named tables.
+
+    The changes must upsert the same keys into each. If a key goes, what the warehouse holds of
+    those tables is written anew without it. The source's rows are neither copied nor hidden.
+    """
+    gone = stage(lacking_key(outdated, changes.upsert[names[0]], outdated.columns))
+    if gone.isEmpty():
+        return changes
+    upsert, held = dict(changes.upsert), {}
+    for name in names:
+        key = UPSERT_KEYS[name]
+        rows = overlay(lacking_key(tables.held(name), gone, key), upsert.pop(name), key)
+        held[name] = by_issuer(rows) if name == "artifacts" else rows
+    return replace(changes, upsert=upsert) + Changes(replace_held=held)

@@ -17,8 +17,6 @@ PER_ISSUER_TABLES = ("issuers", "void_counters", "certificates")
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 PATCH_NO = "_patch_no"
-# An upserted row in which this column is true takes its key out of the table.
-WITHDRAWN = "_withdrawn"
 
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -61,12 +59,6 @@ def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(newer.select(*key), list(key), "left_anti").unionByName(newer)
 
 
-def withdrawing(rows: DataFrame, old_keys: DataFrame) -> DataFrame:
-    """The rows to upsert, with a withdrawal of each of the old keys that is not among them."""
-    gone = old_keys.join(rows, old_keys.columns, "left_anti").withColumn(WITHDRAWN, F.lit(True))
-    return rows.unionByName(gone, allowMissingColumns=True)
-
-
 @dataclass(frozen=True)
 class Tables:
     """The tables as of one version. Version 0 is the source folder alone.
@@ -116,6 +108,17 @@ class Tables:
         """Only the rows that this version's run wrote to a table."""
         return self._scan(StructType.fromJson(self.layouts[name].schema), self.outputs[name])
 
+    def held(self, name: str) -> DataFrame:
+        """Only the rows that jobs have put into a table, without those of the source folder."""
+        layout = self.layout(name)
+        own = [folder for folder in layout.folders if folder not in self.source_folders(name)]
+        return replace(self, layouts={name: replace(layout, folders=own)})._open(name)
+
+    def source_folders(self, name: str) -> list[str]:
+        """Where a table is still read from the source, if anywhere."""
+        path = f"{self.source}/{name}.parquet"
+        return [path] if path in self.layout(name).folders else []
+
     def substituting(self, **tables: DataFrame) -> "Tables":
         """This view with some tables swapped, to run a job on part of its input."""
         return replace(self, substitutes={**self.substitutes, **tables})
@@ -144,10 +147,10 @@ class Tables:
 
     def _patched(self, layout: Layout, key: Sequence[str], keep: KeyFilter) -> DataFrame:
         rows = keep(self._scan(StructType.fromJson(layout.schema), layout.folders))
-        schema = StructType.fromJson(layout.schema).add(PATCH_NO, INT).add(WITHDRAWN, "boolean")
+        schema = StructType.fromJson(layout.schema).add(PATCH_NO, INT)
         patches = keep(self._scan(schema, layout.patches))
         if len(layout.patches) > 1:
-            newest = F.max_by(F.struct(*rows.columns, WITHDRAWN), PATCH_NO).alias("newest")
+            newest = F.max_by(F.struct(*rows.columns), PATCH_NO).alias("newest")
             patches = patches.groupBy(*key).agg(newest).select("newest.*")
         untouched = rows.join(patches.select(*key), list(key), "left_anti").select(*rows.columns)
-        return untouched.union(patches.where(f"{WITHDRAWN} IS NOT TRUE").select(*rows.columns))
+        return untouched.union(patches.select(*rows.columns))

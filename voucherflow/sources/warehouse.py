@@ -33,11 +33,15 @@ DRAFT_ONLY = "draft_"
 
 @dataclass(frozen=True)
 class Changes:
-    """What a job wants published, by table name. Upserted rows hold each key once."""
+    """What a job wants published, by table name. Upserted rows hold each key once.
+
+    ``replace_held`` replaces only what jobs have put into a table, so the source's rows stay.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     upsert: Mapping[str, DataFrame] = field(default_factory=dict)
+    replace_held: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __add__(self, other: "Changes") -> "Changes":
         """Both sets of changes. They may append to the same table, or upsert different keys."""
@@ -48,12 +52,14 @@ class Changes:
 
         append, upsert = united(self.append, other.append), united(self.upsert, other.upsert)
         names = [*self.replace, *other.replace, *append, *upsert]
+        names += [*self.replace_held, *other.replace_held]
         if clashing := {name for name in names if names.count(name) > 1}:
             raise ValueError(f"both sides change {sorted(clashing)}")
-        return Changes({**self.replace, **other.replace}, append, upsert)
+        held = {**self.replace_held, **other.replace_held}
+        return Changes({**self.replace, **other.replace}, append, upsert, held)
 
     def rows(self) -> dict[str, DataFrame]:
-        return {**self.replace, **self.append, **self.upsert}
+        return {**self.replace, **self.append, **self.upsert, **self.replace_held}
 
 
 Job = Callable[[Tables], Changes]
@@ -189,7 +195,9 @@ def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: s
             return Layout(rows.schema.jsonValue(), [path])
         old = before.layout(name)
         old.check_fits(name, rows)
-        if name in changes.append:
+        if name in changes.replace_held:
+            old = Layout(old.schema, before.source_folders(name))
+        if name in changes.append or not old.folders:
             write_parquet(rows, path)
             return replace(old, folders=[*old.folders, path])
         write_parquet(rows.withColumn(PATCH_NO, F.lit(len(old.patches))), path)

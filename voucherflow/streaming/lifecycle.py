@@ -24,7 +24,7 @@ from voucherflow.operators.joins import flag_likely, having_key, skew_join
 from voucherflow.operators.lifecycle import REPLY_COLUMNS
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inputs import ledger_of
-from voucherflow.plans.outputs import quarantine_replies, store_acknowledgements
+from voucherflow.plans.outputs import quarantine_replies, store_acknowledgements, withdrawing
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
@@ -117,8 +117,8 @@ def _revise_files(
     claims = having_key(places(overlay(earlier, followed, ["id"])), paths, ["cdr_path"])
     old_files = redecided.selectExpr("acknowledged.cdr_path AS path", "response_id")
     outdated = having_key(tables["acknowledgements"], old_files, ["path", "response_id"])
-    acknowledged = lifecycle.acknowledged_paths(claims, deciding)
-    return store_acknowledgements(stage(acknowledged), stage(outdated.select("path")))
+    files = store_acknowledgements(stage(lifecycle.acknowledged_paths(claims, deciding)))
+    return withdrawing(tables, files, outdated.select("path"), "acknowledgements", "artifacts")
 
 
 def _touched(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from voucherflow import codes
 from voucherflow.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_start
 from voucherflow.operators import replies
 from voucherflow.operators.joins import having_key, skew_join
+from voucherflow.plans.outputs import withdrawing
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import TICKET_KEY
 from voucherflow.sources.scratch import stage
-from voucherflow.sources.tables import Tables, withdrawing
+from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse
 from voucherflow.streaming.runner import drain, first_arrivals, read_stream
 
@@ -110,8 +111,9 @@ def _revise_bursts(tables: Tables, batch: DataFrame) -> Changes:
         recent = tables["request_activity"].where(F.col("first_at") >= earliest)
         earlier = skew_join(recent, starts, ["ruc"]).where("first_at >= since").drop("since")
         revised = activity.unionByName(earlier)
-    bursts = withdrawing(stage(_bursts(revised)), reopened)
-    return Changes(append={"request_activity": activity}, upsert={"request_bursts": bursts})
+    bursts = stage(_bursts(revised))
+    changes = Changes(append={"request_activity": activity}, upsert={"request_bursts": bursts})
+    return withdrawing(tables, changes, reopened, "request_bursts")
 
 
 def stream_request_bursts(
