@@ -56,7 +56,7 @@ def test_a_finished_run_is_not_repeated(warehouse):
 def test_a_run_that_fails_while_writing_publishes_nothing(warehouse):
     def half(now):
         broken = now["vouchers"].select(F.raise_error("disk full").cast("int").alias("x"))
-        return set_state(1, 3)(now) | Changes(replace={"broken": broken})
+        return set_state(1, 3)(now) + Changes(replace={"broken": broken})
 
     with pytest.raises(Exception, match="disk full"):
         warehouse.run("run", half)
