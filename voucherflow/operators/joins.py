@@ -53,6 +53,11 @@ def flag_likely(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str
     return probed.select(*rows.columns, mask.eqNullSafe(mask.bitwiseAND(F.col("_bits"))).alias(flag))
 
 
+def likely_having_key(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, and a few more. None of them is shuffled."""
+    return flag_likely(rows, others, on, "_is_likely").where("_is_likely").drop("_is_likely")
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among ``keys``, which holds each once."""
     flagged = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

@@ -50,8 +50,9 @@ def with_amount_totals(vouchers: DataFrame, amounts: DataFrame) -> DataFrame:
 
 def flag_amounts(vouchers: DataFrame, amounts: DataFrame) -> DataFrame:
     """Add has_amounts: whether the voucher has any amounts row."""
-    ids = amounts.selectExpr("comprobante_id AS id").distinct()
-    return flag_known(vouchers, ids, "has_amounts")
+    ids = amounts.selectExpr("comprobante_id AS id").distinct().withColumn("found", F.lit(True))
+    flagged = vouchers.join(ids, "id", "left")
+    return flagged.withColumn("has_amounts", F.isnotnull("found")).drop("found")
 
 
 def flag_stored_files(vouchers: DataFrame, artifacts: DataFrame) -> DataFrame:

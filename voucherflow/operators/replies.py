@@ -100,6 +100,11 @@ def readable_replies(responses: DataFrame) -> DataFrame:
     return replies.select(*CALL_KEY, F.struct(*REPLY_FACTS).alias("reply"))
 
 
+def answers(parsed: DataFrame) -> DataFrame:
+    """Of parsed replies, the call and ``reply`` of those that can answer a call."""
+    return parsed.where("reply IS NOT NULL AND subject IS NOT NULL").select(*CALL_KEY, "reply")
+
+
 def sift_replies(responses: DataFrame, calls: DataFrame) -> DataFrame:
     """What a worker needs of the reply log, from one scan in which no body is shuffled.
 
@@ -107,7 +112,13 @@ def sift_replies(responses: DataFrame, calls: DataFrame) -> DataFrame:
     kept whole as ``unreadable``. All others, which are most, are not even parsed.
     """
     flagged = flag_likely(responses.withColumn("subject", subject()), calls, CALL_KEY, "awaited")
-    return read_replies(flagged.where(F.col("awaited") | ~is_readable())).select(
+    wanted = flagged.where(F.col("awaited") | ~is_readable())
+    return parse_replies(wanted.select(*responses.columns))
+
+
+def parse_replies(responses: DataFrame) -> DataFrame:
+    """Each reply's call, with its facts as ``reply``, or else its whole row as ``unreadable``."""
+    return read_replies(responses).select(
         *CALL_KEY,
         F.when(F.col("readable"), F.struct(*REPLY_FACTS)).alias("reply"),
         F.when(~F.col("readable"), F.struct(*responses.columns)).alias("unreadable"),
@@ -125,11 +136,6 @@ def deciding_replies(replies: DataFrame) -> DataFrame:
     return replies.groupBy(*CALL_KEY).agg(F.max_by("reply", recency).alias("reply"))
 
 
-def unreadable_replies(responses: DataFrame) -> DataFrame:
-    """The responses that say nothing usable, once each and as they came."""
-    return responses.where(~is_readable()).dropDuplicates(["response_id"])
-
-
 def ticket_events(responses: DataFrame) -> DataFrame:
     """The replies that concern a ticket, copies included. event is issued, confirmed or failed."""
     event = first_match(

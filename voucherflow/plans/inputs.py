@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from voucherflow.operators.ledger import join_issuers
 from voucherflow.operators.parts import PART_COLUMNS, as_single_parts
-from voucherflow.sources.tables import KeyFilter, Tables, all_keys
+from voucherflow.sources.tables import Tables
 
 
 def ledger_of(tables: Tables) -> DataFrame:
@@ -12,13 +12,23 @@ def ledger_of(tables: Tables) -> DataFrame:
     return join_issuers(tables["vouchers"], tables["issuers"])
 
 
-def stored_files(tables: Tables, keep: KeyFilter = all_keys) -> DataFrame:
+def stored_files(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     """The file store as parts: single files, and the summaries that jobs have written.
 
-    ``keep`` may pick rows by their path. The others are dropped before any shuffle.
+    The store holds all history. Given the ``wanted`` paths, only what holds those is opened, and
+    the result has their files and a few others.
     """
-    parts = tables.narrowed("artifact_parts", keep) if "artifact_parts" in tables else None
+
+    def read(name: str) -> DataFrame:
+        return tables[name] if wanted is None else tables.look_up(name, wanted)
+
+    parts = read("artifact_parts") if "artifact_parts" in tables else None
     if "artifacts" not in tables and parts is not None:
         return parts
-    files = as_single_parts(tables.narrowed("artifacts", keep)).select(*PART_COLUMNS)
+    files = as_single_parts(read("artifacts")).select(*PART_COLUMNS)
     return files if parts is None else files.unionByName(parts)
+
+
+def files_to_send(tables: Tables, due: DataFrame) -> DataFrame:
+    """The stored files that are the ``subject`` of these calls, and a few others."""
+    return stored_files(tables, due.selectExpr("subject AS path"))

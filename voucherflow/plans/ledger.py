@@ -3,13 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voucherflow.operators import updates
 from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.ledger import join_issuers, with_amount_totals
 from voucherflow.plans.inputs import ledger_of
 from voucherflow.settings import OCTOBER_CLOSE, Settings
-from voucherflow.sources.schemas import AMOUNT_COLUMNS, STATE_COLUMNS, VOUCHER_COLUMNS
+from voucherflow.sources.partitions import PARTITION, Layout, number_of, partition_of
+from voucherflow.sources.schemas import AMOUNT_COLUMNS, BUCKET_ORDER, STATE_COLUMNS, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage, staged_result
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse, open_tables
@@ -42,10 +44,11 @@ def merge_updates(tables: Tables, only_new: bool = False) -> Changes:
     With ``only_new``, the writes that never applied before are taken as a feed of their own. They
     take effect even if an earlier run has applied a write with a higher seq.
     """
-    new = lacking_key(tables["voucher_updates"], tables.get("applied_writes"), ["seq"])
-    feed = stage(new) if only_new else tables["voucher_updates"]
-    marks = tables.get("write_marks")
-    merged = stage(updates.merge_writes(tables["vouchers"], feed, marks, override=only_new))
+    feed = tables["voucher_updates"]
+    new = lacking_key(feed, tables.near("applied_writes", feed), ["seq"])
+    feed = stage(new) if only_new else feed
+    vouchers, marks = tables.near("vouchers", feed), tables.near("write_marks", feed)
+    merged = stage(updates.merge_writes(vouchers, feed, marks, override=only_new))
     applied = having_key(feed if only_new else new, merged, updates.WRITE_KEY)
     return Changes(
         append={"applied_writes": applied.select("seq").distinct()},
@@ -105,17 +108,42 @@ def daily_state_counts(
     )
 
 
+def bucket_ledger(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
+) -> DataFrame:
+    """Lay the vouchers and their amounts out by voucher id, so that later jobs join them in place.
+
+    Run it on a new warehouse, and again when the ledger has outgrown its number of buckets. Returns
+    each partition with its numbers of vouchers and of their amounts rows.
+    """
+
+    def lay_out(tables: Tables) -> Changes:
+        return Changes(replace={name: tables[name] for name in BUCKET_ORDER})
+
+    published = Warehouse(spark, source, output).run(settings.run_id("bucket_ledger"), lay_out)
+    partition = partition_of("vouchers", published.layout("vouchers").n_shards).alias(PARTITION)
+    return (
+        with_amount_totals(published["vouchers"], published["amounts"])
+        .groupBy(partition)
+        .agg(F.count("*").alias("n_vouchers"), F.sum("n_amounts").alias("n_amounts"))
+    )
+
+
 def compact_warehouse(
     spark: SparkSession, root: str, settings: Settings = OCTOBER_CLOSE, min_folders: int = 16
 ) -> DataFrame:
-    """Rewrite each table that runs and micro-batches have spread over ``min_folders`` or more.
+    """Rewrite each log, and each table's partitions, that have grown to ``min_folders`` or more.
 
-    Nothing is deleted, so earlier versions stay readable. Returns the names of those tables.
+    A partitioned table gets as many partitions as its size now calls for. Nothing is deleted, so
+    earlier versions stay readable. Returns the names of the rewritten tables.
     """
 
+    def is_spread(layout: Layout) -> bool:
+        n_partitions = len(set(map(number_of, layout.folders))) if layout.n_shards else 1
+        return len(layout.folders) >= min_folders * max(n_partitions, 1)
+
     def compact(tables: Tables) -> Changes:
-        spread = {name: len([*at.folders, *at.patches]) for name, at in tables.layouts.items()}
-        return Changes({name: tables[name] for name in spread if spread[name] >= min_folders})
+        return Changes({name: tables[name] for name, at in tables.layouts.items() if is_spread(at)})
 
     published = Warehouse(spark, None, root).run(settings.run_id("compact"), compact)
     return spark.createDataFrame([(name,) for name in published.outputs], "table string")

@@ -1,18 +1,12 @@
 """Conventions for the tables that jobs publish."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherflow.operators import lifecycle
-from voucherflow.operators.joins import lacking_key
-from voucherflow.operators.replies import unreadable_replies
 from voucherflow.operators.requests import ACCEPTED
 from voucherflow.settings import Settings
-from voucherflow.sources.schemas import SCHEMAS, UPSERT_KEYS
-from voucherflow.sources.scratch import stage
-from voucherflow.sources.tables import Tables, overlay
+from voucherflow.sources.schemas import SCHEMAS
 from voucherflow.sources.warehouse import Changes
 
 
@@ -21,31 +15,16 @@ def stamped(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumn("run_at", F.expr(f"TIMESTAMP_LTZ '{settings.run_at.isoformat()}'"))
 
 
-def by_issuer(files: DataFrame) -> DataFrame:
-    """Lay out rows with a path so that each issuer's folder is contiguous.
-
-    Parquet's statistics then let a reader of one folder skip the others. A large issuer is spread
-    over several files, and small ones share a file rather than getting a tiny one each.
-    """
-    return (
-        files.withColumn("_folder", F.substring_index("path", "/", 1))
-        .hint("rebalance", "_folder")
-        .drop("_folder")
-        .sortWithinPartitions("path")
-    )
-
-
 def rejected_requests(decided: DataFrame, settings: Settings) -> DataFrame:
     """The requests that were turned away, whole and with the reason, so they can be replayed."""
     rejected = decided.where(F.col("outcome") != ACCEPTED)
     return stamped(rejected.selectExpr(*SCHEMAS["requests"].names, "outcome AS reason"), settings)
 
 
-def quarantine_replies(tables: Tables, responses: DataFrame) -> Changes:
-    """Set aside the unreadable ones among the responses, unless an earlier run has."""
-    known = tables.get("unreadable_replies")
-    new = lacking_key(unreadable_replies(responses), known, ["response_id"])
-    return Changes(append={"unreadable_replies": new})
+def quarantine_replies(sifted: DataFrame) -> Changes:
+    """Set aside the unreadable ones among sifted replies. Each is kept once, over all runs."""
+    responses = sifted.where("unreadable IS NOT NULL").select("unreadable.*")
+    return Changes(upsert={"unreadable_replies": responses.dropDuplicates(["response_id"])})
 
 
 def store_acknowledgements(acknowledged: DataFrame) -> Changes:
@@ -53,25 +32,8 @@ def store_acknowledgements(acknowledged: DataFrame) -> Changes:
     files = lifecycle.acknowledgement_files(acknowledged)
     return Changes(
         upsert={
-            "artifacts": by_issuer(files.drop("ruc", "response_id")),
+            "artifacts": files.drop("ruc", "response_id"),
             "acknowledgements": files.drop("content"),
             "undecodable_acknowledgements": lifecycle.undecodable_acknowledgements(acknowledged),
         }
     )
-
-
-def withdrawing(tables: Tables, changes: Changes, outdated: DataFrame, *names: str) -> Changes:
-    """Also take the ``outdated`` keys that are not upserted again out of the named tables.
-
-    The changes must upsert the same keys into each. If a key goes, what the warehouse holds of
-    those tables is written anew without it. The source's rows are neither copied nor hidden.
-    """
-    gone = stage(lacking_key(outdated, changes.upsert[names[0]], outdated.columns))
-    if gone.isEmpty():
-        return changes
-    upsert, held = dict(changes.upsert), {}
-    for name in names:
-        key = UPSERT_KEYS[name]
-        rows = overlay(lacking_key(tables.held(name), gone, key), upsert.pop(name), key)
-        held[name] = by_issuer(rows) if name == "artifacts" else rows
-    return replace(changes, upsert=upsert) + Changes(replace_held=held)

@@ -8,7 +8,7 @@ from voucherflow.functions.common import fingerprint
 from voucherflow.operators import recovery, reports
 from voucherflow.operators.joins import flag_known
 from voucherflow.plans.inputs import ledger_of, stored_files
-from voucherflow.plans.outputs import by_issuer, stamped
+from voucherflow.plans.outputs import stamped
 from voucherflow.plans.workers import record
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.scratch import stage
@@ -69,7 +69,7 @@ def restore_lost_acknowledgements(
         return Changes(
             replace={"lost_acknowledgements": searched.drop("ruc", "content")},
             upsert={
-                "artifacts": by_issuer(restored.select("path", "content")),
+                "artifacts": restored.select("path", "content"),
                 "acknowledgements": restored.select("ruc", "path", "response_id"),
             },
         )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from voucherflow.functions import payloads
 from voucherflow.operators import notes, requests
-from voucherflow.plans.outputs import by_issuer
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.scratch import staged_result
 from voucherflow.sources.tables import Tables
@@ -76,7 +75,7 @@ def stage_payload_json(
 
     def store(tables: Tables) -> Changes:
         files = requests.first_payload_files(tables["requests"], tables["issuers"])
-        return Changes(upsert={"payloads": by_issuer(files)})
+        return Changes(upsert={"payloads": files})
 
     published = Warehouse(spark, source, output).run(settings.run_id("stage_payloads"), store)
     fields = F.inline(payloads.from_json("json")).alias("field_key", "field_value")

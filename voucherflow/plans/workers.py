@@ -18,7 +18,8 @@ from voucherflow.operators import backlog, lifecycle, outbox, queues, replies, r
 from voucherflow.operators.joins import having_key, lacking_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
-from voucherflow.plans.inputs import ledger_of, stored_files
+from voucherflow.plans.inbox import replies_to, run_after_replies
+from voucherflow.plans.inputs import files_to_send, ledger_of
 from voucherflow.plans.outputs import quarantine_replies, stamped, store_acknowledgements
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.parallel import side_by_side
@@ -49,7 +50,8 @@ def send_and_settle(
 ) -> tuple[Changes, DataFrame]:
     """Send and settle the queues' own vouchers. Also returns the voids that were refused."""
     settled, sifted, files = _settle(_due(tables, settings, taken), tables, taken)
-    changes = _send(settled, files, settings) + record(settled, settings) + _set_aside(sifted, tables)
+    changes = _send(settled, files, settings) + record(settled, settings)
+    changes += quarantine_replies(sifted)
     if any(queue.operation == codes.SEND_BILL for queue in taken):
         changes += _archive(settled.where("is_settled"), sifted)
     return changes, lifecycle.refused_voids(settled)
@@ -66,7 +68,7 @@ def poll(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     return (
         _ask(settled, settings)
         + record(settled, settings)
-        + _set_aside(sifted, tables)
+        + quarantine_replies(sifted)
         + _archive(settled.where("is_settled"), sifted)
     )
 
@@ -83,13 +85,13 @@ def _due(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> DataFram
 def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange:
     """Fetch the due vouchers' replies and files, and apply the replies.
 
-    Replies, files and the log hold all history, and a queue is a small part of it. Each is
-    scanned once and cut down to the queue before anything is parsed or shuffled.
+    Replies, files and the log hold all history, and a queue is a small part of it. Each is cut
+    down to the queue before anything is parsed or shuffled.
     """
     due = stage(due)
-    fetches = [partial(_sift, due, tables, taken)]
+    fetches = [partial(replies_to, tables, due, taken)]
     if any(queue.operation != codes.GET_STATUS for queue in taken):
-        fetches.append(lambda: stage(stored_files(tables, partial(outbox.files_of, due))))
+        fetches.append(lambda: stage(files_to_send(tables, due)))
     sifted, files, *_ = *side_by_side(tables.spark, fetches), None
 
     stored = None if files is None else files.where("part_no = 1")
@@ -100,18 +102,10 @@ def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange
     return _Exchange(stage(lifecycle.settle(due, verdicts, stored, applied)), sifted, files)
 
 
-def _sift(calls: DataFrame, tables: Tables, taken: Sequence[Queue]) -> DataFrame:
-    return stage(replies.sift_replies(replies.for_queues(tables["responses"], taken), calls))
-
-
 def _deciding(sifted: DataFrame) -> DataFrame:
     return replies.deciding_replies(sifted.where("reply IS NOT NULL"))
 
 
-def _set_aside(sifted: DataFrame, tables: Tables) -> Changes:
-    return quarantine_replies(tables, sifted.where("unreadable IS NOT NULL").select("unreadable.*"))
-
-
 def _send(checked: DataFrame, files: DataFrame, settings: Settings) -> Changes:
     requests = outbox.submissions(outbox.calls(checked.where("has_file")), files)
     missing = checked.where("NOT has_file").select("queue", "id", "ruc", "ruta_xml")
@@ -152,7 +146,8 @@ def _run_worker(warehouse: Warehouse, settings: Settings, queue: Queue) -> DataF
     """Run one queue's worker, and return the vouchers it dealt with as it left them."""
     work = poll if queue.operation == codes.GET_STATUS else submit
     job = partial(work, settings=settings, taken=[queue])
-    log = warehouse.run(settings.run_id(queue.name), job).written("worker_log")
+    published = run_after_replies(warehouse, settings.run_id(queue.name), {"work": job})
+    log = published.written("worker_log")
     obtained = "n_ticket" if queue.operation == codes.SEND_SUMMARY else "ruta_cdr"
     return log.select("id", "outcome", "estado_id", "mensaje_error", obtained)
 
@@ -236,13 +231,13 @@ def drain_ose_backlog(
         return (
             _send(settled, files, settings)
             + record(settled, settings)
-            + _set_aside(sifted, tables)
+            + quarantine_replies(sifted)
             + _archive(settled.where("is_settled"), sifted)
             + Changes(replace={"ose_backlog": report})
         )
 
-    warehouse = Warehouse(spark, source, output)
-    return warehouse.run(settings.run_id("drain_ose_backlog"), drain)["ose_backlog"]
+    warehouse, run_id = Warehouse(spark, source, output), settings.run_id("drain_ose_backlog")
+    return run_after_replies(warehouse, run_id, {"drain": drain})["ose_backlog"]
 
 
 def retry_outage_failures(
@@ -257,12 +252,12 @@ def retry_outage_failures(
     def retry(tables: Tables) -> Changes:
         taken = queues.VOUCHER_SUBMISSIONS
         failed = stage(lifecycle.failed_submissions(ledger_of(tables)))
-        sifted = _sift(failed, tables, taken)
+        sifted = replies_to(tables, failed, taken)
         matched = lifecycle.match_replies(failed, _deciding(sifted))
         down_hours = reports.down_hours(reports.hourly_replies(tables["responses"]))
         would_be_taken = queues.in_any(taken, settings.ose_cutoff)
         requeued = stage(lifecycle.requeue(matched, down_hours).where(would_be_taken))
-        return record(requeued, settings) + _set_aside(sifted, tables)
+        return record(requeued, settings) + quarantine_replies(sifted)
 
     published = Warehouse(spark, source, output).run(settings.run_id("retry_failures"), retry)
     return published.written("worker_log").select("id", "response_id", "estado_id")
@@ -284,7 +279,7 @@ def build_submission_outbox(
     def prepare(tables: Tables) -> Changes:
         taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
         due = stage(_unsettled(tables, settings, taken))
-        files = stage(stored_files(tables, partial(outbox.files_of, due)))
+        files = stage(files_to_send(tables, due))
         return _send(flag_stored_files(due, files.where("part_no = 1")), files, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
@@ -318,8 +313,9 @@ def archive_acknowledgements(
         waiting = queues.waiting_for_calls(named, taken, settings.ose_cutoff)
         places = waiting.select(*CALL_KEY, paths.acknowledgement_path().alias("cdr_path"))
         places = stage(places.distinct())
-        return _archive(places, _sift(places, tables, taken))
+        return _archive(places, replies_to(tables, places, taken))
 
-    published = Warehouse(spark, source, output).run(settings.run_id("archive"), archive)
+    warehouse = Warehouse(spark, source, output)
+    published = run_after_replies(warehouse, settings.run_id("archive"), {"archive": archive})
     stored = published.written("artifacts").select("path", *fingerprint("content"))
     return published.written("acknowledgements").select("path", "response_id").join(stored, "path")

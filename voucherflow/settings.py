@@ -20,6 +20,8 @@ class Settings:
         first_intake_id: Intake gives no voucher a lower id. Set it above any id that the source
             may come to hold, if both add vouchers.
         files_per_batch: The most input files in a micro-batch; None takes all that have arrived.
+        state_seconds: How long a stream keeps a key in Spark's state. Results don't depend on it:
+            whatever comes later is checked against the warehouse.
     """
 
     run_at: datetime
@@ -29,6 +31,7 @@ class Settings:
     lines_per_part: int = 1000
     first_intake_id: int = 1
     files_per_batch: int | None = None
+    state_seconds: float = 3600.0
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:
@@ -37,6 +40,8 @@ class Settings:
             raise ValueError("ose_cutoff is Lima wall-clock time and takes no time zone")
         if self.ose_cap < 1 or self.lines_per_part < 1:
             raise ValueError("ose_cap and lines_per_part must be at least 1")
+        if self.state_seconds < 0.001:
+            raise ValueError("state_seconds must be at least a millisecond")
 
     @property
     def run_date(self) -> date:

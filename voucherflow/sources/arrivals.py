@@ -1,9 +1,14 @@
-"""Vouchers that reach the source after a warehouse has begun to keep its own ledger."""
+"""Vouchers and amounts that reach the source after a warehouse has begun to keep its own."""
 
 from dataclasses import replace
 
-from voucherflow.sources.files import Location, write_parquet
-from voucherflow.sources.schemas import DOCUMENT_KEY
+from pyspark.sql import DataFrame
+
+from voucherflow.operators.joins import having_key, likely_having_key
+from voucherflow.sources.changes import Changes, write_changes
+from voucherflow.sources.files import Location
+from voucherflow.sources.increments import unread
+from voucherflow.sources.schemas import DOCUMENT_KEY, TABLE_KEYS
 from voucherflow.sources.tables import Tables
 
 
@@ -12,34 +17,38 @@ class IdCollision(RuntimeError):
 
 
 def with_arrivals(tables: Tables, folder: str) -> Tables:
-    """The tables with the source's new vouchers in the ledger, written to ``folder`` if need be.
+    """The tables with the source's new vouchers and amounts, written to ``folder`` if need be.
 
-    A voucher is new if its id is. Rows that were taken in before are never read again, so they
-    cannot undo a job's work. Nothing is read while the source's files stay the same.
+    A voucher is new if its id is, so rows that were taken in before cannot undo a job's work.
+    Nothing is read while the source's files stay the same.
     """
-    source = Tables(tables.spark, tables.source)
-    if "vouchers" not in source:
-        return tables
-    [path] = source.layout("vouchers").folders
-    stamp = Location(tables.spark, path).stamp()
-    ledger = tables.layouts.get("vouchers")
-    if ledger is None or stamp == tables.ledger_stamp:
-        return replace(tables, ledger_stamp=stamp)
-
-    _check_ids(source, tables)
-    if path not in ledger.folders:
-        write_parquet(source["vouchers"].join(tables["vouchers"], "id", "left_anti"), folder)
-        ledger = replace(ledger, folders=[*ledger.folders, folder])
-    return replace(tables, layouts={**tables.layouts, "vouchers": ledger}, ledger_stamp=stamp)
-
-
-def _check_ids(source: Tables, tables: Tables) -> None:
-    if "document_requests" not in tables:
-        return
-    document = f"struct({', '.join(DOCUMENT_KEY)})"
-    issued = tables["document_requests"].selectExpr("voucher_id AS id", f"{document} AS issued")
-    if clash := source["vouchers"].join(issued, "id").where(f"{document} != issued").first():
-        raise IdCollision(
-            f"voucher {clash.id} of the source is not the one that intake gave this id; "
-            "renumber it in the source, and keep the two apart with first_intake_id"
-        )
+    stamps, changes = {}, Changes()
+    for name, new_among in {"vouchers": _new_vouchers, "amounts": _new_amounts}.items():
+        if not tables.in_source(name):
+            continue
+        stamps[name] = Location(tables.spark, f"{tables.source}/{name}.parquet").stamp()
+        if name in tables.layouts and stamps[name] != tables.source_stamps.get(name):
+            rows, marks = unread(tables, name, TABLE_KEYS[name][0])
+            if marks:
+                changes += marks + Changes(append={name: new_among(rows, tables)})
+    return replace(write_changes(tables, changes, folder), source_stamps=stamps)
+
+
+def _new_vouchers(arrived: DataFrame, tables: Tables) -> DataFrame:
+    if "document_requests" in tables:
+        document = f"struct({', '.join(DOCUMENT_KEY)})"
+        issued = tables["document_requests"].selectExpr("voucher_id AS id", f"{document} AS issued")
+        if clash := arrived.join(issued, "id").where(f"{document} != issued").first():
+            raise IdCollision(
+                f"voucher {clash.id} of the source is not the one that intake gave this id; "
+                "renumber it in the source, and keep the two apart with first_intake_id"
+            )
+    return arrived.join(tables.near("vouchers", arrived), "id", "left_anti")
+
+
+def _new_amounts(arrived: DataFrame, tables: Tables) -> DataFrame:
+    """Equal rows all count, so a voucher gains those that the source now has more of."""
+    key = TABLE_KEYS["amounts"]
+    given = likely_having_key(Tables(tables.spark, tables.source)["amounts"], arrived, key)
+    held = tables.near("amounts", arrived)
+    return having_key(given, arrived, key).exceptAll(having_key(held, arrived, key))

@@ -3,7 +3,7 @@
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark reads up to a row group at a time, and documents are large and compress tenfold.
 DOCUMENT_ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -11,12 +11,16 @@ DOCUMENT_ROW_GROUP_BYTES = 16 * 1024 * 1024
 _publishing = threading.Lock()
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write rows to a folder that doesn't exist yet."""
-    writer = rows.write
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.format("parquet")
     if {"content", "content_b64"} & set(rows.columns):
         writer = writer.option("parquet.block.size", DOCUMENT_ROW_GROUP_BYTES)
-    writer.parquet(folder)
+    return writer
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows to a folder that doesn't exist yet."""
+    parquet_writer(rows).save(folder)
 
 
 class Location:

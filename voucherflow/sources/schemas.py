@@ -1,4 +1,4 @@
-"""The declared schemas of the source tables, and the keys of the tables that are upserted."""
+"""The declared schemas of the source tables, and the keys of the partitioned ones."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -115,31 +115,56 @@ STATE_COLUMNS = (
     "fecha_anulacion",
 )
 
-# What identifies a tax document, a call to a remote service and a ticket.
+# What identifies a tax document, a call to a remote service, a ticket and a monthly archive.
 DOCUMENT_KEY = ("empresa_id", "tipo", "serie", "correlativo")
 CALL_KEY = ("ruc", "channel", "operation", "subject")
 TICKET_KEY = ("ruc", "channel", "n_ticket")
+ARCHIVE_KEY = ("ruc", "issue_month")
 
-UPSERT_KEYS = {
+# The tables in which jobs change or look up rows, and the key that they are partitioned by.
+TABLE_KEYS = {
     "vouchers": ("id",),
+    "amounts": ("comprobante_id",),
+    "write_marks": ("id",),
+    "stopped_vouchers": ("id",),
+    "followed_replies": ("id",),
+    "followed_submissions": ("id",),
+    "followed_tickets": ("id",),
+    "call_vouchers": ("id",),
     "requests": ("request_id",),
+    "request_origins": ("request_id",),
+    "document_requests": ("request_id",),
+    "void_requests": ("request_id",),
+    "seen_by_request_bursts": ("request_id",),
+    "unreadable_replies": ("response_id",),
+    "undecodable_acknowledgements": ("response_id",),
+    "seen_by_reply_health": ("response_id",),
+    "seen_by_overdue_tickets": ("response_id",),
+    "applied_writes": ("seq",),
+    "unmatched_writes": ("seq",),
+    "judged_writes": ("seq",),
     "artifacts": ("path",),
-    "artifact_parts": ("path", "part_no"),
+    "artifact_parts": ("path",),
     "payloads": ("path",),
     "acknowledgements": ("path",),
-    "undecodable_acknowledgements": ("response_id",),
-    "unmatched_writes": ("seq",),
-    "write_marks": ("id",),
+    "calls": CALL_KEY,
+    "call_replies": CALL_KEY,
     "deciding_submissions": CALL_KEY,
     "deciding_tickets": CALL_KEY,
     "deciding_replies": CALL_KEY,
-    "followed_replies": ("id",),
-    "followed_submissions": ("id",),
-    "followed_tickets": ("id",),
     "request_bursts": ("ruc", "burst_start"),
+    "ticket_events": TICKET_KEY,
     "ticket_watch": TICKET_KEY,
+    "archive_volumes": ARCHIVE_KEY,
 }
 
+# Keys that rise in order of arrival.
+RISING_IDS = ("id", "comprobante_id", "request_id", "response_id", "seq")
+
+# The tables that are bucketed by voucher id, and the order within a bucket. The ledger goes by
+# state, so that a queue's scan skips the rest.
+BUCKET_ORDER = {"vouchers": ("estado_id", "id"), "amounts": ("comprobante_id",)}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""

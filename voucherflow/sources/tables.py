@@ -1,4 +1,4 @@
-"""A fixed view of all tables: the source folder, overlaid with what jobs have published."""
+"""A fixed view of all tables: the source folder, and what jobs have published."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -6,36 +6,21 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from voucherflow.operators.joins import likely_having_key
+from voucherflow.sources import partitions
 from voucherflow.sources.files import Location
-from voucherflow.sources.schemas import INT, SCHEMAS, UPSERT_KEYS, check_schema
+from voucherflow.sources.partitions import Layout
+from voucherflow.sources.schemas import SCHEMAS, TABLE_KEYS, check_schema
 
 # Tables with one row per company are broadcast while their files stay below this size. Beyond
 # it they are shuffled like any other table.
 PER_ISSUER_TABLES = ("issuers", "void_counters", "certificates")
 BROADCAST_BYTES = 16 * 1024 * 1024
 
-PATCH_NO = "_patch_no"
-
-type KeyFilter = Callable[[DataFrame], DataFrame]
-
-
-def all_keys(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where a table's rows lie. A row in ``patches`` replaces earlier rows with its key."""
-
-    schema: dict
-    folders: Sequence[str]
-    patches: Sequence[str] = ()
-
-    def check_fits(self, table: str, rows: DataFrame) -> None:
-        """Refuse rows that could not be read together with those already stored."""
-        check_schema(table, StructType.fromJson(self.schema), rows.schema)
+# These hold most of the bytes, so the warehouse never copies them. It keeps what jobs add, and
+# readers see that together with the source's rows that have other keys.
+SHARED_TABLES = ("artifacts", "requests")
 
 
 def source_path(spark: SparkSession, source: str, table: str) -> str:
@@ -56,14 +41,15 @@ def _check_stored_schema(spark: SparkSession, table: str, path: str, modified_at
 
 def overlay(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
     """The newer rows, and the old rows whose key is not among them."""
-    return rows.join(newer.select(*key), list(key), "left_anti").unionByName(newer)
+    older = rows.join(newer.select(*key), list(key), "left_anti")
+    return older.select(*rows.columns).unionByName(newer)
 
 
 @dataclass(frozen=True)
 class Tables:
     """The tables as of one version. Version 0 is the source folder alone.
 
-    ``ledger_stamp`` tells what the source's vouchers looked like when they were last taken in.
+    ``source_stamps`` tell what the source's tables looked like when they were last taken in.
     """
 
     spark: SparkSession
@@ -72,21 +58,15 @@ class Tables:
     run_id: str | None = None
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     outputs: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    ledger_stamp: str | None = None
+    source_stamps: Mapping[str, str] = field(default_factory=dict)
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
-        if name in self.substitutes or name in self.layouts:
-            return True
-        if self.source is None or name not in SCHEMAS:
-            return False
-        return Location(self.spark, f"{self.source}/{name}.parquet").exists()
+        return name in self.substitutes or name in self.layouts or self.in_source(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table. Its files are listed once, so a job sees the same rows each time it asks."""
-        if name in self.substitutes:
-            return self.substitutes[name]
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -95,62 +75,81 @@ class Tables:
         """The table, or None if nothing has created it yet."""
         return self[name] if name in self else None
 
-    def narrowed(self, name: str, keep: KeyFilter) -> DataFrame:
-        """The rows of a table that pass a filter on its key.
+    def near(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """The partitions of a table in which these keys would lie, or None without the table."""
+        if name not in self:
+            return None
+        return self._read(name, lambda layout: self._partitions(name, layout, keys)[0])
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows with these keys and a few others, from a table whose rows are large.
+
+        Only the keys' partitions are opened. Where those have several files, as an unpartitioned
+        source has, the key columns alone are searched first, and only files that hold a key are
+        read in full. No row is shuffled on the way.
+        """
+        keys = keys.select(*TABLE_KEYS[name])
+
+        def read(layout: Layout) -> DataFrame:
+            rows, n_partitions = self._partitions(name, layout, keys)
+            if len(rows.inputFiles()) > n_partitions:
+                rows = partitions.in_files(rows, partitions.files_holding(rows, keys))
+            return likely_having_key(rows, keys, keys.columns)
+
+        return self._read(name, read)
+
+    def narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table after a step that keeps its key and works row by row, such as parsing files.
 
-        The filter runs before patches are merged in, so the merge shuffles only those rows.
+        The step runs at the scan, so only its results meet in the join of a shared table's parts.
         """
-        if name in self.substitutes or not self.layout(name).patches:
-            return keep(self[name])
-        return self._patched(self.layout(name), UPSERT_KEYS[name], keep)
+        if name in self.substitutes:
+            return narrow(self.substitutes[name])
+        return self._read(name, lambda at: narrow(partitions.read_table(self.spark, name, at)))
 
     def written(self, name: str) -> DataFrame:
         """Only the rows that this version's run wrote to a table."""
-        return self._scan(StructType.fromJson(self.layouts[name].schema), self.outputs[name])
+        return partitions.read_folders(self.spark, self.layouts[name].columns, self.outputs[name])
 
     def held(self, name: str) -> DataFrame:
-        """Only the rows that jobs have put into a table, without those of the source folder."""
-        layout = self.layout(name)
-        own = [folder for folder in layout.folders if folder not in self.source_folders(name)]
-        return replace(self, layouts={name: replace(layout, folders=own)})._open(name)
-
-    def source_folders(self, name: str) -> list[str]:
-        """Where a table is still read from the source, if anywhere."""
-        path = f"{self.source}/{name}.parquet"
-        return [path] if path in self.layout(name).folders else []
+        """Only what jobs have put into a shared table, without the rows of the source folder."""
+        return partitions.read_table(self.spark, name, self.layouts[name])
 
     def substituting(self, **tables: DataFrame) -> "Tables":
         """This view with some tables swapped, to run a job on part of its input."""
         return replace(self, substitutes={**self.substitutes, **tables})
 
+    def in_source(self, name: str) -> bool:
+        if self.source is None or name not in SCHEMAS:
+            return False
+        return Location(self.spark, f"{self.source}/{name}.parquet").exists()
+
     def layout(self, name: str) -> Layout:
-        if name in self.layouts:
-            return self.layouts[name]
+        return self.layouts[name] if name in self.layouts else self.source_layout(name)
+
+    def source_layout(self, name: str) -> Layout:
         if self.source is None or name not in SCHEMAS:
             raise KeyError(f"no job has written table {name} yet")
         return Layout(SCHEMAS[name].jsonValue(), [source_path(self.spark, self.source, name)])
 
     def _open(self, name: str) -> DataFrame:
-        layout = self.layout(name)
-        if layout.patches:
-            return self._patched(layout, UPSERT_KEYS[name], all_keys)
-        rows = self._scan(StructType.fromJson(layout.schema), layout.folders)
-        if name in PER_ISSUER_TABLES and self._size(layout) <= BROADCAST_BYTES:
-            return F.broadcast(rows)
+        rows = self._read(name, lambda layout: partitions.read_table(self.spark, name, layout))
+        if name in PER_ISSUER_TABLES and name not in self.substitutes:
+            if self.layout(name).size(self.spark) <= BROADCAST_BYTES:
+                return F.broadcast(rows)
+        return rows
+
+    def _read(self, name: str, read: Callable[[Layout], DataFrame]) -> DataFrame:
+        if name in self.substitutes:
+            return self.substitutes[name]
+        rows = read(self.layout(name))
+        if name in SHARED_TABLES and name in self.layouts and self.in_source(name):
+            return overlay(read(self.source_layout(name)), rows, TABLE_KEYS[name])
         return rows
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _size(self, layout: Layout) -> int:
-        return sum(Location(self.spark, folder).size() for folder in layout.folders)
-
-    def _patched(self, layout: Layout, key: Sequence[str], keep: KeyFilter) -> DataFrame:
-        rows = keep(self._scan(StructType.fromJson(layout.schema), layout.folders))
-        schema = StructType.fromJson(layout.schema).add(PATCH_NO, INT)
-        patches = keep(self._scan(schema, layout.patches))
-        if len(layout.patches) > 1:
-            newest = F.max_by(F.struct(*rows.columns), PATCH_NO).alias("newest")
-            patches = patches.groupBy(*key).agg(newest).select("newest.*")
-        untouched = rows.join(patches.select(*key), list(key), "left_anti").select(*rows.columns)
-        return untouched.union(patches.select(*rows.columns))
+    def _partitions(self, name: str, layout: Layout, keys: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of the keys' partitions, and how many partitions those are."""
+        if not layout.n_shards:
+            return partitions.read_table(self.spark, name, layout), 1
+        numbers = partitions.partitions_of(keys, name, layout) if layout.folders else set()
+        return partitions.read_table(self.spark, name, layout, numbers), len(numbers)

@@ -5,62 +5,32 @@ manifest, which lists the folders of every table. Readers go by manifests, so th
 run or none of it, and earlier versions stay readable because nothing is overwritten::
 
     versions/0000000007.json
-    runs/<run id>/<version>-<attempt>/<table>/
+    runs/<run id>/<version>-<attempt>/<table>/                        the run's own rows
+    runs/<run id>/<version>-<attempt>/<table>-merged/partition_no=3/  a partition that it replaced
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voucherflow.sources.arrivals import with_arrivals
-from voucherflow.sources.files import Location, write_parquet
-from voucherflow.sources.parallel import side_by_side
+from voucherflow.sources.changes import LEDGER, Changes, write_changes
+from voucherflow.sources.files import Location
+from voucherflow.sources.partitions import Layout
 from voucherflow.sources.scratch import fresh_folder, workspace
-from voucherflow.sources.tables import PATCH_NO, Layout, Tables
+from voucherflow.sources.tables import Tables, overlay
 
 log = logging.getLogger(__name__)
 
-LEDGER = ("vouchers",)
 DRAFT_ONLY = "draft_"
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What a job wants published, by table name. Upserted rows hold each key once.
-
-    ``replace_held`` replaces only what jobs have put into a table, so the source's rows stay.
-    """
-
-    replace: Mapping[str, DataFrame] = field(default_factory=dict)
-    append: Mapping[str, DataFrame] = field(default_factory=dict)
-    upsert: Mapping[str, DataFrame] = field(default_factory=dict)
-    replace_held: Mapping[str, DataFrame] = field(default_factory=dict)
-
-    def __add__(self, other: "Changes") -> "Changes":
-        """Both sets of changes. They may append to the same table, or upsert different keys."""
-
-        def united(own: Mapping[str, DataFrame], more: Mapping[str, DataFrame]) -> dict:
-            both = {name: own[name].unionByName(more[name]) for name in own.keys() & more.keys()}
-            return {**own, **more, **both}
-
-        append, upsert = united(self.append, other.append), united(self.upsert, other.upsert)
-        names = [*self.replace, *other.replace, *append, *upsert]
-        names += [*self.replace_held, *other.replace_held]
-        if clashing := {name for name in names if names.count(name) > 1}:
-            raise ValueError(f"both sides change {sorted(clashing)}")
-        held = {**self.replace_held, **other.replace_held}
-        return Changes({**self.replace, **other.replace}, append, upsert, held)
-
-    def rows(self) -> dict[str, DataFrame]:
-        return {**self.replace, **self.append, **self.upsert, **self.replace_held}
-
+_CHANGED_VOUCHERS = f"{DRAFT_ONLY}vouchers"
+_NEW_IDS = f"{DRAFT_ONLY}new_ids"
 
 Job = Callable[[Tables], Changes]
 
@@ -78,6 +48,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source: str | Tables | None, root: str | None = None):
         self.spark = spark
+        self.is_trial = root is None
         self.root = Location(spark, root or fresh_folder(spark)).absolute()
         self._base = source if isinstance(source, Tables) else open_tables(spark, source)
 
@@ -110,29 +81,27 @@ class Warehouse:
                     return tables
         return None
 
-    def run(self, run_id: str, job: Job, rewrite: Collection[str] = LEDGER) -> Tables:
+    def run(self, run_id: str, job: Job) -> Tables:
         """Run a job on the latest version and publish its changes, unless that is already done.
 
-        The job sees the vouchers that have reached the source since. An upsert into a table named
-        in ``rewrite`` writes the whole table anew. Any other upsert writes just its own rows, and
-        readers merge them in.
+        The job sees the vouchers and amounts that have reached the source since. If it would lose
+        or double a voucher, or one of its own checks fails, FailedCheck is raised instead.
         """
         if done := self.finished(run_id):
             log.info("%s is already published as version %d", run_id, done.version)
             return done
         before = self.latest()
         folder = f"{self.root}/runs/{run_id}/{before.version + 1}-{uuid.uuid4().hex}"
-        before = with_arrivals(before, f"{folder}/arrivals")
         with workspace(self.spark):
-            after = _write(before, job(before), rewrite, folder)
+            before = with_arrivals(before, f"{folder}-arrivals")
+            after = write_changes(before, job(before), folder)
         return self._publish(run_id, before.version + 1, after)
 
-    def run_steps(
-        self, run_id: str, steps: Mapping[str, Job], rewrite: Collection[str] = LEDGER
-    ) -> Tables:
+    def run_steps(self, run_id: str, steps: Mapping[str, Job]) -> Tables:
         """Run several jobs in order and publish their changes as one version.
 
         The steps commit to a private draft, so a restart resumes after the last finished step.
+        The vouchers that they change are gathered there, and go into the ledger once, at the end.
         Tables whose name starts with DRAFT_ONLY are not published.
         """
         if done := self.finished(run_id):
@@ -141,11 +110,12 @@ class Warehouse:
         before = self.latest()
         number = before.version + 1
         draft = Warehouse(self.spark, before, f"{self.root}/runs/{run_id}/{number}-draft")
+        jobs = {step: partial(_drafting, job) for step, job in steps.items()}
         outputs: dict[str, list[str]] = {}
-        for step, job in steps.items():
-            for name, folders in draft.run(step, job, rewrite=()).outputs.items():
+        for step, job in {**jobs, "write_ledger": _drafted_vouchers}.items():
+            for name, folders in draft.run(step, job).outputs.items():
                 outputs.setdefault(name, []).extend(folders)
-        after = draft.run("rewrite", lambda now: Changes({n: _whole(now, n) for n in rewrite}))
+        after = draft.latest()
         public = replace(after, layouts=_public(after.layouts), outputs=_public(outputs))
         return self._publish(run_id, number, public)
 
@@ -158,7 +128,7 @@ class Warehouse:
             "source": tables.source,
             "layouts": {name: asdict(layout) for name, layout in tables.layouts.items()},
             "outputs": tables.outputs,
-            "ledger_stamp": tables.ledger_stamp,
+            "source_stamps": tables.source_stamps,
         }
         if not self._manifest(number).publish_text(json.dumps(manifest)):
             raise ConcurrentRun(f"version {number} of {self.root} appeared during {run_id}")
@@ -179,36 +149,30 @@ def _public(by_table: Mapping) -> dict:
     return {name: value for name, value in by_table.items() if not name.startswith(DRAFT_ONLY)}
 
 
-def _whole(tables: Tables, name: str) -> DataFrame:
-    """A table to be written anew. The ledger goes by state, so that a queue's scan skips the rest."""
-    rows = tables[name]
-    return rows.sortWithinPartitions("estado_id", "id") if name in LEDGER else rows
-
-
-def _write(before: Tables, changes: Changes, rewrite: Collection[str], folder: str) -> Tables:
-    """Write all changed tables side by side, and return the view that includes them."""
-
-    def write_table(name: str, rows: DataFrame) -> Layout:
-        path = f"{folder}/{name}"
-        if name in changes.replace or name not in before:
-            write_parquet(rows, path)
-            return Layout(rows.schema.jsonValue(), [path])
-        old = before.layout(name)
-        old.check_fits(name, rows)
-        if name in changes.replace_held:
-            old = Layout(old.schema, before.source_folders(name))
-        if name in changes.append or not old.folders:
-            write_parquet(rows, path)
-            return replace(old, folders=[*old.folders, path])
-        write_parquet(rows.withColumn(PATCH_NO, F.lit(len(old.patches))), path)
-        patched = replace(old, patches=[*old.patches, path])
-        if name not in rewrite:
-            return patched
-        write_parquet(_whole(replace(before, layouts={name: patched}), name), f"{path}-whole")
-        return Layout(old.schema, [f"{path}-whole"])
-
-    changed = changes.rows()
-    writes = [partial(write_table, name, rows) for name, rows in changed.items()]
-    layouts = dict(zip(changed, side_by_side(before.spark, writes)))
-    outputs = {name: [f"{folder}/{name}"] for name in changed}
-    return replace(before, layouts={**before.layouts, **layouts}, outputs=outputs)
+def _drafting(job: Job, tables: Tables) -> Changes:
+    """Run a step on the ledger as earlier steps left it, and keep its vouchers in the draft."""
+    earlier = tables.get(_CHANGED_VOUCHERS)
+    if earlier is not None:
+        tables = tables.substituting(vouchers=overlay(tables[LEDGER], earlier, ["id"]))
+    changes = job(tables)
+    if not changes.new_rows(LEDGER):
+        return changes
+    changed = reduce(DataFrame.unionByName, changes.new_rows(LEDGER))
+    drafted = changed if earlier is None else overlay(earlier, changed, ["id"])
+    append, upsert = dict(changes.append), dict(changes.upsert)
+    upsert.pop(LEDGER, None)
+    if LEDGER in append:
+        append[_NEW_IDS] = append.pop(LEDGER).select("id")
+    return replace(changes, append=append, upsert=upsert) + Changes({_CHANGED_VOUCHERS: drafted})
+
+
+def _drafted_vouchers(tables: Tables) -> Changes:
+    if _CHANGED_VOUCHERS not in tables:
+        return Changes()
+    drafted = tables[_CHANGED_VOUCHERS]
+    if _NEW_IDS not in tables:
+        return Changes(upsert={LEDGER: drafted})
+    return Changes(
+        append={LEDGER: drafted.join(tables[_NEW_IDS], "id", "left_semi")},
+        upsert={LEDGER: drafted.join(tables[_NEW_IDS], "id", "left_anti")},
+    )
