@@ -6,8 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from voucherflow.plans import (
+    archives,
     audits,
+    calls,
     cycles,
+    guard,
     intake,
     ledger,
     loading,
@@ -33,11 +36,14 @@ _MODULES = (
     summaries,
     nights,
     workers,
+    calls,
     recovery,
     signing,
     rendering,
+    archives,
     loading,
     ledger,
+    guard,
     requests,
     replies,
     queues,

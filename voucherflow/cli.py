@@ -15,6 +15,7 @@ from voucherflow.sources.database import Database
 
 _PARSERS = {
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
     int | None: int,
     str | None: str,
@@ -86,6 +87,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--certificates", help=_HELP["certificates"])
     elif parameter.name == "days":
         command.add_argument("--days", type=date.fromisoformat, nargs="+")
+    elif parameter.name == "release":
+        command.add_argument("--release", type=int, nargs="+", metavar="ID")
     elif parameter.name == "settings":
         for field in fields(Settings):
             _add_option(command, field.name, field.type)

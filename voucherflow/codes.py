@@ -38,6 +38,9 @@ NEXT_STATES = {
     VOIDING: (ERROR, VOIDING),
 }
 
+# A retry puts a voucher in error back into one of these.
+RETRY_STATES = (PENDING, SENT, VOIDING)
+
 # Sub-states and fixed error texts: vouchers.mensaje_error.
 INVOICE_ACCEPTED = "Aceptado"
 SUMMARY_SENT = "Resumen_Enviado"

@@ -6,10 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voucherflow import codes
-from voucherflow.functions.common import ColumnOrName, or_empty
+from voucherflow.functions.common import ColumnOrName, matches, or_empty
 
 VOID_FOLDER = "anulaciones"
 
+# A tax id, optionally the void folder, and a plain file name with an extension.
+_SAFE_PATH = rf"[0-9]{{11}}/(?:{VOID_FOLDER}/)?(?=[^.]*\.)[A-Za-z0-9][A-Za-z0-9.-]{{0,199}}"
+
+
+def is_safe(path: ColumnOrName) -> Column:
+    """Whether a path stays below any root, and no file system or reader treats it as hidden."""
+    return matches(path, _SAFE_PATH)
+
 
 def file_name(path: ColumnOrName) -> Column:
     """What follows the last slash; empty for a null path."""

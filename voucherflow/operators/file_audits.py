@@ -8,11 +8,12 @@ from voucherflow.functions import paths, soap
 from voucherflow.functions.common import MONEY_TOTAL, first_match, or_empty
 from voucherflow.functions.payloads import as_money
 from voucherflow.functions.stored_xml import read_document
-from voucherflow.operators.joins import having_key, skew_join
+from voucherflow.operators.joins import likely_having_key, skew_join
 from voucherflow.operators.summaries import as_documents
 
 # Unlike a printed number, this is null if either part is, so that it matches nothing.
 _LEDGER_NUMBER = "concat(serie, '-', correlativo)"
+_HAS_OWN_FILE = f"NOT contains(ruta_xml, '/{paths.VOID_FOLDER}/') AND NOT contains(ruta_xml, '-RC-')"
 
 
 def unmatched_paths(vouchers: DataFrame, store: DataFrame) -> DataFrame:
@@ -39,18 +40,20 @@ def unmatched_paths(vouchers: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def misstated_documents(vouchers: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Vouchers whose own stored document is unreadable or states another number or total."""
-    with_own_file = vouchers.where(
-        f"NOT contains(ruta_xml, '/{paths.VOID_FOLDER}/') AND NOT contains(ruta_xml, '-RC-')"
-    )
-    files = having_key(artifacts, with_own_file.selectExpr("ruta_xml AS path"), ["path"])
-    stated = files.withColumn("xml", read_document("Documento", ["Numero", "Total"])).select(
-        F.col("path").alias("ruta_xml"),
+def read_own_documents(vouchers: DataFrame, artifacts: DataFrame, signed: bool) -> DataFrame:
+    """What the files state that are some voucher's own, as opposed to a void or a summary."""
+    named = vouchers.where(_HAS_OWN_FILE).selectExpr("ruta_xml AS path")
+    xml = read_document("Documento", ["Numero", "Total"], signed=signed)
+    return likely_having_key(artifacts, named, ["path"]).withColumn("xml", xml).select(
+        "path",
         F.isnotnull("xml").alias("readable"),
         F.expr("nullif(xml.Numero, '') AS file_number"),
         as_money(F.col("xml.Total")).alias("file_total"),
     )
+
+
+def misstated_documents(vouchers: DataFrame, stated: DataFrame) -> DataFrame:
+    """Vouchers whose own stored document is unreadable or states another number or total."""
     problem = first_match(
         {
             "unreadable": "NOT readable",
@@ -58,14 +61,15 @@ def misstated_documents(vouchers: DataFrame, artifacts: DataFrame) -> DataFrame:
             "wrong_total": "(file_total = total) IS NOT TRUE",
         }
     )
+    by_path = stated.withColumnRenamed("path", "ruta_xml")
     return (
-        skew_join(with_own_file, stated, ["ruta_xml"])
+        skew_join(vouchers.where(_HAS_OWN_FILE), by_path, ["ruta_xml"])
         .select("id", "ruta_xml", problem.alias("problem"), "file_number", "file_total", "total")
         .where("problem IS NOT NULL")
     )
 
 
-def reconcile_summaries(vouchers: DataFrame, store: DataFrame) -> DataFrame:
+def reconcile_summaries(vouchers: DataFrame, store: DataFrame, signed: bool) -> DataFrame:
     """Per stored summary, how its lines compare with the vouchers that point to it.
 
     n_unlisted counts vouchers without a line, n_unlinked lines without a voucher, and
@@ -73,7 +77,7 @@ def reconcile_summaries(vouchers: DataFrame, store: DataFrame) -> DataFrame:
     side by side instead of being joined, so a number used many times makes no pairs.
     """
     is_summary = F.col("path").rlike(paths.summary_pattern())
-    xml = read_document("Resumen", records={"Linea": ["Numero", "Total"]})
+    xml = read_document("Resumen", records={"Linea": ["Numero", "Total"]}, signed=signed)
     lines = (
         as_documents(store.where(is_summary))
         .select("path", xml.alias("xml"))
@@ -125,11 +129,14 @@ def reconcile_summaries(vouchers: DataFrame, store: DataFrame) -> DataFrame:
     return stored.select("path", "n_vouchers", "readable", *findings)
 
 
-def hidden_rejections(ledger: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Vouchers marked accepted on the intermediary's word whose acknowledgement says otherwise."""
-    trusted = ledger.where(f"channel = '{codes.OSE}' AND estado_id = {codes.SENT}").selectExpr(
-        "id", "empresa_id", "ruta_cdr AS path"
-    )
+def taken_on_trust(ledger: DataFrame) -> DataFrame:
+    """Vouchers marked accepted on the intermediary's word, with their acknowledgement's path."""
+    trusted = ledger.where(f"channel = '{codes.OSE}' AND estado_id = {codes.SENT}")
+    return trusted.selectExpr("id", "empresa_id", "ruta_cdr AS path")
+
+
+def objections(trusted: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """What these vouchers' acknowledgements say. ``verdict`` is null if they raise no objection."""
     verdict = first_match(
         {
             "unreadable": "xml IS NULL",
@@ -137,12 +144,15 @@ def hidden_rejections(ledger: DataFrame, artifacts: DataFrame) -> DataFrame:
             "exception": f"state = {codes.ERROR}",
         }
     )
-    objections = (
-        having_key(artifacts, trusted, ["path"])
+    return (
+        likely_having_key(artifacts, trusted, ["path"])
         .select("path", read_document("Constancia", ["Codigo"], every=["Nota"]).alias("xml"))
         .withColumn("cdr_code", F.when(F.isnotnull("xml"), or_empty("xml.Codigo")))
         .withColumn("state", soap.verdict_state("cdr_code"))
         .select("path", verdict.alias("verdict"), "cdr_code", F.col("xml.Nota").alias("notes"))
-        .where("verdict IS NOT NULL")
     )
-    return skew_join(trusted, objections, ["path"]).drop("path")
+
+
+def hidden_rejections(trusted: DataFrame, read: DataFrame) -> DataFrame:
+    """The trusted vouchers whose acknowledgement, as read, says that they weren't accepted."""
+    return skew_join(trusted, read.where("verdict IS NOT NULL"), ["path"]).drop("path")

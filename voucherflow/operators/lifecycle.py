@@ -10,7 +10,7 @@ from voucherflow.codes import ERROR, REJECTED, SENT, VOIDING
 from voucherflow.functions import paths, soap
 from voucherflow.functions.clock import MICROS_PER_HOUR, period_start
 from voucherflow.functions.common import first_match
-from voucherflow.operators.joins import flag_known, having_key, skew_join
+from voucherflow.operators.joins import flag_known, having_key, lacking_key, skew_join
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import VOID_SUBMISSIONS
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
@@ -141,6 +141,12 @@ def refused_voids(settled: DataFrame) -> DataFrame:
     return settled.where(is_void).where(f"NOT {_OK}").select("id", *SHARED_FILE, "queue", "reply")
 
 
+def without_refused_voids(vouchers: DataFrame, refused: DataFrame) -> DataFrame:
+    """Leave out the sent voids that share a refused file. They fail before their poll is due."""
+    failing = refused.withColumn("estado_id", F.lit(VOIDING))
+    return lacking_key(vouchers, failing, [*SHARED_FILE, "estado_id"])
+
+
 def fan_out_failures(refused: DataFrame, vouchers: DataFrame) -> DataFrame:
     """The other vouchers that refused voids put into error, because they share the refused file."""
     refusals = refused.drop("id").distinct()

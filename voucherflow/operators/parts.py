@@ -6,10 +6,16 @@ Joined in order, the parts are the file. All but the last are a multiple of thre
 their base64 joins up too.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from voucherflow.functions.common import fingerprint
 
 PART_COLUMNS = ("path", "part_no", "n_parts", "content")
 
@@ -43,6 +49,29 @@ def padding(text: Column) -> Column:
     return F.repeat(F.lit(" "), F.pmod(-F.octet_length(text), F.lit(3)))
 
 
+def digests(parts: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
+    """The ``key`` of each file with its n_bytes and sha256.
+
+    Spark hashes a file of one part itself. A hash cannot be split, so the parts of a longer one
+    stream through one task in order, a batch at a time.
+    """
+    single = parts.where("n_parts = 1").select(*key, *fingerprint("content"))
+    schema = to_arrow_schema(single.schema)
+
+    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for file, pieces in groupby(rows, lambda row: {name: row[name] for name in key}):
+            digest, n_bytes = hashlib.sha256(), 0
+            for piece in pieces:
+                digest.update(piece["content"])
+                n_bytes += len(piece["content"])
+            facts = {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+            yield pa.RecordBatch.from_pylist([file | facts], schema)
+
+    longer = parts.where("n_parts > 1").repartition(*key).sortWithinPartitions(*key, "part_no")
+    return single.union(longer.select(*key, "content").mapInArrow(hash_in_order, single.schema))
+
+
 def joined_parts(parts: DataFrame, texts: Sequence[str]) -> DataFrame:
     """One row per file with the columns ``texts`` whole, for readers that need it. No job does."""
     others = [name for name in parts.columns if name not in ("part_no", "n_parts", *texts)]

@@ -94,12 +94,6 @@ def read_replies(responses: DataFrame) -> DataFrame:
     )
 
 
-def readable_replies(responses: DataFrame) -> DataFrame:
-    """The call of each readable reply, with the reply's facts as the struct ``reply``."""
-    replies = read_replies(responses).where("readable AND subject IS NOT NULL")
-    return replies.select(*CALL_KEY, F.struct(*REPLY_FACTS).alias("reply"))
-
-
 def answers(parsed: DataFrame) -> DataFrame:
     """Of parsed replies, the call and ``reply`` of those that can answer a call."""
     return parsed.where("reply IS NOT NULL AND subject IS NOT NULL").select(*CALL_KEY, "reply")

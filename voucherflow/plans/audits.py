@@ -1,5 +1,7 @@
 """Audits: reports that list only what is wrong."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherflow.operators import file_audits, ledger_audits
@@ -82,18 +84,29 @@ def file_reference_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stored_document_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Open each voucher's stored file and check that it states the ledger's number and total."""
+    """Open each voucher's stored file and check that it states the ledger's number and total.
+
+    The signed layouts count as readable only in a warehouse that has signed documents.
+    """
     tables = open_tables(spark, source)
-    return file_audits.misstated_documents(tables["vouchers"], tables["artifacts"])
+    vouchers, signed = tables["vouchers"], "signed_documents" in tables
+    read = partial(file_audits.read_own_documents, vouchers, signed=signed)
+    return file_audits.misstated_documents(vouchers, tables.narrowed("artifacts", read))
 
 
 def stored_summary_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Reconcile the lines of every stored summary with the receipts that point to it."""
+    """Reconcile the lines of every stored summary with the receipts that point to it.
+
+    The signed layout counts as readable only in a warehouse that has signed documents.
+    """
     tables = open_tables(spark, source)
-    return file_audits.reconcile_summaries(tables["vouchers"], stored_files(tables))
+    signed = "signed_documents" in tables
+    return file_audits.reconcile_summaries(tables["vouchers"], stored_files(tables), signed)
 
 
 def hidden_ose_rejections(spark: SparkSession, source: str) -> DataFrame:
     """Find vouchers sent through the intermediary that count as accepted but weren't."""
     tables = open_tables(spark, source)
-    return file_audits.hidden_rejections(ledger_of(tables), tables["artifacts"])
+    trusted = file_audits.taken_on_trust(ledger_of(tables))
+    read = tables.narrowed("artifacts", partial(file_audits.objections, trusted))
+    return file_audits.hidden_rejections(trusted, read)

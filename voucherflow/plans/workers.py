@@ -50,10 +50,10 @@ def send_and_settle(
 ) -> tuple[Changes, DataFrame]:
     """Send and settle the queues' own vouchers. Also returns the voids that were refused."""
     settled, sifted, files = _settle(_due(tables, settings, taken), tables, taken)
-    changes = _send(settled, files, settings) + record(settled, settings)
+    changes = list_submissions(settled, files, settings) + record(settled, settings)
     changes += quarantine_replies(sifted)
     if any(queue.operation == codes.SEND_BILL for queue in taken):
-        changes += _archive(settled.where("is_settled"), sifted)
+        changes += archive_replies(settled.where("is_settled"), sifted)
     return changes, lifecycle.refused_voids(settled)
 
 
@@ -66,20 +66,20 @@ def poll(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> Changes:
     """Ask about the tickets of the queues' vouchers, and settle those that have an answer."""
     settled, sifted, _ = _settle(queues.due_now(ledger_of(tables), taken, settings), tables, taken)
     return (
-        _ask(settled, settings)
+        list_polls(settled, settings)
         + record(settled, settings)
         + quarantine_replies(sifted)
-        + _archive(settled.where("is_settled"), sifted)
+        + archive_replies(settled.where("is_settled"), sifted)
     )
 
 
-def _sendable(tables: Tables) -> DataFrame:
+def sendable(tables: Tables) -> DataFrame:
     """The ledger without the vouchers whose draft is known to be impossible to sign."""
     return lacking_key(ledger_of(tables), tables.get("unsigned_documents"), ["ruta_xml"])
 
 
 def _due(tables: Tables, settings: Settings, taken: Sequence[Queue]) -> DataFrame:
-    return queues.due_now(_sendable(tables), taken, settings)
+    return queues.due_now(sendable(tables), taken, settings)
 
 
 def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange:
@@ -93,20 +93,27 @@ def _settle(due: DataFrame, tables: Tables, taken: Sequence[Queue]) -> _Exchange
     if any(queue.operation != codes.GET_STATUS for queue in taken):
         fetches.append(lambda: stage(files_to_send(tables, due)))
     sifted, files, *_ = *side_by_side(tables.spark, fetches), None
+    return _Exchange(settle_due(tables, due, sifted, files), sifted, files)
 
+
+def settle_due(
+    tables: Tables, due: DataFrame, sifted: DataFrame, files: DataFrame | None
+) -> DataFrame:
+    """The due vouchers as their replies leave them. Of ``files``, only the paths are read."""
     stored = None if files is None else files.where("part_no = 1")
     applied = None
     if "worker_log" in tables:
         applied = having_key(tables["worker_log"].where("is_settled"), due, ["id"])
-    verdicts = replies.deciding_replies(replies.without_bytes(sifted.where("reply IS NOT NULL")))
-    return _Exchange(stage(lifecycle.settle(due, verdicts, stored, applied)), sifted, files)
+    verdicts = replies.deciding_replies(replies.without_bytes(replies.answers(sifted)))
+    return stage(lifecycle.settle(due, verdicts, stored, applied))
 
 
 def _deciding(sifted: DataFrame) -> DataFrame:
-    return replies.deciding_replies(sifted.where("reply IS NOT NULL"))
+    return replies.deciding_replies(replies.answers(sifted))
 
 
-def _send(checked: DataFrame, files: DataFrame, settings: Settings) -> Changes:
+def list_submissions(checked: DataFrame, files: DataFrame, settings: Settings) -> Changes:
+    """Put the vouchers' files into the outbox, and report the vouchers that have none."""
     requests = outbox.submissions(outbox.calls(checked.where("has_file")), files)
     missing = checked.where("NOT has_file").select("queue", "id", "ruc", "ruta_xml")
     return Changes(
@@ -117,7 +124,8 @@ def _send(checked: DataFrame, files: DataFrame, settings: Settings) -> Changes:
     )
 
 
-def _ask(due: DataFrame, settings: Settings) -> Changes:
+def list_polls(due: DataFrame, settings: Settings) -> Changes:
+    """Put the vouchers' tickets into the outbox, and report the vouchers that have none."""
     missing = due.where(is_blank("subject")).select("queue", "id", "ruc")
     return Changes(
         append={
@@ -127,18 +135,22 @@ def _ask(due: DataFrame, settings: Settings) -> Changes:
     )
 
 
-def record(results: DataFrame, settings: Settings) -> Changes:
-    """Log what a worker did with each voucher, and put the settled ones into the ledger."""
+def log_outcomes(results: DataFrame, settings: Settings) -> Changes:
+    """Log what a worker did with each voucher."""
     log = results.select(
         "queue", "id", "outcome", "is_settled", "reply.response_id", *lifecycle.REPLY_COLUMNS
     )
-    return Changes(
-        append={"worker_log": stamped(log, settings)},
-        upsert={"vouchers": results.where("is_settled").select(*VOUCHER_COLUMNS)},
-    )
+    return Changes(append={"worker_log": stamped(log, settings)})
+
+
+def record(results: DataFrame, settings: Settings) -> Changes:
+    """Log a worker's outcomes, and put the settled vouchers into the ledger."""
+    settled = results.where("is_settled").select(*VOUCHER_COLUMNS)
+    return log_outcomes(results, settings) + Changes(upsert={"vouchers": settled})
 
 
-def _archive(vouchers: DataFrame, sifted: DataFrame) -> Changes:
+def archive_replies(vouchers: DataFrame, sifted: DataFrame) -> Changes:
+    """Store the acknowledgements that the sifted replies bring for these vouchers."""
     return store_acknowledgements(lifecycle.acknowledged_paths(vouchers, _deciding(sifted)))
 
 
@@ -219,7 +231,7 @@ def drain_ose_backlog(
 
     def drain(tables: Tables) -> Changes:
         taken = [queues.OSE_SUBMIT]
-        waiting = queues.waiting_for_calls(_sendable(tables), taken, settings.ose_cutoff)
+        waiting = queues.waiting_for_calls(sendable(tables), taken, settings.ose_cutoff)
         if_taken, sifted, files = _settle(waiting, tables, taken)
         queue = if_taken.selectExpr("empresa_id", "id", "is_settled AS settles")
         runs = stage(backlog.plan_runs(queue, settings.ose_cap).select("id", "first_run"))
@@ -229,10 +241,10 @@ def drain_ose_backlog(
         report = planned.select("id", "empresa_id", outcome.alias("outcome"), "first_run", state)
         settled = planned.where("first_run IS NOT NULL")
         return (
-            _send(settled, files, settings)
+            list_submissions(settled, files, settings)
             + record(settled, settings)
             + quarantine_replies(sifted)
-            + _archive(settled.where("is_settled"), sifted)
+            + archive_replies(settled.where("is_settled"), sifted)
             + Changes(replace={"ose_backlog": report})
         )
 
@@ -280,7 +292,8 @@ def build_submission_outbox(
         taken = queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSIONS
         due = stage(_unsettled(tables, settings, taken))
         files = stage(files_to_send(tables, due))
-        return _send(flag_stored_files(due, files.where("part_no = 1")), files, settings)
+        checked = flag_stored_files(due, files.where("part_no = 1"))
+        return list_submissions(checked, files, settings)
 
     published = Warehouse(spark, source, output).run(settings.run_id("submission_outbox"), prepare)
     return published.written("submission_outbox").drop("empresa_id", "is_settled", "run_at")
@@ -292,7 +305,7 @@ def build_poll_outbox(
     """Write one status request per open ticket, and return them with the vouchers that wait."""
     due = partial(_unsettled, settings=settings, taken=queues.POLLS)
     published = Warehouse(spark, source, output).run(
-        settings.run_id("poll_outbox"), lambda tables: _ask(due(tables), settings)
+        settings.run_id("poll_outbox"), lambda tables: list_polls(due(tables), settings)
     )
     return outbox.with_voucher_ids(published.written("poll_outbox"), due(published)).select(
         "ruc", "n_ticket", "channel", "operation", "voucher_ids", "poll_no", "body"
@@ -313,7 +326,7 @@ def archive_acknowledgements(
         waiting = queues.waiting_for_calls(named, taken, settings.ose_cutoff)
         places = waiting.select(*CALL_KEY, paths.acknowledgement_path().alias("cdr_path"))
         places = stage(places.distinct())
-        return _archive(places, replies_to(tables, places, taken))
+        return archive_replies(places, replies_to(tables, places, taken))
 
     warehouse = Warehouse(spark, source, output)
     published = run_after_replies(warehouse, settings.run_id("archive"), {"archive": archive})

@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -47,6 +48,9 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def n_files(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def stamp(self) -> str:
         """A text that changes when files are added, removed or replaced."""
         summary = self._system.getContentSummary(self._path)
@@ -58,6 +62,13 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def entries(self) -> Iterator[tuple[str, bool]]:
+        """The path of each entry of a folder of any size, and whether it is a folder itself."""
+        listing = self._system.listStatusIterator(self._path)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.isDirectory()
+
     def make_folder(self) -> bool:
         """Create the folder, or return False if the path is taken."""
         return not self.exists() and self._system.mkdirs(self._path)

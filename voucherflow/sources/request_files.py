@@ -4,10 +4,12 @@ Tills send their data in headers, and those requests land in ``header/``. The po
 form, which has a void reason but no payload overflow, and lands in ``form/``.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from voucherflow.functions.common import first_match, strip
@@ -20,19 +22,21 @@ _REQUIRED = ("request_id", "received_at", "channel", "endpoint", "method")
 _LINE_SCHEMA = StructType([*SCHEMAS["requests"], StructField("unparsed", TEXT)])
 
 
-def read_request_lines(spark: SparkSession, landing: str) -> DataFrame:
+def stream_request_lines(
+    spark: SparkSession, landing: str, reader: Callable[[], DataStreamReader]
+) -> DataFrame:
     """Every line of both styles as the request columns, with style, file, line and problem.
 
     ``problem`` is null for a good line. No line makes the read fail.
     """
-    styles = [style for style in STYLES if Location(spark, f"{landing}/{style}").exists()]
-    if not styles:
+    if not any(Location(spark, f"{landing}/{style}").exists() for style in STYLES):
         raise FileNotFoundError(f"{landing} has none of the folders {', '.join(STYLES)}")
+    # As a pattern, a style's folder need not exist until its first file lands.
     texts = [
-        spark.read.text(f"{landing}/{style}", recursiveFileLookup=True).selectExpr(
-            f"'{style}' AS style", "_metadata.file_path AS file", "value AS line"
-        )
-        for style in styles
+        reader()
+        .text(f"{landing}/{{{style}}}", recursiveFileLookup=True)
+        .selectExpr(f"'{style}' AS style", "_metadata.file_path AS file", "value AS line")
+        for style in STYLES
     ]
     request = F.from_json("line", _LINE_SCHEMA, {"columnNameOfCorruptRecord": "unparsed"})
     problem = first_match(

@@ -15,7 +15,7 @@ from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import DOCUMENT_KEY, STATE_COLUMNS
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse
-from voucherflow.streaming.runner import drain, read_stream
+from voucherflow.streaming.runner import drain, fresh_arrivals, read_stream
 
 # A decision can't wait for a request with an earlier clock, so streams go by order of arrival.
 _STREAM_ORDER = ("request_id",)
@@ -23,20 +23,25 @@ _STREAM_ORDER = ("request_id",)
 _PENDING_RECEIPT = f"tipo = {codes.RECEIPT} AND estado_id = {codes.PENDING}"
 
 
+def _requests_to(endpoints: tuple[str, ...], warehouse: Warehouse, settings: Settings) -> DataFrame:
+    requests = read_stream(warehouse, "requests", settings).where(F.col("endpoint").isin(*endpoints))
+    return fresh_arrivals(requests, ["request_id"], settings)
+
+
 def stream_issue_intake(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = OCTOBER_CLOSE
 ) -> DataFrame:
     """Take in issue and credit-sale requests as they arrive.
 
-    Returns the outcome of every request decided so far.
+    Spark's state drops recent copies, and the log of decided requests drops all others. Returns the
+    outcome of every request decided so far.
     """
 
     def take_in(tables: Tables, batch: DataFrame) -> Changes:
         return take_in_documents(tables.substituting(requests=batch), settings, order=_STREAM_ORDER)
 
     warehouse = Warehouse(spark, source, output)
-    requests = read_stream(warehouse, "requests", settings)
-    documents = requests.where(F.col("endpoint").isin(*codes.DOCUMENT_ENDPOINTS))
+    documents = _requests_to(codes.DOCUMENT_ENDPOINTS, warehouse, settings)
     decisions = drain(warehouse, "issue_intake", documents, take_in)["document_requests"]
     return decisions.select("request_id", "outcome", *DOCUMENT_KEY, "total")
 
@@ -53,8 +58,7 @@ def stream_void_intake(
         return take_in_voids(tables.substituting(requests=batch), settings, order=_STREAM_ORDER)
 
     warehouse = Warehouse(spark, source, output)
-    requests = read_stream(warehouse, "requests", settings)
-    void_requests = requests.where(F.col("endpoint").isin(*codes.VOID_ENDPOINTS))
+    void_requests = _requests_to(codes.VOID_ENDPOINTS, warehouse, settings)
     voids = drain(warehouse, "void_intake", void_requests, take_in)["voids"]
     return voids.where("request_id IS NOT NULL").selectExpr(
         "id AS voucher_id", "request_id", "ruc", "void_no"
@@ -88,7 +92,7 @@ def stream_daily_summaries(
     receipts = read_stream(warehouse, "vouchers", settings).where(_PENDING_RECEIPT).select("id")
     tables = drain(warehouse, "daily_summaries", receipts, summarize)
     if has_history and has_receipts_to_summarize(tables, unreported(tables)):
-        tables = warehouse.run(f"daily_summaries-after-{tables.version}", summarize, rewrite=())
+        tables = warehouse.run(f"daily_summaries-after-{tables.version}", summarize)
     by_day = tables["summaries"].groupBy(*SUMMARY_KEY)
     return by_day.agg(
         F.count("*").alias("n_summaries"),

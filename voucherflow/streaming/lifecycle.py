@@ -1,16 +1,17 @@
 """Streams that keep voucher states current as replies arrive, in any order.
 
-Only a call's latest reply counts, so a newer one can revise a decision. Two tables make that
-possible. One holds each call's deciding reply, including polls whose ticket isn't known yet. The
-other holds, for each voucher that was moved, the values it started with and those it was left
-with. A voucher that is still as it was left is decided again from its start; one that another
-job has changed since is taken as it now is.
+Only a call's latest reply counts, so a newer one can revise a decision. Spark's keyed state holds
+each recent call's latest reply, and lets only newer ones through. Two partitioned tables stand
+behind it, and a batch opens them only where its own keys lie. One holds each call's deciding reply
+for good, including polls whose ticket isn't known yet. The other holds, for each voucher that was
+moved, the values it started with and those it was left with. A voucher that is still as it was
+left is decided again from its start; one that another job has changed since is taken as it now is.
 
 Acknowledgements are stored in the same version as the ledger change that points to them. When a
 reply is superseded its file is replaced or withdrawn, so the store doesn't depend on the batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,17 +21,21 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.functions.common import fingerprint
 from voucherflow.operators import lifecycle, queues, replies
-from voucherflow.operators.joins import flag_likely, having_key, skew_join
+from voucherflow.operators.joins import having_key, skew_join
 from voucherflow.operators.lifecycle import REPLY_COLUMNS
 from voucherflow.operators.queues import Queue
+from voucherflow.plans.inbox import latest_with_kept
 from voucherflow.plans.inputs import ledger_of
-from voucherflow.plans.outputs import quarantine_replies, store_acknowledgements, withdrawing
+from voucherflow.plans.outputs import quarantine_replies, store_acknowledgements
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables, overlay
 from voucherflow.sources.warehouse import Changes, Warehouse
-from voucherflow.streaming.runner import drain, read_stream
+from voucherflow.streaming.runner import drain, fresh_arrivals, read_stream
+
+# Takes rows that name calls, and gives them back with the deciding replies of those calls.
+type _Fetch = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 class _Flow(NamedTuple):
@@ -55,28 +60,41 @@ _REPLIES = _Flow("replies", [queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSION
 
 
 def _follow(flow: _Flow, tables: Tables, batch: DataFrame, settings: Settings) -> Changes:
-    held = tables.get(f"deciding_{flow.name}")
-    arrived = replies.readable_replies(batch)
-    if held is not None:
-        arrived = arrived.unionByName(having_key(held, arrived, CALL_KEY))
-    revised = stage(replies.deciding_replies(arrived))
-    deciding = revised if held is None else overlay(held, revised, CALL_KEY)
-
-    earlier = tables.get(f"followed_{flow.name}")
-    vouchers = _from_start(_touched(flow, tables, revised), earlier)
-    moved = stage(_decide(flow, vouchers, replies.without_bytes(deciding), settings))
+    deciding_table, followed_table = f"deciding_{flow.name}", f"followed_{flow.name}"
+    revised, earlier = replies.answers(batch), None
+    vouchers = _touched(flow, tables, revised)
+    if followed_table in tables:
+        revised = stage(latest_with_kept(tables, deciding_table, revised))
+        vouchers = stage(vouchers)
+        earlier = tables.look_up(followed_table, vouchers)
+        vouchers = _from_start(vouchers, earlier)
+
+    def fetch(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if earlier is None:
+            return calls, revised
+        calls = stage(calls)
+        return calls, overlay(tables.look_up(deciding_table, calls), revised, CALL_KEY)
+
+    moved = stage(_decide(flow, vouchers, fetch, settings))
     left = F.struct(*REPLY_COLUMNS).alias("left")
     followed = moved.select("id", "response_id", "start", left, "acknowledged")
     progress = {
         "vouchers": moved.select(*VOUCHER_COLUMNS),
-        f"followed_{flow.name}": followed,
-        f"deciding_{flow.name}": revised,
+        followed_table: followed,
+        deciding_table: revised,
     }
-    files = _revise_files(tables, followed, earlier, deciding)
-    return quarantine_replies(tables, batch) + Changes(upsert=progress) + files
-
-
-def _decide(flow: _Flow, vouchers: DataFrame, verdicts: DataFrame, settings: Settings) -> DataFrame:
+    claims, withdrawn = _places(followed), Changes()
+    if earlier is not None:
+        # A voucher that has moved on to its void keeps the acknowledgement of its own document.
+        redecided = stage(earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi"))
+        all_claims = _places(overlay(tables[followed_table], followed, ["id"]))
+        claims = having_key(all_claims, claims.union(_places(redecided)), ["cdr_path"])
+        withdrawn = _withdraw_files(tables, redecided)
+    files = store_acknowledgements(lifecycle.acknowledged_paths(*fetch(claims)))
+    return quarantine_replies(batch) + Changes(upsert=progress) + withdrawn + files
+
+
+def _decide(flow: _Flow, vouchers: DataFrame, fetch: _Fetch, settings: Settings) -> DataFrame:
     """The vouchers that replies move, with their start, their last reply and ``acknowledged``.
 
     That is the call and cdr_path of the reply, if it brings an acknowledgement.
@@ -91,9 +109,10 @@ def _decide(flow: _Flow, vouchers: DataFrame, verdicts: DataFrame, settings: Set
         f"{no_place} AS acknowledged",
     )
     for step in flow.steps:
-        waiting = queues.with_call(vouchers, step, settings.ose_cutoff)
+        waiting, deciding = fetch(queues.with_call(vouchers, step, settings.ose_cutoff))
+        matched = lifecycle.match_replies(waiting, replies.without_bytes(deciding))
         vouchers = (
-            lifecycle.apply_replies(lifecycle.match_replies(waiting, verdicts))
+            lifecycle.apply_replies(matched)
             .withColumn("response_id", F.coalesce("reply.response_id", "response_id"))
             .withColumn("acknowledged", F.expr(f"if({brings_one}, {place}, acknowledged)"))
             .select(*vouchers.columns)
@@ -101,24 +120,19 @@ def _decide(flow: _Flow, vouchers: DataFrame, verdicts: DataFrame, settings: Set
     return vouchers.where("response_id IS NOT NULL")
 
 
-def _revise_files(
-    tables: Tables, followed: DataFrame, earlier: DataFrame | None, deciding: DataFrame
-) -> Changes:
-    """Choose anew the file at each path that the moved vouchers point to or pointed to."""
+def _places(followed: DataFrame) -> DataFrame:
+    """The calls whose replies these vouchers took an acknowledgement from, and where it goes."""
+    return followed.where("acknowledged IS NOT NULL").select("acknowledged.*")
 
-    def places(vouchers: DataFrame) -> DataFrame:
-        return vouchers.where("acknowledged IS NOT NULL").select("acknowledged.*")
 
-    if earlier is None:
-        return store_acknowledgements(lifecycle.acknowledged_paths(places(followed), deciding))
-    # A voucher that has moved on to its void keeps the acknowledgement of its own document.
-    redecided = earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi")
-    paths = places(followed).union(places(redecided))
-    claims = having_key(places(overlay(earlier, followed, ["id"])), paths, ["cdr_path"])
-    old_files = redecided.selectExpr("acknowledged.cdr_path AS path", "response_id")
-    outdated = having_key(tables["acknowledgements"], old_files, ["path", "response_id"])
-    files = store_acknowledgements(stage(lifecycle.acknowledged_paths(claims, deciding)))
-    return withdrawing(tables, files, outdated.select("path"), "acknowledgements", "artifacts")
+def _withdraw_files(tables: Tables, redecided: DataFrame) -> Changes:
+    """Remove the files that these vouchers' earlier replies left. The batch may store new ones."""
+    old_files = redecided.where("acknowledged IS NOT NULL").selectExpr(
+        "acknowledged.cdr_path AS path", "response_id"
+    )
+    stored = tables.near("acknowledgements", old_files)
+    outdated = stage(having_key(stored, old_files, old_files.columns).select("path"))
+    return Changes(remove={"acknowledgements": outdated, "artifacts": outdated})
 
 
 def _touched(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:
@@ -133,10 +147,8 @@ def _touched(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:
     return touched.unionByName(having_key(ledger, tickets, ["ruc", "n_ticket"])).distinct()
 
 
-def _from_start(vouchers: DataFrame, followed: DataFrame | None) -> DataFrame:
+def _from_start(vouchers: DataFrame, followed: DataFrame) -> DataFrame:
     """Undo this stream's own earlier decisions, where nothing else has built on them."""
-    if followed is None:
-        return vouchers
     as_left = f"struct({', '.join(REPLY_COLUMNS)}) = left"
     restored = {name: F.expr(f"if({as_left}, start.{name}, {name})") for name in REPLY_COLUMNS}
     return vouchers.join(followed, "id", "left").withColumns(restored).select(*vouchers.columns)
@@ -144,7 +156,11 @@ def _from_start(vouchers: DataFrame, followed: DataFrame | None) -> DataFrame:
 
 def _drain(flow: _Flow, warehouse: Warehouse, settings: Settings) -> Tables:
     responses = replies.for_queues(read_stream(warehouse, "responses", settings), flow.queues)
-    return drain(warehouse, flow.name, responses, partial(_follow, flow, settings=settings))
+    # An unreadable reply supersedes nothing, so each has a key of its own.
+    key = [*CALL_KEY, "unreadable.response_id"]
+    recency = [f"reply.{name}" for name in replies.REPLY_ORDER]
+    latest = fresh_arrivals(replies.parse_replies(responses), key, settings, recency)
+    return drain(warehouse, flow.name, latest, partial(_follow, flow, settings=settings))
 
 
 def _run(flow: _Flow, warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -191,8 +207,7 @@ def stream_acknowledgements(
     tables = _drain(_REPLIES, Warehouse(spark, source, output), settings)
     acknowledged = tables[f"followed_{_REPLIES.name}"].where("acknowledged IS NOT NULL")
     vouchers = acknowledged.select("id", "response_id", "left.estado_id", "left.ruta_cdr")
-    likely = flag_likely(tables["artifacts"], tables["acknowledgements"], ["path"], "is_own")
-    files = likely.where("is_own").select("path", *fingerprint("content"))
+    files = tables.held("artifacts").select("path", *fingerprint("content"))
     files = having_key(files, tables["acknowledgements"], ["path"])
     described = skew_join(vouchers, files.withColumnRenamed("path", "ruta_cdr"), ["ruta_cdr"], "left")
     return described.select(*vouchers.columns, "n_bytes", "sha256")

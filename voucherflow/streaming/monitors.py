@@ -1,7 +1,7 @@
 """Streams that watch the endpoints and the remote services.
 
-Streaming state removes copies, however late they come. Each micro-batch then revises only the
-windows, senders or tickets that its new rows touch.
+Copies are removed, however late they come. Each micro-batch then revises only the windows, senders
+or tickets that its new rows touch.
 """
 
 from datetime import datetime
@@ -13,13 +13,12 @@ from voucherflow import codes
 from voucherflow.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, period_start
 from voucherflow.operators import replies
 from voucherflow.operators.joins import having_key, skew_join
-from voucherflow.plans.outputs import withdrawing
 from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.schemas import TICKET_KEY
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.warehouse import Changes, Warehouse
-from voucherflow.streaming.runner import drain, first_arrivals, read_stream
+from voucherflow.streaming.runner import drain_distinct, read_stream
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 
@@ -57,7 +56,7 @@ def stream_reply_health(
     verdicts = replies.read_replies(read_stream(warehouse, "responses", settings)).select(
         "response_id", "received_at", "channel", "operation", "succeeded"
     )
-    tables = drain(warehouse, "reply_health", first_arrivals(verdicts), _count_replies)
+    tables = drain_distinct(warehouse, "reply_health", verdicts, _count_replies, settings)
     return tables["reply_health"]
 
 
@@ -111,9 +110,11 @@ def _revise_bursts(tables: Tables, batch: DataFrame) -> Changes:
         recent = tables["request_activity"].where(F.col("first_at") >= earliest)
         earlier = skew_join(recent, starts, ["ruc"]).where("first_at >= since").drop("since")
         revised = activity.unionByName(earlier)
-    bursts = stage(_bursts(revised))
-    changes = Changes(append={"request_activity": activity}, upsert={"request_bursts": bursts})
-    return withdrawing(tables, changes, reopened, "request_bursts")
+    return Changes(
+        append={"request_activity": activity},
+        upsert={"request_bursts": _bursts(revised)},
+        remove={"request_bursts": reopened},
+    )
 
 
 def stream_request_bursts(
@@ -126,14 +127,15 @@ def stream_request_bursts(
     warehouse = Warehouse(spark, source, output)
     requests = read_stream(warehouse, "requests", settings).where("ruc IS NOT NULL")
     calls = requests.select("request_id", "received_at", "ruc", "endpoint", "nombre")
-    tables = drain(warehouse, "request_bursts", first_arrivals(calls), _revise_bursts)
+    tables = drain_distinct(warehouse, "request_bursts", calls, _revise_bursts, settings)
     return tables["request_bursts"]
 
 
 def _watch_tickets(tables: Tables, batch: DataFrame) -> Changes:
     events = batch
     if "ticket_events" in tables:
-        events = batch.unionByName(having_key(tables["ticket_events"], batch, TICKET_KEY))
+        earlier = tables.look_up("ticket_events", batch)
+        events = batch.unionByName(having_key(earlier, batch, TICKET_KEY))
     timely = f"unix_micros(received_at) - unix_micros(issued_at) BETWEEN 0 AND {TICKET_DEADLINE}"
     watch = (
         replies.with_issue_time(events)
@@ -162,5 +164,6 @@ def stream_overdue_tickets(
     A timely confirmation that arrives late withdraws the alert.
     """
     warehouse = Warehouse(spark, source, output)
-    events = first_arrivals(replies.ticket_events(read_stream(warehouse, "responses", settings)))
-    return overdue_tickets(drain(warehouse, "overdue_tickets", events, _watch_tickets))
+    events = replies.ticket_events(read_stream(warehouse, "responses", settings))
+    tables = drain_distinct(warehouse, "overdue_tickets", events, _watch_tickets, settings)
+    return overdue_tickets(tables)

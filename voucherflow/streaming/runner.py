@@ -1,73 +1,92 @@
 """Reading a source table as a stream, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from voucherflow.operators.joins import lacking_key
 from voucherflow.settings import Settings
 from voucherflow.sources.files import Location
-from voucherflow.sources.schemas import SCHEMAS
+from voucherflow.sources.partitions import read_folders
+from voucherflow.sources.schemas import SCHEMAS, TABLE_KEYS
 from voucherflow.sources.scratch import stage, workspace
 from voucherflow.sources.tables import Tables, source_path
 from voucherflow.sources.warehouse import Changes, Warehouse
 
 BatchJob = Callable[[Tables, DataFrame], Changes]
 
-# Without a watermark state only grows, so it is kept on disk and checkpointed by its changes.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_OPTIONS = {
-    f"{_STATE_STORE}.providerClass": (
+_STREAMING = "spark.sql.streaming"
+_STREAM_OPTIONS = {
+    # An hour's keys need not fit in memory, so state is on disk and checkpointed by its changes.
+    f"{_STREAMING}.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Old state goes with the next batch of data. A batch just for that would publish nothing new.
+    f"{_STREAMING}.noDataMicroBatches.enabled": "false",
 }
 
+_starting = threading.Lock()
+
+
+def file_stream(spark: SparkSession, settings: Settings) -> DataStreamReader:
+    """A reader of the files that its checkpoint has not seen yet, oldest first."""
+    # By default Spark ignores a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if settings.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
+    return reader
+
 
 def read_stream(warehouse: Warehouse, table: str, settings: Settings) -> DataFrame:
-    """A source table's rows as its files arrive, oldest file first."""
+    """A source table's rows as its files arrive."""
     spark, source = warehouse.spark, warehouse.latest().source
     path = source_path(spark, source, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if settings.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream(spark, settings).schema(SCHEMAS[table])
     # A stream takes a folder or a pattern, so a table in a single file is given as a pattern.
     is_folder = Location(spark, path).is_folder()
     return reader.parquet(path if is_folder else f"{source}/{{{table}.parquet}}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first holds it.
+def fresh_arrivals(
+    stream: DataFrame, key: Sequence[str], settings: Settings, latest_by: Sequence[str] = ()
+) -> DataFrame:
+    """Pass on a key's first row, and after that only one that is greater in ``latest_by``.
+
+    Spark's keyed state holds each key's row for a period of ``settings.state_seconds``, and a
+    watermark then clears it, so state follows the rate of arrivals and not their history. A key
+    that returns in a later period passes again, and the job must check it against its own tables.
 
-    ``dropDuplicates`` on a stream shuffles every copy to one task. An aggregation merges copies
-    before the shuffle, so a row that is repeated millions of times costs no more than any other.
+    The watermark runs on the time of arrival, because one on a row's own time would drop late
+    rows. And this is an aggregation, because ``dropDuplicatesWithinWatermark`` sends every copy of
+    a row to one task, whereas here copies are merged before the shuffle.
     """
+    period = f"{round(settings.state_seconds * 1000)} milliseconds"
+    stamped = stream.withColumn("_came_at", F.current_timestamp()).withWatermark("_came_at", period)
+    kept = F.max_by(F.struct(*stamped.columns), F.struct(*latest_by, -F.unix_micros("_came_at")))
     return (
-        stream.withColumn("_batch_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_at) = max(_batch_at) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stamped.groupBy(F.window("_came_at", period), *key)
+        .agg(kept.alias("_kept"), F.max("_came_at").alias("_batch_at"))
+        .where("_kept._came_at = _batch_at")
+        .select(*[f"_kept.{name}" for name in stream.columns])
     )
 
 
 def drain(warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob) -> Tables:
-    """Run a job on everything that has arrived since the last call, and return the result.
-
-    Upserts are published as patches, so a micro-batch writes its own changes and not the ledger.
-    """
+    """Run a job on everything that has arrived since the last call, and return the result."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with workspace(warehouse.spark):
             # Staged even when the batch is a replay, because that is what advances Spark's state.
             # The stream's own session has adaptive execution off, so the job doesn't run in it.
             rows = stage(batch, warehouse.spark)
-            warehouse.run(f"{name}-batch-{batch_id}", lambda tables: job(tables, rows), rewrite=())
+            warehouse.run(f"{name}-batch-{batch_id}", lambda tables: job(tables, rows))
 
-    with _state_on_disk(warehouse.spark):
+    with _stream_options(warehouse.spark):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
@@ -81,19 +100,38 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob) ->
         query.stop()
     if warehouse.finished(f"{name}-batch-0") is None:
         # Nothing has ever arrived. Publish the job's tables empty, so that they can be read.
-        nothing = warehouse.spark.createDataFrame([], stream.schema)
-        warehouse.run(f"{name}-idle", lambda tables: job(tables, nothing), rewrite=())
+        nothing = read_folders(warehouse.spark, stream.schema, [])
+        warehouse.run(f"{name}-idle", lambda tables: job(tables, nothing))
     return warehouse.latest()
 
 
+def drain_distinct(
+    warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, settings: Settings
+) -> Tables:
+    """``drain`` for a job that must see each row once, however late a copy of it comes.
+
+    Spark's state drops recent copies, and the table of seen ids behind it drops all others.
+    """
+    seen = f"seen_by_{name}"
+    key = TABLE_KEYS[seen]
+
+    def on_unseen(tables: Tables, batch: DataFrame) -> Changes:
+        if seen in tables:
+            batch = stage(lacking_key(batch, tables.look_up(seen, batch), key))
+        return job(tables, batch) + Changes(append={seen: batch.select(*key)})
+
+    return drain(warehouse, name, fresh_arrivals(stream, key, settings), on_unseen)
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store for a query that starts in this block, unless the session has."""
-    unset = {key: value for key, value in _STATE_OPTIONS.items() if not spark.conf.get(key, None)}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_options(spark: SparkSession) -> Iterator[None]:
+    """Set the options for a query that starts in this block, unless the session has its own."""
+    with _starting:
+        unset = {key: to for key, to in _STREAM_OPTIONS.items() if not spark.conf.get(key, None)}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
