@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) for some of them, and ``embeddings`` (vec_id, embedding).
+toxic) for some of them, ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 import os
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.llm.bloom_lm import score_documents
+from voucherflow.llm.decontamination import find_contamination
 from voucherflow.llm.hamming_search import nearest_codes, sign_code
 from voucherflow.llm.kneser_ney import classify_by_perplexity
 from voucherflow.llm.line_dedup import remove_similar_lines
@@ -19,12 +20,15 @@ from voucherflow.llm.packing import place_pieces, tokenize_pieces
 from voucherflow.llm.quality_rules import apply_quality_rules
 from voucherflow.llm.secret_scan import PATTERNS, scan_secrets
 from voucherflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from voucherflow.llm.whitening import fit_whitening, identity_error, whiten
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Every row whose id is a multiple of this is searched for.
 QUERY_STRIDE = 50
+# Embeddings are whitened as integers, so that their sums and deviations are exact.
+GRID_STEPS, GRID_ORIGIN, N_COMPONENTS = 1024, 100_000, 8
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -130,3 +134,50 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     docs, labels = (read_table(spark, source, table) for table in ("documents", "labels"))
     judged = apply_quality_rules(docs, labels)
     return judged.select(*judged.drop("n_lines").columns, "n_lines")
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words repeat ten in a row of a benchmark item, and of which."""
+    docs, items = (read_table(spark, source, table) for table in ("documents", "benchmark"))
+    return find_contamination(docs, items).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "size(spans) > 0 AS contaminated",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each usable embedding's coordinates on the first whitened components, with their quality.
+
+    ``deviation`` is the squared distance from the mean, times n squared. It is exact, or null where
+    it exceeds 64 bits, as it may from a few million rows on.
+    """
+    on_grid = f"transform(embedding, c -> try_add(floor({GRID_STEPS} * double(c)), {GRID_ORIGIN}))"
+    finite = read_table(spark, source, "embeddings").where(
+        "forall(embedding, c -> abs(c) < double('inf'))"
+    )
+    vectors = finite.selectExpr("vec_id", f"{on_grid} AS x")
+    model = fit_whitening(vectors, "x", N_COMPONENTS)
+    whitened = whiten(vectors, model, "x")
+
+    n, sums = F.lit(model.n).cast("long"), F.lit(model.sums.tolist()).try_cast("array<long>")
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitened.withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+        )
+    )

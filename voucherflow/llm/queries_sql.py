@@ -82,3 +82,36 @@ FROM words LEFT JOIN repeats USING (doc_id)"""
 SOURCE_SIZES = f"""
 SELECT doc_id, len({_WORDS}) AS size, (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM documents"""
+
+_PLAIN_WORDS = _FOLDED_WORDS.replace(r"\x20\x09-\x0D", r"\x00-\x2F\x3A-\x60\x7B-\x7F")
+
+BENCHMARK_OVERLAP = f"""
+WITH
+windows AS (
+    SELECT DISTINCT item_id, least(len(w), 10) AS n,
+           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS run
+    FROM (SELECT item_id, {_PLAIN_WORDS} AS w FROM benchmark) WHERE len(w) > 0),
+words AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS place,
+           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS run
+    FROM words, (SELECT DISTINCT n FROM windows)),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) ids
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
+          FROM runs JOIN windows USING (run))
+    GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
+FROM words LEFT JOIN hits USING (doc_id)"""
+
+EMBEDDING_DEVIATIONS = """
+WITH entries AS (
+    SELECT vec_id, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x,
+           generate_subscripts(embedding, 1) AS dimension
+    FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding))
+SELECT vec_id, component::INTEGER AS component, n, sum((n * x - s) * (n * x - s))::BIGINT deviation
+FROM (SELECT *, count(*) OVER own AS n, sum(x) OVER own AS s
+      FROM entries WINDOW own AS (PARTITION BY dimension)), range(1, 9) components(component)
+GROUP BY ALL"""
