@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from voucherflow.settings import OCTOBER_CLOSE, Settings
@@ -136,6 +136,12 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def frame_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows with the columns of a source table."""
+    schema = SCHEMAS[table]
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small result, in ascending order."""
     chosen = frame.selectExpr(*columns).toDF(*[f"c{at}" for at in range(len(columns))])

@@ -71,12 +71,15 @@ def configure(spark):
 
     def set_options(options: dict[str, str]) -> None:
         for key, value in options.items():
-            changed.append((key, spark.conf.get(key)))
+            changed.append((key, spark.conf.get(key, None)))
             spark.conf.set(key, value)
 
     yield set_options
     for key, value in reversed(changed):
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -112,6 +112,54 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, source, outpu
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def keys_in_state(spark, output: str, name: str) -> int:
+    return spark.read.format("statestore").load(f"{output}/checkpoints/{name}").count()
+
+
+def test_state_is_cleared_and_a_very_late_copy_is_still_dropped(spark, source, output):
+    for ids in (range(100), [100], [101], [0, 102]):
+        folder = source(responses=map(reply, ids))
+    brief = later(0, files_per_batch=1, state_seconds=0.001)
+    health = monitors.stream_reply_health(spark, folder, output, brief)
+    assert rows_of(health, "n_replies") == [(103,)] * 4
+    assert keys_in_state(spark, output, "reply_health") <= 3
+
+
+def test_intake_forgets_old_requests_and_still_takes_none_twice(spark, source, output):
+    for ids in (range(20), [20], [0, 21]):
+        folder = source(requests=[request(id, f"01-F001-{id}") for id in ids])
+    brief = later(0, files_per_batch=1, state_seconds=0.001)
+    decided = arrivals.stream_issue_intake(spark, folder, output, brief)
+    assert rows_of(decided, "request_id", "outcome") == [(id, "accepted") for id in range(22)]
+    assert keys_in_state(spark, output, "issue_intake") <= 3
+
+
+def test_state_holds_each_latest_reply_and_batches_leave_no_more_files(spark, source, output):
+    def n_files(version: int) -> int:
+        tables = Warehouse(spark, None, output).version(version)
+        return sum(len(tables[name].inputFiles()) for name in tables.layouts)
+
+    ledger = [voucher(id) for id in range(40)]
+    for turn in (1, 2, 3, 0):
+        answers = [reply(40 * turn + row["id"], ruta_xml=row["ruta_xml"]) for row in ledger]
+        source(responses=answers)
+    one_by_one = later(0, files_per_batch=1, state_seconds=1e9)
+    status = lifecycle.stream_submission_status(spark, source(vouchers=ledger), output, one_by_one)
+    assert rows_of(status, "id", "response_id") == [(id, 120 + id) for id in range(40)]
+    assert n_files(1) == n_files(2) == n_files(4)
+    assert keys_in_state(spark, output, "submissions") == 40
+    # The state has kept the outdated replies from reaching the warehouse at all.
+    assert open_tables(spark, output).written("deciding_submissions").isEmpty()
+
+
+def test_an_outdated_reply_overrides_nothing_after_the_state_is_gone(spark, source, output):
+    source(vouchers=[voucher(1)], responses=[reply(2)])
+    folder = source(responses=[reply(1, success=False)])
+    brief = later(0, files_per_batch=1, state_seconds=0.001)
+    status = lifecycle.stream_acknowledgements(spark, folder, output, brief)
+    assert rows_of(status, "response_id", "estado_id", "n_bytes") == [(2, 3, 12)]
+
+
 def test_a_late_receipt_gets_a_further_summary_and_a_resent_one_gets_none(spark, source, output):
     folder = source(vouchers=[receipt(1)], amounts=[amount(1), amount(2)])
     arrivals.stream_daily_summaries(spark, folder, output)
@@ -189,7 +237,7 @@ def test_a_late_request_joins_two_bursts(spark, source, output):
     assert bursts() == [(3, 1)]
 
     layout = open_tables(spark, output).layout("request_bursts")
-    assert rows_of(spark.read.parquet(*layout.folders, *layout.patches), "n_requests") == [(3,)]
+    assert rows_of(spark.read.parquet(*layout.folders), "n_requests") == [(3,)]
     source(requests=[at(30)])
     assert bursts() == [(1, 1), (3, 1)]
     assert rows_of(open_tables(spark, output).written("request_bursts"), "n_requests") == [(1,)]

@@ -35,15 +35,13 @@ def states(version) -> list[int]:
     return [state for _, state in rows_of(version["vouchers"], "id", "estado_id")]
 
 
-@pytest.mark.parametrize("rewrite", [(), ("vouchers",)])
-def test_newest_upsert_wins_and_earlier_versions_stay_readable(spark, warehouse, rewrite):
+def test_newest_upsert_wins_and_earlier_versions_stay_readable(spark, warehouse):
     for number, (id, state) in enumerate([(1, 3), (2, 4), (1, 5)]):
-        warehouse.run(f"run-{number}", set_state(id, state), rewrite)
+        warehouse.run(f"run-{number}", set_state(id, state))
     assert [states(warehouse.version(n)) for n in range(4)] == [[1, 1], [3, 1], [3, 4], [5, 4]]
     latest = open_tables(spark, warehouse.root)
     assert rows_of(latest["log"], "id") == [(1,), (1,), (2,)]
     assert rows_of(latest.written("vouchers"), "id", "estado_id") == [(1, 5)]
-    assert bool(latest.layouts["vouchers"].patches) == (not rewrite)
 
 
 def test_a_finished_run_is_not_repeated(warehouse):
@@ -88,12 +86,13 @@ def test_steps_are_hidden_until_all_are_done_and_resume_after_a_stop(warehouse):
 
 
 def test_compaction_keeps_the_rows(spark, warehouse):
-    warehouse.run("a", set_state(1, 3), rewrite=())
-    warehouse.run("b", set_state(1, 5), rewrite=())
-    compacted = compact_warehouse(spark, warehouse.root, later(1), min_folders=3)
-    assert rows_of(compacted, "table") == [("vouchers",)]
+    warehouse.run("a", set_state(1, 3))
+    warehouse.run("b", set_state(1, 5))
+    compacted = compact_warehouse(spark, warehouse.root, later(1), min_folders=2)
+    assert rows_of(compacted, "table") == [("log",)]
     assert states(warehouse.latest()) == [5, 1]
-    assert not warehouse.latest().layouts["vouchers"].patches
+    assert rows_of(warehouse.latest()["log"], "id") == [(1,), (1,)]
+    assert len(warehouse.latest().layouts["log"].folders) == 1
 
 
 def test_rows_that_do_not_fit_their_table_are_refused(warehouse):

@@ -18,7 +18,7 @@ from voucherflow.sources.parallel import side_by_side
 from voucherflow.sources.partitions import Layout
 from voucherflow.sources.schemas import BUCKET_ORDER, TABLE_KEYS, check_schema
 from voucherflow.sources.tables import SHARED_TABLES, Tables
-from voucherflow.sources.tally import FailedCheck, Tally, check_ledger, tallied, tally_of
+from voucherflow.sources.tally import FailedCheck, Tally, check_ledger, observed, tallied, tally_of
 
 LEDGER = "vouchers"
 
@@ -190,7 +190,7 @@ def _write_new_rows(
     numbers = F.collect_set(partitions.partition_of(name, n_shards)).alias("numbers")
     write_parquet(rows.observe(seen, numbers), path)
     stored = partitions.read_folders(rows.sparkSession, rows.schema, [path])
-    return stored, set(seen.get["numbers"])
+    return stored, set(observed(seen).get("numbers", ()))
 
 
 def _open_or_holding(spark: SparkSession, touched: Layout, keys: DataFrame | None) -> list[str]:

@@ -28,7 +28,12 @@ def tallied(vouchers: DataFrame) -> tuple[DataFrame, Callable[[], Tally]]:
     has to run it.
     """
     seen = Observation()
-    return vouchers.observe(seen, *_measures()), lambda: Tally(**seen.get)
+    return vouchers.observe(seen, *_measures()), lambda: Tally(**observed(seen))
+
+
+def observed(seen: Observation) -> dict:
+    """What was measured. That is nothing if Spark found the rows empty and dropped the step."""
+    return seen.get if seen._jo.getRow().size() else {}
 
 
 def tally_of(vouchers: DataFrame) -> Tally:
