@@ -161,10 +161,12 @@ def _revise_ledger(before: Tables, changes: Changes, path: str) -> Layout:
 
     earlier = partitions.read_table(spark, LEDGER, old, touched)
     earlier, read = tallied(earlier if old.n_shards else earlier.repartition(n_shards, "id"))
-    # Both sides and the new rows are dealt out alike, so one task writes all of a bucket.
-    ids = rows.select("id").repartition(n_shards, "id")
-    kept = earlier.join(ids.hint("merge"), "id", "left_anti")
-    merged, written = tallied(kept.unionByName(rows.repartition(n_shards, "id")))
+    # The new rows are dealt out like the buckets, so one task joins and writes all of a bucket.
+    newer = rows.repartition(n_shards, "id").select("id", F.struct("*").alias("newer"))
+    others = [name for name in rows.columns if name != "id"]
+    values = {name: F.expr(f"if(newer IS NULL, {name}, newer.{name})") for name in others}
+    joined = earlier.join(newer.hint("merge"), "id", "full")
+    merged, written = tallied(joined.withColumns(values).select(*rows.columns))
     folders = partitions.write_partitions(merged, LEDGER, n_shards, f"{path}-merged", shuffle=False)
     check_ledger(read().plus(added()), written())
 
