@@ -1,12 +1,19 @@
 """The insulting sentences in this file are made up for the test."""
 
+import math
 import random
+import re
+import string
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, frame, with_clashing_columns
-from voucherflow.llm.queries import held_out, read_table, toxicity_scores
+from tests.llm.corpus import ODD_TEXTS, documents, frame, with_clashing_columns, words
+from voucherflow.llm import toxicity
+from voucherflow.llm.queries import held_out, read_table, toxicity_model, toxicity_scores
 from voucherflow.llm.toxicity import (
     Training,
     counterfactuals,
@@ -60,7 +67,7 @@ def test_counterfactuals_swap_whole_terms_in_single_sentences(spark):
 
 
 def test_odd_rows_get_scores_and_only_toxic_ones_go(spark, model):
-    ends_badly = "kind " * 20_000 + "vile stupid " * 2_000
+    ends_badly = "kind " * 20_000 + "vile, stupid and rotten"
     texts = [*ODD_TEXTS, *ODD_TEXTS, ends_badly]
     docs = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)))
     rows = score_toxicity(docs, model).collect()
@@ -86,6 +93,59 @@ def test_held_out_accuracy(spark, sample_tables):
     assert mean(row.predicted for row in rows if row.toxic and row.quality) > 0.95
 
 
+def test_clean_text_around_abuse_does_not_hide_it(spark, sample_tables):
+    source = sample_tables("sf0.1")
+    model, labels = toxicity_model(spark, source), read_table(spark, source, "labels")
+    docs = read_table(spark, source, "documents").join(labels, "doc_id").where(held_out(5))
+    harmless = drop_toxic(docs.where("toxic = 0"), model, threshold=0.05).orderBy("doc_id")
+    padding = " ".join(" ".join(row.text for row in harmless.collect()).split()[:10_000])
+    assert len(padding.split()) == 10_000 and scores(spark, model, [padding])[0] < 0.5
+    for parts in (["text", F.lit(padding)], [F.lit(padding), "text"]):
+        padded = docs.where("toxic = 1").withColumn("text", F.concat_ws(" ", *parts))
+        assert score_toxicity(padded, model).agg(F.avg("predicted")).first()[0] >= 0.9
+
+
+def test_window_features_equal_counting_words_one_by_one():
+    rng, vocabulary = random.Random(9), ["vile", "Viler!", "villa", "vi", "so-so", "kind", "été"]
+    lengths = (1, 99, 100, 101, 150, 151, 420)
+    texts = [*ODD_TEXTS, *(" ".join(rng.choices(vocabulary, k=n)) for n in lengths)]
+    # The word itself, and the words that begin with its first three and four bytes.
+    features = toxicity._word_features(pa.array(["vile"]))[2][0, :3]
+    tests = ["vile".__eq__, lambda word: word[:3] == "vil", lambda word: word[:4] == "vile"]
+
+    expected = []
+    for text in texts:
+        own = words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or ""))
+        for start in [*range(0, len(own) - 100, 50), max(len(own) - 100, 0)]:
+            window = own[start : start + 100]
+            expected.append([math.log1p(sum(map(t, window)) / (1 + len(window) / 100)) for t in tests])
+    windows, _ = toxicity._featurise(pa.array(texts), features)
+    np.testing.assert_allclose(np.column_stack([windows.times(one) for one in np.eye(3)]), expected)
+
+
+def test_the_fit_equals_plain_descent_on_the_stated_loss():
+    rng, training = np.random.default_rng(9), Training(sparsity=1e-3, n_steps=5_000)
+    x, swaps, evidence = rng.random((80, 3)), rng.normal(0, 0.1, (20, 3)), np.array([1.0, 2, 4])
+    labels = (x @ [3, 2, -2] + rng.normal(size=80) > 2).astype(float)
+
+    def loss(point):
+        weights, logits = point[:3], x @ point[:3] + point[3]
+        price = training.sparsity * (evidence.max() / evidence) ** 2 @ weights
+        return (np.logaddexp(0, logits) - labels * logits).mean() + ((swaps @ weights) ** 2).mean() + price
+
+    point = np.zeros(4)
+    for _ in range(4_000):
+        slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+        point = np.maximum(point - 2 * np.array(slopes), [0, 0, 0, -np.inf])
+
+    def sparse(dense):
+        return toxicity._Matrix(len(dense), *np.nonzero(dense), dense.ravel())
+
+    weights, bias = toxicity._fit(sparse(x), labels, sparse(swaps), evidence, training)
+    assert weights[2] == 0 < weights[0]
+    np.testing.assert_allclose([*weights, bias], point, atol=1e-3)
+
+
 def test_held_out_labels_have_no_effect(spark, sample_tables, tmp_path):
     source = sample_tables("sf0.001")
     labels = read_table(spark, source, "labels")

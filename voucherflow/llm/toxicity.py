@@ -4,12 +4,16 @@ It is a sparse logistic regression on words and word beginnings. In labelled dat
 groups occur mostly in attacks on them, so a plain classifier learns the names. Counterfactual
 logit pairing (Garg et al., 2019) swaps the names in the labelled sentences and penalises any
 change of score that follows.
+
+A text is as toxic as its worst window of words, so clean text around abuse cannot hide it. Training
+goes the same way: it fits each labelled text's worst window, and then looks for that window again.
 """
 
 import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import bounds_of, owners, sorted_sets, to_lists, to_struct
+from voucherflow.llm.arrays import bounds_of, owners, ranges, sorted_sets, to_lists, to_struct
 from voucherflow.llm.runtime import labelled_sample, ship_library, text_function, text_slices
 from voucherflow.llm.words import WHITE_SPACE, Words
 from voucherflow.sources.scratch import stage, workspace
@@ -42,7 +46,9 @@ IDENTITY_TERMS = {
 
 # Besides the word itself, its first so many bytes are features, which catches inflected forms.
 STEM_BYTES = (3, 4, 5, 6, 7)
-# Added to every text's number of words, so that one word in a short text is not decisive.
+# Windows have this many words, or all of a shorter text, and overlap by at least half.
+WINDOW_WORDS = 100
+# Added to every window's number of words, so that one word in a short text is not decisive.
 LENGTH_DAMPING = 100
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
@@ -56,7 +62,7 @@ class Training:
     The sample's ``max_documents`` texts and ``max_counterfactuals`` sentence pairs are reduced to
     ``max_features`` numbers each by Spark. Only that bounded, sparse matrix is collected.
     ``fairness`` weighs the mean squared change of the logit under a swap, and ``sparsity`` the sum
-    of the weights, against the mean logistic loss.
+    of the weights, against the mean logistic loss. Each of ``n_fits`` picks the windows anew.
     """
 
     max_documents: int = 10_000
@@ -65,6 +71,7 @@ class Training:
     fairness: float = 1.0
     sparsity: float = 1e-5
     n_steps: int = 1_000
+    n_fits: int = 2
 
 
 @dataclass(frozen=True)
@@ -76,11 +83,12 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get the lowest."""
+        """The probability that a text's worst window is toxic. Null and empty texts get the lowest."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            logits = _featurise(texts, self.features).times(self.weights) + self.bias
-            return pa.array(_sigmoid(logits))
+            windows, bounds = _featurise(texts, self.features)
+            logits = np.maximum.reduceat(windows.times(self.weights), bounds[:-1])
+            return pa.array(_sigmoid(logits + self.bias))
 
         return text_function(predict, "double")(text)
 
@@ -88,7 +96,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from the threshold on, else 0) to ``docs`` (text).
 
-    Only the text is an input. Each row is scored on its own, without a shuffle.
+    Only the text is an input. Each row is scored on its own, without a shuffle, so repeated rows
+    agree and an empty table gives no rows. Columns named like the results are replaced. A task
+    needs about thirty times the size of its longest text.
     """
     scored = docs.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -115,19 +125,20 @@ def train_toxicity(
     with workspace(docs.sparkSession):
         sample = stage(labelled_sample(docs, labels, training.max_documents))
         features, evidence = _select_features(sample, training.max_features)
-        vector = text_function(lambda texts: _featurise(texts, features).to_arrow(), _FEATURES)
-        examples = sample.select("label", vector("text").alias("x"), F.xxhash64("text").alias("id"))
-        examples = examples.toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-        pairs = counterfactuals(sample, identity_terms, training.max_counterfactuals)
-        pairs = pairs.select(vector("sentence"), vector("swapped")).toArrow()
-
-    weights, bias = _fit(
-        _Matrix.from_arrow(examples["x"]),
-        examples["label"].to_numpy().astype(float),
-        _Matrix.from_arrow(pairs[0]).minus(_Matrix.from_arrow(pairs[1])),
-        evidence,
-        training,
-    )
+        pairs = stage(counterfactuals(sample, identity_terms, training.max_counterfactuals))
+        weights = evidence
+        for _ in range(max(training.n_fits, 1)):
+            vector = text_function(partial(_worst_windows, features, weights), _FEATURES)
+            examples = sample.select("label", vector("text").alias("x"), F.xxhash64("text").alias("id"))
+            examples = examples.toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+            swaps = pairs.select(vector("sentence"), vector("swapped")).toArrow()
+            weights, bias = _fit(
+                _Matrix.from_arrow(examples["x"]),
+                examples["label"].to_numpy().astype(float),
+                _Matrix.from_arrow(swaps[0]).minus(_Matrix.from_arrow(swaps[1])),
+                evidence,
+                training,
+            )
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -172,6 +183,12 @@ class _Matrix(NamedTuple):
         bounds = np.searchsorted(self.rows, np.arange(self.n_rows + 1))
         return to_lists(to_struct(feature=columns, value=values), bounds)
 
+    def picked(self, rows: np.ndarray) -> "_Matrix":
+        """Only some rows, given in ascending order."""
+        kept = np.isin(self.rows, rows)
+        places = np.searchsorted(rows, self.rows[kept])
+        return _Matrix(len(rows), places, self.columns[kept], self.values[kept])
+
     def minus(self, other: "_Matrix") -> "_Matrix":
         cells = np.concatenate([self.rows << 32 | self.columns, other.rows << 32 | other.columns])
         cells, places = np.unique(cells, return_inverse=True)
@@ -205,17 +222,35 @@ def _word_features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, numbers, np.column_stack([distinct, *stems])
 
 
-def _featurise(texts: pa.Array, features: np.ndarray) -> _Matrix:
-    """How dense each of the features is in each text, on a scale that flattens out."""
+def _featurise(texts: pa.Array, features: np.ndarray) -> tuple[_Matrix, np.ndarray]:
+    """How dense each feature is in each window, on a scale that flattens out.
+
+    Also returns the bounds that cut the windows into texts. Even an empty text has one.
+    """
     words, numbers, hashes = _word_features(texts)
+    n_words, stride = np.diff(words.bounds), WINDOW_WORDS // 2
+    last_starts = np.maximum(n_words - WINDOW_WORDS, 0)
+    bounds = bounds_of(1 - last_starts // -stride)
+    of_text = owners(bounds)
+    offsets = np.minimum((np.arange(bounds[-1]) - bounds[of_text]) * stride, last_starts[of_text])
+    starts, lengths = words.bounds[of_text] + offsets, np.minimum(n_words, WINDOW_WORDS)[of_text]
+
     columns = pd.Index(features).get_indexer(hashes.ravel()).reshape(hashes.shape)
-    telling = (columns >= 0).any(axis=1)[numbers]
-    columns = columns[numbers[telling]]
-    cells = owners(words.bounds)[telling, None] << 32 | columns
+    telling = np.flatnonzero((columns >= 0).any(axis=1)[numbers])
+    firsts = np.searchsorted(telling, starts)
+    n_telling = np.searchsorted(telling, starts + lengths) - firsts
+    columns = columns[numbers[telling[ranges(firsts, n_telling)]]]
+    cells = owners(bounds_of(n_telling))[:, None] << 32 | columns
     cells, counts = np.unique(cells[columns >= 0], return_counts=True)
-    lengths = 1 + np.diff(words.bounds) / LENGTH_DAMPING
-    values = np.log1p(counts / lengths[cells >> 32])
-    return _Matrix(len(texts), cells >> 32, cells & 0xFFFFFFFF, values)
+    values = np.log1p(counts / (1 + lengths[cells >> 32] / LENGTH_DAMPING))
+    return _Matrix(len(starts), cells >> 32, cells & 0xFFFFFFFF, values), bounds
+
+
+def _worst_windows(features: np.ndarray, weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The features of each text's highest-scoring window; of several such, the first."""
+    windows, bounds = _featurise(texts, features)
+    from_worst = np.lexsort((-windows.times(weights), owners(bounds)))
+    return windows.picked(from_worst[bounds[:-1]]).to_arrow()
 
 
 def _select_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -246,7 +281,7 @@ def _fit(
     """Minimise the loss by accelerated proximal gradient descent. The bias is the last parameter.
 
     ``swaps`` holds how each counterfactual changes the features. Weights are never negative, so
-    harmless words cannot outweigh abuse. Features with little evidence pay more for their weight.
+    no harmless word cancels an abusive one. Features with little evidence pay more for their weight.
     """
     n = len(evidence)
 
