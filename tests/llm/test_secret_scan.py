@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from voucherflow.llm.queries import read_table, secret_findings
-from voucherflow.llm.secret_scan import redact, scan_secrets, window_entropies
+from voucherflow.llm.secret_scan import CHARACTER_CLASSES, redact, scan_secrets, window_entropies
 
 HEX = "9f3a1c77d04be2856af1093cd7e4b650"
 RANDOM = "q7Zp2LxV9mKd4RwB8tYc1NfH"
@@ -65,6 +65,36 @@ def test_allow_list_suppresses_entropy_spans_only(spark):
     assert found(spark, texts, allow_list=[".+"]) == [[], [("assign", texts[1])]]
 
 
+def test_a_placeholder_in_a_path_hides_no_key_beside_it(spark):
+    urls = [f"https://h.test/examples/{RANDOM}", f"https://h.test/{RANDOM}/example"]
+    sample = "q7Zp2LxV9mKd4/RwB8tYc/1NfH5sEXAMPLEKEY/u3"
+    assert [bool(spans) for spans in found(spark, [*urls, sample])] == [True, True, False]
+
+
+def test_added_spans_equal_measuring_every_window(spark):
+    rng = random.Random(5)
+    alphabets = ["0123456789ABCDEF", BASE36, BASE32.upper(), string.ascii_letters + "+/", "xy1"]
+
+    def scramble() -> str:
+        return "".join(rng.choices(rng.choice(alphabets), k=rng.randint(5, 40))) + rng.choice(" é.-")
+
+    def bits(window: str) -> float:
+        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+    def plain_spans(text: str) -> list[tuple[str, str]]:
+        spans, covered = [], set()
+        for each in CHARACTER_CLASSES:
+            for run in re.finditer(f"[{each.alphabet}]+", text):
+                windows = re.findall(f"(?=(.{{{each.window}}}))", run[0])
+                if any(bits(w) >= each.min_bits for w in windows) and set(range(*run.span())) - covered:
+                    covered.update(range(*run.span()))
+                    spans.append((run.start(), len(spans), each.kind, run[0]))
+        return [span[2:] for span in sorted(spans)]
+
+    texts = ["".join(scramble() for _ in range(6)) for _ in range(300)]
+    assert found(spark, texts, allow_list=()) == list(map(plain_spans, texts))
+
+
 def test_random_keys_are_found(spark):
     rng = random.Random(3)
     alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", BASE36]

@@ -64,8 +64,11 @@ ALLOW_LIST = (
     # Checksums that say so, and embedded media.
     r"(?:md5|sha-?(?:1|256|384|512))[-:=][A-Za-z0-9+/]+",
     r"data:(?:image|font|audio|video)/[\w.+-]+;base64,[A-Za-z0-9+/]+",
-    # Placeholders and spelled-out alphabets.
-    r"(?i)(?<![\w+/-])(?=[\w+/-]*?(?:example|placeholder|xxxxxx|abcdefgh|01234567))[\w+/-]+",
+    # Placeholders and spelled-out alphabets. In a path, this covers their own segment and those
+    # beside it that are too short to be a key.
+    r"(?i)(?<![\w+-])(?:[\w+-]{0,19}+/){0,8}"
+    r"(?=[\w+-]*?(?:example|placeholder|xxxxxx|abcdefgh|01234567))[\w+-]++"
+    r"(?:/[\w+-]{0,19}+(?![\w+-]))*+",
 )
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -85,7 +88,9 @@ def scan_secrets(
     added if some window of it has enough entropy, unless it lies inside a span that is already
     reported or inside a match of the ``allow_list``.
 
-    Each row is scanned on its own, without a shuffle. A null or empty text has no secrets.
+    Each row is scanned on its own, without a shuffle. A null or empty text has no secrets, an empty
+    table gives no rows, and a column named ``secrets`` is replaced. A task needs about ten times the
+    size of its longest text.
     """
     if not classes:
         raise ValueError("at least one character class is needed")
