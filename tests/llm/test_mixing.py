@@ -1,7 +1,8 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate
+from fractions import Fraction
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -47,6 +48,18 @@ def test_copies_follow_the_running_sum_of_expected_copies(spark, many_partitions
     assert plan_mix(sized, (5, 2, 1), 1.2, seed=1).orderBy("doc_id").collect() != planned
 
 
+def test_copies_equal_the_boundaries_that_a_plain_prefix_sum_crosses(spark, many_partitions):
+    rng = random.Random(6)
+    rows = [(n, rng.choice(["a", "a", "b", None]), rng.randrange(6)) for n in range(500)]
+    planned = plan_mix(frame(spark, rows, SIZED), (5, 2, 1), budget=1.1)
+    planned = planned.selectExpr("*", "pmod(xxhash64(source, 0), 1000000000) AS drawn").collect()
+    for source in ("a", "b", None):
+        own = sorted((r for r in planned if r.source == source), key=lambda r: (-r.size, r.doc_id))
+        expected = [Fraction(row.target) / row.source_size if row.size else 0 for row in own]
+        sums = accumulate(expected, initial=Fraction(own[0].drawn, 10**9))
+        assert [row.copies for row in own] == [int(to) - int(since) for since, to in pairwise(sums)]
+
+
 def test_mixed_rows_are_whole_copies(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "word " * 200_000]
     docs = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)))

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from tests.llm.test_packing import gapless_fills
 from voucherflow.llm.packing import pack_documents, place_pieces, tokenize_pieces
 from voucherflow.llm.queries import tokenizer_file
 
@@ -18,5 +19,15 @@ def test_packing_from_lengths_equals_placing_the_tokenised_pieces(spark):
     assert Counter(packed.collect()) == Counter(expected.collect())
 
 
+def test_copies_go_to_different_sequences_without_gaps(spark):
+    rows = [(id, "word " * (id % 7), 0, 0, 0) for id in [*range(60), *range(40), *[99] * 600]]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    packed = pack_documents(docs, tokenizer_file(), CAPACITY, copies_apart=2).collect()
+    assert Counter(row.doc_id for row in packed) == Counter(id for id, *_ in rows)
+    assert len({(row.doc_id, row.sequence_id) for row in packed if row.doc_id != 99}) == 100
+    fills = gapless_fills((row.sequence_id, row.offset, row.length) for row in packed)
+    assert len(fills) <= sum(fills) / CAPACITY + 2
+
+
 def test_an_empty_table_packs_into_nothing(spark):
     assert pack_documents(spark.createDataFrame([], DOCUMENTS), tokenizer_file()).isEmpty()

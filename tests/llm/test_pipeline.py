@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns
+from tests.llm.test_packing import plain_pieces, tokenizer_file
 from voucherflow.sources.files import Location
 from voucherflow.sources.scratch import shared_folder, stage
 
@@ -56,7 +58,18 @@ def test_each_stage_removes_its_own_case_and_nothing_else(results):
 def test_every_mixed_copy_is_packed(results):
     copies = Counter(row.doc_id for row in results["mixing"].collect())
     assert max(copies.values()) == 2 and copies.total() == pytest.approx(1.5 * 91, abs=4)
-    assert Counter(row.doc_id for row in results["packing"].collect()) == copies
+    pieces = results["packing"].collect()
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == copies
+    assert len({(row.doc_id, row.sequence_id) for row in pieces}) == len(pieces)
+
+
+def test_a_text_of_many_pieces_comes_through_whole(spark, corpus):
+    rng = random.Random(11)
+    text = "\n".join(prose(rng, 60, 10**5) for _ in range(500))
+    expected = plain_pieces(Tokenizer.from_file(tokenizer_file()), text, 2048)
+    packed = stage_results(spark, documents(spark, [text]), corpus)["packing"]
+    pieces = packed.select("piece", "start", "length", "ids").distinct()
+    assert len(expected) > 10 and sorted(pieces.collect()) == expected
 
 
 def test_run_applies_the_stages_and_leaves_only_its_result(spark, corpus, results):

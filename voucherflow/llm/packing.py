@@ -5,7 +5,9 @@ al., 2021). The plan's size depends on the sequence length only, never on the nu
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,6 +25,8 @@ from voucherflow.sources.scratch import stage
 
 ID_BYTES = 4
 ENCODED_BYTES_AT_ONCE = 4 * 1024 * 1024
+# One row gathers the slots of at most this many copies of a document.
+COPIES_PER_ROW = 256
 
 
 class Slots(NamedTuple):
@@ -53,7 +57,8 @@ def tokenize_pieces(
     Set ``ignores_spacing`` for a tokenizer that splits at white space and drops it. Words' ids
     are then remembered, which gives the same ids several times faster.
 
-    A null or empty text is the end id alone. Repeated rows and null ids give pieces like others.
+    A null or empty text is the end id alone. Repeated rows and null ids give pieces like others,
+    and an empty table gives none. A task needs up to a hundred times the size of its longest text.
     """
     piece_ids = _piece_ids(docs.sparkSession, tokenizer_file, capacity, end_id, ignores_spacing)
     return _piece_rows(docs.select("doc_id", piece_ids), capacity)
@@ -65,26 +70,36 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     ignores_spacing: bool = False,
+    copies_apart: int = 1,
 ) -> DataFrame:
     """``place_pieces`` of ``tokenize_pieces``, without ever storing or shuffling the ids.
 
     Ids take more room than their text. So the plan is made from lengths alone, and each text is
-    tokenised again once it has met its slots. Odd rows are treated as in those two functions.
+    tokenised again once it has met its slots. Rows that are equal in doc_id and text are copies,
+    which share that work. Up to ``copies_apart`` copies never share a sequence, where a model could
+    simply repeat the one from the other. Odd rows are treated as in those two functions.
     """
     piece_ids = _piece_ids(docs.sparkSession, tokenizer_file, capacity, end_id, ignores_spacing)
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    pieces = _piece_rows(docs.select("doc_id", document_key(), row_no, piece_ids), capacity)
-    placed = place_pieces(pieces.drop("ids"), capacity)
+    texts = _distinct_texts(docs)
+    pieces = _piece_rows(texts.select("document.doc_id", "document", "copies", piece_ids), capacity)
+    repeated = pieces.drop("ids").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    placed = place_pieces(repeated, capacity, apart_by=F.col("copy") % copies_apart)
 
     slot = F.struct("piece", "start", "length", "sequence_id", "offset")
-    slots = placed.groupBy("row_no", "document").agg(F.collect_list(slot).alias("slots"))
-    texts = docs.select(document_key(), "text").dropDuplicates(["document"])
+    by_text = placed.groupBy("document", F.expr(f"copy div {COPIES_PER_ROW}"))
+    slots = by_text.agg(F.collect_list(slot).alias("slots"))
     slotted = skew_join(slots, texts, ["document"]).select("document.doc_id", "slots", piece_ids)
     return slotted.select("doc_id", "pieces", F.inline("slots")).selectExpr(
         "doc_id", "piece", "start", "length", "pieces[piece] AS ids", "sequence_id", "offset"
     )
 
 
+@operator
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    by_document = docs.groupBy(document_key())
+    return by_document.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+
 def _piece_ids(
     spark: SparkSession, tokenizer_file: str, capacity: int, end_id: int, ignores_spacing: bool
 ) -> Column:
@@ -119,26 +134,30 @@ def _piece_rows(tokenized: DataFrame, capacity: int) -> DataFrame:
 
 
 @operator
-def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows (doc_id, piece, length).
+def place_pieces(
+    pieces: DataFrame, capacity: int = 2048, apart_by: Column | None = None
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows (doc_id, piece, length), or replace such columns.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take the planned
-    slots in an order that is shuffled by id, so reruns agree. Repeated rows each get a slot, and
-    a length that is null or not between 1 and ``capacity`` raises ValueError.
+    slots in an order that is shuffled by id, so reruns agree. Pieces that differ in ``apart_by``, an
+    integer with few values, are planned apart and share no sequence. Repeated rows each get a slot,
+    an empty table gives no rows, and a length that is null or not between 1 and ``capacity`` raises
+    ValueError.
     """
     row_id = F.monotonically_increasing_id().alias("row_id")
     turn = F.xxhash64("doc_id", "piece").alias("turn")
-    rows = stage(pieces.select(whole_row(), row_id, "length", turn))
+    lane = F.zeroifnull(F.lit(0) if apart_by is None else apart_by).cast("long").alias("lane")
+    rows = stage(pieces.select(whole_row(), row_id, lane, "length", turn))
 
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(valid_length).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces are not 1 to {capacity} tokens long")
-    slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), Slots._fields))
-
-    ranked = number_rows(rows.drop("row"), ["length"], ["turn", "row_id"], "rank")
-    slotted = ranked.join(F.broadcast(plan), "length")
+    counts = rows.groupBy("lane", valid_length).count().collect()
+    if n_invalid := sum(n for _, length, n in counts if length is None):
+        raise ValueError(f"{n_invalid} pieces are not 1 to {capacity} tokens long")
+    plan = pieces.sparkSession.createDataFrame(_plan_lanes(counts, capacity))
+
+    ranked = number_rows(rows.drop("row"), ["lane", "length"], ["turn", "row_id"], "rank")
+    slotted = ranked.join(F.broadcast(plan), ["lane", "length"])
     placed = slotted.where("rank BETWEEN first_rank AND last_rank").selectExpr(
         "row_id",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -158,6 +177,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _plan_lanes(counts: Sequence[tuple[int, int, int]], capacity: int) -> pa.Table:
+    """The slots for counts (lane, length, n). A lane's sequences follow those of the one before."""
+    planned, n_sequences = [], 0
+    for lane, own in groupby(sorted(counts), itemgetter(0)):
+        n_before = n_sequences
+        for slots in plan_slots({length: n for _, length, n in own}, capacity):
+            first = n_before + slots.first_sequence
+            n_filled = (slots.last_rank - slots.first_rank + 1) // slots.per_sequence
+            n_sequences = max(n_sequences, first + n_filled)
+            planned.append((lane, *slots._replace(first_sequence=first)))
+    names = ("lane", *Slots._fields)
+    return pa.table(list(np.array(planned, np.int64).reshape(-1, len(names)).T), names)
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Run best-fit decreasing on the number of pieces of each length.
 
