@@ -38,7 +38,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group. Texts without words are in no group."""
+    """Keep the document with the lowest id of each group. Texts without words are in no group.
+
+    Documents are compared as the stage before left them. A near copy that has lost its shared lines
+    there is no longer one, so the few lines that were its own stay in the corpus.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -48,8 +52,13 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of every input row, with its token ids and its place in a sequence."""
-    packed = pack_documents(docs, tokenizer_file(), SEQUENCE_LENGTH, ignores_spacing=True)
+    """A row per piece of every input row, with its token ids and its place in a sequence.
+
+    The copies that mixing made of a document never share a sequence.
+    """
+    packed = pack_documents(
+        docs, tokenizer_file(), SEQUENCE_LENGTH, ignores_spacing=True, copies_apart=MIX["max_repeats"]
+    )
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
