@@ -1,14 +1,18 @@
 """Reading what tasks did from the session's event log."""
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from itertools import takewhile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _LABEL = "test_label"
+_TASK_END = re.compile(rb'{"Event":"SparkListenerTaskEnd","Stage ID":(\d+)')
 
 
 @contextmanager
@@ -24,15 +28,23 @@ def labelled(spark: SparkSession, label: str) -> Iterator[None]:
 def task_metrics(spark: SparkSession) -> dict[str, list[dict]]:
     """The metrics of every finished task, by the label of its job."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
-    labels, metrics = {}, defaultdict(list)
     folder = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
-    with next(folder.glob("local-*")).open() as log:
-        for line in log:
-            if line.startswith('{"Event":"SparkListenerJobStart"') and _LABEL in line:
-                job = json.loads(line)
-                labels |= dict.fromkeys(job["Stage IDs"], job["Properties"].get(_LABEL))
-            elif labels and line.startswith('{"Event":"SparkListenerTaskEnd"'):
-                task = json.loads(line)
-                if task["Stage ID"] in labels and "Task Metrics" in task:
-                    metrics[labels[task["Stage ID"]]].append(task["Task Metrics"])
-    return metrics
+    return next(_readings(next(folder.glob("local-*"))))
+
+
+@cache
+def _readings(file: Path) -> Iterator[dict[str, list[dict]]]:
+    """The metrics so far, again and again. Each time only the log's new lines are read."""
+    labels, metrics, n_read = {}, defaultdict(list), 0
+    while True:
+        with file.open("rb") as log:
+            log.seek(n_read)
+            for line in takewhile(lambda line: line.endswith(b"\n"), log):
+                n_read += len(line)
+                if line.startswith(b'{"Event":"SparkListenerJobStart"') and _LABEL.encode() in line:
+                    job = json.loads(line)
+                    labels |= dict.fromkeys(job["Stage IDs"], job["Properties"].get(_LABEL))
+                elif (ended := _TASK_END.match(line)) and int(ended[1]) in labels:
+                    if measured := json.loads(line).get("Task Metrics"):
+                        metrics[labels[int(ended[1])]].append(measured)
+        yield metrics

@@ -20,6 +20,11 @@ from voucherflow.sources import changes, partitions
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(autouse=True)
+def shards_by_size(configure):
+    configure({partitions.SHARDS_OPTION: ""})
+
+
 def noise_files(numbers: range) -> list[dict]:
     noise = random.Random(numbers.start)
     return [stored(voucher(n)["ruta_xml"], noise.randbytes(1_000)) for n in numbers]

@@ -143,7 +143,8 @@ def compact_warehouse(
         return len(layout.folders) >= min_folders * max(n_partitions, 1)
 
     def compact(tables: Tables) -> Changes:
-        return Changes({name: tables[name] for name, at in tables.layouts.items() if is_spread(at)})
+        spread = [name for name, layout in tables.layouts.items() if is_spread(layout)]
+        return Changes(replace={name: tables.held(name) for name in spread})
 
     published = Warehouse(spark, None, root).run(settings.run_id("compact"), compact)
     return spark.createDataFrame([(name,) for name in published.outputs], "table string")

@@ -10,6 +10,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A cycle compiles several hundred classes, and a stream needs the same ones for each batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Spark describes a plan to its listeners again at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column operation makes plans ten times slower to
     # build, which shows in short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

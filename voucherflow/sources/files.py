@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Spark reads up to a row group at a time, and documents are large and compress tenfold.
 DOCUMENT_ROW_GROUP_BYTES = 16 * 1024 * 1024
+_SUCCESS_FILE_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _publishing = threading.Lock()
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.format("parquet")
+    """A writer that leaves no _SUCCESS file, since nothing is read before its write has returned."""
+    writer = rows.write.format("parquet").option(_SUCCESS_FILE_OPTION, False)
     if {"content", "content_b64"} & set(rows.columns):
         writer = writer.option("parquet.block.size", DOCUMENT_ROW_GROUP_BYTES)
     return writer

@@ -112,7 +112,7 @@ class Tables:
         return partitions.read_folders(self.spark, self.layouts[name].columns, self.outputs[name])
 
     def held(self, name: str) -> DataFrame:
-        """Only what jobs have put into a shared table, without the rows of the source folder."""
+        """What the warehouse holds of a table. Of a shared one, that is only what jobs put in."""
         return partitions.read_table(self.spark, name, self.layouts[name])
 
     def substituting(self, **tables: DataFrame) -> "Tables":
