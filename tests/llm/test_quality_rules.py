@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -63,6 +64,34 @@ def test_guarantee_holds_in_all_strata_at_once(spark):
     assert len(cutoffs) == 100 and 0.9 <= min(cutoffs) and max(cutoffs) < 0.98
 
 
+def test_cutoffs_equal_trying_every_choice(spark):
+    rng, cutoffs = random.Random(10), (0.6, 0.8, 0.95)
+
+    def document(stratum: int) -> tuple:
+        is_good = rng.random() < 0.8
+        spread = (0.5 + stratum / 16, 1.1 - stratum / 16) if is_good else (1.5, 1.5)
+        return stratum, is_good, *(rng.random() * width for width in spread)
+
+    def best_choices(rows: list[tuple]) -> list[dict]:
+        """Of the certified choices with the fewest errors, the most lenient."""
+        n_good, outcomes = sum(row[1] for row in rows), []
+        for (i, x), (j, y) in product(enumerate([*cutoffs, math.inf]), repeat=2):
+            wrong = [good for _, good, a, b in rows if good == (a > x or b > y)]
+            chance = sum(math.comb(n_good, k) * 0.1**k * 0.9 ** (n_good - k) for k in range(sum(wrong) + 1))
+            share = math.prod(0.5 if at == 3 else 0.5 / 3 for at in (i, j))
+            if chance <= 0.1 / 10 * share or i == j == 3:
+                outcomes.append((len(wrong), -i - j, {"a": x, "b": y}))
+        least = min(outcome[:2] for outcome in outcomes)
+        return [outcome[2] for outcome in outcomes if outcome[:2] == least]
+
+    strata = [[document(stratum) for _ in range(40 + 50 * stratum)] for stratum in range(10)]
+    holdout = frame(spark, sum(strata, []), "stratum int, is_good boolean, a double, b double")
+    chosen = calibrate(holdout, 0.1, 0.9, [Rule(name, name, cutoffs) for name in "ab"]).collect()
+    assert len(chosen) == 10 and len({str(row.cutoffs) for row in chosen}) > 3
+    for row in chosen:
+        assert dict.fromkeys("ab", math.inf) | row.cutoffs in best_choices(strata[row.stratum])
+
+
 def test_each_stratum_gets_its_own_cutoffs(spark):
     plain = " ".join(f"word{n}" for n in range(60))
     marked = plain.replace("word", "#wrd")
