@@ -38,8 +38,9 @@ def test_many_blocks_far_from_the_origin_are_whitened_across_tasks(spark):
     assert_same_up_to_signs(found, coordinates)
     np.testing.assert_allclose(model.explained, explained, rtol=1e-6)
     assert identity_error(whitened, 3) < 1e-6 < identity_error(whitened, 3, "embedding")
-    busy = [task for task in task_metrics(spark)["whitening"] if task["Shuffle Read Metrics"]["Total Records Read"] == 8]
-    assert len(busy) >= 15, "63 blocks on either side should meet four by four"
+    reads = [task["Shuffle Read Metrics"] for task in task_metrics(spark)["whitening"]]
+    # The 63 blocks of the matrix and of its transpose meet four by four.
+    assert [read["Total Records Read"] for read in reads].count(8) >= 15
 
 
 def test_directions_without_variance_give_no_component(spark):

@@ -9,17 +9,19 @@ of one block, so one task would get every row. The blocks are therefore shifted
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from voucherflow.llm.runtime import operator, ship_library, unpack_row, whole_row
+from voucherflow.llm.runtime import operator, unpack_row, whole_row
 from voucherflow.sources.scratch import stage, workspace
 
 # A block has about this many numbers. BlockMatrix plans with the coordinates of all blocks in one
@@ -131,22 +133,25 @@ def identity_error(rows: DataFrame, n_components: int, column: str = "whitened")
 
 @dataclass(frozen=True)
 class _Blocks:
-    """The rows of a tall matrix as (number, block). The last block is filled up with zeros."""
+    """A tall matrix as rows (block, matrix). The last block is filled up with zeros."""
 
-    rdd: RDD
+    rows: DataFrame
     count: int
     height: int
     width: int
 
     @property
     def lanes(self) -> int:
-        return math.isqrt(self.rdd.getNumPartitions())
+        return math.ceil(math.sqrt(self.count / BLOCKS_PER_TASK))
 
-    def laid_out(self, place: Callable[[int], tuple[int, int]], n_block_rows: int) -> BlockMatrix:
-        """A matrix of ``lanes`` block columns with each block in its place, and zeros elsewhere."""
-        placed = self.rdd.map(lambda block: (place(block[0]), block[1]))
+    def laid_out(self, block_row: str, lane: str, n_block_rows: int) -> BlockMatrix:
+        """A matrix of ``lanes`` block columns, with each block where the two expressions put it."""
+        placed = self.rows.repartition(self.lanes**2, "block")
+        placed = placed.select(F.struct(F.expr(block_row), F.expr(lane)), "matrix")
         shape = n_block_rows * self.height, self.lanes * self.width
-        return BlockMatrix(placed, self.height, self.width, *shape)
+        # The constructor makes this same call, but only after taking every number through Python.
+        made = callMLlibFunc("createBlockMatrix", placed, self.height, self.width, *shape)
+        return BlockMatrix(made, self.height, self.width)
 
 
 def _finite(rows: DataFrame, column: str) -> DataFrame:
@@ -165,46 +170,42 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 
 def _centred_blocks(numbered: DataFrame, n: int, mean: np.ndarray, n_values: int) -> _Blocks:
-    ship_library(numbered.sparkSession.sparkContext)
     width = len(mean)
     height = min(n, max(1, n_values // width))
-    count = math.ceil(n / height)
-    lanes = math.ceil(math.sqrt(count / BLOCKS_PER_TASK))
-
-    def centred(values: list[float]) -> DenseMatrix:
-        block = np.zeros((height, width))
-        block[: len(values) // width] = np.reshape(values, (-1, width)) - mean
-        return _dense(block)
-
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "vector")))
-    blocks = (
-        numbered.selectExpr(f"row_no div {height} AS block", "row_no", "vector")
-        .repartitionById(lanes**2, F.expr(f"int(block % {lanes**2})"))
-        .groupBy(F.expr(f"int(block % {lanes**2})"), "block")
-        .agg(F.flatten(in_order["vector"]).alias("values"))
+    centred = F.zip_with("vector", F.lit(mean.tolist()), lambda x, centre: x - centre)
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", centred.alias("centred"))))
+    # The fields in which MLlib stores a dense matrix that is given row by row.
+    matrix = f"""struct(
+        tinyint(1) AS type, {height} AS numRows, {width} AS numCols,
+        cast(NULL AS array<int>) AS colPtrs, cast(NULL AS array<int>) AS rowIndices,
+        concat(values, array_repeat(0D, {height * width} - size(values))) AS values,
+        true AS isTransposed) AS matrix"""
+    stored = stage(
+        numbered.groupBy(F.expr(f"row_no div {height} AS block"))
+        .agg(F.flatten(in_order["centred"]).alias("values"))
+        .selectExpr("block", matrix)
     )
-    return _Blocks(blocks.select("block", "values").rdd.mapValues(centred), count, height, width)
+    schema = StructType().add("block", LongType()).add("matrix", MatrixUDT())
+    blocks = numbered.sparkSession.read.schema(schema).parquet(*map(unquote, stored.inputFiles()))
+    return _Blocks(blocks, math.ceil(n / height), height, width)
 
 
 def _scatter(blocks: _Blocks) -> np.ndarray:
     """The transposed matrix times itself, as the sum of a partial product per pair of lanes."""
     lanes = blocks.lanes
-    left = blocks.laid_out(lambda at: (at, at % lanes), blocks.count)
-    right = blocks.laid_out(lambda at: (at, at // lanes % lanes), blocks.count)
+    left = blocks.laid_out("block", f"block % {lanes}", blocks.count)
+    right = blocks.laid_out("block", f"block div {lanes} % {lanes}", blocks.count)
     partial = left.transpose().multiply(right).blocks
     return partial.map(lambda block: block[1].toArray()).treeReduce(np.add)
 
 
 def _project(blocks: _Blocks, matrix: np.ndarray) -> RDD:
     """(number, rows) of each block times a small matrix, of which every lane has a copy."""
-    lanes, context = blocks.lanes, blocks.rdd.context
-    folded = blocks.laid_out(lambda at: divmod(at, lanes), math.ceil(blocks.count / lanes))
-    copies = context.range(lanes, numSlices=1).map(lambda lane: ((lane, lane), _dense(matrix)))
+    lanes, context = blocks.lanes, blocks.rows.sparkSession.sparkContext
+    folded = blocks.laid_out(f"block div {lanes}", f"block % {lanes}", -(-blocks.count // lanes))
+    dense = DenseMatrix(*matrix.shape, matrix.ravel(order="F"))
+    copies = context.range(lanes, numSlices=1).map(lambda lane: ((lane, lane), dense))
     diagonal = BlockMatrix(copies, *matrix.shape, *(lanes * size for size in matrix.shape))
     return folded.multiply(diagonal).blocks.map(
         lambda block: (block[0][0] * lanes + block[0][1], block[1].toArray().tolist())
     )
-
-
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(order="F"))
