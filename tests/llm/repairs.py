@@ -32,7 +32,9 @@ def best_repair(turns: list[tuple[str, str]]) -> tuple[int, str, tuple]:
             if faults[at] not in ("blank", "duplicate"):
                 extra = faults[at] == "truncated"
                 edits.append((extra, "K", (turns[at],)))
-                edits += [(2 + extra, "R", ((role, turns[at][1]),)) for role in ("user", "assistant")]
+                edits += [
+                    (2 + extra, "R", ((role, turns[at][1]),)) for role in ("user", "assistant")
+                ]
         for cost, letter, output in edits:
             added = "".join(role[:1] or "?" for role, _ in output)
             is_insert = letter == "I"
@@ -45,7 +47,9 @@ def best_repair(turns: list[tuple[str, str]]) -> tuple[int, str, tuple]:
 
 def audit_row(rows: list[tuple[int | None, str | None, str | None]]) -> tuple:
     """From gaps to repaired_sha256, for the rows (turn, role, text) of one conversation."""
-    ordered = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    ordered = sorted(
+        (turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows
+    )
     turns, numbers = [row[2:] for row in ordered], {row[0] for row in rows} - {None}
     cost, audit, repaired = best_repair(turns)
     return (

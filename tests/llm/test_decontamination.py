@@ -64,8 +64,12 @@ def test_the_join_finds_what_trying_every_stretch_finds(spark, monkeypatch, matc
     items = [*enumerate(passages, 5), (5, passages[0]), (None, "same line same")]
     texts = [*ODD_TEXTS, *passages, "b a " * 5, passages[4].upper().replace(" ", "_,\n")]
     for _ in range(40):
-        quoted = [edited(rng, passage, rng.randint(0, 2)) for passage in rng.choices(passages[:9], k=2)]
-        texts.append(" ".join([prose(rng, rng.randint(0, 70), 40), *quoted])[: rng.randint(20, 600)])
+        quoted = [
+            edited(rng, passage, rng.randint(0, 2)) for passage in rng.choices(passages[:9], k=2)
+        ]
+        texts.append(
+            " ".join([prose(rng, rng.randint(0, 70), 40), *quoted])[: rng.randint(20, 600)]
+        )
     docs = with_clashing_columns(documents(spark, texts))
     expected = [by_every_stretch(text, items, matching) for text in texts]
     assert sum(bool(spans) for _, spans, _ in expected) > 30

@@ -77,7 +77,9 @@ def test_cutoffs_equal_trying_every_choice(spark):
         n_good, outcomes = sum(row[1] for row in rows), []
         for (i, x), (j, y) in product(enumerate([*cutoffs, math.inf]), repeat=2):
             wrong = [good for _, good, a, b in rows if good == (a > x or b > y)]
-            chance = sum(math.comb(n_good, k) * 0.1**k * 0.9 ** (n_good - k) for k in range(sum(wrong) + 1))
+            chance = sum(
+                math.comb(n_good, k) * 0.1**k * 0.9 ** (n_good - k) for k in range(sum(wrong) + 1)
+            )
             share = math.prod(0.5 if at == 3 else 0.5 / 3 for at in (i, j))
             if chance <= 0.1 / 10 * share or i == j == 3:
                 outcomes.append((len(wrong), -i - j, {"a": x, "b": y}))

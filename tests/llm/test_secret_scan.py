@@ -76,7 +76,8 @@ def test_added_spans_equal_measuring_every_window(spark):
     alphabets = ["0123456789ABCDEF", BASE36, BASE32.upper(), string.ascii_letters + "+/", "xy1"]
 
     def scramble() -> str:
-        return "".join(rng.choices(rng.choice(alphabets), k=rng.randint(5, 40))) + rng.choice(" é.-")
+        letters = rng.choices(rng.choice(alphabets), k=rng.randint(5, 40))
+        return "".join(letters) + rng.choice(" é.-")
 
     def bits(window: str) -> float:
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
@@ -86,8 +87,9 @@ def test_added_spans_equal_measuring_every_window(spark):
         for each in CHARACTER_CLASSES:
             for run in re.finditer(f"[{each.alphabet}]+", text):
                 windows = re.findall(f"(?=(.{{{each.window}}}))", run[0])
-                if any(bits(w) >= each.min_bits for w in windows) and set(range(*run.span())) - covered:
-                    covered.update(range(*run.span()))
+                places = set(range(*run.span()))
+                if any(bits(window) >= each.min_bits for window in windows) and places - covered:
+                    covered |= places
                     spans.append((run.start(), len(spans), each.kind, run[0]))
         return [span[2:] for span in sorted(spans)]
 

@@ -118,7 +118,9 @@ def test_window_features_equal_counting_words_one_by_one():
         own = words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or ""))
         for start in [*range(0, len(own) - 100, 50), max(len(own) - 100, 0)]:
             window = own[start : start + 100]
-            expected.append([math.log1p(sum(map(t, window)) / (1 + len(window) / 100)) for t in tests])
+            expected.append(
+                [math.log1p(sum(map(t, window)) / (1 + len(window) / 100)) for t in tests]
+            )
     windows, _ = toxicity._featurise(pa.array(texts), features)
     np.testing.assert_allclose(np.column_stack([windows.times(one) for one in np.eye(3)]), expected)
 
@@ -131,7 +133,8 @@ def test_the_fit_equals_plain_descent_on_the_stated_loss():
     def loss(point):
         weights, logits = point[:3], x @ point[:3] + point[3]
         price = training.sparsity * (evidence.max() / evidence) ** 2 @ weights
-        return (np.logaddexp(0, logits) - labels * logits).mean() + ((swaps @ weights) ** 2).mean() + price
+        misfit = (np.logaddexp(0, logits) - labels * logits).mean()
+        return misfit + ((swaps @ weights) ** 2).mean() + price
 
     point = np.zeros(4)
     for _ in range(4_000):

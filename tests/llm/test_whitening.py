@@ -15,7 +15,8 @@ UNUSABLE = [None, [], [1.0, None, 2.0], [math.nan] * 3, [0.0, -math.inf, 0.0], [
 def plain_whitening(vectors, n_components):
     """By the singular values of the centred matrix: coordinates, and each component's share."""
     left, spread, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
-    return left[:, :n_components] * len(vectors) ** 0.5, (spread**2 / (spread**2).sum())[:n_components]
+    shares = spread**2 / (spread**2).sum()
+    return left[:, :n_components] * len(vectors) ** 0.5, shares[:n_components]
 
 
 def assert_same_up_to_signs(found, expected):
@@ -54,7 +55,9 @@ def test_directions_without_variance_give_no_component(spark):
 
 
 def run_query(spark, folder, rows):
-    frame(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{folder}/embeddings.parquet")
+    frame(
+        spark, rows, "vec_id long, embedding array<float>"
+    ).write.parquet(f"{folder}/embeddings.parquet")
     return whitened_embeddings(spark, str(folder)).orderBy("vec_id", "component")
 
 
@@ -78,4 +81,5 @@ def test_the_query_equals_whitening_its_integers_in_one_process(spark, tmp_path)
 def test_without_usable_vectors_there_are_no_rows(spark, tmp_path, rows):
     result = run_query(spark, tmp_path, rows)
     assert result.isEmpty()
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"] + ["double"] * 3
+    kinds = [kind for _, kind in result.dtypes]
+    assert kinds == ["bigint", "int", "bigint", "bigint"] + ["double"] * 3

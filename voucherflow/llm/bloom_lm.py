@@ -86,6 +86,7 @@ def score_documents(
 
     A null or empty text is the end token alone. Repeated rows count and are scored each time,
     and ids may be null. Without training texts every token is the one unknown token: scores are 0.
+    An empty table gives no rows. A task needs up to thirty times the size of its longest text.
     """
     n_shards = shards_for(training)
     model = stage(_train(training, smoothing.order, n_shards))

@@ -1,9 +1,9 @@
 """Repairing the structure of conversations with the cheapest edits.
 
 A sound conversation is empty, or an optional system turn and then pairs of a user and an assistant
-turn. A turn's role counts by its first letter. The edits, known by their initials, are Keep, Rerole,
-Delete and Insert. They form a lattice over the positions in the conversation and the last role
-that was let through, which ``lattice.least_path`` searches from both ends.
+turn. A turn's role counts by its first letter. The edits, known by their initials, are Keep,
+Rerole, Delete and Insert. They form a lattice over the positions in the conversation and the last
+role that was let through, which ``lattice.least_path`` searches from both ends.
 
 No task holds more than ``turns_per_part`` turns of one conversation. A longer one is cut into
 parts, each of which is solved for every pair of states that it could begin and end in. The same
@@ -73,7 +73,9 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         cut = stage(_cut_conversations(skew_join(turns, long_ones, ["key"]), turns_per_part))
         parts = parts.unionByName(skew_join(cut, _routes(cut), ["key", "part_no"]))
 
-    plan = _per_row(_plan, "struct<audit string, cost long, kept array<struct<place int, role string>>>")
+    plan = _per_row(
+        _plan, "struct<audit string, cost long, kept array<struct<place int, role string>>>"
+    )
     repaired = """transform(plan.kept, step -> struct(
         get(turns, step.place).turn AS turn,
         coalesce(step.role, get(turns, step.place).role) AS role,
@@ -107,7 +109,9 @@ def audit_conversations(
     content = F.expr(rf"binary(concat(if(opens OR size(turns) = 0, '', '\n'), {lines}))")
     missing = "try_subtract(max(turn), min(turn)) - count(DISTINCT turn) + 1 AS gaps"
     # Side by side in one aggregation, null ids need no special join.
-    facts = parts.selectExpr("conv_id", "cost", "faults", "struct(part_no, audit, roles) AS letters")
+    facts = parts.selectExpr(
+        "conv_id", "cost", "faults", "struct(part_no, audit, roles) AS letters"
+    )
     for more in (
         digests(parts.withColumn("content", content), ["conv_id"]),
         turns.groupBy("conv_id").agg(F.expr(missing)),
@@ -124,7 +128,7 @@ def audit_conversations(
     n_illegal = F.greatest(F.length(roles) - 1, F.lit(0)) - F.regexp_count(roles, F.lit(legal))
     return facts.groupBy("conv_id").agg(
         total("gaps").alias("gaps"),
-        *[total(F.regexp_count("faults", F.lit(mark))).alias(name) for name, mark in FAULTS.items()],
+        *[total(F.regexp_count("faults", F.lit(c))).alias(name) for name, c in FAULTS.items()],
         n_illegal.cast("long").alias("illegal"),
         total("cost").alias("cost"),
         F.array_join(in_order["audit"], "").alias("audit"),
@@ -152,7 +156,9 @@ def _cut_conversations(turns: DataFrame, turns_per_part: int) -> DataFrame:
     numbered = numbered.withColumn("digest", F.sha2("text", 256))
     said = ["key", "role", "digest"]
     firsts = numbered.groupBy(*said).agg(F.min("turn_no").alias("first_no"))
-    turn = F.expr("struct(turn_no, struct(turn, role, text, turn_no > first_no AS is_repeat) AS turn)")
+    turn = F.expr(
+        "struct(turn_no, struct(turn, role, text, turn_no > first_no AS is_repeat) AS turn)"
+    )
     return _with_letters(
         skew_join(numbered, firsts, said)
         .groupBy("key", part_of("turn_no", turns_per_part).alias("part_no"), "n_parts")

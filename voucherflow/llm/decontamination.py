@@ -48,7 +48,9 @@ _FILTER_BITS = (40, 46, 52)
 POSITIONS_PER_EXCERPT = 64
 
 _HITS = pa.list_(pa.struct({"place": pa.int64(), "n_near": pa.int64()}))
-_EXCERPT = pa.schema({"width": pa.int32(), "first": pa.int64(), "excerpt": pa.string(), "hits": _HITS})
+_EXCERPT = pa.schema(
+    {"width": pa.int32(), "first": pa.int64(), "excerpt": pa.string(), "hits": _HITS}
+)
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,9 @@ def find_contamination(
 ) -> DataFrame:
     """For each row of ``docs`` (doc_id, text), what it holds of ``items`` (item_id, text).
 
-    Returns doc_id, n_words, ``spans`` and ``item_ids``. The spans are the longest runs of words that
-    lie in a match, as (start, end) counted from 0 with the end excluded. Both lists are ascending,
-    and empty for a clean document.
+    Returns doc_id, n_words, ``spans`` and ``item_ids``. The spans are the longest runs of words
+    that lie in a match, as (start, end) counted from 0 with the end excluded. Both lists are
+    ascending, and empty for a clean document.
 
     A null or empty text has no words and matches nothing. Repeated documents each get a row, and
     null ids are kept. Repeated items count once, and one with a null id marks words but is not
@@ -93,8 +95,8 @@ def find_contamination(
     """
     scanned, matches, probes = _match(docs, items, matching)
     found = skew_join(matches.select("document", "probe").distinct(), probes, ["probe"])
-    item_ids = found.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = _spans(matches).join(item_ids, "document")
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    findings = _spans(matches).join(found.groupBy("document").agg(item_ids), "document")
     return skew_join(scanned.where("excerpt IS NULL"), findings, ["document"], "left").select(
         "document.doc_id",
         "n_words",
@@ -154,7 +156,8 @@ def _shingle_sets(probes: DataFrame, matching: Matching) -> DataFrame:
         probes.select("probe")
         .distinct()
         .selectExpr("probe", "split(probe, ' ') AS words")
-        .selectExpr("*", "size(words) AS length", f"least(size(words), {matching.shingle}) AS width")
+        .withColumn("length", F.size("words"))
+        .withColumn("width", F.least("length", F.lit(matching.shingle)))
         .selectExpr("probe", "length", "width", f"array_distinct({_shingles('words')}) AS members")
         .withColumn("needed", F.expr(f"(size(members) * {matching.min_percent}L + 99) div 100"))
     )
@@ -224,7 +227,9 @@ def _excerpts(words: Words, bits: np.ndarray, width: int, reach: int) -> tuple[n
     owners = owners[cuts[:-1]]
     firsts = np.maximum(places[cuts[:-1]] - reach, 0)
     lasts = np.minimum(places[cuts[1:] - 1] + width + reach, n_words[owners]) - 1
-    spans = zip(words.starts[words.bounds[owners] + firsts], words.ends[words.bounds[owners] + lasts])
+    spans = zip(
+        words.starts[words.bounds[owners] + firsts], words.ends[words.bounds[owners] + lasts]
+    )
     return owners, {
         "width": np.full(len(owners), width, np.int32),
         "first": firsts,
@@ -254,7 +259,9 @@ def _postings(scanned: DataFrame, reach: int) -> DataFrame:
 
 def _prefixes(sets: DataFrame, postings: DataFrame) -> DataFrame:
     """The rarest shingles of each probe with their rank from 0, as far as the corpus has them."""
-    members = sets.selectExpr("probe", "size(members) - needed AS slack", "explode(members) shingle")
+    members = sets.selectExpr(
+        "probe", "size(members) - needed AS slack", "explode(members) shingle"
+    )
     by_rarity = Window.partitionBy("probe").orderBy(F.asc_nulls_first("count"), "shingle")
     return (
         skew_join(members, postings.groupBy("shingle").count(), ["shingle"], "left")
@@ -266,8 +273,9 @@ def _prefixes(sets: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """Of all probe-sized stretches that hold a candidate's shingle, those that contain the probe."""
-    starts = "sequence(greatest(place + width - length, 0), least(place, greatest(n_words - length, 0)))"
+    """Of the probe-sized stretches around a candidate's shingle, those that contain the probe."""
+    first, last = "greatest(place + width - length, 0)", "greatest(n_words - length, 0)"
+    starts = f"sequence({first}, least(place, {last}))"
     contained = (
         candidates.selectExpr("*", f"explode({starts}) AS start")
         .withColumn("stretch", F.expr("slice(around, int(start - origin + 1), length)"))
@@ -275,7 +283,8 @@ def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
     )
     if matching.verbatim:
         contained = contained.where("array_join(stretch, ' ') = probe")
-    return contained.selectExpr("document", "probe", "start", "start + size(stretch) AS end").distinct()
+    matches = contained.selectExpr("document", "probe", "start", "start + size(stretch) AS end")
+    return matches.distinct()
 
 
 def _spans(matches: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def nearest_codes(items: DataFrame, queries: DataFrame, n_bits: int, k: int = 10
 
     Returns (query_id, rank, neighbor_id, distance), ranked by Hamming distance and then by id. A
     query that is also an item finds itself, and with fewer than ``k`` items it finds them all.
-    Rows without an id or a whole code take no part, and repeated rows count once.
+    Rows without an id or a whole code take no part, and repeated rows count once. Without items or
+    without queries there are no rows.
 
     Equal codes are searched for once, and indexed with their ``k`` lowest ids, since no other can
     win a tie. Neither table is collected, and only candidates that beat a query's current

@@ -86,12 +86,13 @@ def least_path(layers: Sequence[Layer], entry: str, exit: str) -> list[Step] | N
     # What is left to pay from each node of a cheapest path. The reverse search knows it for its
     # own nodes. For the others it follows from the crossings, going back.
     left, cost_to = dict(reverse.settled), forward.settled
-    pending = [
+    on_a_path = {
         node
         for node, cost in cost_to.items()
-        if any(cost + step.cost + left.get(beyond, math.inf) == best for step, beyond in leaving(node))
-    ]
-    on_a_path = set(pending)
+        for step, beyond in leaving(node)
+        if left.get(beyond) == best - cost - step.cost
+    }
+    pending = list(on_a_path)
     while pending:
         node = pending.pop()
         left[node] = best - cost_to[node]
@@ -102,6 +103,7 @@ def least_path(layers: Sequence[Layer], entry: str, exit: str) -> list[Step] | N
 
     path, node = [], start
     while node != goal:
-        step, node = min(way for way in leaving(node) if left.get(way[1]) == left[node] - way[0].cost)
+        ways = [(step, to) for step, to in leaving(node) if left.get(to) == left[node] - step.cost]
+        step, node = min(ways)
         path.append(step)
     return path

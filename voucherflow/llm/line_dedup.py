@@ -42,7 +42,8 @@ def remove_similar_lines(
 
     Lines without words stay, and so does every row, even if nothing is left of its text. A null
     text stays null and a null id comes first. Rows that are equal in ``doc_id`` and ``text`` are
-    one document and get the same result.
+    one document and get the same result. An empty table gives no rows, and a column named
+    ``removed_lines`` is replaced. A task needs up to thirty times the size of its longest text.
     """
     removals = _removals(docs, Jaccard.at_least(threshold), max_screened_lines, block_load)
     rows = skew_join(docs.select(whole_row(), document_key()), removals, ["document"], "left")

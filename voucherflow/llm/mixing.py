@@ -27,7 +27,8 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, source), each as often as ``plan_mix`` takes it.
 
-    Sizes are numbers of words. Copies of a row are equal in every column.
+    Sizes are numbers of words. Copies of a row are equal in every column. A text of any length
+    takes a few copies of itself in memory.
     """
     size = word_count("text").alias("size")
     sized = docs.select(whole_row(), document_key().alias("doc_id"), "source", size)
@@ -47,7 +48,8 @@ def plan_mix(
     its target by no more than its largest document. The same seed gives the same mix.
 
     Rows with a null or zero size are never taken. A null source is one of its own. Repeated rows
-    and rows with null ids are documents like any other; ties in size go by id.
+    and rows with null ids are documents like any other; ties in size go by id. An empty table gives
+    no rows, and columns named like the three results are replaced.
     """
     row_id = F.monotonically_increasing_id().alias("row_id")
     size = F.zeroifnull("size").cast("long").alias("size")

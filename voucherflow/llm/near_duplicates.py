@@ -37,6 +37,7 @@ def near_duplicate_groups(
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that
     links lead to, its own included) and ``n_links`` (how many other rows it is similar to).
     Repeated rows are linked like any copies, and null ids take part but never name a component.
+    An empty table gives no rows. A task needs up to thirty times the size of its longest text.
     """
     groups = _groups(docs, width, Jaccard.at_least(threshold), True, block_load)
     return groups.select("document.doc_id", "n_shingles", "component_id", "n_links")

@@ -58,7 +58,7 @@ def tokenize_pieces(
     are then remembered, which gives the same ids several times faster.
 
     A null or empty text is the end id alone. Repeated rows and null ids give pieces like others,
-    and an empty table gives none. A task needs up to a hundred times the size of its longest text.
+    and an empty table gives none. A task needs some tens of times the size of its longest text.
     """
     piece_ids = _piece_ids(docs.sparkSession, tokenizer_file, capacity, end_id, ignores_spacing)
     return _piece_rows(docs.select("doc_id", piece_ids), capacity)
@@ -140,10 +140,10 @@ def place_pieces(
     """Add ``sequence_id`` and ``offset`` to rows (doc_id, piece, length), or replace such columns.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take the planned
-    slots in an order that is shuffled by id, so reruns agree. Pieces that differ in ``apart_by``, an
-    integer with few values, are planned apart and share no sequence. Repeated rows each get a slot,
-    an empty table gives no rows, and a length that is null or not between 1 and ``capacity`` raises
-    ValueError.
+    slots in an order that is shuffled by id, so reruns agree. Pieces that differ in ``apart_by``,
+    an integer with few values, are planned apart and share no sequence. Repeated rows each get a
+    slot, an empty table gives no rows, and a length that is null or not between 1 and ``capacity``
+    raises ValueError.
     """
     row_id = F.monotonically_increasing_id().alias("row_id")
     turn = F.xxhash64("doc_id", "piece").alias("turn")

@@ -82,6 +82,7 @@ def apply_quality_rules(
     A null or empty text fails the base check. A null stratum is one of its own. A stratum with too
     few labels to certify anything gets the base check alone. Null ids and labels are not
     calibrated on, repeated rows count once there, and of an id's labels the highest.
+    An empty table gives no rows. A task needs up to thirty times the size of its longest text.
     """
     signals = text_function(_signals, ", ".join(f"{name} long" for name in SIGNALS))
     measured = docs.select(

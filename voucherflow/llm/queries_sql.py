@@ -89,7 +89,8 @@ BENCHMARK_OVERLAP = f"""
 WITH
 windows AS (
     SELECT DISTINCT item_id, least(len(w), 10) AS n,
-           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS run
+           unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))])
+               AS run
     FROM (SELECT item_id, {_PLAIN_WORDS} AS w FROM benchmark) WHERE len(w) > 0),
 words AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
 runs AS (
@@ -97,11 +98,13 @@ runs AS (
            unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS run
     FROM words, (SELECT DISTINCT n FROM windows)),
 hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) ids
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+           list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word
           FROM runs JOIN windows USING (run))
     GROUP BY doc_id)
-SELECT doc_id, len(w) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+SELECT doc_id, len(w) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
+       coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
        hits.n_hit IS NOT NULL AS contaminated
 FROM words LEFT JOIN hits USING (doc_id)"""

@@ -89,8 +89,8 @@ def scan_secrets(
     reported or inside a match of the ``allow_list``.
 
     Each row is scanned on its own, without a shuffle. A null or empty text has no secrets, an empty
-    table gives no rows, and a column named ``secrets`` is replaced. A task needs about ten times the
-    size of its longest text.
+    table gives no rows, and a column named ``secrets`` is replaced. A task needs about ten times
+    the size of its longest text.
     """
     if not classes:
         raise ValueError("at least one character class is needed")

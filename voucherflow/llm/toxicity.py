@@ -83,7 +83,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text's worst window is toxic. Null and empty texts get the lowest."""
+        """The probability that a text's worst window is toxic; the lowest for null and empty."""
 
         def predict(texts: pa.Array) -> pa.Array:
             windows, bounds = _featurise(texts, self.features)
@@ -129,8 +129,9 @@ def train_toxicity(
         weights = evidence
         for _ in range(max(training.n_fits, 1)):
             vector = text_function(partial(_worst_windows, features, weights), _FEATURES)
-            examples = sample.select("label", vector("text").alias("x"), F.xxhash64("text").alias("id"))
-            examples = examples.toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+            examples = sample.select(F.xxhash64("text"), "label", vector("text"))
+            examples = examples.toDF("id", "label", "x").toArrow()
+            examples = examples.sort_by([("id", "ascending"), ("label", "ascending")])
             swaps = pairs.select(vector("sentence"), vector("swapped")).toArrow()
             weights, bias = _fit(
                 _Matrix.from_arrow(examples["x"]),
@@ -281,7 +282,7 @@ def _fit(
     """Minimise the loss by accelerated proximal gradient descent. The bias is the last parameter.
 
     ``swaps`` holds how each counterfactual changes the features. Weights are never negative, so
-    no harmless word cancels an abusive one. Features with little evidence pay more for their weight.
+    no harmless word cancels an abusive one. Features with little evidence pay more for weight.
     """
     n = len(evidence)
 

@@ -67,9 +67,9 @@ def fit_whitening(
 
     A vector is usable unless it is null or empty, has a null or non-finite entry, or has another
     length than most usable ones (of equally common lengths, the greatest). Repeated rows all count.
-    Directions without variance cannot be whitened and give no component, so an empty table, a single
-    row and all-equal rows give none. Equal eigenvalues get any orthonormal axes. The square of the
-    dimension must fit in one task's memory.
+    Directions without variance cannot be whitened and give no component, so an empty table, a
+    single row and all-equal rows give none. Equal eigenvalues get any orthonormal axes. The square
+    of the dimension must fit in one task's memory.
     """
     vectors = _finite(rows, column).select("vector")
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -122,7 +122,7 @@ def whiten(
 
 
 def identity_error(rows: DataFrame, n_components: int, column: str = "whitened") -> float:
-    """The largest absolute entry of the vectors' covariance matrix less the identity; 0 for none."""
+    """The largest absolute entry of the vectors' covariance less the identity; 0 for no rows."""
     errors = [
         F.abs(F.covar_pop(F.col(column)[i], F.col(column)[j]) - int(i == j))
         for i in range(n_components)
