@@ -1,4 +1,8 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +10,44 @@ from tests.awkward_tables import awkward_rows
 from tests.builders import write_tables
 from voucherflow.session import build_session
 
+# A test that needs no other fixtures than these works in its own folder and changes nothing shared.
+_SELF_CONTAINED = {"spark", "source", "output", "tmp_path", "tmp_path_factory", "request"}
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected self-contained tests side by side when the first is due, and report each.
+
+    On a few rows a job spends its time planning on one core, so one by one they take far longer.
+    """
+    if not _is_self_contained(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        shared = pyfuncitem.funcargs
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            for test in filter(_is_self_contained, pyfuncitem.session.items):
+                folder = shared["tmp_path_factory"].mktemp(test.originalname[:30])
+                known = shared | _folder_fixtures(folder) | _parameters(test)
+                wanted = {name: known[name] for name in inspect.signature(test.function).parameters}
+                test.stash[_OUTCOME] = pool.submit(test.function, **wanted)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _is_self_contained(test: pytest.Function) -> bool:
+    fixtures = set(test.fixturenames) - _parameters(test).keys()
+    return {"spark", "source"} <= fixtures <= _SELF_CONTAINED
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _folder_fixtures(folder: Path) -> dict:
+    source = partial(write_tables, folder / "source")
+    return {"tmp_path": folder, "source": source, "output": str(folder / "warehouse")}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -57,12 +99,12 @@ def awkward_tables(tmp_path_factory):
 @pytest.fixture
 def source(tmp_path):
     """Write rows to the test's source folder, as one more file per table, and return the folder."""
-    return lambda **rows: write_tables(tmp_path / "source", **rows)
+    return _folder_fixtures(tmp_path)["source"]
 
 
 @pytest.fixture
 def output(tmp_path):
-    return str(tmp_path / "warehouse")
+    return _folder_fixtures(tmp_path)["output"]
 
 
 @pytest.fixture

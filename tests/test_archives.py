@@ -64,10 +64,13 @@ def test_archives_hold_their_own_files_and_one_can_be_rebuilt(spark, source, out
 
     before, october = volumes(spark, output), f"{DIRECT_RUC}/{DIRECT_RUC}-2024-10-0001.zip"
     source(artifacts=[stored(ledger[3]["ruta_xml"], b"found")])
-    rebuilt = export_monthly_archives(spark, folder, output, later(1), DIRECT_RUC, date(2024, 10, 9))
+    rebuilt = export_monthly_archives(
+        spark, folder, output, later(1), DIRECT_RUC, date(2024, 10, 9)
+    )
     assert rows_of(rebuilt, "id", "xml_status") == [(id, "packed") for id in (1, 2, 4)]
     after = volumes(spark, output)
-    assert after.keys() == before.keys() and [at for at in after if after[at] != before[at]] == [october]
+    assert after.keys() == before.keys()
+    assert [at for at in after if after[at] != before[at]] == [october]
 
     assert deliver_monthly_archives(spark, output, str(tmp_path / "out")).count() == 3
     held = entries((tmp_path / "out" / october).read_bytes())
@@ -87,7 +90,8 @@ def test_a_large_month_and_a_long_summary_are_cut_into_volumes(spark, source, ou
     build_daily_summaries(spark, folder, output, later(0, lines_per_part=1))
     [(path, summary)] = whole_files(open_tables(spark, output)["artifact_parts"]).items()
     packed = export_monthly_archives(spark, folder, output)
-    assert set(rows_of(packed.where("tipo = 3"), "xml_sha256")) == {(hashlib.sha256(summary).hexdigest(),)}
+    digest = hashlib.sha256(summary).hexdigest()
+    assert rows_of(packed.where("tipo = 3"), "xml_sha256") == [(digest,)] * 24
 
     held = [entries(volume) for volume in volumes(spark, output).values()]
     assert len(held) > 5 and max(sum(map(len, each.values())) for each in held) < 40_000

@@ -19,7 +19,9 @@ def test_each_write_meets_what_the_applied_ones_left(spark, source, output, many
         write(8, 9, estado_id=3),
     ]
     ledger = [voucher(1), voucher(2, estado_id=None), voucher(3)]
-    judged = guard_ledger_writes(spark, source(vouchers=ledger, voucher_updates=feed[::-1] * 2), output)
+    judged = guard_ledger_writes(
+        spark, source(vouchers=ledger, voucher_updates=feed[::-1] * 2), output
+    )
     both = ["estado_id", "mensaje_error"]
     assert rows_of(judged, *judged.columns) == [
         (1, 1, "applied", both, 1, 1, ""),
@@ -45,16 +47,21 @@ def test_later_feeds_are_judged_once_and_write_only_their_partitions(spark, sour
         return [outcome for _, outcome in rows_of(judged, "seq", "outcome")]
 
     source(vouchers=map(voucher, range(200)))
-    assert outcomes(0, write(1, 1, estado_id=6), write(2, 2, estado_id=3)) == ["forbidden", "applied"]
+    assert outcomes(
+        0, write(1, 1, estado_id=6), write(2, 2, estado_id=3)
+    ) == ["forbidden", "applied"]
     before = set(open_tables(spark, output).layouts["vouchers"].folders)
     later_feed = write(2, 2, estado_id=3), write(3, 1, estado_id=3), write(4, 2, estado_id=5)
     assert outcomes(1, *later_feed)[1:] == ["applied", "held", "applied"]
     assert len(before - set(open_tables(spark, output).layouts["vouchers"].folders)) == 1
     assert outcomes(2, write(5, 1, estado_id=3), release=[1])[2:] == ["held", "applied", "applied"]
     assert open_tables(spark, output)["stopped_vouchers"].isEmpty()
+    assert guard_ledger_writes(spark, source(), output, later(3)).count() == 5
 
 
-def test_a_ledger_that_differs_from_the_journal_is_not_published(spark, source, output, monkeypatch):
+def test_a_ledger_that_differs_from_the_journal_is_not_published(
+    spark, source, output, monkeypatch
+):
     def miswritten(judged, revise=guard.revised_vouchers):
         return revise(judged).withColumn("n_ticket", F.lit("stray"))
 

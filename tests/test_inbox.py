@@ -36,7 +36,7 @@ def test_new_grown_and_late_files_give_their_unread_rows(spark, source, output):
     first_file = next(first_file.iterdir())
 
     def take(publish: bool = True) -> list[int]:
-        rows, marks = unread(warehouse.latest(), "responses", "response_id")
+        rows, marks = unread(warehouse.latest(), "responses", "response_id", "test")
         if marks and publish:
             warehouse.run(f"run-{warehouse.latest().version}", lambda tables: marks)
         return [id for (id,) in rows_of(rows, "response_id")]

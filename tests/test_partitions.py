@@ -55,7 +55,9 @@ def test_changing_one_voucher_writes_one_partition_of_one_file(spark, source, ou
     assert publish(warehouse, "vouchers", upsert=[]) == (set(), set())
 
 
-def test_new_vouchers_leave_older_ranges_of_ids_alone(spark, source, output, monkeypatch, configure):
+def test_new_vouchers_leave_older_ranges_of_ids_alone(
+    spark, source, output, monkeypatch, configure
+):
     monkeypatch.setattr(partitions, "IDS_PER_PARTITION", 10)
     configure({partitions.SHARDS_OPTION: "2"})
     extremes = [voucher(id) for id in (-(2**63), -1, 2**63 - 1)]
@@ -102,7 +104,9 @@ def test_a_full_folder_is_rewritten_only_for_its_own_rows(
 
 def test_any_sequence_of_changes_gives_what_a_dictionary_would(spark, source, output):
     rng, given, held = random.Random(3), {"0": b"given", "1": b"given"}, {}
-    warehouse = Warehouse(spark, source(artifacts=[stored(*each) for each in given.items()]), output)
+    warehouse = Warehouse(
+        spark, source(artifacts=[stored(*each) for each in given.items()]), output
+    )
     expected = [dict(given)]
     for turn in range(4):
         gone, new = ({str(rng.randrange(12)): bytes([turn]) for _ in range(5)} for _ in range(2))
@@ -159,7 +163,9 @@ def test_a_bucketed_ledger_joins_without_being_moved(spark, source, output, conf
         return re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
 
     totals = with_amount_totals(tables["vouchers"], tables["amounts"])
-    lines = summaries.summary_lines(summaries.pending_receipts(ledger_of(tables)), tables["amounts"])
+    lines = summaries.summary_lines(
+        summaries.pending_receipts(ledger_of(tables)), tables["amounts"]
+    )
     assert (exchanges(totals), exchanges(lines), lines.count()) == ([], [], 100)
 
     def merged(ledger):
@@ -184,6 +190,8 @@ def test_amounts_that_reach_the_source_later_join_their_buckets(spark, source, o
     assert [tables.layouts[name].n_shards for name in ("vouchers", "amounts")] == [3, 3]
 
 
-@pytest.mark.parametrize(("gigabytes", "n_shards"), [(0, 16), (1, 16), (3, 32), (100, 1024), (1e5, 4096)])
+@pytest.mark.parametrize(
+    ("gigabytes", "n_shards"), [(0, 16), (1, 16), (3, 32), (100, 1024), (1e5, 4096)]
+)
 def test_shards_grow_with_the_data(spark, gigabytes, n_shards):
     assert partitions.shards_for(spark, int(gigabytes * 2**30)) == n_shards

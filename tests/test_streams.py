@@ -107,6 +107,7 @@ def test_files_can_be_taken_one_per_batch(spark, source, output):
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, source, output):
+    spark = spark.newSession()
     monitors.stream_reply_health(spark, source(responses=[reply(1)]), output)
     assert list(Path(output, "checkpoints").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -20,7 +20,9 @@ FAULTS = {
 
 @pytest.fixture(scope="module")
 def given(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("checked"), vouchers=map(voucher, range(N_VOUCHERS)))
+    return write_tables(
+        tmp_path_factory.mktemp("checked"), vouchers=map(voucher, range(N_VOUCHERS))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -57,4 +59,5 @@ def test_the_check_takes_no_scan_of_its_own(spark, given):
     with labelled(spark, "checked write"):
         Warehouse(spark, given).run("run", job(spark, "upsert", [1]))
     tasks = task_metrics(spark)["checked write"]
-    assert N_VOUCHERS < sum(task["Input Metrics"]["Records Read"] for task in tasks) < N_VOUCHERS + 9
+    n_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    assert N_VOUCHERS < n_read < N_VOUCHERS + 9

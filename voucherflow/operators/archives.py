@@ -38,7 +38,9 @@ _VOUCHER_FIELDS = {
     "total": "decimal(18,2)",
     "estado_id": "int",
 }
-_FILE_FIELDS = [name.format(k) for k in FILE_KINDS for name in ("ruta_{}", "{}_status", "{}_sha256")]
+_FILE_FIELDS = [
+    name.format(k) for k in FILE_KINDS for name in ("ruta_{}", "{}_status", "{}_sha256")
+]
 _LINE_FIELDS = _VOUCHER_FIELDS | dict.fromkeys(_FILE_FIELDS, "string")
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -81,7 +83,9 @@ def listed_files(register: DataFrame, *facts: str) -> DataFrame:
 def pack_volumes(register: DataFrame, files: DataFrame) -> DataFrame:
     """(ruc, issue_month, path, content) of the ZIP files that hold a register and its files."""
     line = F.concat(F.to_json(F.struct(*_LINE_FIELDS), _JSON), F.lit("\n")).cast("binary")
-    lines = register.select(*ARCHIVE_KEY, F.lit(REGISTER).alias("name"), "id", line.alias("content"))
+    lines = register.select(
+        *ARCHIVE_KEY, F.lit(REGISTER).alias("name"), "id", line.alias("content")
+    )
     packed = listed_files(register, "n_bytes").where(F.col("status") == PACKED)
     packed = packed.select(*ARCHIVE_KEY, "path", "n_bytes").distinct()
     sizes = lines.selectExpr(*ARCHIVE_KEY, "name AS path", "octet_length(content) AS n_bytes")

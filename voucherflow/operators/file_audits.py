@@ -13,7 +13,7 @@ from voucherflow.operators.summaries import as_documents
 
 # Unlike a printed number, this is null if either part is, so that it matches nothing.
 _LEDGER_NUMBER = "concat(serie, '-', correlativo)"
-_HAS_OWN_FILE = f"NOT contains(ruta_xml, '/{paths.VOID_FOLDER}/') AND NOT contains(ruta_xml, '-RC-')"
+_HAS_OWN_FILE = f"NOT (contains(ruta_xml, '/{paths.VOID_FOLDER}/') OR contains(ruta_xml, '-RC-'))"
 
 
 def unmatched_paths(vouchers: DataFrame, store: DataFrame) -> DataFrame:

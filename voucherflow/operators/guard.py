@@ -54,7 +54,7 @@ def judge_writes(vouchers: DataFrame, writes: DataFrame, stopped: DataFrame | No
 
 
 def _in_turn(writes: DataFrame) -> DataFrame:
-    """Try every write as if all before it applied, then hold those after the first forbidden one."""
+    """Try each write as if all earlier ones applied, then hold those after a forbidden one."""
     earlier = {name: f"earlier_{name}" for name in STATE_COLUMNS}
     tried = (
         with_previous(writes, ["id"], ["seq"], earlier)
@@ -63,10 +63,8 @@ def _in_turn(writes: DataFrame) -> DataFrame:
     )
     first_forbidden = F.min_by(F.struct("seq", "old"), "seq").alias("stop")
     stops = tried.where(_IS_FORBIDDEN).groupBy("id").agg(first_forbidden)
-    outcome = first_match(
-        {HELD: "was_stopped OR seq > stop.seq", FORBIDDEN: "seq = stop.seq", UNCHANGED: "old = new"},
-        otherwise=APPLIED,
-    )
+    refusals = {HELD: "was_stopped OR seq > stop.seq", FORBIDDEN: "seq = stop.seq"}
+    outcome = first_match(refusals | {UNCHANGED: "old = new"}, otherwise=APPLIED)
     met = F.when(F.col("was_stopped"), _state("voucher.{0}")).otherwise(
         F.expr("if(seq > stop.seq, stop.old, old)")
     )

@@ -10,6 +10,7 @@ from voucherflow.operators import guard
 from voucherflow.operators.joins import lacking_key, skew_join
 from voucherflow.plans.outputs import stamped
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.increments import unread
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
 from voucherflow.sources.tally import check_none
@@ -20,7 +21,7 @@ _VERDICT = ("seq", "id", "outcome", "changed_columns", "state_before")
 
 def guard_writes(tables: Tables, settings: Settings, release: Collection[int] = ()) -> Changes:
     """Judge the writes that no earlier run has, and apply those that pass."""
-    feed = tables["voucher_updates"]
+    feed, marks = unread(tables, "voucher_updates", "seq", "guard")
     if "judged_writes" in tables:
         feed = stage(lacking_key(feed, tables.near("judged_writes", feed), ["seq"]))
     stopped, released = tables.near("stopped_vouchers", feed), {}
@@ -40,7 +41,7 @@ def guard_writes(tables: Tables, settings: Settings, release: Collection[int] =
     quarantined = refused.selectExpr(*tables["voucher_updates"].columns, "outcome AS reason")
     verdicts = judged.withColumn("state_before", F.col("old.estado_id"))
     stops = judged.where(F.col("outcome") == guard.FORBIDDEN).select("id", "seq")
-    return Changes(
+    return (marks or Changes()) + Changes(
         append={
             "judged_writes": verdicts.select(*_VERDICT),
             "write_journal": stamped(guard.journal_of(judged), settings),

@@ -23,7 +23,7 @@ INBOX = "call_replies"
 
 def take_in_replies(tables: Tables) -> Changes:
     """Read what the log has gained, keep each call's latest reply and set unreadable ones aside."""
-    responses, marks = unread(tables, "responses", "response_id")
+    responses, marks = unread(tables, "responses", "response_id", "inbox")
     if marks is None:
         return Changes()
     parsed = stage(replies.parse_replies(responses))
@@ -45,7 +45,7 @@ def replies_to(tables: Tables, calls: DataFrame, taken: Sequence[Queue]) -> Data
     """
     if INBOX not in tables:
         return stage(replies.sift_replies(replies.for_queues(tables["responses"], taken), calls))
-    responses = unread(tables, "responses", "response_id").rows
+    responses = unread(tables, "responses", "response_id", "inbox").rows
     sifted = replies.sift_replies(replies.for_queues(responses, taken), calls)
     return stage(sifted.unionByName(tables.look_up(INBOX, calls), allowMissingColumns=True))
 

@@ -28,7 +28,7 @@ def with_arrivals(tables: Tables, folder: str) -> Tables:
             continue
         stamps[name] = Location(tables.spark, f"{tables.source}/{name}.parquet").stamp()
         if name in tables.layouts and stamps[name] != tables.source_stamps.get(name):
-            rows, marks = unread(tables, name, TABLE_KEYS[name][0])
+            rows, marks = unread(tables, name, TABLE_KEYS[name][0], "ledger")
             if marks:
                 changes += marks + Changes(append={name: new_among(rows, tables)})
     return replace(write_changes(tables, changes, folder), source_stamps=stamps)

@@ -14,16 +14,15 @@ _publishing = threading.Lock()
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves no _SUCCESS file, since nothing is read before its write has returned."""
-    writer = rows.write.format("parquet").option(_SUCCESS_FILE_OPTION, False)
+    writer = rows.write.format("parquet")
     if {"content", "content_b64"} & set(rows.columns):
         writer = writer.option("parquet.block.size", DOCUMENT_ROW_GROUP_BYTES)
     return writer
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write rows to a folder that doesn't exist yet."""
-    parquet_writer(rows).save(folder)
+    """Write rows to a folder that doesn't exist yet. Nobody waits for a _SUCCESS file there."""
+    parquet_writer(rows).option(_SUCCESS_FILE_OPTION, False).save(folder)
 
 
 class Location:

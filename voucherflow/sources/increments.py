@@ -27,14 +27,15 @@ class Increment(NamedTuple):
     marks: Changes | None
 
 
-def unread(tables: Tables, name: str, id_column: str) -> Increment:
-    """The rows of a source table that no published run has read, and perhaps some that one has.
+def unread(tables: Tables, name: str, id_column: str, reader: str) -> Increment:
+    """The rows of a source table that a reader has not had yet, and perhaps some that it has.
 
     Files that are as they were are not opened. Of the others, only rows above the high-water mark
     are read, which is the highest id so far. A file that has more rows below the mark than it had
     holds late ones, and is read whole.
     """
-    spark, layout, marks_table = tables.spark, tables.source_layout(name), f"read_{name}_files"
+    spark, layout = tables.spark, tables.source_layout(name)
+    marks_table = f"{name}_read_by_{reader}"
     marks = tables.get(marks_table)
     if marks is None:
         marks = read_folders(spark, from_arrow_schema(_MARK), [])

@@ -100,11 +100,13 @@ def in_files(rows: DataFrame, files: Collection[str]) -> DataFrame:
     return rows.where(f"{FILE} IN ({', '.join(map(_quoted, files))})" if files else "false")
 
 
-def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+def read_folders(
+    spark: SparkSession, schema: StructType, folders: Sequence[str], **options: bool
+) -> DataFrame:
     if not folders:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(0).select(*nulls).limit(0)
-    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).parquet(*folders, **options).select(*schema.names)
 
 
 def read_table(

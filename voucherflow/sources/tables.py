@@ -109,7 +109,9 @@ class Tables:
 
     def written(self, name: str) -> DataFrame:
         """Only the rows that this version's run wrote to a table."""
-        return partitions.read_folders(self.spark, self.layouts[name].columns, self.outputs[name])
+        # A run's first write to a new table is partitioned, and its later ones are not.
+        columns, folders = self.layouts[name].columns, self.outputs[name]
+        return partitions.read_folders(self.spark, columns, folders, recursiveFileLookup=True)
 
     def held(self, name: str) -> DataFrame:
         """What the warehouse holds of a table. Of a shared one, that is only what jobs put in."""

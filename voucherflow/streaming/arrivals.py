@@ -24,8 +24,9 @@ _PENDING_RECEIPT = f"tipo = {codes.RECEIPT} AND estado_id = {codes.PENDING}"
 
 
 def _requests_to(endpoints: tuple[str, ...], warehouse: Warehouse, settings: Settings) -> DataFrame:
-    requests = read_stream(warehouse, "requests", settings).where(F.col("endpoint").isin(*endpoints))
-    return fresh_arrivals(requests, ["request_id"], settings)
+    requests = read_stream(warehouse, "requests", settings)
+    wanted = requests.where(F.col("endpoint").isin(*endpoints))
+    return fresh_arrivals(wanted, ["request_id"], settings)
 
 
 def stream_issue_intake(

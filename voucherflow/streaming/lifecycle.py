@@ -86,7 +86,9 @@ def _follow(flow: _Flow, tables: Tables, batch: DataFrame, settings: Settings) -
     claims, withdrawn = _places(followed), Changes()
     if earlier is not None:
         # A voucher that has moved on to its void keeps the acknowledgement of its own document.
-        redecided = stage(earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi"))
+        redecided = stage(
+            earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi")
+        )
         all_claims = _places(overlay(tables[followed_table], followed, ["id"]))
         claims = having_key(all_claims, claims.union(_places(redecided)), ["cdr_path"])
         withdrawn = _withdraw_files(tables, redecided)
