@@ -7,6 +7,7 @@ bit (Sandes et al., 2020). A document's sketches are stored together in one row.
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -115,7 +116,11 @@ class LineSketches:
                 yield posted | {"shard": shard_of(keys, n_shards)}
 
         def screen(_: int, posted: Records) -> dict:
-            is_crowded = crowded.value.look_up(_key(posted["token"]))[0]
+            # A vast corpus has more crowded words than are broadcast. The others' lines have all
+            # come to one shard, where they can be counted.
+            words = pd.factorize(posted["token"])[0]
+            is_crowded = np.bincount(words)[words] > max_screened
+            is_crowded |= crowded.value.look_up(_key(posted["token"]))[0]
             ids, hosts = _screen({name: posted[name][~is_crowded] for name in posted}, jaccard)
             return {
                 "set_id": np.concatenate([ids, posted["set_id"][is_crowded]]),
