@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from voucherflow.llm.arrays import (
     bounds_of,
-    from_lists,
-    portions,
+    from_binaries,
+    run_starts,
     segment_sums,
+    to_binaries,
     to_lists,
     to_struct,
 )
 from voucherflow.llm.bloom import BloomFilter, entries, shard_bits
-from voucherflow.llm.bundles import shard_column
+from voucherflow.llm.bundles import n_shards_for, shard_of
 from voucherflow.llm.counts import broadcast_frequent, reduce_counts, shards_for
 from voucherflow.llm.runtime import operator, text_function
 from voucherflow.llm.words import NGrams
@@ -34,6 +35,8 @@ from voucherflow.sources.scratch import stage
 BASE_PSEUDO_COUNT = 0.1
 # About this many n-grams at most are probed together in a filter that is not broadcast.
 PROBES_PER_TASK = 2_000_000
+# They are probed in a section of neighbouring shards, which together have about this size.
+SECTION_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -96,18 +99,17 @@ def score_documents(
     n_tokens, n_distinct = vocabulary.select(F.sum("count"), F.count("*")).first()
     totals = _Totals(training.count(), n_tokens or 0, n_distinct)
 
-    if (model.select(F.sum("n_bytes")).first()[0] or 0) <= max_broadcast_bytes:
+    if _size(model) <= max_broadcast_bytes:
         bloom = docs.sparkSession.sparkContext.broadcast(BloomFilter.gather(model, n_shards))
 
         def probe(keys: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
             levels = [_levels(bloom.value, of_order) for of_order in keys]
             return _log_probabilities(levels, bounds, totals, smoothing)
 
-        texts = _read(docs, vocabulary, smoothing.order, probe, "double")
-        scored = texts.withColumnRenamed("reading", "score")
+        scored = texts = _read(docs, vocabulary, smoothing.order, probe)
         bloom.destroy()
     else:
-        texts = _read(docs, vocabulary, smoothing.order, _keys_by_token, "array<long>")
+        texts = _read(docs, vocabulary, smoothing.order)
         scored = texts.join(_score_at_shards(texts, model, n_shards, totals, smoothing), "row_id")
 
     rare = texts.select("row_id", F.explode("rare_tokens").alias("key"))
@@ -156,13 +158,17 @@ def _train(training: DataFrame, order: int, n_shards: int) -> DataFrame:
     )
 
 
+def _size(model: DataFrame) -> int:
+    return model.select(F.sum("n_bytes")).first()[0] or 0
+
+
 def _read(
-    docs: DataFrame, vocabulary: DataFrame, order: int, take_reading: Callable, reading_type: str
+    docs: DataFrame, vocabulary: DataFrame, order: int, probe: Callable | None = None
 ) -> DataFrame:
     """Make the one pass over the texts to be scored.
 
     Stages a numbered row per text, with the baseline's sums over frequent tokens, the rare tokens
-    still to be looked up, and a ``reading`` that the caller takes of the n-grams.
+    still to be looked up, and the score that ``probe`` gives its n-grams, or else the text.
     """
     frequent = broadcast_frequent(vocabulary, "gain")
 
@@ -176,12 +182,13 @@ def _read(
             n_frequent=n_frequent,
             frequent_gain=segment_sums(gains, bounds),
             rare_tokens=to_lists(keys[0][~found], bounds_of(n_tokens - n_frequent)),
-            reading=take_reading(keys, bounds),
+            **({"score": probe(keys, bounds)} if probe else {}),
         )
 
     fields = "n_tokens long, n_frequent long, frequent_gain double, rare_tokens array<long>"
-    measured = text_function(measure, f"{fields}, reading {reading_type}")("text")
-    texts = docs.select("doc_id", measured.alias("measured")).select("doc_id", "measured.*")
+    measured = text_function(measure, f"{fields}, score double" if probe else fields)("text")
+    kept = ["doc_id"] if probe else ["doc_id", "text"]
+    texts = docs.select(*kept, measured.alias("measured")).select(*kept, "measured.*")
     return stage(texts.withColumn("row_id", F.monotonically_increasing_id()))
 
 
@@ -218,37 +225,53 @@ def _log_probabilities(
     return segment_sums(np.log10(probabilities), bounds)
 
 
-def _keys_by_token(keys: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    return to_lists(np.column_stack(keys).ravel(), bounds * len(keys))
-
-
 def _score_at_shards(
     texts: DataFrame, model: DataFrame, n_shards: int, totals: _Totals, smoothing: Interpolation
 ) -> DataFrame:
-    """(row_id, score), probing each distinct n-gram once in a task that holds its shard."""
-
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        bloom = BloomFilter.of_one_shard(shard["bits"][0].as_py() if len(shard) else bytes(1))
-        return pa.table({"key": asked["key"], "level": _levels(bloom, asked["key"].to_numpy())})
-
-    def score(levels_by_token: pa.Array) -> pa.Array:
-        scores = []
-        for rows in portions(levels_by_token.value_lengths().to_numpy(), PROBES_PER_TASK):
-            levels, bounds = from_lists(levels_by_token[rows])
-            by_order, bounds = levels.reshape(-1, smoothing.order).T, bounds // smoothing.order
-            scores.append(_log_probabilities(by_order, bounds, totals, smoothing))
-        return pa.array(np.concatenate(scores))
-
-    ngrams = texts.select("row_id", F.posexplode("reading").alias("place", "key"))
-    # Far more text may be scored than was learned from, so a shard is probed in several parts.
-    n_tokens = texts.select(F.sum("n_tokens")).first()[0] or 0
-    n_parts = n_tokens * smoothing.order // (n_shards * PROBES_PER_TASK) + 1
-    part = F.pmod(F.xxhash64("key"), F.lit(n_parts)).cast("int").alias("part")
-    asked = ngrams.select("key").distinct().select(shard_column("key", n_shards), part, "key")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part")
-    shards = model.select("shard", parts, "bits")
-    paired = asked.groupBy("shard", "part").cogroup(shards.groupBy("shard", "part"))
-    answered = skew_join(ngrams, paired.applyInArrow(probe, "key long, level byte"), ["key"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level"))).getField("level")
-    by_text = answered.groupBy("row_id").agg(in_order.alias("levels"))
-    return by_text.select("row_id", F.arrow_udf(score, "double")("levels").alias("score"))
+    """(row_id, score), from a filter that stays where it is.
+
+    The texts are dealt into lots. A lot sends its distinct n-grams in ascending order, as one
+    bundle per section of the filter, and gets a byte for each back.
+    """
+    n_keys = (texts.select(F.sum("n_tokens")).first()[0] or 0) * smoothing.order
+    n_lots = n_shards_for(texts.sparkSession, n_keys, PROBES_PER_TASK)
+    per_section = min(n_shards, n_shards * SECTION_BYTES // max(_size(model), 1) + 1)
+    # Far more text may be scored than was learned from, so a section is probed in several parts.
+    n_parts = n_lots * per_section // n_shards + 1
+
+    def ngrams_of(lot: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ngrams = NGrams(lot["text"].combine_chunks(), smoothing.order)
+        return np.concatenate(_keys(ngrams)), ngrams.bounds
+
+    def ask(lot: pa.Table) -> pa.Table:
+        keys = np.sort(pd.unique(ngrams_of(lot)[0]))
+        sections = shard_of(keys, n_shards) // per_section
+        firsts = np.flatnonzero(run_starts(sections))
+        places = {"lot": pa.repeat(lot["lot"][0], len(firsts)), "section": sections[firsts]}
+        return pa.table(places | {"bundle": to_binaries(keys, np.append(firsts, len(keys)))})
+
+    def answer(asked: pa.Table, shards: pa.Table) -> pa.Table:
+        if not len(asked):
+            return asked.drop("part")
+        keys, bounds = from_binaries(asked["bundle"].combine_chunks(), np.int64)
+        bits = dict(zip(shards["shard"].to_pylist(), shards["bits"].to_pylist()))
+        levels = np.zeros(len(keys), np.int8)
+        for shard, own in pd.Series(keys).groupby(shard_of(keys, n_shards)).indices.items():
+            levels[own] = _levels(BloomFilter.of_one_shard(bits.get(shard, bytes(1))), keys[own])
+        return asked.select(["lot", "section"]).append_column("bundle", to_binaries(levels, bounds))
+
+    def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, bounds = ngrams_of(lot)
+        levels, _ = from_binaries(answers.sort_by("section")["bundle"].combine_chunks(), np.int8)
+        by_order = levels[pd.factorize(keys, sort=True)[0]].reshape(smoothing.order, -1)
+        scores = _log_probabilities(by_order, bounds, totals, smoothing)
+        return pa.table({"row_id": lot["row_id"], "score": scores})
+
+    bundles, place = "lot long, section long, bundle binary", ("section", "part")
+    lots = texts.selectExpr(f"pmod(xxhash64(row_id), {n_lots}) AS lot", "row_id", "text")
+    asked = lots.groupBy("lot").applyInArrow(ask, bundles).selectExpr("*", f"lot % {n_parts} part")
+    parts = f"explode(sequence(0L, {n_parts - 1})) AS part"
+    shards = model.selectExpr(f"shard div {per_section} AS section", parts, "shard", "bits")
+    paired = asked.groupBy(*place).cogroup(shards.groupBy(*place))
+    answers = stage(paired.applyInArrow(answer, bundles)).groupBy("lot")
+    return lots.groupBy("lot").cogroup(answers).applyInArrow(score, "row_id long, score double")
