@@ -93,3 +93,10 @@ def test_query_judges_every_document(spark, sample_tables):
     kept = [row.kept for row in perplexity_verdicts(spark, sample_tables("sf0.001")).collect()]
     assert len(kept) == read_table(spark, sample_tables("sf0.001"), "documents").count()
     assert 0.9 <= sum(kept) / len(kept) < 0.95
+
+
+def test_training_texts_and_their_copies_are_marked(spark):
+    docs = documents(spark, ["a trusted text", "another text", "a trusted text", None])
+    judged = kneser_ney.classify_by_perplexity(docs, docs.where("doc_id = 0"))
+    marks = [row.in_training for row in judged.orderBy("doc_id").collect()]
+    assert marks == [True, False, True, False]
