@@ -4,10 +4,13 @@ from itertools import combinations
 
 import pytest
 
+from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
-from voucherflow.llm import near_duplicates
+from voucherflow.llm import counts, line_dedup, near_duplicates
 from voucherflow.llm.line_dedup import remove_similar_lines
+from voucherflow.llm.line_sketches import LineSketches
 from voucherflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from voucherflow.llm.set_filters import Jaccard
 from voucherflow.llm.set_join import BLOCK_LOAD, MIN_LOAD
 
 TINY_BLOCKS = 6 * MIN_LOAD
@@ -79,6 +82,18 @@ def test_two_crowds_joined_by_one_document_are_one_group(spark):
     assert sorted(row.doc_id for row in kept.collect()) == firsts == [0]
 
 
+def test_without_link_counts_a_crowd_costs_in_proportion_to_its_size(spark):
+    shared, n_bytes = " ".join(map(str, range(104))), {}
+    for size in (2_000, 8_000):
+        docs = documents(spark, [f"{shared} own{n}" for n in range(size)])
+        with labelled(spark, f"crowd of {size}"):
+            groups = near_duplicate_groups(docs, count_links=False)
+        assert sorted(groups.collect()) == [(n, 101, 0) for n in range(size)]
+        tasks = task_metrics(spark)[f"crowd of {size}"]
+        n_bytes[size] = sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks)
+    assert n_bytes[8_000] < 4.2 * n_bytes[2_000]
+
+
 def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     def run(start, end):
         return " ".join(map(str, range(start, end)))
@@ -122,6 +137,15 @@ def test_removed_lines_equal_those_of_all_pairs(
     assert cleaned.orderBy("doc_id").select("text", "removed_lines", "row").collect() == expected
 
 
+def test_crowded_words_are_not_screened_in_pairs_even_if_none_is_broadcast(spark, monkeypatch):
+    docs = documents(spark, [f"own{n} {' '.join('abcdefghijk')}" for n in range(50)])
+    lines = LineSketches(docs, line_dedup._word_rarities(docs), Jaccard.at_least(0.8))
+    monkeypatch.setattr(counts, "MAX_FREQUENT_KEYS", 1)
+    meetings = lines.meetings(lines.later_copies(), max_screened=5).collect()
+    # Screened lines meet at one of themselves, and a crowded word's at the word, which is negative.
+    assert len({row.set_id for row in meetings}) == 50 and all(row.host < 0 for row in meetings)
+
+
 def test_repeated_rows_null_ids_and_very_many_lines(spark):
     many = "\n".join(f"line {n % 20_000}" for n in range(60_000))
     docs = documents(spark, ["a\nb\nb", "a\nb\nb", "A", many], ids=[1, 1, None, 2])

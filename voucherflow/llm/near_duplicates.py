@@ -27,7 +27,11 @@ MAX_FILTER_BYTES = 128 * 1024 * 1024
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_load: int = BLOCK_LOAD
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_load: int = BLOCK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link ``docs`` (doc_id, text) whose shingles have a Jaccard similarity of ``threshold``.
 
@@ -38,9 +42,13 @@ def near_duplicate_groups(
     links lead to, its own included) and ``n_links`` (how many other rows it is similar to).
     Repeated rows are linked like any copies, and null ids take part but never name a component.
     An empty table gives no rows. A task needs up to thirty times the size of its longest text.
+
+    Counting links takes time with the square of a crowd of near copies. Without ``count_links``
+    that column is left out, and the same components are found with far fewer comparisons.
     """
-    groups = _groups(docs, width, Jaccard.at_least(threshold), True, block_load)
-    return groups.select("document.doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(docs, width, Jaccard.at_least(threshold), count_links, block_load)
+    counted = ["n_links"] if count_links else []
+    return groups.select("document.doc_id", "n_shingles", "component_id", *counted)
 
 
 def drop_near_duplicates(

@@ -73,8 +73,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
-    """Give every document its group of near duplicates and its number of links."""
-    return near_duplicate_groups(read_table(spark, source, "documents"))
+    """Give every document its group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), count_links=False)
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -22,8 +22,7 @@ links AS (
 reached AS (
     SELECT doc_id, doc_id AS other FROM words
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n"""
 
 DEDUPLICATED_LINES = f"""
