@@ -155,7 +155,7 @@ def test_a_bucketed_ledger_joins_without_being_moved(spark, source, output, conf
         voucher_updates=[write(1, 5, estado_id=3), write(2, 6, estado_id=3, empresa_id=9)],
     )
     laid_out = bucket_ledger(spark, folder, output)
-    assert rows_of(laid_out, "count(*)", "sum(n_vouchers)", "sum(n_amounts)") == [(16, 100, 100)]
+    assert rows_of(laid_out, "count(*)", "sum(n_vouchers)", "sum(n_amounts)") == [(8, 100, 100)]
     tables = open_tables(spark, output)
 
     def exchanges(rows) -> list[str]:
@@ -191,7 +191,7 @@ def test_amounts_that_reach_the_source_later_join_their_buckets(spark, source, o
 
 
 @pytest.mark.parametrize(
-    ("gigabytes", "n_shards"), [(0, 16), (1, 16), (3, 32), (100, 1024), (1e5, 4096)]
+    ("gigabytes", "n_shards"), [(0, 8), (1, 16), (3, 32), (100, 1024), (1e5, 4096)]
 )
 def test_shards_grow_with_the_data(spark, gigabytes, n_shards):
     assert partitions.shards_for(spark, int(gigabytes * 2**30)) == n_shards

@@ -27,7 +27,7 @@ FILE = "_metadata.file_path"
 
 # The session option that fixes the number of shards of tables that are written anew.
 SHARDS_OPTION = "spark.voucherflow.shards"
-MIN_SHARDS, MAX_SHARDS = 16, 4096
+MIN_SHARDS, MAX_SHARDS = 8, 4096
 SHARD_BYTES = 128 * 1024 * 1024
 
 # A range of ids gives each shard this many. Ranges wrap around, so sparse ids make no more than
