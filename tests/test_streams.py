@@ -196,6 +196,20 @@ def test_a_superseded_reply_takes_its_acknowledgement_with_it(spark, source, out
     assert files_after(response_id=4, cdr_zip=b"newest") == [(b"newest",)]
 
 
+def test_a_shared_path_falls_back_to_the_acknowledgement_of_an_earlier_batch(spark, source, output):
+    same_stem = voucher(1)["ruta_xml"].replace(".xml", ".zip")
+    ledger = [voucher(1), voucher(2, ruta_xml=same_stem)]
+    source(vouchers=ledger, responses=[reply(1, cdr_zip=b"1")])
+    source(responses=[reply(2, ruta_xml=same_stem, cdr_zip=b"2")])
+    folder = source(responses=[reply(3, ruta_xml=same_stem, success=False)])
+    status = lifecycle.stream_submission_status(spark, folder, output, later(0, files_per_batch=1))
+    assert rows_of(status, "id", "estado_id") == [(1, 3), (2, 4)]
+    versions = map(Warehouse(spark, None, output).version, (1, 2, 3))
+    contents = [rows_of(tables["artifacts"], "content") for tables in versions]
+    assert contents == [[(b"1",)], [(b"2",)], [(b"1",)]]
+    assert open_tables(spark, output)["named_in_submissions"].count() == 4
+
+
 def test_withdrawing_an_acknowledgement_hides_no_file_of_the_source(spark, source, output):
     def files_after(**reply_changes) -> list[tuple]:
         folder = source(responses=[reply(**reply_changes)])

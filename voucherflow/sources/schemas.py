@@ -130,6 +130,9 @@ TABLE_KEYS = {
     "followed_replies": ("id",),
     "followed_submissions": ("id",),
     "followed_tickets": ("id",),
+    "named_in_replies": ("name",),
+    "named_in_submissions": ("name",),
+    "named_in_tickets": ("name",),
     "call_vouchers": ("id",),
     "requests": ("request_id",),
     "request_origins": ("request_id",),

@@ -7,6 +7,9 @@ for good, including polls whose ticket isn't known yet. The other holds, for eac
 moved, the values it started with and those it was left with. A voucher that is still as it was
 left is decided again from its start; one that another job has changed since is taken as it now is.
 
+Replies name files and tickets, whereas the ledger goes by id. So that no batch searches all of it,
+waiting vouchers are found by their state, and moved ones through a third table of their names.
+
 Acknowledgements are stored in the same version as the ledger change that points to them. When a
 reply is superseded its file is replaced or withdrawn, so the store doesn't depend on the batches.
 """
@@ -22,6 +25,7 @@ from voucherflow import codes
 from voucherflow.functions.common import fingerprint
 from voucherflow.operators import lifecycle, queues, replies
 from voucherflow.operators.joins import having_key, skew_join
+from voucherflow.operators.ledger import join_issuers
 from voucherflow.operators.lifecycle import REPLY_COLUMNS
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inbox import latest_with_kept
@@ -37,6 +41,9 @@ from voucherflow.streaming.runner import drain, fresh_arrivals, read_stream
 # Takes rows that name calls, and gives them back with the deciding replies of those calls.
 type _Fetch = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+# What later batches can know a voucher by: its file, its ticket and its acknowledgement's path.
+_NAMES = "array_compact(array(ruta_xml, nullif(n_ticket, ''), acknowledged.cdr_path)) AS names"
+
 
 class _Flow(NamedTuple):
     """The queues that a stream follows, in the order in which a voucher passes through them."""
@@ -48,6 +55,18 @@ class _Flow(NamedTuple):
     def queues(self) -> list[Queue]:
         return [queue for step in self.steps for queue in step]
 
+    @property
+    def deciding_table(self) -> str:
+        return f"deciding_{self.name}"
+
+    @property
+    def followed_table(self) -> str:
+        return f"followed_{self.name}"
+
+    @property
+    def names_table(self) -> str:
+        return f"named_in_{self.name}"
+
     def watches(self, settings: Settings) -> str:
         """The SQL condition for a voucher to start here. A void needs its document first."""
         queued = queues.in_any(self.queues, settings.ose_cutoff)
@@ -60,40 +79,73 @@ _REPLIES = _Flow("replies", [queues.VOUCHER_SUBMISSIONS + queues.VOID_SUBMISSION
 
 
 def _follow(flow: _Flow, tables: Tables, batch: DataFrame, settings: Settings) -> Changes:
-    deciding_table, followed_table = f"deciding_{flow.name}", f"followed_{flow.name}"
-    revised, earlier = replies.answers(batch), None
-    vouchers = _touched(flow, tables, revised)
-    if followed_table in tables:
-        revised = stage(latest_with_kept(tables, deciding_table, revised))
-        vouchers = stage(vouchers)
-        earlier = tables.look_up(followed_table, vouchers)
+    revised, earlier, is_waiting = replies.answers(batch), None, flow.watches(settings)
+    waiting = ledger_of(tables).where(is_waiting)
+    if flow.followed_table in tables:
+        revised = stage(latest_with_kept(tables, flow.deciding_table, revised))
+        settled = _moved_before(flow, tables, revised).where(f"({is_waiting}) IS NOT TRUE")
+        vouchers = stage(_touched(flow, waiting.unionByName(settled), revised))
+        earlier = stage(tables.look_up(flow.followed_table, vouchers))
         vouchers = _from_start(vouchers, earlier)
+    else:
+        vouchers = _touched(flow, waiting, revised)
 
     def fetch(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         if earlier is None:
             return calls, revised
         calls = stage(calls)
-        return calls, overlay(tables.look_up(deciding_table, calls), revised, CALL_KEY)
+        return calls, overlay(tables.look_up(flow.deciding_table, calls), revised, CALL_KEY)
 
     moved = stage(_decide(flow, vouchers, fetch, settings))
     left = F.struct(*REPLY_COLUMNS).alias("left")
-    followed = moved.select("id", "response_id", "start", left, "acknowledged")
-    progress = {
-        "vouchers": moved.select(*VOUCHER_COLUMNS),
-        followed_table: followed,
-        deciding_table: revised,
-    }
-    claims, withdrawn = _places(followed), Changes()
+    followed = moved.select("id", "response_id", "start", left, "acknowledged", F.expr(_NAMES))
+    progress = Changes(
+        append={flow.names_table: _new_names(followed, earlier)},
+        upsert={
+            "vouchers": moved.select(*VOUCHER_COLUMNS),
+            flow.followed_table: followed,
+            flow.deciding_table: revised,
+        },
+    )
+    claims = _places(followed)
     if earlier is not None:
         # A voucher that has moved on to its void keeps the acknowledgement of its own document.
         redecided = stage(
             earlier.join(followed.select("id", "start"), ["id", "start"], "left_semi")
         )
-        all_claims = _places(overlay(tables[followed_table], followed, ["id"]))
-        claims = having_key(all_claims, claims.union(_places(redecided)), ["cdr_path"])
-        withdrawn = _withdraw_files(tables, redecided)
+        claims = _all_claims(flow, tables, followed, claims.union(_places(redecided)))
+        progress += _withdraw_files(tables, redecided)
     files = store_acknowledgements(lifecycle.acknowledged_paths(*fetch(claims)))
-    return quarantine_replies(batch) + Changes(upsert=progress) + withdrawn + files
+    return quarantine_replies(batch) + progress + files
+
+
+def _new_names(followed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """(name, id) for each name that a voucher did not go by when it was last moved."""
+    if earlier is not None:
+        known = followed.join(earlier.selectExpr("id", "names AS known"), "id", "left")
+        followed = known.withColumn("names", F.coalesce(F.array_except("names", "known"), "names"))
+    return followed.select(F.explode("names").alias("name"), "id")
+
+
+def _ids_named(flow: _Flow, tables: Tables, names: DataFrame) -> DataFrame:
+    """The ids of all vouchers that an earlier batch left with one of the names."""
+    names = names.toDF("name")
+    entries = having_key(tables.look_up(flow.names_table, names), names, ["name"])
+    return stage(entries.select("id").distinct())
+
+
+def _moved_before(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:
+    """The ledger rows that earlier replies about these subjects may have moved, found by id."""
+    ids = _ids_named(flow, tables, revised.select("subject"))
+    vouchers = tables.near("vouchers", ids).join(ids, "id", "left_semi")
+    return join_issuers(vouchers, tables["issuers"])
+
+
+def _all_claims(flow: _Flow, tables: Tables, followed: DataFrame, places: DataFrame) -> DataFrame:
+    """Every call whose acknowledgement now goes to one of these places. Calls can share a path."""
+    sharing = _ids_named(flow, tables, places.select("cdr_path"))
+    current = overlay(tables.look_up(flow.followed_table, sharing), followed, ["id"])
+    return having_key(_places(current), places, ["cdr_path"])
 
 
 def _decide(flow: _Flow, vouchers: DataFrame, fetch: _Fetch, settings: Settings) -> DataFrame:
@@ -132,14 +184,13 @@ def _withdraw_files(tables: Tables, redecided: DataFrame) -> Changes:
     old_files = redecided.where("acknowledged IS NOT NULL").selectExpr(
         "acknowledged.cdr_path AS path", "response_id"
     )
-    stored = tables.near("acknowledgements", old_files)
+    stored = tables.look_up("acknowledgements", old_files)
     outdated = stage(having_key(stored, old_files, old_files.columns).select("path"))
     return Changes(remove={"acknowledgements": outdated, "artifacts": outdated})
 
 
-def _touched(flow: _Flow, tables: Tables, revised: DataFrame) -> DataFrame:
+def _touched(flow: _Flow, ledger: DataFrame, revised: DataFrame) -> DataFrame:
     """The ledger rows whose file or ticket is the subject of a revised call."""
-    ledger = ledger_of(tables)
     is_poll = F.col("operation") == codes.GET_STATUS
     files = revised.where(~is_poll).selectExpr("ruc", "subject AS ruta_xml")
     touched = having_key(ledger, files, ["ruc", "ruta_xml"])
@@ -168,7 +219,7 @@ def _drain(flow: _Flow, warehouse: Warehouse, settings: Settings) -> Tables:
 def _run(flow: _Flow, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Drain the replies; return the vouchers that were moved or still wait, with response_id."""
     tables = _drain(flow, warehouse, settings)
-    followed = tables[f"followed_{flow.name}"].select("id", "response_id")
+    followed = tables[flow.followed_table].select("id", "response_id")
     return (
         ledger_of(tables)
         .join(followed, "id", "left")
@@ -207,9 +258,10 @@ def stream_acknowledgements(
     digest of the file that a reply left at its ruta_cdr.
     """
     tables = _drain(_REPLIES, Warehouse(spark, source, output), settings)
-    acknowledged = tables[f"followed_{_REPLIES.name}"].where("acknowledged IS NOT NULL")
+    acknowledged = tables[_REPLIES.followed_table].where("acknowledged IS NOT NULL")
     vouchers = acknowledged.select("id", "response_id", "left.estado_id", "left.ruta_cdr")
     files = tables.held("artifacts").select("path", *fingerprint("content"))
     files = having_key(files, tables["acknowledgements"], ["path"])
-    described = skew_join(vouchers, files.withColumnRenamed("path", "ruta_cdr"), ["ruta_cdr"], "left")
+    by_path = files.withColumnRenamed("path", "ruta_cdr")
+    described = skew_join(vouchers, by_path, ["ruta_cdr"], "left")
     return described.select(*vouchers.columns, "n_bytes", "sha256")
