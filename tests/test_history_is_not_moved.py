@@ -1,15 +1,50 @@
-"""A worker's cost follows its queue, and not the files and replies of all history."""
+"""A job's cost follows its new work, and not the vouchers, files and replies of all history."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
-from tests.builders import reply, rows_of, stored, voucher, write_tables
+from tests.builders import (
+    NOON,
+    amount,
+    later,
+    receipt,
+    reply,
+    request,
+    rows_of,
+    stored,
+    void_request,
+    voucher,
+    write,
+    write_tables,
+)
+from tests.comparison import run_selected
 from tests.event_log import labelled, task_metrics
-from voucherflow.plans import cycles, workers
+from voucherflow.catalog import ENTRY_POINTS
+from voucherflow.plans import cycles, ledger, workers
+from voucherflow.sources import changes
 
 N_OLD_FILES, N_OLD_REPLIES = 10_000, 1_000
 
+# Vouchers that were settled before the warehouse began, and those that its first run settles.
+N_OLD_VOUCHERS, N_SETTLED_FIRST = 40_000, 2_000
+# Each of these ids opens a range of its own.
+EARLIER, NEW = 10**8, 10**9
+
+# Jobs with their numbers of result rows. Those that keep a history of their own are run twice.
+FIRST_RUNS = {
+    "intake_issue_requests": 2,
+    "intake_header_voids": 1,
+    "submit_direct_voids": 2,
+    "build_daily_summaries": 1,
+}
+SECOND_RUNS = {
+    "submit_direct_invoices": 1,
+    "stream_acknowledgements": N_SETTLED_FIRST + 1,
+    "stream_request_bursts": N_SETTLED_FIRST + 2,
+}
+
 
 @pytest.fixture(scope="module")
 def long_history(tmp_path_factory):
@@ -43,3 +78,75 @@ def test_history_is_scanned_but_not_shuffled(
     assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 200_000
     n_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     assert N_OLD_FILES < n_read < n_store_scans * N_OLD_FILES + (n_reply_scans + 0.5) * N_OLD_REPLIES
+
+
+def old_ledger(folder) -> str:
+    """A large settled ledger with a little work of each kind. A refused void shares an old file."""
+    shared_file = voucher(9)["ruta_xml"]
+    new = [voucher(NEW), receipt(NEW + 1), voucher(NEW + 2, estado_id=5, ruta_xml=shared_file)]
+    return write_tables(
+        folder,
+        vouchers=[*[voucher(id, estado_id=3) for id in range(N_OLD_VOUCHERS)], *new],
+        amounts=[*map(amount, range(N_OLD_VOUCHERS)), amount(NEW + 1)],
+        artifacts=[stored(row["ruta_xml"]) for row in new],
+        requests=[request(1, "01-F001-7"), request(2, "01-F002-1"), void_request(3, "01-F001-8")],
+        responses=[reply(1, operation="sendSummary", ruta_xml=shared_file, success=False)],
+        voucher_updates=[write(1, NEW, mensaje_error="")],
+    )
+
+
+def add_first_work(folder) -> None:
+    """Answered invoices, and requests that lie too far apart to share a burst."""
+    invoices = [voucher(EARLIER + n) for n in range(N_SETTLED_FIRST)]
+    write_tables(
+        folder,
+        vouchers=invoices,
+        artifacts=[stored(row["ruta_xml"]) for row in invoices],
+        responses=[reply(row["id"], ruta_xml=row["ruta_xml"]) for row in invoices],
+        requests=[
+            request(EARLIER + n, received_at=NOON - timedelta(hours=1 + n))
+            for n in range(N_SETTLED_FIRST)
+        ],
+    )
+
+
+@pytest.fixture(scope="module")
+def costs(request, spark, tmp_path_factory):
+    """Per job: its number of result rows, and the rows that its measured run shuffled and read."""
+    session, base = spark.newSession(), tmp_path_factory.mktemp("old-ledgers")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        # As in a large warehouse, the folders of earlier runs are full.
+        patch.setattr(changes, "FULL_FOLDER_BYTES", 1)
+        runs = run_selected(request, lambda name: measured_run(session, name, base / name))
+    tasks = task_metrics(spark)
+
+    def costs_of(test: pytest.Function, name: str) -> tuple[int, int, int]:
+        n_rows, own = runs[test].result(), tasks[f"{name} on an old ledger"]
+        n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in own)
+        return n_rows, n_shuffled, sum(task["Input Metrics"]["Records Read"] for task in own)
+
+    return costs_of
+
+
+def measured_run(spark, name: str, place) -> int:
+    job, folder, output = ENTRY_POINTS[name], old_ledger(place / "source"), str(place / "warehouse")
+    if name in FIRST_RUNS:
+        ledger.bucket_ledger(spark, folder, output)
+    else:
+        add_first_work(place / "source")
+        job(spark, folder, output)
+        answer = reply(NEW, ruta_xml=voucher(NEW)["ruta_xml"])
+        write_tables(place / "source", responses=[answer], requests=[request(NEW)])
+    with labelled(spark, f"{name} on an old ledger"):
+        result = job(spark, folder, output, later(1))
+    return result.count()
+
+
+@pytest.mark.parametrize("name", FIRST_RUNS | SECOND_RUNS)
+def test_a_little_work_moves_little_of_a_large_ledger(costs, request, name):
+    n_rows, n_shuffled, n_read = costs(request.node, name)
+    assert n_rows == (FIRST_RUNS | SECOND_RUNS)[name]
+    assert 0 < n_shuffled < N_SETTLED_FIRST / 10
+    if name.startswith("stream"):
+        assert n_read < N_OLD_VOUCHERS

@@ -58,6 +58,15 @@ def likely_having_key(rows: DataFrame, others: DataFrame, on: Sequence[str]) ->
     return flag_likely(rows, others, on, "_is_likely").where("_is_likely").drop("_is_likely")
 
 
+def sifted_by_key(history: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``having_key`` for a table that dwarfs ``others``, which are read twice.
+
+    Once the keys are too many to broadcast, a plain join would shuffle all of history. Here only
+    the rows that are likely to match go into the join.
+    """
+    return having_key(likely_having_key(history, others, on), others, on)
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among ``keys``, which holds each once."""
     flagged = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.functions.common import first_match, money_sums
 from voucherflow.functions.markup import clean
-from voucherflow.operators.joins import flag_known, having_key, skew_join
+from voucherflow.operators.joins import flag_known, sifted_by_key, skew_join
 from voucherflow.sources.schemas import ADDRESS_COLUMNS, AMOUNT_COLUMNS, DOCUMENT_KEY, NAME_COLUMNS
 
 # Every document gives the same neighbourhood and premises: none, and the head office.
@@ -63,10 +63,10 @@ def flag_stored_files(vouchers: DataFrame, artifacts: DataFrame) -> DataFrame:
 def find_vouchers(wanted: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Add the struct ``voucher``: the first entry of the document that a row names, or null.
 
-    The ledger is cut down to the wanted documents first, so a small batch only scans it.
+    The ledger is cut down to the wanted documents first, so it is scanned and never shuffled.
     """
     first_entries = (
-        having_key(vouchers, wanted, DOCUMENT_KEY)
+        sifted_by_key(vouchers, wanted, DOCUMENT_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.min_by(F.struct(*vouchers.columns), "id").alias("voucher"))
     )

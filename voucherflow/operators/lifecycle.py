@@ -10,7 +10,13 @@ from voucherflow.codes import ERROR, REJECTED, SENT, VOIDING
 from voucherflow.functions import paths, soap
 from voucherflow.functions.clock import MICROS_PER_HOUR, period_start
 from voucherflow.functions.common import first_match
-from voucherflow.operators.joins import flag_known, having_key, lacking_key, skew_join
+from voucherflow.operators.joins import (
+    flag_known,
+    having_key,
+    lacking_key,
+    likely_having_key,
+    skew_join,
+)
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import VOID_SUBMISSIONS
 from voucherflow.sources.schemas import CALL_KEY, VOUCHER_COLUMNS
@@ -156,7 +162,7 @@ def fan_out_failures(refused: DataFrame, vouchers: DataFrame) -> DataFrame:
         "outcome": F.lit("shared_file"),
         "is_settled": F.lit(True),
     }
-    sharing = skew_join(vouchers, refusals, SHARED_FILE)
+    sharing = skew_join(likely_having_key(vouchers, refused, SHARED_FILE), refusals, SHARED_FILE)
     reached = sharing.join(refused.select("id"), "id", "left_anti").withColumns(failed)
     return reached.select(*VOUCHER_COLUMNS, "queue", "reply", "outcome", "is_settled")
 

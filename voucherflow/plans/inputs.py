@@ -12,6 +12,13 @@ def ledger_of(tables: Tables) -> DataFrame:
     return join_issuers(tables["vouchers"], tables["issuers"])
 
 
+def amounts_near(tables: Tables, vouchers: DataFrame) -> DataFrame:
+    """The amounts of these vouchers among others. Older ranges of ids are not opened."""
+    if "amounts" not in tables.layouts:
+        return tables["amounts"]
+    return tables.near("amounts", vouchers.selectExpr("id AS comprobante_id"))
+
+
 def stored_files(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     """The file store as parts: single files, and the summaries that jobs have written.
 

@@ -15,7 +15,7 @@ from voucherflow import codes
 from voucherflow.functions import paths
 from voucherflow.functions.common import fingerprint, first_match, is_blank
 from voucherflow.operators import backlog, lifecycle, outbox, queues, replies, reports
-from voucherflow.operators.joins import having_key, lacking_key
+from voucherflow.operators.joins import lacking_key, sifted_by_key
 from voucherflow.operators.ledger import flag_stored_files
 from voucherflow.operators.queues import Queue
 from voucherflow.plans.inbox import replies_to, run_after_replies
@@ -103,7 +103,7 @@ def settle_due(
     stored = None if files is None else files.where("part_no = 1")
     applied = None
     if "worker_log" in tables:
-        applied = having_key(tables["worker_log"].where("is_settled"), due, ["id"])
+        applied = sifted_by_key(tables["worker_log"].where("is_settled"), due, ["id"])
     verdicts = replies.deciding_replies(replies.without_bytes(replies.answers(sifted)))
     return stage(lifecycle.settle(due, verdicts, stored, applied))
 

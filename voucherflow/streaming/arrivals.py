@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voucherflow import codes
 from voucherflow.functions.common import money_sums
-from voucherflow.operators.joins import having_key, lacking_key
+from voucherflow.operators.joins import having_key, lacking_key, sifted_by_key
 from voucherflow.operators.summaries import SUMMARY_KEY
 from voucherflow.plans.intake import take_in_documents
 from voucherflow.plans.ledger import merge_updates
@@ -81,7 +81,7 @@ def stream_daily_summaries(
         if "summary_lines" not in tables:
             return pending
         reported = tables["summary_lines"].selectExpr("voucher_id AS id")
-        return lacking_key(pending, having_key(reported, pending, ["id"]), ["id"])
+        return lacking_key(pending, sifted_by_key(reported, pending, ["id"]), ["id"])
 
     def summarize(tables: Tables, batch: DataFrame | None = None) -> Changes:
         waiting = unreported(tables)

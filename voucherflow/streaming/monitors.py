@@ -101,7 +101,9 @@ def _revise_bursts(tables: Tables, batch: DataFrame) -> Changes:
 
     # A burst that ended more than a pause before the sender's earliest new request is final.
     reach = activity.groupBy("ruc").agg((F.min("first_at") - BURST_PAUSE).alias("reach"))
-    reopened = skew_join(tables["request_bursts"], reach, ["ruc"])
+    farthest = F.lit(reach.select(F.min("reach")).first()[0])
+    unfinished = tables["request_bursts"].where(F.unix_micros("burst_end") >= farthest)
+    reopened = skew_join(unfinished, reach, ["ruc"])
     reopened = stage(reopened.where("unix_micros(burst_end) >= reach").select("ruc", "burst_start"))
     starts = reopened.groupBy("ruc").agg(F.expr("unix_micros(min(burst_start)) AS since"))
     revised = activity
