@@ -9,7 +9,13 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, prose, with_clashing_columns
 from voucherflow.llm import decontamination
-from voucherflow.llm.decontamination import Matching, drop_contaminated, find_contamination
+from voucherflow.llm.decontamination import (
+    Matching,
+    cut_contamination,
+    drop_contaminated,
+    find_contamination,
+    leaked_items,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -87,6 +93,44 @@ def test_a_passage_at_the_end_of_a_very_long_text_and_of_its_copies(spark):
     assert sorted(row.text or "" for row in kept.collect()) == ["", "clean", "clean"]
 
 
+def without_spans(text, spans):
+    """Cut from the start of a span's first word to the start of the word after it."""
+    starts = [word.start() for word in re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+", text or "")]
+    for first, beyond in reversed(spans):
+        text = text[: starts[first]] + (text[starts[beyond] :] if beyond < len(starts) else "")
+    return text
+
+
+def test_cutting_removes_the_spans_and_no_other_character(spark):
+    rng, items = random.Random(5), [(1, "red fox"), (2, "été 7 😀"), (None, "Owl")]
+    pieces = ["Red", "FOX", "red fox", "été 7 😀", "owl", "Zoo", " ", " ", ", ", "\n", "_", "@[`"]
+    texts = [None, "", "(Red fox)", "red fox", "filler " * 100_000 + "owl, the end"]
+    texts += ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(80)] * 2
+    docs = with_clashing_columns(documents(spark, texts))
+    cut = cut_contamination(docs, frame(spark, items, ITEMS))
+    assert cut.columns == [*docs.columns, "n_cut_words"]
+
+    all_spans = [by_every_stretch(text, items, Matching())[1] for text in texts]
+    assert sum(len(spans) > 1 for spans in all_spans) > 10
+    assert [(row.text, row.n_cut_words) for row in cut.orderBy("doc_id").collect()] == [
+        (without_spans(text, spans), sum(end - start for start, end in spans))
+        for text, spans in zip(texts, all_spans)
+    ]
+
+
+def test_each_item_reports_how_much_of_it_leaked_and_where(spark):
+    items = [(1, "a b c d"), (1, "a b c d"), (2, "b c"), (3, "x y"), (4, None), (None, "q")]
+    docs = documents(spark, ["a b c", "a b c", "b c q b c", None], ids=[7, 7, 5, 1])
+    report = leaked_items(docs, frame(spark, items, ITEMS), Matching(window=2))
+    assert {row[0]: row[1:] for row in report.collect()} == {
+        1: (3, 2, 2, 5),
+        2: (1, 1, 2, 5),
+        3: (1, 0, 0, None),
+        4: (0, 0, 0, None),
+        None: (1, 1, 1, 5),
+    }
+
+
 def test_empty_tables(spark):
     assert findings(documents(spark, ["two words"]), frame(spark, [], ITEMS)) == [(2, [], [])]
     assert findings(documents(spark, []), frame(spark, [(1, "item")], ITEMS)) == []

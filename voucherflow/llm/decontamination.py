@@ -32,12 +32,14 @@ from voucherflow.llm.runtime import (
     whole_row,
 )
 from voucherflow.llm.words import Words
-from voucherflow.operators.joins import lacking_key, skew_join
+from voucherflow.operators.joins import flag_known, lacking_key, skew_join
 from voucherflow.sources.scratch import stage
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII, after folding A to Z.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEPARATORS = bytes(b for b in range(128) if chr(b) not in string.digits + string.ascii_lowercase)
+# The same separators as a character class, for text whose capitals are not folded.
+_SEPARATING = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 # The broadcast filter of the benchmark's shingles has at most this many words of 64 bits. Beyond
 # some ten million shingles it passes more excerpts, which the join then drops.
@@ -113,6 +115,57 @@ def drop_contaminated(
     return unpack_row(lacking_key(docs.select(whole_row(), document_key()), matches, ["document"]))
 
 
+@operator
+def cut_contamination(
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """Every row, without the spans that ``find_contamination`` finds in its text.
+
+    A span goes with the separators after it, and every other character stays as it is. Words that
+    meet across a cut are not searched again. A null text stays null, and one that is all benchmark
+    becomes empty. Other columns are kept, and ``n_cut_words`` is added or replaced.
+    """
+    _, matches, _ = _match(docs, items, matching)
+    keyed = docs.select(whole_row(), document_key())
+    # Only contaminated texts are taken apart. Piece 1 is what comes before the first word.
+    text = F.when(F.isnotnull("spans"), F.col("row.text"))
+    opening = F.regexp_extract(text, f"^[{_SEPARATING}]*", 0)
+    words = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATING}]+[{_SEPARATING}]*"), 0)
+    between_spans = """array_join(flatten(zip_with(
+        array_prepend(spans.end, -1L), array_append(spans.start, size(pieces) - 1L),
+        (first, beyond) -> slice(pieces, int(first + 2), int(beyond - first)))), '')"""
+    found = skew_join(keyed, stage(_spans(matches)), ["document"], "left")
+    return unpack_row(
+        found.withColumn("pieces", F.array_prepend(words, opening)),
+        text=F.expr(f"if(spans IS NULL, row.text, {between_spans})"),
+        n_cut_words=F.expr("coalesce(aggregate(spans, 0L, (n, at) -> n + at.end - at.start), 0)"),
+    )
+
+
+@operator
+def leaked_items(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The matches of ``find_contamination`` by item, to tell which can still be trusted as tests.
+
+    Returns a row per distinct item_id, null included: n_probes (its distinct probes, 0 without
+    words), n_leaked (those that the corpus holds), n_documents and the lowest of their ids,
+    first_doc_id. Rows that are equal in doc_id and text are one document.
+    """
+    _, matches, probes = _match(docs, items, matching)
+    leaks = flag_known(probes, matches.select("probe").distinct(), "is_leaked").drop("probe")
+    holders = skew_join(matches, probes, ["probe"]).select("item_id", "document").distinct()
+    facts = leaks.unionByName(holders, allowMissingColumns=True)
+    return (
+        facts.unionByName(items.select("item_id"), allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(
+            F.count("is_leaked").alias("n_probes"),
+            F.count_if("is_leaked").alias("n_leaked"),
+            F.count("document").alias("n_documents"),
+            F.min("document.doc_id").alias("first_doc_id"),
+        )
+    )
+
+
 def _match(
     docs: DataFrame, items: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
