@@ -15,7 +15,7 @@ from functools import cache, lru_cache
 from itertools import accumulate, product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -93,6 +93,31 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
 
+@operator
+def repaired_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """What ``repair_conversations`` makes of a table, again as (conv_id, turn, role, text).
+
+    Turns are numbered anew from 0, without gaps. ``original_turn`` is a turn's former number, and
+    null for an inserted one. A conversation of which no turn stays has no rows.
+    """
+    parts = repair_conversations(turns, turns_per_part).withColumn("key", F.struct("conv_id"))
+    # The window sees one number per part of a long conversation, and no text.
+    sizes = parts.where("n_parts > 1").selectExpr("key", "part_no", "size(turns) AS size")
+    n_before = F.sum("size").over(Window.partitionBy("key").orderBy("part_no")) - F.col("size")
+    offsets = sizes.select("key", "part_no", n_before.alias("n_before"))
+    return (
+        skew_join(parts, offsets, ["key", "part_no"], "left")
+        .select("conv_id", "n_before", F.posexplode("turns").alias("place", "kept"))
+        .selectExpr(
+            "conv_id",
+            "coalesce(n_before, 0) + place AS turn",
+            "kept.role",
+            "kept.text",
+            "kept.turn AS original_turn",
+        )
+    )
+
+
 @operator
 def audit_conversations(
     turns: DataFrame, expected: DataFrame | None = None, turns_per_part: int = TURNS_PER_PART
