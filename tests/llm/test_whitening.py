@@ -6,7 +6,7 @@ import pytest
 from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import frame, with_clashing_columns
 from voucherflow.llm.queries import whitened_embeddings
-from voucherflow.llm.whitening import fit_whitening, identity_error, whiten
+from voucherflow.llm.whitening import fit_and_whiten, fit_whitening, identity_error, whiten
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [], [1.0, None, 2.0], [math.nan] * 3, [0.0, -math.inf, 0.0], [1.0, 2.0]]
@@ -44,6 +44,17 @@ def test_many_blocks_far_from_the_origin_are_whitened_across_tasks(spark):
     assert [read["Total Records Read"] for read in reads].count(8) >= 15
 
 
+def test_fitting_and_whitening_at_once_keeps_all_usable_rows_and_columns(spark):
+    vectors = np.random.default_rng(3).normal(size=(101, 3)) * [1, 5, 25]
+    vectors[1] = vectors[0]
+    rows = [*enumerate(vectors.tolist()), *[(None, odd) for odd in UNUSABLE]]
+    table = with_clashing_columns(frame(spark, rows, VECTORS))
+    model, whitened = fit_and_whiten(table, n_components=2, values_per_block=30)
+    assert (model.n, whitened.columns) == (101, [*table.columns, "whitened"])
+    found = np.array([row.whitened for row in whitened.orderBy("vec_id").collect()])
+    assert_same_up_to_signs(found, plain_whitening(vectors, 2)[0])
+
+
 def test_directions_without_variance_give_no_component(spark):
     on_a_line = frame(spark, [(None, [0.1 + n, 0.3 + 2 * n, 0.7]) for n in (0, 0, 3, 3)], VECTORS)
     whitened = whiten(on_a_line, fit_whitening(on_a_line, n_components=2))
@@ -55,9 +66,8 @@ def test_directions_without_variance_give_no_component(spark):
 
 
 def run_query(spark, folder, rows):
-    frame(
-        spark, rows, "vec_id long, embedding array<float>"
-    ).write.parquet(f"{folder}/embeddings.parquet")
+    table = frame(spark, rows, "vec_id long, embedding array<float>")
+    table.write.parquet(f"{folder}/embeddings.parquet")
     return whitened_embeddings(spark, str(folder)).orderBy("vec_id", "component")
 
 

@@ -20,7 +20,7 @@ from voucherflow.llm.packing import place_pieces, tokenize_pieces
 from voucherflow.llm.quality_rules import apply_quality_rules
 from voucherflow.llm.secret_scan import PATTERNS, scan_secrets
 from voucherflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from voucherflow.llm.whitening import fit_whitening, identity_error, whiten
+from voucherflow.llm.whitening import fit_and_whiten, identity_error
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
 SEQUENCE_LENGTH = 2048
@@ -160,8 +160,7 @@ def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
         "forall(embedding, c -> abs(c) < double('inf'))"
     )
     vectors = finite.selectExpr("vec_id", f"{on_grid} AS x")
-    model = fit_whitening(vectors, "x", N_COMPONENTS)
-    whitened = whiten(vectors, model, "x")
+    model, whitened = fit_and_whiten(vectors, "x", N_COMPONENTS)
 
     n, sums = F.lit(model.n).cast("long"), F.lit(model.sums.tolist()).try_cast("array<long>")
     offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))

@@ -9,7 +9,7 @@ of one block, so one task would get every row. The blocks are therefore shifted
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 import numpy as np
@@ -71,25 +71,8 @@ def fit_whitening(
     single row and all-equal rows give none. Equal eigenvalues get any orthonormal axes. The square
     of the dimension must fit in one task's memory.
     """
-    vectors = _finite(rows, column).select("vector")
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    dimension, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
-    if n == 0:
-        return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0.0)
-
     with workspace(rows.sparkSession):
-        numbered = _numbered(vectors.where(F.size("vector") == dimension))
-        by_dimension = numbered.select(F.posexplode("vector")).groupBy("pos").sum("col")
-        sums = np.array([total for _, total in sorted(by_dimension.collect())])
-        covariance = _scatter(_centred_blocks(numbered, n, sums / n, values_per_block)) / n
-
-    variances, axes = (np.flip(part, -1) for part in np.linalg.eigh(covariance))
-    # What lies below this is the rounding error of centring, or of the decomposition.
-    precision = dimension * np.finfo(float).eps
-    noise = max(variances[0] * precision, (np.abs(sums / n).max() * precision) ** 2 * n)
-    kept = np.flatnonzero(variances > noise)[:n_components]
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimension)])
-    return Whitening(n, sums, variances[kept], (axes * signs)[:, kept], float(covariance.trace()))
+        return _fit(_finite(rows, column).select("vector"), n_components, values_per_block)[0]
 
 
 @operator
@@ -108,17 +91,30 @@ def whiten(
     usable = _finite(rows, column).where(F.size("vector") == len(model.sums))
     numbered = _numbered(usable)
     n = numbered.count()
-    if n == 0 or len(model.variances) == 0:
-        return unpack_row(numbered, whitened=F.array().cast("array<double>"))
+    blocks = _centred_blocks(numbered, n, model.mean, values_per_block) if n else None
+    return _whitened(model, numbered, blocks)
 
-    blocks = _centred_blocks(numbered, n, model.mean, values_per_block)
-    projected = _project(blocks, model.axes / np.sqrt(model.variances))
-    by_row = (
-        rows.sparkSession.createDataFrame(projected, "block long, rows array<array<double>>")
-        .selectExpr("block", "posexplode(rows) AS (place, whitened)")
-        .selectExpr(f"block * {blocks.height} + place AS row_no", "whitened")
-    )
-    return unpack_row(numbered.join(stage(by_row), "row_no"), "whitened")
+
+def fit_and_whiten(
+    rows: DataFrame,
+    column: str = "embedding",
+    n_components: int | None = None,
+    values_per_block: int = VALUES_PER_BLOCK,
+) -> tuple[Whitening, DataFrame]:
+    """The results of ``fit_whitening`` and of ``whiten`` on the same rows, odd ones included.
+
+    The rows are numbered, centred and cut into blocks once, and both products read those blocks.
+    """
+    model = None
+
+    @operator
+    def fit_and_project(rows: DataFrame) -> DataFrame:
+        nonlocal model
+        model, numbered, blocks = _fit(_finite(rows, column), n_components, values_per_block)
+        return _whitened(model, numbered, blocks)
+
+    whitened = fit_and_project(rows)
+    return model, whitened
 
 
 def identity_error(rows: DataFrame, n_components: int, column: str = "whitened") -> float:
@@ -144,16 +140,57 @@ class _Blocks:
     def lanes(self) -> int:
         return math.ceil(math.sqrt(self.count / BLOCKS_PER_TASK))
 
+    def dealt_out(self) -> "_Blocks":
+        """The blocks in a task per pair of lanes. One such factor gives a product as many tasks."""
+        return replace(self, rows=self.rows.repartition(self.lanes**2, "block"))
+
     def laid_out(self, block_row: str, lane: str, n_block_rows: int) -> BlockMatrix:
         """A matrix of ``lanes`` block columns, with each block where the two expressions put it."""
-        placed = self.rows.repartition(self.lanes**2, "block")
-        placed = placed.select(F.struct(F.expr(block_row), F.expr(lane)), "matrix")
+        placed = self.rows.select(F.struct(F.expr(block_row), F.expr(lane)), "matrix")
         shape = n_block_rows * self.height, self.lanes * self.width
         # The constructor makes this same call, but only after taking every number through Python.
         made = callMLlibFunc("createBlockMatrix", placed, self.height, self.width, *shape)
         return BlockMatrix(made, self.height, self.width)
 
 
+def _fit(
+    finite: DataFrame, n_components: int | None, values_per_block: int
+) -> tuple[Whitening, DataFrame, _Blocks | None]:
+    """The model, the numbered rows that it was learnt from, and their blocks if there are any."""
+    lengths = finite.groupBy(F.size("vector").alias("length")).count()
+    dimension, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+    if n == 0:
+        return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0.0), finite, None
+
+    numbered = _numbered(finite.where(F.size("vector") == dimension))
+    by_dimension = numbered.select(F.posexplode("vector")).groupBy("pos").sum("col")
+    sums = np.array([total for _, total in sorted(by_dimension.collect())])
+    blocks = _centred_blocks(numbered, n, sums / n, values_per_block)
+    covariance = _scatter(blocks) / n
+
+    variances, axes = (np.flip(part, -1) for part in np.linalg.eigh(covariance))
+    # What lies below this is the rounding error of centring, or of the decomposition.
+    precision = dimension * np.finfo(float).eps
+    noise = max(variances[0] * precision, (np.abs(sums / n).max() * precision) ** 2 * n)
+    kept = np.flatnonzero(variances > noise)[:n_components]
+    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimension)])
+    model = Whitening(n, sums, variances[kept], (axes * signs)[:, kept], float(covariance.trace()))
+    return model, numbered, blocks
+
+
+def _whitened(model: Whitening, numbered: DataFrame, blocks: _Blocks | None) -> DataFrame:
+    """The numbered rows, each with its row of the blocks times the whitening matrix."""
+    if blocks is None or len(model.variances) == 0:
+        return unpack_row(numbered, whitened=F.array().cast("array<double>"))
+    projected = _project(blocks, model.axes / np.sqrt(model.variances))
+    by_row = (
+        numbered.sparkSession.createDataFrame(projected, "block long, rows array<array<double>>")
+        .selectExpr("block", "posexplode(rows) AS (place, whitened)")
+        .selectExpr(f"block * {blocks.height} + place AS row_no", "whitened")
+    )
+    return unpack_row(numbered.join(stage(by_row), "row_no"), "whitened")
+
+
 def _finite(rows: DataFrame, column: str) -> DataFrame:
     vectors = rows.select(whole_row(), F.col(column).cast("array<double>").alias("vector"))
     return vectors.where("size(vector) > 0 AND forall(vector, x -> abs(x) < double('inf'))")
@@ -193,7 +230,7 @@ def _centred_blocks(numbered: DataFrame, n: int, mean: np.ndarray, n_values: int
 def _scatter(blocks: _Blocks) -> np.ndarray:
     """The transposed matrix times itself, as the sum of a partial product per pair of lanes."""
     lanes = blocks.lanes
-    left = blocks.laid_out("block", f"block % {lanes}", blocks.count)
+    left = blocks.dealt_out().laid_out("block", f"block % {lanes}", blocks.count)
     right = blocks.laid_out("block", f"block div {lanes} % {lanes}", blocks.count)
     partial = left.transpose().multiply(right).blocks
     return partial.map(lambda block: block[1].toArray()).treeReduce(np.add)
@@ -202,7 +239,8 @@ def _scatter(blocks: _Blocks) -> np.ndarray:
 def _project(blocks: _Blocks, matrix: np.ndarray) -> RDD:
     """(number, rows) of each block times a small matrix, of which every lane has a copy."""
     lanes, context = blocks.lanes, blocks.rows.sparkSession.sparkContext
-    folded = blocks.laid_out(f"block div {lanes}", f"block % {lanes}", -(-blocks.count // lanes))
+    n_block_rows = math.ceil(blocks.count / lanes)
+    folded = blocks.dealt_out().laid_out(f"block div {lanes}", f"block % {lanes}", n_block_rows)
     dense = DenseMatrix(*matrix.shape, matrix.ravel(order="F"))
     copies = context.range(lanes, numSlices=1).map(lambda lane: ((lane, lane), dense))
     diagonal = BlockMatrix(copies, *matrix.shape, *(lanes * size for size in matrix.shape))
