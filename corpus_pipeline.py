@@ -57,9 +57,11 @@ def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The copies that mixing made of a document never share a sequence.
     """
     packed = pack_documents(
-        docs, tokenizer_file(), SEQUENCE_LENGTH, ignores_spacing=True, copies_apart=MIX[
-            "max_repeats"
-        ]
+        docs,
+        tokenizer_file(),
+        SEQUENCE_LENGTH,
+        ignores_spacing=True,
+        copies_apart=MIX["max_repeats"],
     )
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
