@@ -67,6 +67,13 @@ def sifted_by_key(history: DataFrame, others: DataFrame, on: Sequence[str]) -> D
     return having_key(likely_having_key(history, others, on), others, on)
 
 
+def unseen_in(rows: DataFrame, history: DataFrame | None, on: Sequence[str]) -> DataFrame:
+    """``lacking_key`` for a log that dwarfs the rows. They are read twice, and it stays in place."""
+    if history is None:
+        return rows
+    return lacking_key(rows, likely_having_key(history, rows, on), on)
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among ``keys``, which holds each once."""
     flagged = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")

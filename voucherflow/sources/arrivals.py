@@ -38,6 +38,7 @@ def _new_vouchers(arrived: DataFrame, tables: Tables) -> DataFrame:
     if "document_requests" in tables:
         document = f"struct({', '.join(DOCUMENT_KEY)})"
         issued = tables["document_requests"].selectExpr("voucher_id AS id", f"{document} AS issued")
+        issued = likely_having_key(issued, arrived, ["id"])
         if clash := arrived.join(issued, "id").where(f"{document} != issued").first():
             raise IdCollision(
                 f"voucher {clash.id} of the source is not the one that intake gave this id; "
