@@ -2,10 +2,13 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
+    DIRECT_RUC,
     NOON,
     amount,
     later,
@@ -21,8 +24,10 @@ from tests.builders import (
 )
 from tests.comparison import run_selected
 from tests.event_log import labelled, task_metrics
+from tests.signatures import certificate
+from voucherflow import Changes, Warehouse
 from voucherflow.catalog import ENTRY_POINTS
-from voucherflow.plans import cycles, ledger, workers
+from voucherflow.plans import cycles, ledger, recovery, rendering, signing, workers
 from voucherflow.sources import changes
 
 N_OLD_FILES, N_OLD_REPLIES = 10_000, 1_000
@@ -150,3 +155,51 @@ def test_a_little_work_moves_little_of_a_large_ledger(costs, request, name):
     assert 0 < n_shuffled < N_SETTLED_FIRST / 10
     if name.startswith("stream"):
         assert n_read < N_OLD_VOUCHERS
+
+
+def rows_shuffled(spark, label: str) -> int:
+    tasks = task_metrics(spark)[label]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def test_printing_and_signing_move_nothing_of_earlier_documents(spark, configure, source, output):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    earlier = [request(n, f"01-F001-{n}") for n in range(N_SETTLED_FIRST)]
+    folder = source(certificates=[certificate(DIRECT_RUC)], requests=earlier)
+    warehouse = Warehouse(spark, folder, output)
+
+    def accept_all(tables) -> Changes:
+        return Changes(upsert={"vouchers": tables["vouchers"].withColumn("estado_id", F.lit(3))})
+
+    steps = signing.building_steps(later(0)) | {
+        "print": rendering.print_queued_documents,
+        "sign": partial(signing.sign_due_documents, settings=later(0)),
+        "accept": accept_all,
+    }
+    warehouse.run_steps("earlier", steps)
+    source(requests=[request(NEW, "01-F002-1")])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(changes, "FULL_FOLDER_BYTES", 1)
+        warehouse.run("intake", steps["take_in_documents"])
+        with labelled(spark, "one more document"):
+            printed, signed = (warehouse.run(name, steps[name]) for name in ("print", "sign"))
+
+    assert rows_of(printed.written("printed_documents"), "request_id") == [(NEW,)]
+    assert rows_of(signed.written("signed_documents"), "document_no") == [("1-F002-1",)]
+    assert 0 < rows_shuffled(spark, "one more document") < N_SETTLED_FIRST / 10
+
+
+@pytest.mark.parametrize("job", [recovery.retry_failed_calls, workers.retry_outage_failures])
+def test_retrying_moves_only_the_replies_around_a_failure(spark, configure, source, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = [
+        reply(n, ruta_xml=f"old/{n}.xml", received_at=NOON - timedelta(minutes=n))
+        for n in range(4, N_OLD_REPLIES)
+    ]
+    outage = [reply(n, success=False, error_code="0109") for n in (1, 2, 3)]
+    failed = voucher(1, estado_id=4, mensaje_error="0109")
+    folder = source(vouchers=[failed], responses=[*old, *outage])
+    with labelled(spark, f"one failure in {job.__name__}"):
+        retried = job(spark, folder)
+    assert rows_of(retried, "id", "response_id", "estado_id") == [(1, 3, 1)]
+    assert 0 < rows_shuffled(spark, f"one failure in {job.__name__}") < N_OLD_REPLIES / 10

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from voucherflow import codes
 from voucherflow.codes import GET_STATUS, SEND_BILL, SEND_SUMMARY
 from voucherflow.functions import paths
-from voucherflow.functions.clock import MICROS_PER_HOUR, period_start
 from voucherflow.functions.common import first_match
-from voucherflow.operators import replies
-from voucherflow.operators.joins import flag_known, flag_likely, having_key, skew_join
+from voucherflow.operators import replies, reports
+from voucherflow.operators.joins import flag_known, having_key, likely_having_key, skew_join
 from voucherflow.sources.schemas import VOUCHER_COLUMNS
 
 # The direct channel's error code for a call that never reached the service.
@@ -28,9 +27,11 @@ _WAY_BACK = {
 }
 
 
-def reply_outcomes(responses: DataFrame) -> DataFrame:
-    """Every reply's call, time and result, without its texts and bytes."""
-    return replies.read_replies(responses).select(
+def _own_replies(vouchers: DataFrame, responses: DataFrame) -> DataFrame:
+    """The call, time and result of the replies that may name these vouchers' files or tickets."""
+    named = vouchers.selectExpr("ruc", "channel", "explode(array(ruta_xml, n_ticket)) AS subject")
+    about = responses.withColumn("subject", replies.subject())
+    return replies.read_replies(likely_having_key(about, named, named.columns)).select(
         "ruc",
         "channel",
         "operation",
@@ -41,16 +42,16 @@ def reply_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def with_failure(failed: DataFrame, outcomes: DataFrame, down_hours: DataFrame) -> DataFrame:
-    """Add the response_id and operation of each voucher's failure, and whether it is ``retryable``.
+def with_failure(failed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the response_id, time and operation of each voucher's failure, and ``unreached``.
 
     The failure is the latest attempt to send its file if none succeeded, or else its ticket's
-    latest poll if that failed. So a file that was delivered is never sent again. A poll can always
-    be repeated, and a submission if it never arrived or its service was down.
+    latest poll if that failed. So a file that was delivered is never sent again.
     """
     latest = "max(struct(received_at, response_id, operation, unreached, succeeded)) AS latest"
     calls = (
-        outcomes.where("succeeded IS NOT NULL AND subject != ''")
+        _own_replies(failed, responses)
+        .where("succeeded IS NOT NULL AND subject != ''")
         .groupBy("ruc", "channel", "subject", F.expr(f"{_IS_POLL} AS is_poll"))
         .agg(F.expr(latest), F.bool_or("succeeded").alias("delivered"))
         .where("NOT if(is_poll, latest.succeeded, delivered)")
@@ -59,9 +60,14 @@ def with_failure(failed: DataFrame, outcomes: DataFrame, down_hours: DataFrame)
         own = calls.where(kind).selectExpr("ruc", "channel", f"subject {key}", f"latest {key}_call")
         failed = skew_join(failed, own, ["ruc", "channel", key], "left")
     found = failed.withColumn("failure", F.coalesce("ruta_xml_call", "n_ticket_call"))
-    found = found.select(*VOUCHER_COLUMNS, "channel", "failure.*")
-    found = found.withColumn("hour", period_start("received_at", MICROS_PER_HOUR))
-    return flag_known(found, down_hours, "in_outage").selectExpr(
+    return found.select(*VOUCHER_COLUMNS, "channel", "failure.*")
+
+
+def flag_retryable(failures: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``retryable``: any poll, and a submission that never arrived or met an outage."""
+    down_hours = reports.down_hours_of(failures.where(f"NOT ({_IS_POLL} OR unreached)"), responses)
+    dated = failures.withColumn("hour", reports.reply_hour())
+    return flag_known(dated, down_hours, "in_outage").selectExpr(
         *VOUCHER_COLUMNS,
         "channel",
         "response_id",
@@ -110,8 +116,7 @@ def recover_acknowledgements(lost: DataFrame, responses: DataFrame) -> DataFrame
     def succeeded(operation: str, wanted: DataFrame, key: list[str]) -> DataFrame:
         calls = responses.where(F.col("operation") == operation)
         calls = calls.withColumn("stem", F.concat(F.lit("R-"), paths.stem("ruta_xml")))
-        likely = flag_likely(calls, wanted, key, "is_wanted").where("is_wanted")
-        return replies.read_replies(likely).where("succeeded")
+        return replies.read_replies(likely_having_key(calls, wanted, key)).where("succeeded")
 
     issued = succeeded(SEND_SUMMARY, lost, name).selectExpr(*name, "ticket AS n_ticket")
     tickets = having_key(issued.where("n_ticket != ''").distinct(), lost, name)

@@ -11,7 +11,7 @@ from voucherflow import codes
 from voucherflow.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, lima_time, period_start
 from voucherflow.functions.common import matches, money_sum, or_empty
 from voucherflow.operators import replies
-from voucherflow.operators.joins import skew_join
+from voucherflow.operators.joins import likely_having_key, skew_join
 from voucherflow.operators.ledger import amount_totals
 from voucherflow.operators.ordering import first_rows
 from voucherflow.sources.schemas import AMOUNT_COLUMNS, TICKET_KEY
@@ -29,8 +29,8 @@ _TOTAL_OF_TIPO = {
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def monthly_tax_totals(ledger: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Each issuer's filed sales and VAT per month. Credit notes are subtracted."""
+def monthly_tax_totals(ledger: DataFrame, amounts: DataFrame, issuer: str = "ruc") -> DataFrame:
+    """The filed sales and VAT per month and ``issuer`` column. Credit notes are subtracted."""
 
     def net(column: str) -> Column:
         return money_sum(F.expr(f"if(tipo = {codes.CREDIT_NOTE}, -{column}, {column})"))
@@ -39,7 +39,7 @@ def monthly_tax_totals(ledger: DataFrame, amounts: DataFrame) -> DataFrame:
     return (
         filed.where("fecha_emision IS NOT NULL")
         .join(amount_totals(amounts), "id", "left")
-        .groupBy("ruc", F.trunc(F.to_date("fecha_emision"), "month").alias("issue_month"))
+        .groupBy(issuer, F.trunc(F.to_date("fecha_emision"), "month").alias("issue_month"))
         .agg(
             F.count("*").alias("n_vouchers"),
             *[
@@ -124,19 +124,19 @@ def ticket_turnaround(responses: DataFrame) -> DataFrame:
     )
 
 
-def hourly_replies(responses: DataFrame) -> DataFrame:
-    """n_replies and n_bad, those that did not succeed, per channel, hour and ruc."""
-    return count_by_hour(replies.read_replies(responses))
+def reply_hour() -> Column:
+    return period_start("received_at", MICROS_PER_HOUR)
 
 
-def count_by_hour(outcomes: DataFrame) -> DataFrame:
-    """``hourly_replies`` of replies that have been read already."""
+def hourly_replies(responses: DataFrame) -> DataFrame:
+    """n_replies and n_bad, those that did not succeed, per channel, hour and ruc."""
     return (
-        outcomes.select(
+        replies.read_replies(responses)
+        .select(
             "response_id",
             "channel",
             "ruc",
-            period_start("received_at", MICROS_PER_HOUR).alias("hour"),
+            reply_hour().alias("hour"),
             F.expr("succeeded IS NOT TRUE AS is_bad"),
         )
         .distinct()
@@ -155,6 +155,17 @@ def down_hours(hourly: DataFrame, min_replies: int = MIN_REPLIES) -> DataFrame:
     )
 
 
+def down_hours_of(failures: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``down_hours`` that any of the failures (channel, received_at) fell in, and a few more.
+
+    An hour's replies pass or fail the key filter together, so each hour is judged on all of them.
+    Those of other hours are neither parsed nor shuffled.
+    """
+    hours = failures.select("channel", reply_hour().alias("hour"))
+    in_those = likely_having_key(responses.withColumn("hour", reply_hour()), hours, hours.columns)
+    return down_hours(hourly_replies(in_those))
+
+
 def service_outages(responses: DataFrame, min_replies: int = MIN_REPLIES) -> DataFrame:
     """Each run of consecutive down hours of a channel, with its replies and the issuers it hit."""
     hourly = stage(hourly_replies(responses))

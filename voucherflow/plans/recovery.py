@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voucherflow import codes
 from voucherflow.functions.common import fingerprint
-from voucherflow.operators import recovery, reports
+from voucherflow.operators import recovery
 from voucherflow.operators.joins import flag_known
 from voucherflow.plans.inputs import ledger_of, stored_files
 from voucherflow.plans.outputs import stamped
@@ -30,9 +30,8 @@ def retry_failed_calls(
 
     def retry(tables: Tables) -> Changes:
         failed = ledger_of(tables).where(f"estado_id = {codes.ERROR} AND channel IS NOT NULL")
-        outcomes = stage(recovery.reply_outcomes(tables["responses"]))
-        down_hours = reports.down_hours(reports.count_by_hour(outcomes))
-        failures = recovery.with_failure(failed, outcomes, down_hours)
+        failures = stage(recovery.with_failure(failed, tables["responses"]))
+        failures = recovery.flag_retryable(failures, tables["responses"])
         retried = F.col("retryable")
         if "worker_log" in tables:
             earlier = tables["worker_log"].where("outcome = 'requeued'").select("id", "response_id")

@@ -265,8 +265,9 @@ def retry_outage_failures(
         taken = queues.VOUCHER_SUBMISSIONS
         failed = stage(lifecycle.failed_submissions(ledger_of(tables)))
         sifted = replies_to(tables, failed, taken)
-        matched = lifecycle.match_replies(failed, _deciding(sifted))
-        down_hours = reports.down_hours(reports.hourly_replies(tables["responses"]))
+        matched = stage(lifecycle.match_replies(failed, replies.without_bytes(_deciding(sifted))))
+        failures = matched.select("channel", "reply.received_at")
+        down_hours = reports.down_hours_of(failures, tables["responses"])
         would_be_taken = queues.in_any(taken, settings.ose_cutoff)
         requeued = stage(lifecycle.requeue(matched, down_hours).where(would_be_taken))
         return record(requeued, settings) + quarantine_replies(sifted)
