@@ -57,7 +57,7 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to shared storage and read them back, in their own session or another."""
     spark = spark or rows.sparkSession
-    return _round_trip(rows, _staging_folder(spark), spark)
+    return _round_trip(rows, staging_folder(spark), spark)
 
 
 def staged_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -69,14 +69,15 @@ def staged_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     @wraps(build)
     def run(first: SparkSession | DataFrame, /, *args, **kwargs) -> DataFrame:
         spark = first if isinstance(first, SparkSession) else first.sparkSession
-        folder = _staging_folder(spark)
+        folder = staging_folder(spark)
         with workspace(spark):
             return _round_trip(build(first, *args, **kwargs), folder, spark)
 
     return run
 
 
-def _staging_folder(spark: SparkSession) -> str:
+def staging_folder(spark: SparkSession) -> str:
+    """An unused path for a table, which goes with the current workspace if there is one."""
     parent = _workspace.get()
     return f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark)
 
