@@ -22,6 +22,7 @@ from voucherflow.plans import (
     replies,
     reports,
     requests,
+    revisions,
     signing,
     summaries,
     voids,
@@ -44,6 +45,7 @@ _MODULES = (
     loading,
     ledger,
     guard,
+    revisions,
     requests,
     replies,
     queues,

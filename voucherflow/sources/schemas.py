@@ -115,11 +115,12 @@ STATE_COLUMNS = (
     "fecha_anulacion",
 )
 
-# What identifies a tax document, a call to a remote service, a ticket and a monthly archive.
+# What identifies a tax document, a call to a remote service, a ticket, an archive and a tax month.
 DOCUMENT_KEY = ("empresa_id", "tipo", "serie", "correlativo")
 CALL_KEY = ("ruc", "channel", "operation", "subject")
 TICKET_KEY = ("ruc", "channel", "n_ticket")
 ARCHIVE_KEY = ("ruc", "issue_month")
+TAX_MONTH_KEY = ("empresa_id", "issue_month")
 
 # The tables in which jobs change or look up rows, and the key that they are partitioned by.
 TABLE_KEYS = {
@@ -159,6 +160,7 @@ TABLE_KEYS = {
     "ticket_events": TICKET_KEY,
     "ticket_watch": TICKET_KEY,
     "archive_volumes": ARCHIVE_KEY,
+    "tax_totals": TAX_MONTH_KEY,
 }
 
 # Keys that rise in order of arrival.
