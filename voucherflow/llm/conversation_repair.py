@@ -7,10 +7,11 @@ role that was let through, which ``lattice.least_path`` searches from both ends.
 
 No task holds more than ``turns_per_part`` turns of one conversation. A longer one is cut into
 parts, each of which is solved for every pair of states that it could begin and end in. The same
-search then picks the best chain of those, from a few numbers per part.
+search then picks the best chain of those, from a few numbers per part. Where even the parts are too
+many for one task, runs of them are solved in the same way and become the parts of a further level.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, lru_cache
 from itertools import accumulate, product
 
@@ -29,6 +30,7 @@ from voucherflow.operators.parts import digests, part_of
 from voucherflow.sources.scratch import stage
 
 TURNS_PER_PART = 256
+PARTS_PER_RUN = 256
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 COSTS = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
@@ -44,6 +46,9 @@ START, SYSTEM, USER, ASSISTANT, END = "^sua$"
 MAY_FOLLOW = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 ROLE_NAMES = {USER: "user", ASSISTANT: "assistant"}
 
+_WAYS = "array<struct<entry string, exit string, cost long>>"
+_IS_LAST = "part_no = n_parts"
+
 
 @operator
 def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -213,16 +218,28 @@ def _with_letters(parts: DataFrame) -> DataFrame:
 
 def _routes(parts: DataFrame) -> DataFrame:
     """The states that the best repair of the whole conversation enters and leaves each part in."""
-    ways = _per_row(_ways_through, "array<struct<entry string, exit string, cost long>>")
-    chain = _per_row(_best_chain, "array<struct<part_no long, entry string, exit string>>")
-    return (
-        parts.select("key", "part_no", ways("roles", "faults", F.expr("part_no = n_parts")))
-        .toDF("key", "part_no", "ways")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("part_no", "ways")))["ways"].alias("ways"))
-        .select("key", chain("ways").alias("route"))
-        .select("key", F.inline("route"))
-    )
+    ways = _per_row(_ways_through_turns, _WAYS)("roles", "faults", F.expr(_IS_LAST))
+    return _chained(parts.select("key", "part_no", "n_parts", ways.alias("ways")))
+
+
+def _chained(parts: DataFrame) -> DataFrame:
+    """(key, part_no, entry, exit) of the best chain through the parts' ``ways``.
+
+    Each run of parts is searched in one task. A conversation of one run goes from its start to its
+    end. The runs of a longer one learn their states by being chained like parts themselves.
+    """
+    run = [part_of(name, PARTS_PER_RUN).alias(name) for name in ("part_no", "n_parts")]
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "ways")))["ways"]
+    runs = stage(parts.groupBy("key", *run).agg(in_order.alias("members")))
+    placed = runs.where("n_parts = 1").withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    if not (longer := runs.where("n_parts > 1")).isEmpty():
+        ways = _per_row(_ways_through_parts, _WAYS)("members", F.expr(_IS_LAST))
+        states = _chained(longer.select("key", "part_no", "n_parts", ways.alias("ways")))
+        placed = placed.unionByName(longer.join(states, ["key", "part_no"]))
+    chain = _per_row(_best_chain, "array<struct<entry string, exit string>>")
+    return placed.select(
+        "key", "part_no", F.posexplode(chain("members", "entry", "exit")).alias("place", "states")
+    ).selectExpr("key", f"(part_no - 1) * {PARTS_PER_RUN} + place + 1 AS part_no", "states.*")
 
 
 def _per_row(compute: Callable, result_type: str) -> Callable[..., Column]:
@@ -252,39 +269,48 @@ def _edits(role: str | None = None, fault: str | None = None) -> Layer:
     return Layer(steps)
 
 
-def _cheapest_edits(roles: str, faults: str, entry: str, exit: str) -> list[Step] | None:
+def _turn_layers(roles: str, faults: str, is_last: bool) -> list[Layer]:
     """Only a conversation's last part may end in inserts, so each repair has one cut into parts."""
-    return least_path([*map(_edits, roles, faults), *[_edits()] * (exit == END)], entry, exit)
+    return [*map(_edits, roles, faults), *[_edits()] * is_last]
+
+
+def _part_layers(parts: list[list[dict]]) -> list[Layer]:
+    """No audit of a part begins with another, so their ranks order chains as the letters would."""
+    return [Layer(Step(rank, *way.values()) for rank, way in enumerate(ways)) for ways in parts]
 
 
 @lru_cache(maxsize=4096)
 def _plan(roles: str, faults: str, entry: str, exit: str) -> dict:
     """A part's repair. ``kept`` has the place of each turn that stays, and any role it is given."""
-    edits = [edit for edit in _cheapest_edits(roles, faults, entry, exit) if edit.label]
+    steps = least_path(_turn_layers(roles, faults, exit == END), entry, exit)
+    edits = [step for step in steps if step.label]
     places = accumulate((edit.advance for edit in edits), initial=0)
     kept = [
         (place if edit.advance else None, None if edit.label == KEEP else ROLE_NAMES[edit.target])
         for edit, place in zip(edits, places)
         if edit.label != DELETE
     ]
-    return {"audit": _audit(edits), "cost": sum(edit.cost for edit in edits), "kept": kept}
+    audit = "".join(edit.label for edit in edits)
+    return {"audit": audit, "cost": sum(edit.cost for edit in edits), "kept": kept}
 
 
-def _ways_through(roles: str, faults: str, is_last: bool) -> list[tuple[str, str, int]]:
-    """(entry, exit, cost) of a part's best repair between any two states, in order of audit."""
+def _ways_through(layers: Sequence[Layer], is_last: bool) -> list[tuple[str, str, int]]:
+    """(entry, exit, cost) of the best repair between any two states, in order of audit."""
     ways = []
     for entry, exit in product(MAY_FOLLOW, [END] if is_last else MAY_FOLLOW):
-        if edits := _cheapest_edits(roles, faults, entry, exit):
-            ways.append((_audit(edits), entry, exit, sum(edit.cost for edit in edits)))
+        if steps := least_path(layers, entry, exit):
+            labels = [step.label for step in steps]
+            ways.append((labels, entry, exit, sum(step.cost for step in steps)))
     return [way[1:] for way in sorted(ways)]
 
 
-def _best_chain(parts: list[list[dict]]) -> list[tuple[int, str, str]]:
-    """No audit of a part begins with another, so their ranks order chains as the letters would."""
-    layers = [Layer(Step(rank, *way.values()) for rank, way in enumerate(ways)) for ways in parts]
-    chosen = least_path(layers, START, END)
-    return [(part_no, way.source, way.target) for part_no, way in enumerate(chosen, 1)]
+def _ways_through_turns(roles: str, faults: str, is_last: bool) -> list[tuple[str, str, int]]:
+    return _ways_through(_turn_layers(roles, faults, is_last), is_last)
+
+
+def _ways_through_parts(parts: list[list[dict]], is_last: bool) -> list[tuple[str, str, int]]:
+    return _ways_through(_part_layers(parts), is_last)
 
 
-def _audit(edits: list[Step]) -> str:
-    return "".join(edit.label for edit in edits)
+def _best_chain(parts: list[list[dict]], entry: str, exit: str) -> list[tuple[str, str]]:
+    return [(way.source, way.target) for way in least_path(_part_layers(parts), entry, exit)]
