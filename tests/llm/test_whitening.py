@@ -5,6 +5,7 @@ import pytest
 
 from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import frame, with_clashing_columns
+from voucherflow.llm import whitening
 from voucherflow.llm.queries import whitened_embeddings
 from voucherflow.llm.whitening import fit_and_whiten, fit_whitening, identity_error, whiten
 
@@ -55,6 +56,18 @@ def test_fitting_and_whitening_at_once_keeps_all_usable_rows_and_columns(spark):
     assert_same_up_to_signs(found, plain_whitening(vectors, 2)[0])
 
 
+def test_bands_of_a_few_blocks_give_the_whitening_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "BLOCKS_PER_BAND", 5)
+    vectors = np.random.default_rng(4).normal(size=(103, 3)) * [1, 5, 25] + 1e6
+    table = frame(spark, [*enumerate(vectors.tolist())], VECTORS)
+    # Two full bands, and a third with one block of three rows.
+    model, whitened = fit_and_whiten(table, values_per_block=30)
+    coordinates, explained = plain_whitening(vectors, 3)
+    found = np.array([row.whitened for row in whitened.orderBy("vec_id").collect()])
+    assert_same_up_to_signs(found, coordinates)
+    np.testing.assert_allclose(model.explained, explained, rtol=1e-6)
+
+
 def test_directions_without_variance_give_no_component(spark):
     on_a_line = frame(spark, [(None, [0.1 + n, 0.3 + 2 * n, 0.7]) for n in (0, 0, 3, 3)], VECTORS)
     whitened = whiten(on_a_line, fit_whitening(on_a_line, n_components=2))

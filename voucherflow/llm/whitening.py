@@ -6,28 +6,32 @@ times itself, NumPy's ``eigh`` decomposes it, and a second block product project
 BlockMatrix deals a product out by the blocks of its *result*. A tall matrix has a scatter matrix
 of one block, so one task would get every row. The blocks are therefore shifted sideways into
 ``lanes``, which makes the result a square of blocks, and those are dealt out over all tasks.
+
+It also plans a product in one process, and shuffles both factors. So the blocks are multiplied in
+*bands* of a bounded number, and a band's shuffle files go before the next band starts.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 import numpy as np
-from pyspark import RDD
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from voucherflow.llm.runtime import operator, unpack_row, whole_row
-from voucherflow.sources.scratch import stage, workspace
+from voucherflow.sources.scratch import stage, staging_folder, workspace
 
-# A block has about this many numbers. BlockMatrix plans with the coordinates of all blocks in one
-# process, so raise it for more than a million blocks.
+# A block has about this many numbers, which makes a band 16 GB and gives its products 2,000 tasks.
 VALUES_PER_BLOCK = 2**18
+BLOCKS_PER_BAND = 2**13
 BLOCKS_PER_TASK = 4
+# Parquet is read and written by row groups, which would otherwise hold a hundred blocks or more.
+BLOCKS_PER_FILE = 8
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ def fit_whitening(
     of the dimension must fit in one task's memory.
     """
     with workspace(rows.sparkSession):
-        return _fit(_finite(rows, column).select("vector"), n_components, values_per_block)[0]
+        return _fit(rows.select(column), column, n_components, values_per_block)[0]
 
 
 @operator
@@ -88,11 +92,10 @@ def whiten(
     left out. All other rows stay, repeated ones too, with their columns; one named ``whitened`` is
     replaced. A model without components gives empty arrays, and an empty table gives no rows.
     """
-    usable = _finite(rows, column).where(F.size("vector") == len(model.sums))
-    numbered = _numbered(usable)
+    numbered = _numbered(rows, column, len(model.sums))
     n = numbered.count()
-    blocks = _centred_blocks(numbered, n, model.mean, values_per_block) if n else None
-    return _whitened(model, numbered, blocks)
+    bands = _centred_bands(numbered, n, model.mean, values_per_block) if n else []
+    return _whitened(model, numbered, bands)
 
 
 def fit_and_whiten(
@@ -110,8 +113,8 @@ def fit_and_whiten(
     @operator
     def fit_and_project(rows: DataFrame) -> DataFrame:
         nonlocal model
-        model, numbered, blocks = _fit(_finite(rows, column), n_components, values_per_block)
-        return _whitened(model, numbered, blocks)
+        model, numbered, bands = _fit(rows, column, n_components, values_per_block)
+        return _whitened(model, numbered, bands)
 
     whitened = fit_and_project(rows)
     return model, whitened
@@ -128,10 +131,14 @@ def identity_error(rows: DataFrame, n_components: int, column: str = "whitened")
 
 
 @dataclass(frozen=True)
-class _Blocks:
-    """A tall matrix as rows (block, matrix). The last block is filled up with zeros."""
+class _Band:
+    """The rows of a tall matrix from ``first_row`` on, as ``count`` rows (block, matrix).
+
+    The last block of the matrix is filled up with zeros.
+    """
 
     rows: DataFrame
+    first_row: int
     count: int
     height: int
     width: int
@@ -140,9 +147,14 @@ class _Blocks:
     def lanes(self) -> int:
         return math.ceil(math.sqrt(self.count / BLOCKS_PER_TASK))
 
-    def dealt_out(self) -> "_Blocks":
-        """The blocks in a task per pair of lanes. One such factor gives a product as many tasks."""
-        return replace(self, rows=self.rows.repartition(self.lanes**2, "block"))
+    def for_many_tasks(self) -> "_Band":
+        """A factor whose products get a task per pair of lanes.
+
+        A product has as many partitions as its factors. Adding empty ones moves no block.
+        """
+        empty = self.rows.sparkSession.range(0, 1, numPartitions=self.lanes**2).where("id < 0")
+        no_blocks = empty.select("id", F.lit(None).cast(MatrixUDT()))
+        return replace(self, rows=self.rows.union(no_blocks))
 
     def laid_out(self, block_row: str, lane: str, n_block_rows: int) -> BlockMatrix:
         """A matrix of ``lanes`` block columns, with each block where the two expressions put it."""
@@ -154,19 +166,19 @@ class _Blocks:
 
 
 def _fit(
-    finite: DataFrame, n_components: int | None, values_per_block: int
-) -> tuple[Whitening, DataFrame, _Blocks | None]:
-    """The model, the numbered rows that it was learnt from, and their blocks if there are any."""
-    lengths = finite.groupBy(F.size("vector").alias("length")).count()
+    rows: DataFrame, column: str, n_components: int | None, values_per_block: int
+) -> tuple[Whitening, DataFrame, Sequence[_Band]]:
+    """The model, the numbered rows that it was learnt from, and their bands."""
+    lengths = _finite(rows, column).groupBy(F.size(_vector(column)).alias("length")).count()
     dimension, n = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
+    numbered = _numbered(rows, column, dimension)
     if n == 0:
-        return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0.0), finite, None
+        return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), 0.0), numbered, []
 
-    numbered = _numbered(finite.where(F.size("vector") == dimension))
     by_dimension = numbered.select(F.posexplode("vector")).groupBy("pos").sum("col")
     sums = np.array([total for _, total in sorted(by_dimension.collect())])
-    blocks = _centred_blocks(numbered, n, sums / n, values_per_block)
-    covariance = _scatter(blocks) / n
+    bands = _centred_bands(numbered, n, sums / n, values_per_block)
+    covariance = sum(map(_scatter, bands)) / n
 
     variances, axes = (np.flip(part, -1) for part in np.linalg.eigh(covariance))
     # What lies below this is the rounding error of centring, or of the decomposition.
@@ -175,40 +187,50 @@ def _fit(
     kept = np.flatnonzero(variances > noise)[:n_components]
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(dimension)])
     model = Whitening(n, sums, variances[kept], (axes * signs)[:, kept], float(covariance.trace()))
-    return model, numbered, blocks
+    return model, numbered, bands
 
 
-def _whitened(model: Whitening, numbered: DataFrame, blocks: _Blocks | None) -> DataFrame:
+def _whitened(model: Whitening, numbered: DataFrame, bands: Sequence[_Band]) -> DataFrame:
     """The numbered rows, each with its row of the blocks times the whitening matrix."""
-    if blocks is None or len(model.variances) == 0:
+    if not bands or len(model.variances) == 0:
         return unpack_row(numbered, whitened=F.array().cast("array<double>"))
-    projected = _project(blocks, model.axes / np.sqrt(model.variances))
-    by_row = (
-        numbered.sparkSession.createDataFrame(projected, "block long, rows array<array<double>>")
-        .selectExpr("block", "posexplode(rows) AS (place, whitened)")
-        .selectExpr(f"block * {blocks.height} + place AS row_no", "whitened")
-    )
-    return unpack_row(numbered.join(stage(by_row), "row_no"), "whitened")
+    spark, matrix = numbered.sparkSession, model.axes / np.sqrt(model.variances)
+    folder = staging_folder(spark)
+    for band in bands:
+        _write_projection(band, matrix, f"{folder}/{band.first_row}")
+    projected = spark.read.parquet(folder, recursiveFileLookup=True)
+    return unpack_row(numbered.join(projected, "row_no"), "whitened")
+
+
+def _vector(column: str) -> Column:
+    return F.col("row")[column].cast("array<double>")
 
 
 def _finite(rows: DataFrame, column: str) -> DataFrame:
-    vectors = rows.select(whole_row(), F.col(column).cast("array<double>").alias("vector"))
-    return vectors.where("size(vector) > 0 AND forall(vector, x -> abs(x) < double('inf'))")
+    is_finite = F.forall(_vector(column), lambda x: F.abs(x) < math.inf)
+    return rows.select(whole_row()).where((F.size(_vector(column)) > 0) & is_finite)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add row_no, counting from 0 without gaps. No row moves: each partition gets an offset."""
+def _numbered(rows: DataFrame, column: str, dimension: int) -> DataFrame:
+    """The usable rows as (row, vector, row_no), counting from 0 without gaps.
+
+    No row moves: each partition gets an offset.
+    """
     places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    placed = stage(rows.withColumns(places))
+    usable = _finite(rows, column).where(F.size(_vector(column)) == dimension)
+    placed = stage(usable.withColumns(places))
     slices = placed.groupBy("slice").agg(F.count("*").alias("size"), F.min("place").alias("first"))
     before = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("slice")) - F.col("size")
     offsets = stage(slices.select("slice", (before - F.col("first")).alias("offset")))
-    return placed.join(offsets, "slice").selectExpr(*rows.columns, "place + offset AS row_no")
+    return placed.join(offsets, "slice").select(
+        "row", _vector(column).alias("vector"), F.expr("place + offset AS row_no")
+    )
 
 
-def _centred_blocks(numbered: DataFrame, n: int, mean: np.ndarray, n_values: int) -> _Blocks:
-    width = len(mean)
+def _centred_bands(numbered: DataFrame, n: int, mean: np.ndarray, n_values: int) -> list[_Band]:
+    spark, width = numbered.sparkSession, len(mean)
     height = min(n, max(1, n_values // width))
+    # Centring comes after the shuffle, because it fills the digits that compression saves on.
     centred = F.zip_with("vector", F.lit(mean.tolist()), lambda x, centre: x - centre)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", centred.alias("centred"))))
     # The fields in which MLlib stores a dense matrix that is given row by row.
@@ -217,33 +239,51 @@ def _centred_blocks(numbered: DataFrame, n: int, mean: np.ndarray, n_values: int
         cast(NULL AS array<int>) AS colPtrs, cast(NULL AS array<int>) AS rowIndices,
         concat(values, array_repeat(0D, {height * width} - size(values))) AS values,
         true AS isTransposed) AS matrix"""
-    stored = stage(
-        numbered.groupBy(F.expr(f"row_no div {height} AS block"))
+    blocks = (
+        numbered.selectExpr(f"row_no div {height} AS block", "row_no", "vector")
+        .repartition("block")
+        .groupBy("block")
         .agg(F.flatten(in_order["centred"]).alias("values"))
-        .selectExpr("block", matrix)
+        .selectExpr(f"block div {BLOCKS_PER_BAND} band", f"block % {BLOCKS_PER_BAND} block", matrix)
     )
-    schema = StructType().add("block", LongType()).add("matrix", MatrixUDT())
-    blocks = numbered.sparkSession.read.schema(schema).parquet(*map(unquote, stored.inputFiles()))
-    return _Blocks(blocks, math.ceil(n / height), height, width)
-
-
-def _scatter(blocks: _Blocks) -> np.ndarray:
-    """The transposed matrix times itself, as the sum of a partial product per pair of lanes."""
-    lanes = blocks.lanes
-    left = blocks.dealt_out().laid_out("block", f"block % {lanes}", blocks.count)
-    right = blocks.laid_out("block", f"block div {lanes} % {lanes}", blocks.count)
+    folder = staging_folder(spark)
+    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).partitionBy("band").parquet(folder)
+
+    reader = spark.read.schema(StructType().add("block", LongType()).add("matrix", MatrixUDT()))
+    n_blocks, bands = math.ceil(n / height), []
+    for number, first in enumerate(range(0, n_blocks, BLOCKS_PER_BAND)):
+        count = min(BLOCKS_PER_BAND, n_blocks - first)
+        stored = reader.parquet(f"{folder}/band={number}")
+        bands.append(_Band(stored, first * height, count, height, width))
+    return bands
+
+
+def _scatter(band: _Band) -> np.ndarray:
+    """The transposed band times itself, as the sum of a partial product per pair of lanes."""
+    lanes = band.lanes
+    left = band.for_many_tasks().laid_out("block", f"block % {lanes}", band.count)
+    right = band.laid_out("block", f"block div {lanes} % {lanes}", band.count)
     partial = left.transpose().multiply(right).blocks
-    return partial.map(lambda block: block[1].toArray()).treeReduce(np.add)
+    scatter = partial.map(lambda block: block[1].toArray()).treeReduce(np.add)
+    partial.cleanShuffleDependencies(blocking=True)
+    return scatter
 
 
-def _project(blocks: _Blocks, matrix: np.ndarray) -> RDD:
-    """(number, rows) of each block times a small matrix, of which every lane has a copy."""
-    lanes, context = blocks.lanes, blocks.rows.sparkSession.sparkContext
-    n_block_rows = math.ceil(blocks.count / lanes)
-    folded = blocks.dealt_out().laid_out(f"block div {lanes}", f"block % {lanes}", n_block_rows)
+def _write_projection(band: _Band, matrix: np.ndarray, folder: str) -> None:
+    """Write (row_no, whitened): the band times a small matrix, of which every lane has a copy."""
+    spark, lanes, first_row, height = band.rows.sparkSession, band.lanes, band.first_row, band.height
+    n_block_rows = math.ceil(band.count / lanes)
+    folded = band.for_many_tasks().laid_out(f"block div {lanes}", f"block % {lanes}", n_block_rows)
     dense = DenseMatrix(*matrix.shape, matrix.ravel(order="F"))
-    copies = context.range(lanes, numSlices=1).map(lambda lane: ((lane, lane), dense))
+    copies = spark.sparkContext.range(lanes, numSlices=1).map(lambda lane: ((lane, lane), dense))
     diagonal = BlockMatrix(copies, *matrix.shape, *(lanes * size for size in matrix.shape))
-    return folded.multiply(diagonal).blocks.map(
+    product = folded.multiply(diagonal).blocks.map(
         lambda block: (block[0][0] * lanes + block[0][1], block[1].toArray().tolist())
     )
+    (
+        spark.createDataFrame(product, "block long, rows array<array<double>>", verifySchema=False)
+        .selectExpr("block", "posexplode(rows) AS (place, whitened)")
+        .selectExpr(f"{first_row} + block * {height} + place AS row_no", "whitened")
+        .write.parquet(folder)
+    )
+    product.cleanShuffleDependencies(blocking=True)
