@@ -146,6 +146,31 @@ def test_crowded_words_are_not_screened_in_pairs_even_if_none_is_broadcast(spark
     assert len({row.set_id for row in meetings}) == 50 and all(row.host < 0 for row in meetings)
 
 
+def test_lines_that_share_only_common_words_are_not_verified(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{n}" for n in rng.sample(range(200), 15)) for _ in range(2000)]
+    docs = documents(spark, [*lines, f"{lines[0]} more"])
+    sketches = LineSketches(docs, line_dedup._word_rarities(docs), Jaccard.at_least(0.8))
+    meetings = sketches.meetings(sketches.later_copies(), max_screened=40)
+    met = sketches.by_document(meetings).select("document.doc_id").collect()
+    assert sorted(row.doc_id for row in met) == [0, 2000]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_short_lines_of_crowded_words_lose_no_match(spark, threshold):
+    rng = random.Random(7)
+    lines = [{f"w{n}" for n in rng.sample(range(60), rng.randint(1, 11))} for _ in range(300)]
+    lines += [line | {f"w{rng.randrange(60)}"} for line in lines[:150]]
+    rng.shuffle(lines)
+    expected = [
+        line_no
+        for line_no, line in enumerate(lines)
+        if any(similar(line, other, threshold) for other in lines[:line_no])
+    ]
+    docs = documents(spark, ["\n".join(" ".join(sorted(line)) for line in lines)])
+    assert remove_similar_lines(docs, threshold, 8).first().removed_lines == expected
+
+
 def test_repeated_rows_null_ids_and_very_many_lines(spark):
     many = "\n".join(f"line {n % 20_000}" for n in range(60_000))
     docs = documents(spark, ["a\nb\nb", "a\nb\nb", "A", many], ids=[1, 1, None, 2])

@@ -23,7 +23,8 @@ from voucherflow.llm.words import Words
 from voucherflow.operators.joins import flag_likely, skew_join
 from voucherflow.sources.scratch import stage
 
-# A word in more prefixes than this skips the light half: all its lines go on to be verified.
+# The lines of a word in more prefixes than this meet on two words. If as many share both, they skip
+# the light half and all go on to be verified.
 MAX_SCREENED_LINES = 2_000
 
 

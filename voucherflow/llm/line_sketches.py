@@ -2,9 +2,14 @@
 
 A line's sketch is its size, its digest, its prefix and a 128-bit map in which each word flips one
 bit (Sandes et al., 2020). A document's sketches are stored together in one row.
+
+The larger a corpus, the more of its words are crowded: in too many prefixes to compare all their
+lines. Those lines meet on two words instead. The second word that two similar lines share lies at
+most one place beyond their prefixes (Wang et al., 2012), and few lines share both by chance.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,23 +32,30 @@ from voucherflow.llm.arrays import (
     to_binaries,
     to_struct,
 )
-from voucherflow.llm.bundles import Records, n_shards_for, reduce_by_shard, shard_of
-from voucherflow.llm.counts import FrequentKeys, broadcast_frequent, repeated_keys
+from voucherflow.llm.bundles import Records, n_shards_for, pooled, reduce_by_shard, shard_of
+from voucherflow.llm.counts import FLUSH_BYTES, FrequentKeys, broadcast_frequent, repeated_keys
 from voucherflow.llm.runtime import document_key, text_function
 from voucherflow.llm.set_filters import PAIR_BUDGET, Jaccard, unite
 from voucherflow.llm.set_join import rare_first
 from voucherflow.llm.words import Words
 from voucherflow.operators.ordering import number_rows
-from voucherflow.sources.scratch import stage
+from voucherflow.sources.scratch import stage, workspace
 
 # A task unpacks, and a shard holds, about this many lines or prefix words at a time.
 RECORDS_AT_ONCE = 500_000
+# Postings are shuffled in passes, each with about this many per line or prefix word.
+POSTINGS_PER_PASS = 0.5
 
-_SKETCH = np.dtype([("digest", np.int64, 2), ("bitmap", np.int64, 2), ("size", np.int32)])
+_KEYS_PER_ROW = 512
 # Half a hash will do for a prefix word: mixing up two words only adds candidates.
 _TOKEN = np.uint32
+# ``beyond`` is the word after the prefix. It is 0 if there is none, and one shared word may do.
+_SKETCH = np.dtype(
+    [("digest", np.int64, 2), ("bitmap", np.int64, 2), ("size", np.int32), ("beyond", _TOKEN)]
+)
 _POSTING = {
     "token": _TOKEN,
+    "second": _TOKEN,
     "place": np.int32,
     "set_id": np.int64,
     "size": np.int32,
@@ -69,7 +81,7 @@ class LineSketches:
         rows = docs.select(document_key(), sketch("text").alias("sketch"))
         rows = stage(rows.dropDuplicates(["document"]).select("document", "sketch.*"))
         most_lines, load = rows.select(F.max("n_lines"), F.sum("load")).first()
-        self._jaccard, self._stride = jaccard, most_lines or 1
+        self._jaccard, self._stride, self._load = jaccard, most_lines or 1, load or 1
         self._n_shards = n_shards_for(docs.sparkSession, load, RECORDS_AT_ONCE)
         numbered = number_rows(rows, [], ["document"], "first_id")
         self._rows = numbered.withColumn("first_id", F.col("first_id") * self._stride)
@@ -105,31 +117,38 @@ class LineSketches:
         n_shards, jaccard = self._n_shards, self._jaccard
         prefixes = self._rows.select(F.col("prefixes").alias("text"))
         counts = repeated_keys(prefixes, lambda packed: _key(from_binaries(packed, _TOKEN)[0]))
-        crowded = broadcast_frequent(stage(counts), "count", more_than=max_screened)
-
-        def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-            for rows in _in_portions(batches):
-                posted = _postings(rows, jaccard)
-                keys = _key(posted["token"])
-                # The lines of a crowded word are not compared here, so they may go anywhere.
+        words = broadcast_frequent(stage(counts), "count", more_than=max_screened)
+        rows = self._rows.join(stage(self._line_numbers(skipped)), "first_id", "left")
+        rows = rows.drop("document").withColumn("line_nos", F.coalesce("line_nos", F.array()))
+        crowded, n_pairs = _crowded_pairs(rows, jaccard, words, max_screened)
+        n_passes = round((self._load + n_pairs) / (self._load * POSTINGS_PER_PASS))
+
+        def postings(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+            pieces = _postings(batches, jaccard, words.value, share, n_passes)
+            for posted in pooled(pieces, FLUSH_BYTES):
+                keys = _key(posted["token"], posted["second"])
+                # The lines of a crowded pair are not compared here, so they may go anywhere.
                 keys = np.where(crowded.value.look_up(keys)[0], mix(posted["set_id"]), keys)
                 yield posted | {"shard": shard_of(keys, n_shards)}
 
         def screen(_: int, posted: Records) -> dict:
-            # A vast corpus has more crowded words than are broadcast. The others' lines have all
+            # A vast corpus has more crowded keys than are broadcast. The others' lines have all
             # come to one shard, where they can be counted.
-            words = pd.factorize(posted["token"])[0]
-            is_crowded = np.bincount(words)[words] > max_screened
-            is_crowded |= crowded.value.look_up(_key(posted["token"]))[0]
+            posted["key"], keys = pd.factorize(_key(posted["token"], posted["second"]))
+            is_crowded = np.bincount(posted["key"]) > max_screened
+            is_crowded = (is_crowded | crowded.value.look_up(keys)[0])[posted["key"]]
             ids, hosts = _screen({name: posted[name][~is_crowded] for name in posted}, jaccard)
             return {
                 "set_id": np.concatenate([ids, posted["set_id"][is_crowded]]),
                 "host": np.concatenate([hosts, ~posted["token"][is_crowded].astype(np.int64)]),
             }
 
-        rows = self._rows.join(self._line_numbers(skipped), "first_id", "left").drop("document")
-        rows = rows.withColumn("line_nos", F.coalesce("line_nos", F.array()))
-        return reduce_by_shard(rows, postings, _POSTING, screen, "set_id long, host long").distinct()
+        def met(share: int) -> DataFrame:
+            due = partial(postings, share)
+            # Staging frees one pass's shuffle files before the next writes its own.
+            return stage(reduce_by_shard(rows, due, _POSTING, screen, "set_id long, host long"))
+
+        return reduce(DataFrame.union, map(met, range(n_passes))).distinct()
 
     def _line_numbers(self, lines: DataFrame) -> DataFrame:
         line_no = F.col("set_id") % self._stride
@@ -138,8 +157,8 @@ class LineSketches:
         return placed.repartition("first_id").groupBy("first_id").agg(numbers)
 
 
-def _key(tokens: np.ndarray) -> np.ndarray:
-    return mix(tokens.astype(np.int64))
+def _key(tokens: np.ndarray, seconds: np.ndarray | int = 0) -> np.ndarray:
+    return mix(np.int64(seconds) << 32 | tokens.astype(np.int64))
 
 
 def _prefix_sizes(sizes: np.ndarray, jaccard: Jaccard) -> np.ndarray:
@@ -157,6 +176,8 @@ def _sketch(words: Words, rarities: FrequentKeys, jaccard: Jaccard) -> pa.Array:
 
     prefix_sizes = _prefix_sizes(sketches["size"], jaccard)
     prefixes = tokens[ranges(bounds[:-1], prefix_sizes)].astype(_TOKEN)
+    beyond = np.append(tokens, 0)[bounds[:-1] + prefix_sizes].astype(_TOKEN)
+    sketches["beyond"] = np.where(prefix_sizes < sketches["size"], beyond, 0)
     lines_by_text = np.searchsorted(words.line_bounds, words.text_bounds)
     prefixes_by_text = bounds_of(prefix_sizes)[lines_by_text]
     return to_struct(
@@ -191,25 +212,70 @@ def _is_later_copy(lines: Records) -> np.ndarray:
     return is_later
 
 
-def _postings(rows: pa.RecordBatch, jaccard: Jaccard) -> Records:
-    """A record per prefix word of each line that is not among its document's ``line_nos``."""
-    sketches, ids = _unpack(rows)
-    skipped, skipped_bounds = from_lists(rows["line_nos"])
-    n_posted = _prefix_sizes(sketches["size"], jaccard)
-    starts = bounds_of(n_posted)[:-1]
-    n_posted[bounds_of(rows["n_lines"].to_numpy())[owners(skipped_bounds)] + skipped] = 0
-    places = ranges(np.zeros_like(starts), n_posted)
-    of_line = (ids, sketches["size"], *sketches["bitmap"].T)
-    tokens = from_binaries(rows["prefixes"], _TOKEN)[0][np.repeat(starts, n_posted) + places]
-    return dict(zip(_POSTING, [tokens, places, *(np.repeat(each, n_posted) for each in of_line)]))
+def _crowded_pairs(
+    rows: DataFrame, jaccard: Jaccard, words: Broadcast[FrequentKeys], max_screened: int
+) -> tuple[Broadcast[FrequentKeys], int]:
+    """The pairs of the crowded ``words`` that are crowded too, and how many pairs are posted."""
+    if words.value.keys.empty:
+        return words, 0
+
+    def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for posted in _postings(batches, jaccard, words.value):
+            is_pair = words.value.look_up(_key(posted["token"]))[0]
+            keys = _key(posted["token"][is_pair], posted["second"][is_pair])
+            bounds = np.append(np.arange(0, len(keys), _KEYS_PER_ROW), len(keys))
+            yield pa.record_batch({"text": to_binaries(keys, bounds)})
+
+    with workspace(rows.sparkSession):
+        pairs = stage(rows.mapInArrow(pack_keys, "text binary"))
+        n_pairs = pairs.selectExpr("sum(octet_length(text)) div 8").first()[0] or 0
+        counts = stage(repeated_keys(pairs, lambda packed: from_binaries(packed, np.int64)[0]))
+        return broadcast_frequent(counts, "count", more_than=max_screened), n_pairs
+
+
+def _postings(
+    batches: Iterator[pa.RecordBatch],
+    jaccard: Jaccard,
+    crowded: FrequentKeys,
+    share: int = 0,
+    n_shares: int = 1,
+) -> Iterator[Records]:
+    """One share of the records of the lines that are not among their document's ``line_nos``.
+
+    A prefix word has one record, or if it is crowded, one for each ``second`` word that may follow
+    it. Two lines share no word between the first two that they share, so that record has the
+    ``place`` just before its second word.
+    """
+    for rows in _in_portions(batches):
+        sketches, ids = _unpack(rows)
+        tokens = from_binaries(rows["prefixes"], _TOKEN)[0]
+        bounds = bounds_of(_prefix_sizes(sketches["size"], jaccard))
+        lines, worded = owners(bounds), sketches["size"] > 0
+        following = np.roll(tokens, -1)
+        following[bounds[1:][worded] - 1] = sketches["beyond"][worded]
+
+        skipped, skipped_bounds = from_lists(rows["line_nos"])
+        is_posted = np.ones(len(ids), bool)
+        is_posted[bounds_of(rows["n_lines"].to_numpy())[owners(skipped_bounds)] + skipped] = False
+        firsts, is_paired = np.arange(len(tokens)), crowded.look_up(_key(tokens))[0]
+        n_records = np.where(is_paired, bounds[lines + 1] - firsts, 1) * is_posted[lines]
+        for part in portions(n_records, RECORDS_AT_ONCE):
+            first = np.repeat(firsts[part], n_records[part])
+            at = ranges(firsts[part], n_records[part])
+            seconds = np.where(is_paired[first], following[at], 0)
+            due = np.flatnonzero((tokens[first] ^ seconds) % n_shares == share)
+            line = lines[at[due]]
+            of_words = (tokens[first[due]], seconds[due], at[due] - bounds[line])
+            of_line = (each[line] for each in (ids, sketches["size"], *sketches["bitmap"].T))
+            yield dict(zip(_POSTING, [*of_words, *of_line]))
 
 
 def _screen(postings: Records, jaccard: Jaccard) -> tuple[np.ndarray, np.ndarray]:
-    """The lines that pass every filter with another posting of some word, each with a host.
+    """The lines that pass every filter with another posting of some key, each with a host.
 
-    The host is the first of the lines that such pairs connect at that word.
+    Keys are numbered from 0. The host is the first of the lines that such pairs connect there.
     """
-    keys = postings["token"].astype(np.int64) << 31 | postings["size"]
+    keys = postings["key"].astype(np.int64) << 31 | postings["size"]
     order = np.argsort(keys)
     keys, ids = keys[order], postings["set_id"][order]
     sizes = postings["size"][order].astype(np.int64)
