@@ -109,3 +109,18 @@ def test_an_archive_that_lacks_a_file_is_not_published(spark, source, output, mo
     with pytest.raises(FailedCheck, match="archive and register disagree.*shared.xml"):
         export_monthly_archives(spark, folder, output)
     assert open_tables(spark, output).version == 0
+
+
+def test_one_unpacking_serves_the_check_and_the_result(spark, source, output, monkeypatch):
+    unpackings = []
+
+    def counted(volumes, read=archives.read_volumes):
+        unpackings.append(volumes)
+        return read(volumes)
+
+    monkeypatch.setattr(archives, "read_volumes", counted)
+    folder = source(vouchers=[voucher(1, ruta_xml=SHARED)], artifacts=[stored(SHARED, b"a")])
+    for n_runs in (1, 2):
+        packed = export_monthly_archives(spark, folder, output)
+        assert rows_of(packed, "id", "xml_sha256") == [(1, hashlib.sha256(b"a").hexdigest())]
+        assert len(unpackings) == n_runs

@@ -66,9 +66,11 @@ def register_of(vouchers: DataFrame, files: DataFrame) -> DataFrame:
             .when(F.isnull("sha256"), MISSING)
             .otherwise(PACKED)
         )
-        facts = {f"{kind}_{c}": F.when(status == PACKED, F.col(c)) for c in ("n_bytes", "sha256")}
+        is_packed = F.col(f"{kind}_status") == PACKED
+        facts = {f"{kind}_{c}": F.when(is_packed, F.col(c)) for c in ("n_bytes", "sha256")}
         described = skew_join(vouchers, stored.withColumnRenamed("path", path), [path], "left")
-        vouchers = described.withColumns({f"{kind}_status": status, **facts}).drop(*stored.columns)
+        described = described.withColumn(f"{kind}_status", status)
+        vouchers = described.withColumns(facts).drop(*stored.columns)
     return vouchers.select(*ARCHIVE_KEY, *_LINE_FIELDS, "xml_n_bytes", "cdr_n_bytes")
 
 
@@ -87,7 +89,7 @@ def pack_volumes(register: DataFrame, files: DataFrame) -> DataFrame:
         *ARCHIVE_KEY, F.lit(REGISTER).alias("name"), "id", line.alias("content")
     )
     packed = listed_files(register, "n_bytes").where(F.col("status") == PACKED)
-    packed = packed.select(*ARCHIVE_KEY, "path", "n_bytes").distinct()
+    packed = stage(packed.select(*ARCHIVE_KEY, "path", "n_bytes").distinct())
     sizes = lines.selectExpr(*ARCHIVE_KEY, "name AS path", "octet_length(content) AS n_bytes")
     n_volumes = F.ceil(F.sum(F.col("n_bytes") + F.length("path")) / VOLUME_BYTES).alias("n_volumes")
     counts = stage(sizes.union(packed).groupBy(*ARCHIVE_KEY).agg(n_volumes))
@@ -105,7 +107,8 @@ def pack_volumes(register: DataFrame, files: DataFrame) -> DataFrame:
         file = io.BytesIO()
         with zipfile.ZipFile(file, "w") as archive:
             for name, pieces in by_name.items():
-                archive.writestr(zipfile.ZipInfo(name), b"".join(pieces), zipfile.ZIP_DEFLATED)
+                method = zipfile.ZIP_STORED if name.endswith(".zip") else zipfile.ZIP_DEFLATED
+                archive.writestr(zipfile.ZipInfo(name), b"".join(pieces), method)
         return members.select(volume)[:1].append_column("content", pa.array([file.getvalue()]))
 
     volumes = placed.groupBy(*volume).applyInArrow(zipped, placed.select(*volume, "content").schema)
@@ -140,7 +143,7 @@ def read_volumes(volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     entries = stage(entries)
     line = F.from_json("line", ", ".join(map(" ".join, _LINE_FIELDS.items())), _JSON)
-    register = (
+    register = stage(
         entries.where(F.col("path") == REGISTER)
         .selectExpr(*ARCHIVE_KEY, r"explode(split(string(content), '\n')) AS line")
         .where("line != ''")

@@ -1,6 +1,8 @@
 """Handing issuers their records, as one archive per issuer and month."""
 
 import hashlib
+from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from datetime import date
 from functools import partial
 
@@ -25,9 +27,16 @@ VOLUMES = "archive_volumes"
 
 
 def build_archives(
-    tables: Tables, settings: Settings, ruc: str | None = None, month: date | None = None
+    tables: Tables,
+    settings: Settings,
+    ruc: str | None = None,
+    month: date | None = None,
+    unpack: Callable[[DataFrame], Sequence[DataFrame]] = archives.read_volumes,
 ) -> Changes:
-    """Build the archives anew: all, or those of one issuer, one month or both."""
+    """Build the archives anew: all, or those of one issuer, one month or both.
+
+    ``unpack`` reads the written volumes for their check.
+    """
     is_chosen = F.lit(True) if ruc is None else F.col("ruc") == ruc
     if month is not None:
         is_chosen &= F.col("issue_month") == month.replace(day=1)
@@ -40,7 +49,7 @@ def build_archives(
     register = stage(archives.register_of(vouchers, files))
 
     def match_their_registers(written: Tables) -> None:
-        stated, extracted = archives.read_volumes(written.written(VOLUMES))
+        stated, extracted = unpack(written.written(VOLUMES))
         check_ledger(expected(), tally_of(stated))
         check_none("archive and register disagree", archives.mismatched_files(stated, extracted))
 
@@ -79,10 +88,18 @@ def export_monthly_archives(
     Returns the vouchers of the archives that were built, as read back from them, with the status
     and digest of their files.
     """
+    outside_job, contents = copy_context(), []
+
+    def unpack_once(volumes: DataFrame) -> Sequence[DataFrame]:
+        """What the check unpacks is staged outside the job's workspace, and gives the result."""
+        if not contents:
+            contents.extend(outside_job.run(archives.read_volumes, volumes))
+        return contents
+
     choice = hashlib.sha256(f"{ruc} {month}".encode()).hexdigest()[:12]
-    job = partial(build_archives, settings=settings, ruc=ruc, month=month)
+    job = partial(build_archives, settings=settings, ruc=ruc, month=month, unpack=unpack_once)
     published = Warehouse(spark, source, output).run(settings.run_id(f"archives_{choice}"), job)
-    return archives.archived_vouchers(*archives.read_volumes(published.written(VOLUMES)))
+    return archives.archived_vouchers(*unpack_once(published.written(VOLUMES)))
 
 
 def deliver_monthly_archives(
