@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.builders import amount, later, receipt, request, rows_of, void_request, voucher, write
+from tests.event_log import labelled, task_metrics
 from voucherflow import Changes, Warehouse, open_tables
 from voucherflow.plans.intake import intake_issue_requests
 from voucherflow.plans.nights import run_night
@@ -68,3 +69,17 @@ def test_the_summary_stream_goes_by_the_current_ledger(spark, source, output):
     assert rows_of(tables["vouchers"], "id", "estado_id") == [(1, 5), (2, 3), (3, 3)]
     assert tables["vouchers"].where("id = 1").collect() == voided
     assert "/anulaciones/" in voided[0].ruta_xml
+
+
+def test_a_night_does_not_move_the_amounts_of_settled_receipts(spark, source, output, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settled = [receipt(id, estado_id=3) for id in range(5000)]
+    folder = source(vouchers=settled, amounts=map(amount, range(5000)))
+    run_night(spark, folder, output)
+    source(voucher_updates=[write(1, 7, estado_id=1)])
+    with labelled(spark, "quiet night"):
+        night = run_night(spark, folder, output, later(DAY))
+    assert rows_of(night.where("n_summaries = 1"), "id") == [(7,)]
+    tasks = task_metrics(spark)["quiet night"]
+    n_moved = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert n_moved < 1.1 * len(settled)

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherflow.operators.joins import lacking_key
 from voucherflow.plans.ledger import merge_updates
 from voucherflow.plans.summaries import summarize_receipts
 from voucherflow.settings import OCTOBER_CLOSE, Settings
@@ -51,6 +50,8 @@ def run_night(
 
 
 def _take_in(tables: Tables, settings: Settings) -> Changes:
-    new = lacking_key(tables["vouchers"].select("id"), tables.get("taken_vouchers"), ["id"])
+    ids, taken = tables["vouchers"].select("id"), tables.get("taken_vouchers")
+    # No id is hot, and a plain join leaves the ledger in its buckets.
+    new = ids if taken is None else ids.join(taken, "id", "left_anti")
     dated = new.withColumn("taken_on", F.lit(settings.run_date))
     return merge_updates(tables, only_new=True) + Changes(append={"taken_vouchers": dated})
