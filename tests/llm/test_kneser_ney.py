@@ -100,3 +100,11 @@ def test_training_texts_and_their_copies_are_marked(spark):
     judged = kneser_ney.classify_by_perplexity(docs, docs.where("doc_id = 0"))
     marks = [row.in_training for row in judged.orderBy("doc_id").collect()]
     assert marks == [True, False, True, False]
+
+
+def test_every_trusted_text_is_learnt_however_many_they_are(spark):
+    docs = documents(spark, [f"text number{n}" for n in range(5001)])
+    judged = kneser_ney.classify_by_perplexity(docs, docs.where("doc_id > 0"))
+    other, *trusted = judged.orderBy("doc_id").collect()
+    assert not other.in_training and all(row.in_training for row in trusted)
+    assert {row.perplexity for row in trusted} == {trusted[0].perplexity} != {other.perplexity}

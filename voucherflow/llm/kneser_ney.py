@@ -18,16 +18,9 @@ from pyspark.sql import functions as F
 from voucherflow.llm.arrays import bounds_of, segment_sums, to_lists, to_struct
 from voucherflow.llm.bloom import broadcast_prefilter
 from voucherflow.llm.counts import broadcast_frequent
-from voucherflow.llm.runtime import (
-    labelled_sample,
-    operator,
-    text_function,
-    text_slices,
-    unpack_row,
-    whole_row,
-)
+from voucherflow.llm.runtime import operator, text_function, text_slices, unpack_row, whole_row
 from voucherflow.llm.words import NGrams, opening_histories
-from voucherflow.operators.joins import flag_known, having_key, skew_join
+from voucherflow.operators.joins import flag_known, having_key, skew_join, spread
 from voucherflow.sources.scratch import stage
 
 # The keys of the model's two rows of order 0, whose weights every token and every text gets.
@@ -42,25 +35,21 @@ QUANTILE_STEPS = 10_000
 
 @operator
 def classify_by_perplexity(
-    docs: DataFrame,
-    trusted: DataFrame,
-    keep_quantile: float = 0.9,
-    order: int = 3,
-    max_trusted_documents: int = 4_000,
+    docs: DataFrame, trusted: DataFrame, keep_quantile: float = 0.9, order: int = 3
 ) -> DataFrame:
     """Keep the ``docs`` (doc_id, text, lang) that read most like the ``trusted`` (doc_id) ones.
 
-    The model learns from the distinct whole texts of at most ``max_trusted_documents`` ids. To
+    The model learns from the distinct whole texts of all trusted ids, however many they are. To
     use another corpus, call ``train``, ``perplexities`` and ``apply_language_cutoffs`` yourself.
     Returns a row per input row, with the columns and the treatment of odd rows of the last two.
     ``in_training`` marks the ids whose text was learnt from, copies included. Their perplexities
     are far lower than those of other texts as good, so leave them out of any ranking.
     """
-    labels = trusted.select("doc_id", F.lit(1).alias("label"))
-    sample = stage(labelled_sample(docs, labels, max_trusted_documents))
-    judged = apply_language_cutoffs(perplexities(docs, train(sample, order)), keep_quantile)
+    texts = docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    texts = stage(spread(texts.select("text"), "text").distinct())
+    judged = apply_language_cutoffs(perplexities(docs, train(texts, order)), keep_quantile)
     digest = F.xxhash64("text").alias("digest")
-    learnt = having_key(docs.select("doc_id", digest), sample.select(digest), ["digest"])
+    learnt = having_key(docs.select("doc_id", digest), texts.select(digest), ["digest"])
     flagged = flag_known(judged, learnt.select("doc_id").distinct(), "in_training")
     return flagged.select(*judged.columns, "in_training")
 
