@@ -102,6 +102,26 @@ def test_a_full_folder_is_rewritten_only_for_its_own_rows(
     assert rows_of(warehouse.latest()["vouchers"], "id") == [(1,)]
 
 
+def test_many_new_documents_are_written_once_and_still_replace_older_ones(
+    spark, source, output, configure
+):
+    configure({partitions.SHARDS_OPTION: "1"})
+    warehouse = Warehouse(spark, source(), output)
+    few, many, more = (noise_files(range(*ends)) for ends in [(3,), (3, 2500), (2500, 5000)])
+    _, first = publish(warehouse, "artifacts", upsert=few)
+    with labelled(spark, "many documents"):
+        lost, _ = publish(warehouse, "artifacts", upsert=many)
+    assert total(spark, "many documents", "Output Metrics", "Records Written") == len(many)
+    assert lost == set()
+
+    changed = few[0] | {"content": b"new"}
+    lost, _ = publish(warehouse, "artifacts", upsert=[*more, changed], remove=few[1:2])
+    assert lost == first
+    expected = [(row["path"], row["content"]) for row in [changed, few[2], *many, *more]]
+    assert rows_of(warehouse.latest()["artifacts"], "path", "content") == sorted(expected)
+    assert warehouse.latest().written("artifacts").count() == len(more) + 1
+
+
 def test_any_sequence_of_changes_gives_what_a_dictionary_would(spark, source, output):
     rng, given, held = random.Random(3), {"0": b"given", "1": b"given"}, {}
     warehouse = Warehouse(
