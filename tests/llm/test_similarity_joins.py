@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from tests.event_log import labelled, task_metrics
 from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
 from voucherflow.llm import counts, line_dedup, near_duplicates
@@ -156,6 +157,18 @@ def test_lines_that_share_only_common_words_are_not_verified(spark):
     assert sorted(row.doc_id for row in met) == [0, 2000]
 
 
+def test_lines_of_crowded_words_are_not_copied_from_tile_to_tile(spark):
+    rng = random.Random(6)
+    lines = [" ".join(f"w{n}" for n in rng.sample(range(200), 15)) for _ in range(2000)]
+    docs = documents(spark, ["\n".join(lines[at : at + 100]) for at in range(0, len(lines), 100)])
+    with labelled(spark, "crowded words"):
+        cleaned = remove_similar_lines(docs, max_screened_lines=40, block_load=5000).collect()
+    assert not any(row.removed_lines for row in cleaned)
+    tasks = task_metrics(spark)["crowded words"]
+    n_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert n_bytes < 2000 * len(lines)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.8])
 def test_short_lines_of_crowded_words_lose_no_match(spark, threshold):
     rng = random.Random(7)
