@@ -6,8 +6,16 @@ import pytest
 
 from tests.event_log import labelled, task_metrics
 from tests.event_log import labelled, task_metrics
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
-from voucherflow.llm import counts, line_dedup, near_duplicates
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    frame,
+    prose,
+    with_clashing_columns,
+    words,
+)
+from voucherflow.llm import counts, line_dedup, line_sketches, near_duplicates, set_join
 from voucherflow.llm.line_dedup import remove_similar_lines
 from voucherflow.llm.line_sketches import LineSketches
 from voucherflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -184,6 +192,64 @@ def test_short_lines_of_crowded_words_lose_no_match(spark, threshold):
     assert remove_similar_lines(docs, threshold, 8).first().removed_lines == expected
 
 
+@pytest.fixture
+def seats(monkeypatch):
+    """How many copies of sets each join of tiles has shuffled."""
+    join_tiles, counted = set_join._join_tiles, []
+
+    def counting(seated, *args):
+        counted.append(seated.count())
+        return join_tiles(seated, *args)
+
+    monkeypatch.setattr(set_join, "_join_tiles", counting)
+    return counted
+
+
+def test_a_crowd_that_is_unlike_its_first_line_is_not_copied_from_tile_to_tile(spark, seats):
+    shared = " ".join(f"w{n}" for n in range(40))
+    first = f"{shared} {' '.join(f'odd{n}' for n in range(8))}"
+    lines = [first, *(f"{shared} a{n} b{n} c{n}" for n in range(600))]
+    cleaned = remove_similar_lines(documents(spark, ["\n".join(lines)]), 0.8, 40, 30 * MIN_LOAD)
+    assert cleaned.first().removed_lines == list(range(2, len(lines)))
+    assert sum(seats) < 8 * len(lines)
+
+
+def test_a_small_host_may_have_only_guests_that_were_settled_elsewhere(spark):
+    rows = [(n, 21, 1, [n, *range(100, 120)]) for n in range(20)]
+    rows += [(n, 2, 1, [n, 200 + n]) for n in range(20, 30)]
+    sets = frame(spark, rows, "set_id long, size long, copies long, tokens array<long>")
+    hosted = [*((n, -1) for n in range(30)), (5, -2), (6, -2)]
+    meetings = frame(spark, hosted, "set_id long, host long")
+    links = set_join.link_sets(
+        sets, Jaccard.at_least(0.8), False, TINY_BLOCKS, meetings, connect=False
+    )
+    assert {row.set_id for row in links.where("earliest < set_id").collect()} == set(range(1, 20))
+
+
+def test_many_tiles_are_shuffled_in_passes_and_lose_no_link(spark, monkeypatch, seats):
+    monkeypatch.setattr(set_join, "MIN_PASS_LOAD", 0, raising=False)
+    rng = random.Random(8)
+    original = prose(rng, 80, 300)
+    texts = [edited(rng, original, rng.randint(1, 3)) for _ in range(60)]
+    found = near_duplicate_groups(documents(spark, texts), 5, 0.8, TINY_BLOCKS)
+    assert sorted(found.collect()) == groups_by_all_pairs(texts, 5, 0.8)
+    assert max(seats) < 0.7 * sum(seats)
+
+
+def test_rare_pairs_of_crowded_words_are_counted_without_being_stored(spark, monkeypatch):
+    crowded_pairs = labelled(spark, "pair counts")(line_sketches._crowded_pairs)
+    monkeypatch.setattr(line_sketches, "_crowded_pairs", crowded_pairs)
+    rng = random.Random(9)
+    lines = [" ".join(f"w{n}" for n in rng.sample(range(2000), 15)) for _ in range(4000)]
+    docs = documents(spark, lines)
+    sketches = LineSketches(docs, line_dedup._word_rarities(docs), Jaccard.at_least(0.8))
+    assert sketches.meetings(sketches.later_copies(), max_screened=10).isEmpty()
+    tasks = task_metrics(spark)["pair counts"]
+    n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    n_staged = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    assert 0 < n_shuffled + n_staged < 4 * len(lines)
+
+
 def test_repeated_rows_null_ids_and_very_many_lines(spark):
     many = "\n".join(f"line {n % 20_000}" for n in range(60_000))
     docs = documents(spark, ["a\nb\nb", "a\nb\nb", "A", many], ids=[1, 1, None, 2])

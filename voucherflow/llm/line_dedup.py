@@ -67,7 +67,9 @@ def _removals(docs: DataFrame, jaccard: Jaccard, max_screened: int, block_load:
     meetings = stage(lines.meetings(copies, max_screened))
 
     sets = stage(_word_sets(docs, stage(lines.by_document(meetings)), rarities))
-    links = link_sets(sets, jaccard, count_links=False, block_load=block_load, meetings=meetings)
+    links = link_sets(
+        sets, jaccard, count_links=False, block_load=block_load, meetings=meetings, connect=False
+    )
     later_matches = links.where("earliest < set_id").select("set_id")
     return lines.by_document(copies.union(later_matches)).select("document", "line_nos")
 

@@ -45,8 +45,9 @@ from voucherflow.sources.scratch import stage, workspace
 RECORDS_AT_ONCE = 500_000
 # Postings are shuffled in passes, each with about this many per line or prefix word.
 POSTINGS_PER_PASS = 0.5
+# A task reports a pair of words that it sees this often among FLUSH_BYTES of pairs.
+MIN_REPORTED_PAIRS = 8
 
-_KEYS_PER_ROW = 512
 # Half a hash will do for a prefix word: mixing up two words only adds candidates.
 _TOKEN = np.uint32
 # ``beyond`` is the word after the prefix. It is 0 if there is none, and one shared word may do.
@@ -78,13 +79,15 @@ class LineSketches:
             lambda texts: _sketch(Words(texts), rarities.value, jaccard),
             "n_lines long, load long, sketches binary, prefixes binary",
         )
+        keys = stage(docs.select(document_key()).distinct())
+        numbers = number_rows(keys, [], ["document"], "first_id")
         rows = docs.select(document_key(), sketch("text").alias("sketch"))
-        rows = stage(rows.dropDuplicates(["document"]).select("document", "sketch.*"))
+        rows = rows.dropDuplicates(["document"]).join(numbers, "document")
+        rows = stage(rows.select("document", "first_id", "sketch.*"))
         most_lines, load = rows.select(F.max("n_lines"), F.sum("load")).first()
         self._jaccard, self._stride, self._load = jaccard, most_lines or 1, load or 1
         self._n_shards = n_shards_for(docs.sparkSession, load, RECORDS_AT_ONCE)
-        numbered = number_rows(rows, [], ["document"], "first_id")
-        self._rows = numbered.withColumn("first_id", F.col("first_id") * self._stride)
+        self._rows = rows.withColumn("first_id", F.col("first_id") * self._stride)
 
     def by_document(self, lines: DataFrame) -> DataFrame:
         """Some lines' ``set_id`` as (first_id, line_nos, document)."""
@@ -117,7 +120,8 @@ class LineSketches:
         n_shards, jaccard = self._n_shards, self._jaccard
         prefixes = self._rows.select(F.col("prefixes").alias("text"))
         counts = repeated_keys(prefixes, lambda packed: _key(from_binaries(packed, _TOKEN)[0]))
-        words = broadcast_frequent(stage(counts), "count", more_than=max_screened)
+        with workspace(counts.sparkSession):
+            words = broadcast_frequent(stage(counts), "count", more_than=max_screened)
         rows = self._rows.join(stage(self._line_numbers(skipped)), "first_id", "left")
         rows = rows.drop("document").withColumn("line_nos", F.coalesce("line_nos", F.array()))
         crowded, n_pairs = _crowded_pairs(rows, jaccard, words, max_screened)
@@ -132,8 +136,8 @@ class LineSketches:
                 yield posted | {"shard": shard_of(keys, n_shards)}
 
         def screen(_: int, posted: Records) -> dict:
-            # A vast corpus has more crowded keys than are broadcast. The others' lines have all
-            # come to one shard, where they can be counted.
+            # Only the most crowded keys are broadcast. The others' lines have all come to one
+            # shard, where they can be counted.
             posted["key"], keys = pd.factorize(_key(posted["token"], posted["second"]))
             is_crowded = np.bincount(posted["key"]) > max_screened
             is_crowded = (is_crowded | crowded.value.look_up(keys)[0])[posted["key"]]
@@ -215,22 +219,31 @@ def _is_later_copy(lines: Records) -> np.ndarray:
 def _crowded_pairs(
     rows: DataFrame, jaccard: Jaccard, words: Broadcast[FrequentKeys], max_screened: int
 ) -> tuple[Broadcast[FrequentKeys], int]:
-    """The pairs of the crowded ``words`` that are crowded too, and how many pairs are posted."""
+    """The pairs of the crowded ``words`` that could swamp a shard, and how many pairs are posted.
+
+    Pairs can outweigh the corpus and nearly all are rare, so only those that repeat within a task
+    leave it. A crowded pair that is spread too thinly to show here is found in its shard.
+    """
     if words.value.keys.empty:
         return words, 0
 
-    def pack_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for posted in _postings(batches, jaccard, words.value):
-            is_pair = words.value.look_up(_key(posted["token"]))[0]
-            keys = _key(posted["token"][is_pair], posted["second"][is_pair])
-            bounds = np.append(np.arange(0, len(keys), _KEYS_PER_ROW), len(keys))
-            yield pa.record_batch({"text": to_binaries(keys, bounds)})
+    def pair_keys(posted: Records) -> Records:
+        is_pair = words.value.look_up(_key(posted["token"]))[0]
+        return {"key": _key(posted["token"][is_pair], posted["second"][is_pair])}
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seen in pooled(map(pair_keys, _postings(batches, jaccard, words.value)), FLUSH_BYTES):
+            keys, counts = np.unique(seen["key"], return_counts=True)
+            reported = counts >= MIN_REPORTED_PAIRS
+            yield pa.record_batch({"key": keys[reported], "count": counts[reported]})
+            others = counts[~reported].sum(keepdims=True)
+            yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "count": others})
 
     with workspace(rows.sparkSession):
-        pairs = stage(rows.mapInArrow(pack_keys, "text binary"))
-        n_pairs = pairs.selectExpr("sum(octet_length(text)) div 8").first()[0] or 0
-        counts = stage(repeated_keys(pairs, lambda packed: from_binaries(packed, np.int64)[0]))
-        return broadcast_frequent(counts, "count", more_than=max_screened), n_pairs
+        counts = rows.mapInArrow(count_locally, "key long, count long")
+        counts = stage(counts.groupBy("key").agg(F.sum("count").alias("count")))
+        n_pairs = counts.select(F.sum("count")).first()[0] or 0
+        return broadcast_frequent(counts.dropna(), "count", more_than=max_screened), n_pairs
 
 
 def _postings(
@@ -257,15 +270,14 @@ def _postings(
         skipped, skipped_bounds = from_lists(rows["line_nos"])
         is_posted = np.ones(len(ids), bool)
         is_posted[bounds_of(rows["n_lines"].to_numpy())[owners(skipped_bounds)] + skipped] = False
-        firsts, is_paired = np.arange(len(tokens)), crowded.look_up(_key(tokens))[0]
-        n_records = np.where(is_paired, bounds[lines + 1] - firsts, 1) * is_posted[lines]
+        firsts = np.flatnonzero((tokens % n_shares == share) & is_posted[lines])
+        is_paired = crowded.look_up(_key(tokens[firsts]))[0]
+        n_records = np.where(is_paired, bounds[lines[firsts] + 1] - firsts, 1)
         for part in portions(n_records, RECORDS_AT_ONCE):
-            first = np.repeat(firsts[part], n_records[part])
+            first, paired = (np.repeat(each[part], n_records[part]) for each in (firsts, is_paired))
             at = ranges(firsts[part], n_records[part])
-            seconds = np.where(is_paired[first], following[at], 0)
-            due = np.flatnonzero((tokens[first] ^ seconds) % n_shares == share)
-            line = lines[at[due]]
-            of_words = (tokens[first[due]], seconds[due], at[due] - bounds[line])
+            line = lines[at]
+            of_words = (tokens[first], np.where(paired, following[at], 0), at - bounds[line])
             of_line = (each[line] for each in (ids, sketches["size"], *sketches["bitmap"].T))
             yield dict(zip(_POSTING, [*of_words, *of_line]))
 

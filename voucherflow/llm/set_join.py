@@ -7,12 +7,13 @@ candidate pair. Instead:
 1. Each prefix token is given a *host*: the first set that has it in its prefix. Similar sets have
    most of these tokens in common, so a set has few hosts, and is sent once to each.
 2. The sets of a crowded host are dealt into blocks, and every two blocks are a *tile* of bounded
-   size. Tiles spread over all tasks.
+   size. Tiles spread over all tasks, and are shuffled in passes if they are many.
 3. A task joins its tiles on the prefix tokens, applies the length, positional and suffix filters,
    verifies what is left, and returns one row per linked set.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from voucherflow.sources.scratch import stage
 # A block holds about this many tokens, where a set counts as at least MIN_LOAD.
 BLOCK_LOAD = 128 * 1024
 MIN_LOAD = 512
+# A pass shuffles about this many copies of the crowded hosts' blocks, or MIN_PASS_LOAD tokens.
+COPIES_PER_PASS = 3
+MIN_PASS_LOAD = 32 * 1024 * 1024
 
 # A token is its rarity class, four classes to each doubling of its count, above 55 bits of hash.
 _HASH_BITS = 55
@@ -56,6 +60,7 @@ def link_sets(
     count_links: bool = True,
     block_load: int = BLOCK_LOAD,
     meetings: DataFrame | None = None,
+    connect: bool = True,
 ) -> DataFrame:
     """Find the similar ones among distinct ``sets`` (set_id, size, copies, tokens).
 
@@ -72,6 +77,9 @@ def link_sets(
     guests of a crowded host that match its first guest are *settled*: they are not compared with
     each other, and ``n_links`` is left out. Only then may a caller name the hosts itself, as
     ``meetings`` (set_id, host) in which any two similar sets share one.
+
+    Without ``connect`` as well, a set is settled at all its hosts by any match with a lower id.
+    ``earliest`` stays exact, but the edges to ``root`` may no longer connect a whole group.
     """
     guests = _guests(sets, jaccard) if meetings is None else _invited(sets, meetings, jaccard)
     guests = stage(guests).withColumn("settled_by", F.lit(None).cast("long"))
@@ -80,8 +88,11 @@ def link_sets(
         settled = _settled(guests, blocks, sets, jaccard)
         guests = stage(guests.drop("settled_by").join(settled, ["set_id", "host"], "left"))
         blocks = stage(_blocks(guests, block_load))
+        if not connect and not (crowded := blocks.where("n_open > 1")).isEmpty():
+            guests = stage(_settle_by_any(guests, crowded, sets, jaccard, block_load))
+            blocks = stage(_blocks(guests, block_load))
 
-    links = _join_tiles(_seat(guests, blocks), sets, jaccard, block_load)
+    links = _join_in_passes(guests, blocks, sets, jaccard, block_load)
     if count_links:
         return links
     # A first guest may be linked in no tile, and as a root it still needs a row of its own.
@@ -100,9 +111,14 @@ def _prefix(jaccard: Jaccard) -> Column:
 
 
 def _invited(sets: DataFrame, meetings: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Guests that are to be joined on their whole prefixes."""
+    """Guests that are to be joined on their whole prefixes.
+
+    Hosts with the same first guest become one, so a crowd doesn't meet again at each of its tokens.
+    """
+    firsts = meetings.groupBy("host").agg(F.min("set_id").alias("first"))
+    merged = skew_join(meetings, firsts, ["host"]).selectExpr("set_id", "first AS host").distinct()
     places = F.sequence(F.lit(0), F.size(_prefix(jaccard)) - 1).alias("places")
-    return meetings.join(sets.select("set_id", _load(), places), "set_id")
+    return merged.join(sets.select("set_id", _load(), places), "set_id")
 
 
 def _guests(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -134,19 +150,37 @@ def _settled(guests: DataFrame, crowded: DataFrame, sets: DataFrame, jaccard: Ja
     return matching.selectExpr("set_id", "host", "first AS settled_by")
 
 
+def _settle_by_any(
+    guests: DataFrame, crowded: DataFrame, sets: DataFrame, jaccard: Jaccard, block_load: int
+) -> DataFrame:
+    """Settle the guests that match an earlier set at another host or within their own block.
+
+    That copies no set from tile to tile, and leaves few of a crowd of near copies open.
+    """
+    block = F.expr("pmod(xxhash64(set_id), n_open + n_settled)")
+    own_tile = [block.alias(name) for name in ("block", "low_block", "high_block")]
+    seated = skew_join(guests, crowded, ["host"]).select("set_id", "places", "host", *own_tile)
+    matches = _join_tiles(seated, sets, jaccard, block_load).select("set_id", "earliest")
+    matches = matches.union(guests.select("set_id", "settled_by")).where("earliest < set_id")
+    earliest = matches.groupBy("set_id").agg(F.min("earliest").alias("earliest"))
+    guests = guests.join(earliest, "set_id", "left")
+    return guests.withColumn("settled_by", F.coalesce("settled_by", "earliest")).drop("earliest")
+
+
 def _seat(guests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Put each guest into a block, and repeat it for every tile of that block.
 
-    A host's open blocks come first, and two settled blocks have no tile.
+    A host's open blocks come first, and two settled blocks have no tile. A host that isn't crowded
+    has one open block, even if its guests were settled elsewhere.
     """
     dealt = skew_join(guests, blocks, ["host"], "left").fillna({"n_open": 1, "n_settled": 0})
-    lot = "xxhash64(set_id)"
+    lot, is_apart = "xxhash64(set_id)", f"{_IS_SETTLED} AND n_settled > 0"
     return (
         dealt.where("n_open > 0")
         .selectExpr(
             "*",
-            f"if({_IS_SETTLED}, n_open + pmod({lot}, n_settled), pmod({lot}, n_open)) AS block",
-            f"explode(sequence(0L, n_open + if({_IS_SETTLED}, 0, n_settled) - 1)) AS other",
+            f"if({is_apart}, n_open + pmod({lot}, n_settled), pmod({lot}, n_open)) AS block",
+            f"explode(sequence(0L, n_open + if({is_apart}, 0, n_settled) - 1)) AS other",
         )
         .selectExpr(
             "set_id",
@@ -159,6 +193,28 @@ def _seat(guests: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def _join_in_passes(
+    guests: DataFrame, blocks: DataFrame, sets: DataFrame, jaccard: Jaccard, block_load: int
+) -> DataFrame:
+    """Join all tiles. They grow with the square of a crowd, but those on disk at a time do not."""
+    n_blocks, n_copies = blocks.selectExpr(
+        "zeroifnull(sum(n_open + n_settled))", "zeroifnull(sum(n_open * (n_open + 2 * n_settled)))"
+    ).first()
+    n_passes = n_copies // max(COPIES_PER_PASS * n_blocks, MIN_PASS_LOAD // block_load, 1) + 1
+    seated = _seat(guests, blocks)
+    if n_passes == 1:
+        return _join_tiles(seated, sets, jaccard, block_load)
+
+    def joined(share: int) -> DataFrame:
+        due = seated.where(F.pmod(F.xxhash64(*TILE_KEY), F.lit(n_passes)) == share)
+        by_edge = _join_tiles(due, sets, jaccard, block_load).groupBy("set_id", "root")
+        totals = F.min("earliest").alias("earliest"), F.sum("n_links").alias("n_links")
+        # Staging frees one pass's shuffle files before the next writes its own.
+        return stage(by_edge.agg(*totals))
+
+    return reduce(DataFrame.union, map(joined, range(n_passes)))
+
+
 def _join_tiles(seated: DataFrame, sets: DataFrame, jaccard: Jaccard, block_load: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, TILE_KEY, "size", block_load):
