@@ -257,6 +257,19 @@ def test_repeated_rows_null_ids_and_very_many_lines(spark):
     assert texts == ["A", "b", "b", "\n".join(many.split("\n")[:20_000])]
 
 
+def test_bundles_of_lines_do_not_multiply_with_the_partitions(spark, configure, many_partitions):
+    rng = random.Random(10)
+    texts = ["\n".join(prose(rng, 30, 10**6) for _ in range(50)) for _ in range(100)]
+    docs = documents(spark, texts)
+    rarities = line_dedup._word_rarities(docs)
+    configure({"spark.sql.shuffle.partitions": "24", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sketches = LineSketches(docs, rarities, Jaccard.at_least(0.8))
+    with labelled(spark, "bundles of lines"):
+        assert sketches.meetings(sketches.later_copies(), max_screened=2000).isEmpty()
+    tasks = task_metrics(spark)["bundles of lines"]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1500
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert near_duplicate_groups(nothing).count() == 0

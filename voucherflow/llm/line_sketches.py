@@ -38,11 +38,14 @@ from voucherflow.llm.runtime import document_key, text_function
 from voucherflow.llm.set_filters import PAIR_BUDGET, Jaccard, unite
 from voucherflow.llm.set_join import rare_first
 from voucherflow.llm.words import Words
+from voucherflow.operators.joins import spread
 from voucherflow.operators.ordering import number_rows
 from voucherflow.sources.scratch import stage, workspace
 
 # A task unpacks, and a shard holds, about this many lines or prefix words at a time.
 RECORDS_AT_ONCE = 500_000
+# Every task sends a bundle to every shard, so a shard with fewer than this isn't worth its bundles.
+MIN_SHARD_RECORDS = 20_000
 # Postings are shuffled in passes, each with about this many per line or prefix word.
 POSTINGS_PER_PASS = 0.5
 # A task reports a pair of words that it sees this often among FLUSH_BYTES of pairs.
@@ -86,7 +89,8 @@ class LineSketches:
         rows = stage(rows.select("document", "first_id", "sketch.*"))
         most_lines, load = rows.select(F.max("n_lines"), F.sum("load")).first()
         self._jaccard, self._stride, self._load = jaccard, most_lines or 1, load or 1
-        self._n_shards = n_shards_for(docs.sparkSession, load, RECORDS_AT_ONCE)
+        n_shards = n_shards_for(docs.sparkSession, load, RECORDS_AT_ONCE)
+        self._n_shards = min(n_shards, self._load // MIN_SHARD_RECORDS + 1)
         self._rows = rows.withColumn("first_id", F.col("first_id") * self._stride)
 
     def by_document(self, lines: DataFrame) -> DataFrame:
@@ -122,8 +126,10 @@ class LineSketches:
         counts = repeated_keys(prefixes, lambda packed: _key(from_binaries(packed, _TOKEN)[0]))
         with workspace(counts.sparkSession):
             words = broadcast_frequent(stage(counts), "count", more_than=max_screened)
-        rows = self._rows.join(stage(self._line_numbers(skipped)), "first_id", "left")
-        rows = rows.drop("document").withColumn("line_nos", F.coalesce("line_nos", F.array()))
+        rows = spread(self._rows.drop("document"), "first_id")
+        rows = rows.join(self._line_numbers(skipped), "first_id", "left")
+        # Staged, the join runs once for all passes, and their tasks follow the size of the table.
+        rows = stage(rows.withColumn("line_nos", F.coalesce("line_nos", F.array())))
         crowded, n_pairs = _crowded_pairs(rows, jaccard, words, max_screened)
         n_passes = round((self._load + n_pairs) / (self._load * POSTINGS_PER_PASS))
 
