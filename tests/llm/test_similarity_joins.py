@@ -276,6 +276,13 @@ def test_empty_tables(spark):
     assert remove_similar_lines(nothing).columns == [*nothing.columns, "removed_lines"]
 
 
+def test_texts_are_not_sorted_to_meet_their_removed_lines(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cleaned = remove_similar_lines(documents(spark, ["a b\nc", "b a\nd"]))
+    assert sorted(row.text for row in cleaned.collect()) == ["a b\nc", "d"]
+    assert "Sort" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_threshold_must_be_a_similarity(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(spark.range(0), threshold=80)

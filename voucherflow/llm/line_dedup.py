@@ -47,6 +47,8 @@ def remove_similar_lines(
     ``removed_lines`` is replaced. A task needs up to thirty times the size of its longest text.
     """
     removals = _removals(docs, Jaccard.at_least(threshold), max_screened_lines, block_load)
+    # Texts stream through a hash join, where a merge join would sort them and spill them to disk.
+    removals = removals.hint("shuffle_hash")
     rows = skew_join(docs.select(whole_row(), document_key()), removals, ["document"], "left")
     removed = F.col("line_nos")
     staying = _lines("row.text", lambda n: F.array_except(F.sequence(F.lit(0), n - 1), removed))
