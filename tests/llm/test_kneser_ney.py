@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns, words
-from voucherflow.llm import kneser_ney
+from voucherflow.llm import kneser_ney, ngram_shards
 from voucherflow.llm.queries import perplexity_verdicts, read_table
+from voucherflow.sources.scratch import stage
 
 
 def ngrams(text, n):
@@ -108,3 +110,52 @@ def test_every_trusted_text_is_learnt_however_many_they_are(spark):
     other, *trusted = judged.orderBy("doc_id").collect()
     assert not other.in_training and all(row.in_training for row in trusted)
     assert {row.perplexity for row in trusted} == {trusted[0].perplexity} != {other.perplexity}
+
+
+@pytest.mark.parametrize(("order", "max_filter_bytes"), [(1, 0), (2, 0), (3, 10**6), (4, 10**6)])
+def test_shares_and_common_ngrams_leave_the_model_as_it_is(
+    spark, monkeypatch, order, max_filter_bytes
+):
+    monkeypatch.setattr(ngram_shards, "TEXT_BYTES_PER_SHARE", 16_000)
+    monkeypatch.setattr(ngram_shards, "TEXT_BYTES_PER_SHARD", 1000)
+    monkeypatch.setattr(ngram_shards, "COMMON_COUNT", 6)
+    rng = random.Random(order)
+    framed = (f"same first words {prose(rng, 100, 600)} same last words" for _ in range(80))
+    trusted = [*ODD_TEXTS, *framed]
+    texts = [*trusted[:20], *(prose(rng, 50) for _ in range(30))]
+    textbook = TextbookModel(trusted, order)
+
+    model = stage(kneser_ney.train(documents(spark, trusted), order).repartition(2))
+    grams = model.where("order > 0").collect()
+    assert {gram.share for gram in grams} == {None, 0, 1, 2}
+    counts = Counter(gram for t in trusted for n in range(order) for gram in ngrams(t, n + 1))
+    expected = Counter((len(gram), count) for gram, count in counts.items())
+    assert Counter((gram.order, gram["count"]) for gram in grams) == expected
+
+    docs = documents(spark, texts * 2, ids=[*range(len(texts))] * 2)
+    rows = kneser_ney.perplexities(docs, model, max_filter_bytes, n_passes=1).collect()
+    assert len(rows) == 2 * len(texts)
+    for row in rows:
+        logs = [math.log10(textbook.probability(g)) for g in ngrams(texts[row.doc_id], order)]
+        assert row.log_probability == pytest.approx(sum(logs), rel=1e-6)
+
+
+def test_training_neither_stores_nor_shuffles_a_row_per_ngram(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(2000)}" for _ in range(500)) for _ in range(100)]
+    docs = documents(spark, texts)
+    with labelled(spark, "training"):
+        model = kneser_ney.train(docs)
+    n_grams = len({gram for text in texts for n in (1, 2, 3) for gram in ngrams(text, n)})
+    assert model.where("order > 0").count() == n_grams
+    tasks = task_metrics(spark)["training"]
+    stored = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert 0 < stored + shuffled < n_grams / 5
+
+
+def test_trusted_ids_may_be_of_a_narrower_type(spark):
+    docs = documents(spark, ["a trusted text", "another text"])
+    judged = kneser_ney.classify_by_perplexity(docs, frame(spark, [(0,), (None,)], "doc_id int"))
+    first, second = judged.orderBy("doc_id").collect()
+    assert first.in_training and not second.in_training and first.perplexity < second.perplexity

@@ -16,6 +16,9 @@ from voucherflow.llm.arrays import from_binaries, run_starts, to_binaries
 
 type Records = dict[str, np.ndarray]
 
+# Records of this many bytes fill bundles well, and bundling them takes a few times as much.
+POOL_BYTES = 8 * 1024 * 1024
+
 
 def n_shards_for(spark: SparkSession, amount: int | None, per_shard: int) -> int:
     """Enough shards to bound their size, and for hashing to deal them evenly over the partitions."""
@@ -50,6 +53,66 @@ def pooled(pieces: Iterable[Records], n_bytes: int) -> Iterator[Records]:
         yield drained()
 
 
+def merged(records: Records, keys: np.ndarray, *summed: str) -> Records:
+    """One record for each distinct key, with the sums of the ``summed`` fields."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    chosen = order[firsts]
+    return {
+        name: np.add.reduceat(values[order], firsts) if name in summed else values[chosen]
+        for name, values in records.items()
+    }
+
+
+def bundle_schema(fields: Mapping[str, type]) -> str:
+    return ", ".join(["shard long", *(f"{name} binary" for name in fields)])
+
+
+def to_bundles(records: Records, fields: Mapping[str, type]) -> pa.RecordBatch:
+    """A row for each ``shard`` that the records name."""
+    shards = records["shard"]
+    # NumPy sorts narrow integers in linear time.
+    narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    firsts = np.flatnonzero(run_starts(narrow[order]))
+    bounds = np.append(firsts, len(order))
+    columns = {
+        name: to_binaries(records[name].astype(kind, copy=False)[order], bounds)
+        for name, kind in fields.items()
+    }
+    return pa.record_batch({"shard": shards[order[firsts]], **columns})
+
+
+def from_bundles(bundles: pa.Table, fields: Mapping[str, type]) -> Records:
+    return {
+        name: from_binaries(bundles[name].combine_chunks(), kind)[0]
+        for name, kind in fields.items()
+    }
+
+
+def bundled(
+    rows: DataFrame,
+    records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Records]],
+    fields: Mapping[str, type],
+) -> DataFrame:
+    """The bundles of the records that each task makes of its rows."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in records_of(batches):
+            yield to_bundles(records, fields)
+
+    return rows.mapInArrow(bundle, bundle_schema(fields))
+
+
+def as_records(rows: pa.RecordBatch | pa.Table) -> Records:
+    return {name: rows[name].to_numpy() for name in rows.schema.names}
+
+
+def row_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    """Each row as a record."""
+    return pooled(map(as_records, batches), POOL_BYTES)
+
+
 def reduce_by_shard(
     rows: DataFrame,
     records_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Records]],
@@ -62,26 +125,7 @@ def reduce_by_shard(
     ``reduce`` gets a shard's number and all its records, and returns the columns of ``schema``.
     """
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in records_of(batches):
-            shards = records["shard"]
-            # NumPy sorts narrow integers in linear time.
-            narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
-            order = np.argsort(narrow, kind="stable")
-            firsts = np.flatnonzero(run_starts(narrow[order]))
-            bounds = np.append(firsts, len(order))
-            columns = {
-                name: to_binaries(records[name].astype(kind, copy=False)[order], bounds)
-                for name, kind in fields.items()
-            }
-            yield pa.record_batch({"shard": shards[order[firsts]], **columns})
-
     def unbundle(bundles: pa.Table) -> pa.Table:
-        records = {
-            name: from_binaries(bundles[name].combine_chunks(), kind)[0]
-            for name, kind in fields.items()
-        }
-        return pa.table(reduce(bundles["shard"][0].as_py(), records))
-
-    bundled = ", ".join(["shard long", *(f"{name} binary" for name in fields)])
-    return rows.mapInArrow(bundle, bundled).groupBy("shard").applyInArrow(unbundle, schema)
+        return pa.table(reduce(bundles["shard"][0].as_py(), from_bundles(bundles, fields)))
+
+    return bundled(rows, records_of, fields).groupBy("shard").applyInArrow(unbundle, schema)

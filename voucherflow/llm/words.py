@@ -95,7 +95,7 @@ class NGrams:
 
     def __init__(self, texts: pa.Array, order: int):
         words = Words(texts)
-        tokens = np.insert(words.hashes, words.bounds[1:], END)
+        self.tokens = tokens = np.insert(words.hashes, words.bounds[1:], END)
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self.grams, self.histories = [], []
         history = np.zeros_like(tokens)
