@@ -1,12 +1,18 @@
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.event_log import labelled, task_metrics
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_clashing_columns, words
-from voucherflow.llm import kneser_ney, ngram_shards
+from voucherflow.llm import kneser_ney, ngram_shards, weight_sums
+from voucherflow.llm.arrays import mix
+from voucherflow.llm.bundles import shard_of
+from voucherflow.llm.key_index import KeyTable
 from voucherflow.llm.queries import perplexity_verdicts, read_table
 from voucherflow.sources.scratch import stage
 
@@ -159,3 +165,71 @@ def test_trusted_ids_may_be_of_a_narrower_type(spark):
     judged = kneser_ney.classify_by_perplexity(docs, frame(spark, [(0,), (None,)], "doc_id int"))
     first, second = judged.orderBy("doc_id").collect()
     assert first.in_training and not second.in_training and first.perplexity < second.perplexity
+
+
+def test_classifying_neither_stores_nor_reads_a_row_per_ngram_or_history(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(200)}" for _ in range(4000)) for _ in range(20)]
+    docs = documents(spark, texts)
+    with labelled(spark, "classifying"):
+        judged = kneser_ney.classify_by_perplexity(docs, docs)
+    assert [row.n_tokens for row in judged.collect()] == [4001] * 20
+    tasks = task_metrics(spark)["classifying"]
+    stored = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    n_histories = len({gram for text in texts for gram in ngrams(text, 2)})
+    assert 0 < stored + read < n_histories / 2
+
+
+def test_a_model_in_packs_scores_exactly_as_one_in_rows(spark, monkeypatch):
+    monkeypatch.setattr(ngram_shards, "TEXT_BYTES_PER_SHARE", 16_000)
+    monkeypatch.setattr(ngram_shards, "COMMON_COUNT", 6)
+    rng = random.Random(7)
+    texts = [*ODD_TEXTS, *(prose(rng, 100, 600) for _ in range(70))]
+    trusted, docs = documents(spark, texts[:-20]), documents(spark, texts)
+    rows, packs = (stage(kneser_ney.train(trusted, in_packs=form)) for form in (False, True))
+    assert packs.count() < rows.count() / 100
+    by_rows, by_packs = (kneser_ney.perplexities(docs, form, n_passes=1) for form in (rows, packs))
+    assert sorted(by_packs.collect()) == sorted(by_rows.collect())
+
+
+def test_every_common_word_and_phrase_is_found(spark, monkeypatch):
+    monkeypatch.setattr(ngram_shards, "COMMON_COUNT", 6)
+    rng = random.Random(8)
+    texts = [*ODD_TEXTS, *(f"same start {prose(rng, 100, 600)} same end" for _ in range(40))]
+    windows = ngram_shards.TextWindows(pa.array(texts), 4)
+    places = windows.places(np.ones(len(windows.tokens), bool))
+    keys, counts = np.unique([windows.keys(n, places) for n in (1, 2, 3)], return_counts=True)
+    common = ngram_shards.Sharding.of(documents(spark, texts), 4).common.value
+    assert set(common.keys) == {*keys[counts > 6], *ngram_shards.opening_keys(4)}
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_windows_get_equal_keys_exactly_if_their_ngrams_are_equal(order):
+    texts = [*ODD_TEXTS, "\x01 \x02 \x00", prose(random.Random(9), 500, 20)]
+    windows = ngram_shards.TextWindows(pa.array(texts), order)
+    places = windows.places(np.ones(len(windows.tokens), bool))
+    lengths = np.diff(np.searchsorted(places, windows.bounds)).tolist()
+    assert lengths == [len(words(text)) + 1 for text in texts]
+    keys = [key for n in range(order) for key in windows.keys(n + 1, places)]
+    grams = [gram for n in range(order) for text in texts for gram in ngrams(text, n + 1)]
+    assert len(set(zip(grams, keys, strict=True))) == len(set(grams)) == len(set(keys))
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 128, 100_000])
+def test_a_key_table_adds_up_equal_keys_and_finds_no_others(n_keys):
+    rng, candidates = np.random.default_rng(n_keys), mix(np.arange(n_keys + 9))
+    keys, values, sums = rng.choice(candidates, n_keys), rng.integers(-9, 9, n_keys), Counter()
+    for key, value in zip(keys, values):
+        sums[key] += value
+    found, looked_up = pickle.loads(pickle.dumps(KeyTable.of(keys, values))).look_up(candidates)
+    assert found.tolist() == [key in sums for key in candidates]
+    assert looked_up.tolist() == [sums[key] for key in candidates]
+
+
+def test_a_filter_built_by_shard_misses_no_key_and_passes_few_others():
+    stored, others = np.split(mix(np.arange(128_000)), 2)
+    shards = (stored[shard_of(stored, 5) == shard] for shard in range(5))
+    bits = [weight_sums.KeyFilter.shard_words(keys, 5, 2000) for keys in shards]
+    known = weight_sums.KeyFilter(np.concatenate(bits))
+    assert known.contains(stored).all() and known.contains(others).mean() < 0.025

@@ -5,7 +5,9 @@ posting is worth. So a task bundles its records by shard, a range of hashes, int
 binary column per field. Spark groups the bundles, and each shard is reduced with NumPy.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherflow.llm.arrays import from_binaries, run_starts, to_binaries
+from voucherflow.llm.key_index import KeyIndex
 
 type Records = dict[str, np.ndarray]
 
 # Records of this many bytes fill bundles well, and bundling them takes a few times as much.
 POOL_BYTES = 8 * 1024 * 1024
+# Spark reads 4,096 stored rows at a time. As many packs of this size take some tens of MB.
+RECORDS_PER_PACK = 512
 
 
 def n_shards_for(spark: SparkSession, amount: int | None, per_shard: int) -> int:
@@ -54,12 +59,11 @@ def pooled(pieces: Iterable[Records], n_bytes: int) -> Iterator[Records]:
 
 
 def merged(records: Records, keys: np.ndarray, *summed: str) -> Records:
-    """One record for each distinct key, with the sums of the ``summed`` fields."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    chosen = order[firsts]
+    """One record for each distinct key, in any order, with the sums of the ``summed`` fields."""
+    index = KeyIndex(keys)
+    chosen = np.flatnonzero(index.places == np.arange(len(keys)))
     return {
-        name: np.add.reduceat(values[order], firsts) if name in summed else values[chosen]
+        name: (index.sums(values) if name in summed else values).take(chosen)
         for name, values in records.items()
     }
 
@@ -77,7 +81,7 @@ def to_bundles(records: Records, fields: Mapping[str, type]) -> pa.RecordBatch:
     firsts = np.flatnonzero(run_starts(narrow[order]))
     bounds = np.append(firsts, len(order))
     columns = {
-        name: to_binaries(records[name].astype(kind, copy=False)[order], bounds)
+        name: to_binaries(records[name].astype(kind, copy=False).take(order), bounds)
         for name, kind in fields.items()
     }
     return pa.record_batch({"shard": shards[order[firsts]], **columns})
@@ -98,12 +102,48 @@ def bundled(
     """The bundles of the records that each task makes of its rows."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _spare_loaded_libraries()
         for records in records_of(batches):
             yield to_bundles(records, fields)
 
     return rows.mapInArrow(bundle, bundle_schema(fields))
 
 
+@cache
+def _spare_loaded_libraries() -> None:
+    """A Python worker collects garbage after every task. Keep it from searching its modules."""
+    gc.collect()
+    gc.freeze()
+
+
+def pack_schema(fields: Mapping[str, type]) -> str:
+    return ", ".join(f"{name} binary" for name in fields)
+
+
+def to_packs(records: Records, fields: Mapping[str, type]) -> pa.RecordBatch:
+    """Bundles of bounded size and without a shard, for records that are stored and not grouped."""
+    columns = {name: records[name].astype(kind, copy=False) for name, kind in fields.items()}
+    size = len(next(iter(columns.values())))
+    bounds = np.append(np.arange(0, size, RECORDS_PER_PACK), size)
+    return pa.record_batch({name: to_binaries(values, bounds) for name, values in columns.items()})
+
+
+def pack_records(
+    batches: Iterator[pa.RecordBatch], fields: Mapping[str, type]
+) -> Iterator[Records]:
+    """The records in batches of packs."""
+    return pooled((from_bundles(pa.table(batch), fields) for batch in batches), POOL_BYTES)
+
+
+def packed(rows: DataFrame, fields: Mapping[str, type]) -> DataFrame:
+    """The packs of a table that has a row per record."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_packs(records, fields) for records in row_records(batches))
+
+    return rows.select(*fields).mapInArrow(pack, pack_schema(fields))
+
+
 def as_records(rows: pa.RecordBatch | pa.Table) -> Records:
     return {name: rows[name].to_numpy() for name in rows.schema.names}
 

@@ -10,18 +10,16 @@ joined a share at a time, from the text and from tallies of the histories that r
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import segment_sums, to_struct
 from voucherflow.llm.bundles import (
     Records,
     as_records,
@@ -29,22 +27,27 @@ from voucherflow.llm.bundles import (
     bundled,
     from_bundles,
     merged,
-    row_records,
+    pack_records,
+    pack_schema,
+    packed,
     to_bundles,
+    to_packs,
 )
-from voucherflow.llm.counts import FrequentKeys
+from voucherflow.llm.key_index import KeyIndex, KeyTable
 from voucherflow.llm.ngram_shards import (
     COMMON,
+    END_KEY,
+    RECURRING,
     KeySet,
     Sharding,
-    anchors,
+    TextWindows,
     endings,
-    share_of,
+    opening_keys,
     tally_ngrams,
 )
 from voucherflow.llm.runtime import operator, text_function, unpack_row, whole_row
-from voucherflow.llm.weight_sums import sum_weights
-from voucherflow.llm.words import END, NGrams, opening_histories
+from voucherflow.llm.weight_sums import WEIGHTED_KEY, Weights, sum_weights
+from voucherflow.llm.words import Words
 from voucherflow.operators.joins import flag_known, having_key, likely_having_key, skew_join, spread
 from voucherflow.sources.scratch import stage
 
@@ -62,6 +65,7 @@ TOKENS_PER_SHARD = 500_000
 # Of the n-grams after a history: the sum of their adjusted counts, and that of their discounts.
 _SUMS = {"total": np.int64, "freed": np.float64}
 _HISTORY = {"history": np.int64} | _SUMS
+_NGRAM = {"key": np.int64, "order": np.int32} | WEIGHTED_KEY
 _NGRAM_SCHEMA = "key long, order int, count long, weight double"
 
 
@@ -78,7 +82,7 @@ def classify_by_perplexity(
     are far lower than those of other texts as good, so leave them out of any ranking.
     """
     texts = _of_trusted(docs.select("doc_id", "text"), trusted)
-    model = train(spread(texts.select("text"), "text").distinct(), order)
+    model = train(spread(texts.select("text"), "text").distinct(), order, in_packs=True)
     judged = apply_language_cutoffs(perplexities(docs, model), keep_quantile)
     digests = stage(docs.select("doc_id", F.xxhash64("text").alias("digest")))
     learnt = having_key(digests, _of_trusted(digests, trusted), ["digest"])
@@ -95,7 +99,7 @@ def _of_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return likely_having_key(docs, ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
 
 
-def train(texts: DataFrame, order: int = 3) -> DataFrame:
+def train(texts: DataFrame, order: int = 3, in_packs: bool = False) -> DataFrame:
     """Estimate a model from ``texts.text``, as rows (key, order, count, weight, share).
 
     Tokens are the words with A to Z folded, and one end token. All unseen words share the
@@ -104,23 +108,23 @@ def train(texts: DataFrame, order: int = 3) -> DataFrame:
     The n-grams of a ``share`` are worked out whenever they are read, from a copy of the texts. To
     use a model often, write it out and read it back. Common n-grams have a null share, as have the
     two rows of order 0, whose counts are the number of shares and the model's order.
+
+    ``in_packs`` gives the same model with hundreds of n-grams to a row, end to end in binary
+    columns. ``perplexities`` takes either form, and Spark moves this one far more cheaply.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = _copied(texts)
     spark, sharding = texts.sparkSession, Sharding.of(texts, order)
     tallies = tally_ngrams(texts, sharding)
-    seen = tallies.groupBy("order", "times").agg(F.sum("n")).collect()
+    seen = tallies.where("n > 0").groupBy("order", "times").agg(F.sum("n")).collect()
     n_seen = {n: {times: k for of, times, k in seen if of == n} for n in range(1, order + 1)}
     uniform = 1 / (sum(n_seen[1].values()) + 1)
 
     table = _on_grid(np.array([discounts(of_order) for of_order in n_seen.values()]))
-    discount = F.lit(table.tolist())[F.expr("int(order - 1)")][F.expr("int(least(times, 3) - 1)")]
-    histories = tallies.select("shard", "history", "adjusted", F.col("n") * discount)
-    histories = histories.toDF("shard", *_HISTORY)
-
-    sums = _sums_by_history(as_records(histories.where(F.col("shard") == COMMON).toArrow()))
-    grams = as_records(tallies.where("count > 0").toArrow())
+    of_common = as_records(tallies.where(F.col("shard") == COMMON).drop("recurring").toArrow())
+    sums = _sums_by_history(_discounted(of_common, table))
+    grams = as_records(tallies.where("count > 0").drop("recurring").toArrow())
     probabilities, weights = _interpolate(
         grams,
         table,
@@ -128,25 +132,42 @@ def train(texts: DataFrame, order: int = 3) -> DataFrame:
         np.full(len(grams["key"]), uniform),
         _backoffs(sums, grams["key"], 1),
     )
-    root, *openings = opening_histories(order)
-    shorter = FrequentKeys(
-        pd.Index(np.append(grams["key"], root)), np.append(probabilities, [uniform, 0])
-    )
+    root, *openings = opening_keys(order)
+    shorter = KeyTable.of(np.append(grams["key"], root), np.append(probabilities, uniform))
     common = spark.sparkContext.broadcast(_CommonPart(table, sums, shorter))
 
     of_root, *of_openings = _backoffs(sums, np.array([root, *openings]), 1).tolist()
     per_token, per_text = math.log10(of_root * uniform), math.log10(math.prod(of_openings))
     constants = [[PER_TOKEN, PER_TEXT], [0, 0], [sharding.n_shares, order], [per_token, per_text]]
-    unshared = pa.concat_tables([weights, pa.table(constants, schema=weights.schema)])
-    model = stage(spark.createDataFrame(unshared.combine_chunks()))
+    unshared = {name: np.append(weights[name], more) for name, more in zip(_NGRAM, constants)}
+    model = stage(spark.createDataFrame(_model_rows(unshared, in_packs)))
     model = model.withColumn("share", F.lit(None).cast("int"))
-    histories = stage(bundled(histories.where("shard >= 0"), row_records, _HISTORY))
+
+    def history_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for recurring in pack_records(batches, RECURRING):
+            yield merged(_discounted(recurring, table), recurring["history"], *_SUMS)
+
+    packs = tallies.where("recurring IS NOT NULL").select("recurring.*")
+    histories = stage(bundled(packs, history_sums, _HISTORY))
     for share in range(sharding.n_shares):
-        weights = _weights(texts, histories, sharding, common, share)
+        weights = _weights(texts, histories, sharding, common, share, in_packs)
         model = model.union(weights.withColumn("share", F.lit(share)))
     return model
 
 
+def _discounted(tallies: Records, table: np.ndarray) -> Records:
+    """What each tally adds to the sums of its history."""
+    discount = table[tallies["order"] - 1, np.minimum(tallies["times"], 3) - 1]
+    sums = {"total": tallies["adjusted"], "freed": tallies["n"] * discount}
+    return sums | {"history": tallies["history"], "shard": tallies["shard"].astype(np.int64)}
+
+
+def _model_rows(grams: Records, in_packs: bool) -> pa.Table:
+    if in_packs:
+        return pa.table(to_packs(grams, _NGRAM))
+    return pa.table({name: grams[name].astype(kind) for name, kind in _NGRAM.items()})
+
+
 def discounts(n_seen: Mapping[int, int]) -> tuple[float, ...]:
     """The three discounts of one order, from how many of its n-grams were seen 1 to 4 times."""
     n = [n_seen.get(times, 0) for times in range(5)]
@@ -167,8 +188,8 @@ class _CommonPart:
     """The discounts by order, the sums of common histories and common n-grams' probabilities."""
 
     discounts: np.ndarray
-    sums: FrequentKeys
-    probabilities: FrequentKeys
+    sums: KeyTable
+    probabilities: KeyTable
 
 
 def _weights(
@@ -177,13 +198,14 @@ def _weights(
     sharding: Sharding,
     common: Broadcast[_CommonPart],
     share: int,
+    in_packs: bool,
 ) -> DataFrame:
     """A share's n-grams. Its windows first fetch their histories' sums, then meet by ending."""
     lengths = range(1, sharding.order)
     fields = sharding.fields | {f"{name}{n}": _HISTORY[name] for n in lengths for name in _SUMS}
 
-    def is_due(ngrams: NGrams) -> np.ndarray:
-        return share_of(anchors(ngrams.grams, sharding.common.value), sharding.n_shares) == share
+    def due_places(windows: TextWindows) -> np.ndarray:
+        return windows.in_share(share, sharding.n_shares, sharding.common.value)
 
     def fetch(bundles: pa.Table, of_shard: pa.Table) -> pa.Table:
         windows = from_bundles(bundles, sharding.fields)
@@ -206,36 +228,35 @@ def _weights(
         # A history without sums was followed once, which frees the first discount.
         lone = np.flatnonzero(sums[:, 0] == 0)
         sums[lone, 0], sums[lone, 1] = 1, table[grams["order"][lone] - 1, 0]
-        is_last = sharding.words(windows)[-1][grams["window"]] == END
+        is_last = sharding.words(windows)[-1][grams["window"]] == END_KEY
         if_lone = np.where(is_last, 1, np.append(table[:, 0], 1)[grams["order"]])
         own_sums = _sums_by_history(from_bundles(of_shard, _HISTORY))
         onward = _backoffs(own_sums, grams["key"], if_lone)
         shorter = common.value.probabilities.look_up(grams["suffix"])[1]
-        return _interpolate(grams, table, sums, shorter, onward)[1]
+        return _model_rows(_interpolate(grams, table, sums, shorter, onward)[1], in_packs)
 
-    rows = sharding.windows(texts, is_due, sharding.history_shards)
-    for step, schema in ((fetch, bundle_schema(fields)), (weigh, _NGRAM_SCHEMA)):
+    rows = sharding.windows(texts, due_places, sharding.history_shards)
+    model_schema = pack_schema(_NGRAM) if in_packs else _NGRAM_SCHEMA
+    for step, schema in ((fetch, bundle_schema(fields)), (weigh, model_schema)):
         shards = histories.toDF(*histories.columns).groupBy("shard")
         rows = rows.groupBy("shard").cogroup(shards).applyInArrow(step, schema)
     return rows
 
 
-def _sums_by_history(tallies: Records) -> FrequentKeys:
+def _sums_by_history(tallies: Records) -> KeyTable:
     """Each history's pair (total, freed)."""
-    sums = merged(tallies, tallies["history"], *_SUMS)
-    pairs = np.column_stack([np.append(sums[name], 0) for name in _SUMS])
-    return FrequentKeys(pd.Index(sums["history"]), pairs)
+    return KeyTable.of(tallies["history"], *(tallies[name] for name in _SUMS))
 
 
-def _backoffs(sums: FrequentKeys, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+def _backoffs(sums: KeyTable, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
     found, pairs = sums.look_up(keys)
     return np.where(found, pairs[:, 1] / np.maximum(pairs[:, 0], 1), default)
 
 
 def _interpolate(
     grams: Records, table: np.ndarray, sums: np.ndarray, shorter: np.ndarray, onward: np.ndarray
-) -> tuple[np.ndarray, pa.Table]:
-    """The probabilities of n-grams, and their rows in the model.
+) -> tuple[np.ndarray, Records]:
+    """The probabilities of n-grams, and their records in the model.
 
     ``sums`` are those of their histories, and ``shorter`` the probabilities of suffixes that are
     not among them. An n-gram lifts its own last token above what backing off would give it, and is
@@ -244,14 +265,13 @@ def _interpolate(
     orders, adjusted, (total, freed) = grams["order"], grams["adjusted"], sums.T
     own = (adjusted - table[orders - 1, np.minimum(adjusted, 3) - 1]) / total
     backoff, shorter = freed / total, shorter.copy()
-    suffixes = pd.Index(grams["key"]).get_indexer(grams["suffix"])
+    suffixes = KeyIndex(grams["key"]).find(grams["suffix"])
     for n in range(2, len(table) + 1):
-        due = np.flatnonzero((orders == n) & (suffixes >= 0))
+        due = np.flatnonzero((orders == n) & (suffixes < len(orders)))
         at = suffixes[due]
         shorter[due] = own[at] + backoff[at] * shorter[at]
     lift = 1 + own / (backoff * shorter)
-    rows = {"key": grams["key"], "order": orders.astype(np.int32), "count": grams["count"]}
-    return own + backoff * shorter, pa.table(rows | {"weight": _on_grid(np.log10(lift * onward))})
+    return own + backoff * shorter, grams | {"weight": _on_grid(np.log10(lift * onward))}
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
@@ -275,51 +295,43 @@ def perplexities(
     """
     if n_passes < 1:
         raise ValueError("n_passes must be at least 1")
-    unshared = model.where("share IS NULL")
-    constants = {row.key: row for row in unshared.where("order = 0").collect()}
-    n_shares, order = constants[PER_TOKEN]["count"], constants[PER_TEXT]["count"]
-    grams = as_records(unshared.where("order > 0").select("key", "weight").toArrow())
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    common = broadcast(KeySet(grams["key"]))
-    common_weights = broadcast(FrequentKeys(pd.Index(grams["key"]), np.append(grams["weight"], 0)))
-
-    def measure(texts: pa.Array) -> pa.Array:
-        ngrams = NGrams(texts, order)
-        weights = sum(common_weights.value.look_up(keys)[1] for keys in ngrams.grams)
-        return to_struct(
-            n_tokens=np.diff(ngrams.bounds), common_weight=segment_sums(weights, ngrams.bounds)
-        )
+    unshared = from_bundles(_in_packs(model.where("share IS NULL")).toArrow(), _NGRAM)
+    is_gram = unshared["order"] > 0
+    grams = {name: values[is_gram] for name, values in unshared.items()}
+    place_of = {unshared["key"][at]: at for at in np.flatnonzero(~is_gram)}
+    constants = [place_of[PER_TOKEN], place_of[PER_TEXT]]
+    n_shares, order = unshared["count"][constants].tolist()
+    per_token, per_text = unshared["weight"][constants].tolist()
+    common = docs.sparkSession.sparkContext.broadcast(KeySet(grams["key"]))
+
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(Words(texts, lower=False).bounds) + 1)
 
     def keys_in(share: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = NGrams(texts, order)
-        due = np.flatnonzero(share_of(anchors(ngrams.grams, common.value), n_shares) == share)
-        keys = np.column_stack([keys[due] for keys in ngrams.grams]).ravel()
-        kept = np.flatnonzero(~common.value.contains(keys))
-        return keys[kept], np.searchsorted(kept, np.searchsorted(due, ngrams.bounds) * order)
+        windows = TextWindows(texts, order)
+        due = windows.in_share(share, n_shares, common.value)
+        keys = endings(windows.words(order, due), len(due))[1:]
+        return np.column_stack(keys).ravel(), np.searchsorted(due, windows.bounds) * order
 
     text_id = F.xxhash64("doc_id", F.isnull("text"), "text").alias("text_id")
-    measured = text_function(measure, "n_tokens long, common_weight double")("text")
-    rows = docs.select(text_id, "doc_id", "lang", measured.alias("measured"))
-    rows = stage(rows.select("text_id", "doc_id", "lang", "measured.*"))
+    counted = text_function(count_tokens, "long")("text").alias("n_tokens")
+    rows = stage(docs.select(text_id, "doc_id", "lang", counted))
 
     n_parts = math.ceil(n_passes / n_shares)
     n_tokens = rows.select(F.sum("n_tokens")).first()[0] or 0
     n_shards = n_tokens // (n_shares * n_parts * TOKENS_PER_SHARD) + 1
     texts = docs.select(text_id, "text")
-    steps = (F.col("weight") / WEIGHT_STEP).cast("long").alias("weight")
     sums = rows.select("text_id", F.lit(0).alias("weight"), F.lit(1).alias("copies"))
     for share in range(n_shares):
-        weights = model.where(F.col("share") == share).select("key", "count", steps)
+        weights = Weights(_in_packs(model.where(F.col("share") == share)), grams, WEIGHT_STEP)
         keys_of = partial(keys_in, share)
         found = sum_weights(texts, keys_of, weights, n_shards, max_filter_bytes, n_parts)
         sums = sums.union(found.withColumn("copies", F.lit(0)))
     # Rows that are equal in id and text have each added their weights to the same sum.
-    rare_weight = F.expr("sum(weight) div sum(copies)") * WEIGHT_STEP
-    sums = sums.groupBy("text_id").agg(rare_weight.alias("rare_weight"))
+    weight = F.expr("sum(weight) div sum(copies)") * WEIGHT_STEP
+    sums = sums.groupBy("text_id").agg(weight.alias("weight"))
 
-    log_probability = (F.col("common_weight") + F.col("rare_weight")) + (
-        constants[PER_TEXT].weight + F.col("n_tokens") * constants[PER_TOKEN].weight
-    )
+    log_probability = F.col("weight") + (per_text + F.col("n_tokens") * per_token)
     return skew_join(rows, sums, ["text_id"], "left").select(
         "doc_id",
         "lang",
@@ -329,6 +341,10 @@ def perplexities(
     )
 
 
+def _in_packs(model: DataFrame) -> DataFrame:
+    return model if dict(model.dtypes)["key"] == "binary" else packed(model, _NGRAM)
+
+
 @operator
 def apply_language_cutoffs(scored: DataFrame, keep_quantile: float) -> DataFrame:
     """Add each language's ``cutoff``, and ``kept`` for the rows whose perplexity is within it.

@@ -10,13 +10,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import chain
+from voucherflow.llm.arrays import chain, mix
 from voucherflow.llm.bundles import (
     POOL_BYTES,
     Records,
@@ -24,13 +23,18 @@ from voucherflow.llm.bundles import (
     bundled,
     from_bundles,
     merged,
+    pack_records,
+    pack_schema,
     pooled,
+    reduce_by_shard,
     shard_of,
     to_bundles,
+    to_packs,
 )
-from voucherflow.llm.counts import reduce_counts
+from voucherflow.llm.counts import KeysOf, reduce_counts
+from voucherflow.llm.key_index import KeyIndex
 from voucherflow.llm.runtime import operator, text_slices
-from voucherflow.llm.words import START, NGrams, opening_histories
+from voucherflow.llm.words import END, START, Words
 from voucherflow.sources.scratch import stage
 
 # The windows of this much text take some tens of MB while they are counted.
@@ -43,8 +47,10 @@ COMMON_COUNT = 2**14
 MAX_COMMON = 2**20
 # Tallies tell adjusted counts apart up to this one.
 MAX_TIMES = 5
-# In place of a shard: for the tallies of common histories, and of all that were followed once.
-COMMON, LONE = -1, -2
+# In place of a shard: for the tallies of common histories, and of all others together.
+COMMON, OTHERS = -1, -2
+# A word's key is its hash. These are the keys of the tokens around a text.
+START_KEY, END_KEY = mix(np.array([START, END], np.int64)).tolist()
 
 _TALLY = {
     "history": np.int64,
@@ -56,12 +62,24 @@ _TALLY = {
     "adjusted": np.int64,
     "count": np.int64,
 }
+# A tally of an uncommon history that was followed more than once.
+RECURRING = {
+    "shard": np.int32,
+    **{name: _TALLY[name] for name in ("history", "order", "times", "n", "adjusted")},
+}
+# What one pass has counted of an uncommon word.
+_WORD = {"key": np.int64, "adjusted": np.int64}
 
 
 def endings(words: Sequence[np.ndarray], size: int) -> list[np.ndarray]:
-    """The keys of the last no, one, two, ... of the words, as ``NGrams`` hashes them."""
-    root = np.zeros(size, np.int64)
-    return [reduce(chain, words[first:], root) for first in range(len(words), -1, -1)]
+    """The keys of the last no, one, two, ... of the words."""
+    longer = [reduce(chain, words[first:]) for first in reversed(range(len(words)))]
+    return [np.zeros(size, np.int64), *longer]
+
+
+def opening_keys(order: int) -> np.ndarray:
+    """The keys of no, one, two, ... start tokens: the histories of a text's first token."""
+    return np.concatenate(endings([np.array([START_KEY])] * (order - 1), 1))
 
 
 class KeySet:
@@ -82,7 +100,7 @@ class KeySet:
     def contains(self, keys: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys), bool)
         for shift, mask, slots in self._tables:
-            found |= slots[keys >> shift & mask] == keys
+            found |= slots.take(keys >> shift & mask) == keys
         return found
 
 
@@ -95,9 +113,51 @@ def anchors(keys: Sequence[np.ndarray], common: KeySet) -> np.ndarray:
     return chosen
 
 
-def share_of(keys: np.ndarray, n_shares: int) -> np.ndarray:
+def is_in_share(keys: np.ndarray, share: int, n_shares: int) -> np.ndarray:
     """Deal keys into shares by other bits than those that decide their shards."""
-    return (keys >> 16 & 0xFFFF) * n_shares >> 16
+    first, beyond = ((bound << 32) // n_shares for bound in (share, share + 1))
+    return keys.astype(np.uint32) - first <= beyond - 1 - first
+
+
+class TextWindows:
+    """The windows of a batch of texts, each known by the place of its last token in ``tokens``.
+
+    A pass needs few of them, so n-grams of several tokens are hashed only at the places asked for.
+    ``bounds`` cuts the tokens into texts, each padded with start tokens at which no window ends.
+    """
+
+    def __init__(self, texts: pa.Array, order: int):
+        words, padding = Words(texts), order - 1
+        around = np.column_stack([*[words.bounds[:-1]] * padding, words.bounds[1:]]).ravel()
+        markers = np.tile([*[START_KEY] * padding, END_KEY], len(texts))
+        self.order, self.tokens = order, np.insert(words.hashes, around, markers)
+        self.bounds = words.bounds + order * np.arange(len(words.bounds))
+        self._padding = self.bounds[:-1, None] + np.arange(padding)
+
+    def places(self, marks: np.ndarray) -> np.ndarray:
+        """The marked places at which a window ends."""
+        marks = marks.copy()
+        marks[self._padding] = False
+        return np.flatnonzero(marks)
+
+    def keys(self, n: int, places: np.ndarray) -> np.ndarray:
+        """The keys of the last ``n`` tokens of these windows."""
+        return reduce(chain, self.words(n, places))
+
+    def words(self, n: int, places: np.ndarray) -> list[np.ndarray]:
+        """The last ``n`` tokens of these windows."""
+        firsts = places - (n - 1)
+        return [self.tokens[step:].take(firsts) for step in range(n)]
+
+    def in_share(self, share: int, n_shares: int, common: KeySet) -> np.ndarray:
+        """The places of the windows whose anchors belong to a share."""
+        is_due = is_in_share(self.tokens, share, n_shares)
+        places = self.places(common.contains(self.tokens))
+        for n in range(2, self.order + 1):
+            keys = self.keys(n, places)
+            is_due[places] = is_in_share(keys, share, n_shares)
+            places = places.compress(common.contains(keys))
+        return self.places(is_due)
 
 
 @dataclass(frozen=True)
@@ -115,8 +175,7 @@ class Sharding:
         n_shares = min(n_bytes // TEXT_BYTES_PER_SHARE + 1, MAX_SHARES)
         n_shards = n_bytes // (n_shares * TEXT_BYTES_PER_SHARD) + 1
         more_than = max(COMMON_COUNT, n_bytes // MAX_COMMON)
-        keys = _common_keys(texts, order, more_than, n_shares * n_shards).toArrow()["key"]
-        common = KeySet(np.union1d(keys.to_numpy(), opening_histories(order)))
+        common = KeySet(_common_keys(texts, order, more_than, n_shares * n_shards))
         return cls(order, n_shares, n_shards, texts.sparkSession.sparkContext.broadcast(common))
 
     @property
@@ -144,20 +203,16 @@ class Sharding:
     def windows(
         self,
         texts: DataFrame,
-        is_due: Callable[[NGrams], np.ndarray],
+        due_places: Callable[[TextWindows], np.ndarray],
         shards_of: Callable[[Records], np.ndarray],
     ) -> DataFrame:
         """Bundles of the windows that are due. A task counts equal ones before it sends them."""
 
         def due_windows(part: pa.Array) -> Records:
-            ngrams = NGrams(part, self.order)
-            due, words = np.flatnonzero(is_due(ngrams)), ngrams.tokens
-            windows = {"key": ngrams.grams[-1][due], "count": np.ones_like(due)}
-            for at in reversed(range(self.order)):
-                windows[f"word{at}"] = words[due]
-                words = np.roll(words, 1)
-                words[ngrams.bounds[:-1]] = START
-            return windows
+            windows = TextWindows(part, self.order)
+            words = windows.words(self.order, due_places(windows))
+            records = dict(zip(self.fields, [*words, np.ones_like(words[0])]))
+            return records | {"key": reduce(chain, words)}
 
         def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
             slices = (part for batch in batches for part in text_slices(batch["text"]))
@@ -177,7 +232,7 @@ class Sharding:
         keys, histories = endings(words, len(counts)), endings(words[:-1], len(counts))
         grams, parts = {"window": np.arange(len(counts)), "count": counts, "adjusted": counts}, []
         for n in range(self.order, 0, -1):
-            grams = merged(grams, keys[n][grams["window"]], "count", "adjusted")
+            grams = merged(grams, keys[n].take(grams["window"]), "count", "adjusted")
             at = grams["window"]
             named = {"key": keys[n][at], "history": histories[n - 1][at], "suffix": keys[n - 1][at]}
             is_common = self.is_common(named["key"])
@@ -186,24 +241,51 @@ class Sharding:
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-@operator
-def _common_keys(texts: DataFrame, order: int, more_than: int, n_shards: int) -> DataFrame:
-    def shorter_ngrams(part: pa.Array) -> np.ndarray:
-        return np.concatenate(NGrams(part, max(order - 1, 1)).grams)
+def _common_keys(texts: DataFrame, order: int, more_than: int, n_shards: int) -> np.ndarray:
+    """The opening histories, the common words and the common phrases below the highest order."""
+
+    def words_in(part: pa.Array) -> np.ndarray:
+        return TextWindows(part, 1).tokens
+
+    def common_among(keys_of: KeysOf) -> np.ndarray:
+        return _keys_above(texts, keys_of, more_than, n_shards).toArrow()["key"].to_numpy()
+
+    keys = np.union1d(common_among(words_in), opening_keys(order))
+    if order < 3:
+        return keys
+    words = texts.sparkSession.sparkContext.broadcast(KeySet(keys))
 
-    def common(_: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    def phrases_in(part: pa.Array) -> np.ndarray:
+        """Only a phrase of common words can be common."""
+        windows, phrases = TextWindows(part, order), []
+        is_common = words.value.contains(windows.tokens)
+        places = windows.places(is_common)
+        for n in range(2, order):
+            places = places[is_common[places - (n - 1)]]
+            phrases.append(windows.keys(n, places))
+        return np.concatenate(phrases)
+
+    return np.union1d(keys, common_among(phrases_in))
+
+
+@operator
+def _keys_above(texts: DataFrame, keys_of: KeysOf, more_than: int, n_shards: int) -> DataFrame:
+    def above(_: int, keys: np.ndarray, counts: np.ndarray) -> dict:
         return {"key": keys[counts > more_than]}
 
-    return reduce_counts(texts, shorter_ngrams, n_shards, common, "key long")
+    return reduce_counts(texts, keys_of, n_shards, above, "key long")
 
 
 @operator
 def tally_ngrams(texts: DataFrame, sharding: Sharding) -> DataFrame:
     """Sum all n-grams up by (history, order, times), their adjusted count up to MAX_TIMES.
 
-    A row has the number ``n`` of such n-grams, the sum of their ``adjusted`` counts, and its
-    history's ``shard``. Most histories were followed only once, and these share rows without a
-    history. A common n-gram has a row of its own, the only kind with a key, suffix and count.
+    A row has the number ``n`` of such n-grams and the sum of their ``adjusted`` counts. Its
+    ``shard`` is COMMON for a common history. All OTHERS share rows without a history. A common
+    n-gram has a row of its own, the only kind with a key, suffix and count.
+
+    Most other histories were followed only once. The tallies of the rest come in further rows, as
+    packs in ``recurring``, where each names its history's shard.
     """
     n_passes = (sharding.n_shares + 1) // 2
     passes = [stage(_tallies(texts, sharding, share, n_passes)) for share in range(n_passes)]
@@ -215,34 +297,52 @@ def tally_ngrams(texts: DataFrame, sharding: Sharding) -> DataFrame:
     )
     longer = partial.where("order > 1").groupBy("suffix").agg(F.count_distinct("key"))
     whole = whole.join(F.broadcast(longer.toDF("key", "n_common")), "key", "left")
-    common = pa.table({"common_key": sharding.common.value.keys})
-    common = F.broadcast(texts.sparkSession.createDataFrame(common))
-    whole = whole.join(common, F.col("key") == F.col("common_key"), "left").selectExpr(
-        "shard",
-        "history",
-        "order",
-        f"least(adjusted + zeroifnull(n_common), {MAX_TIMES}) AS times",
-        "1L AS n",
-        "adjusted + zeroifnull(n_common) AS adjusted",
-        *[f"nvl2(common_key, {name}, 0) AS {name}" for name in ("key", "suffix", "count")],
+    adjusted = F.col("adjusted") + F.zeroifnull("n_common")
+    whole = whole.withColumns(
+        {"times": F.least(adjusted, F.lit(MAX_TIMES)), "n": F.lit(1), "adjusted": adjusted}
     )
-    spread = whole.unionByName(tallies.where("times > 0 AND shard < 0"))
+    words = _word_tallies(tallies.where("words IS NOT NULL").select("words.*"), sharding.n_shards)
+    parts = (part.select("shard", *_TALLY) for part in (whole, words, tallies.where("times > 0")))
+    spread = reduce(DataFrame.union, parts)
     spread = spread.groupBy("shard", "history", "order", "times", "key", "suffix").agg(
         *[F.sum(name).alias(name) for name in ("n", "adjusted", "count")]
     )
-    return tallies.where("shard >= 0").unionByName(spread)
+    recurring = tallies.select("recurring").where("recurring IS NOT NULL")
+    return spread.unionByName(recurring, allowMissingColumns=True)
+
+
+def _word_tallies(packs: DataFrame, n_shards: int) -> DataFrame:
+    """Tally the uncommon words, from what each pass has counted of them."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for words in pack_records(batches, _WORD):
+            yield words | {"shard": shard_of(words["key"], n_shards)}
+
+    def tally(_: int, words: Records) -> Records:
+        adjusted = merged(words, words["key"], "adjusted")["adjusted"]
+        times = np.minimum(adjusted, MAX_TIMES)
+        tallies = {"times": times, "n": np.ones_like(times), "adjusted": adjusted}
+        return merged(tallies, times, "n", "adjusted")
+
+    tallies = reduce_by_shard(packs, dealt, _WORD, tally, "times long, n long, adjusted long")
+    fixed = {"shard": COMMON, "history": 0, "order": 1, "key": 0, "suffix": 0, "count": 0}
+    return tallies.withColumns({name: F.lit(value) for name, value in fixed.items()})
 
 
 def _tallies(texts: DataFrame, sharding: Sharding, share: int, n_shares: int) -> DataFrame:
     """Tally what follows a share of the words, which is all that follows histories ending in them.
 
-    Single words and common n-grams are not counted whole by that. They keep their keys, with 0
-    ``times``.
+    Single words and common n-grams are not counted whole by that. Common ones keep their keys,
+    with 0 ``times``, and the other ``words`` come in packs.
     """
 
-    def is_due(ngrams: NGrams) -> np.ndarray:
-        words = ngrams.histories[1] if sharding.order > 1 else ngrams.grams[0]
-        return share_of(words, n_shares) == share
+    def due_places(windows: TextWindows) -> np.ndarray:
+        is_due = is_in_share(windows.tokens, share, n_shares)
+        return windows.places(np.roll(is_due, 1) if sharding.order > 1 else is_due)
+
+    def marked(tallies: Records, marks: np.ndarray) -> Records:
+        places = np.flatnonzero(marks)
+        return {name: values.take(places) for name, values in tallies.items()}
 
     def summed(tallies: Records) -> Records:
         kind = reduce(chain, (tallies[name] for name in ("history", "key", "order", "times")))
@@ -264,14 +364,26 @@ def _tallies(texts: DataFrame, sharding: Sharding, share: int, n_shares: int) ->
 
     def by_history(bundles: pa.Table) -> pa.Table:
         tallies = from_bundles(bundles, _TALLY)
-        histories, _ = pd.factorize(tallies["history"])
-        is_lone = np.bincount(histories, tallies["adjusted"])[histories] == 1
-        kinds = [sharding.is_common(tallies["history"]), is_lone]
-        tallies["shard"] = np.select(kinds, [COMMON, LONE], bundles["shard"][0].as_py())
-        tallies["history"] = tallies["history"] * (tallies["shard"] != LONE)
-        return pa.table({name: values.astype(np.int64) for name, values in summed(tallies).items()})
-
-    windows = sharding.windows(texts, is_due, sharding.ending_shards)
+        histories = KeyIndex(tallies["history"])
+        is_lone = histories.sums(tallies["adjusted"]).take(histories.places) == 1
+        is_common = sharding.is_common(tallies["history"])
+        recurring = summed(marked(tallies, ~is_lone & ~is_common))
+        recurring["shard"] = np.full_like(recurring["n"], bundles["shard"][0].as_py())
+
+        tallies["shard"] = np.where(is_common, COMMON, OTHERS)
+        tallies["history"] = tallies["history"] * is_common
+        tallies = summed(tallies)
+        is_word = (tallies["times"] == 0) & ~sharding.is_common(tallies["key"])
+        words, others = marked(tallies, is_word), marked(tallies, ~is_word)
+        parts = [
+            {name: values.astype(np.int64) for name, values in others.items()},
+            {"recurring": to_packs(recurring, RECURRING).to_struct_array()},
+            {"words": to_packs(words, _WORD).to_struct_array()},
+        ]
+        return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+    windows = sharding.windows(texts, due_places, sharding.ending_shards)
     tallies = windows.groupBy("shard").applyInArrow(by_ending, bundle_schema(_TALLY))
-    schema = ", ".join(f"{name} long" for name in [*_TALLY, "shard"])
-    return tallies.groupBy("shard").applyInArrow(by_history, schema)
+    numbers = ", ".join(f"{name} long" for name in [*_TALLY, "shard"])
+    packs = f"recurring struct<{pack_schema(RECURRING)}>, words struct<{pack_schema(_WORD)}>"
+    return tallies.groupBy("shard").applyInArrow(by_history, f"{numbers}, {packs}")

@@ -1,82 +1,132 @@
 """For each text, the sum of its keys' weights in a table that is too large to broadcast."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherflow.llm.arrays import owners, run_starts, segment_sums
-from voucherflow.llm.bloom import BITS_PER_ENTRY, KEYS_PER_SHARD, BloomFilter, entries, shard_bits
+from voucherflow.llm.arrays import run_starts, segment_sums
+from voucherflow.llm.bloom import BITS_PER_ENTRY, KEYS_PER_SHARD
 from voucherflow.llm.bundles import (
     POOL_BYTES,
     Records,
     bundled,
     from_bundles,
     merged,
+    pack_records,
+    pack_schema,
     pooled,
     reduce_by_shard,
-    row_records,
-    shard_column,
     shard_of,
+    to_packs,
 )
-from voucherflow.llm.counts import broadcast_frequent
+from voucherflow.llm.counts import MAX_FREQUENT_KEYS
+from voucherflow.llm.key_index import KeyTable
 from voucherflow.llm.runtime import operator, text_slices
 from voucherflow.sources.scratch import stage
 
 type KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+WEIGHTED_KEY = {"key": np.int64, "count": np.int64, "weight": np.float64}
+_WEIGHT = {name: WEIGHTED_KEY[name] for name in ("key", "weight")}
+
 # A shard has three slots, which it reads in this order. Their records (key, value) are a key with
 # its weight, a key with the id of a text that has it, and a text's id with weight found already.
 _SLOTS = _WEIGHTS, _OCCURRENCES, _FOUND = range(3)
 _PAIR = {"key": np.int64, "value": np.int64}
+_TWO_BITS = 1 << np.arange(4096) // 64 | 1 << np.arange(4096) % 64
+
+
+@dataclass(frozen=True)
+class Weights:
+    """Weights in multiples of ``step``: ``packs`` of WEIGHTED_KEY, and some ``common`` records."""
+
+    packs: DataFrame
+    common: Records
+    step: float
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of hashes that has all four bits of each in one word, to be read at once.
+
+    The words cover equal ranges of hashes, so equal runs of them belong to the shards.
+    """
+
+    words: np.ndarray
+
+    @staticmethod
+    def bits_of(keys: np.ndarray) -> np.ndarray:
+        return _TWO_BITS.take(keys & 4095) | _TWO_BITS.take(keys >> 12 & 4095)
+
+    @classmethod
+    def shard_words(cls, keys: np.ndarray, n_shards: int, n_words: int) -> np.ndarray:
+        """The ``n_words`` of the shard that holds these keys."""
+        words = np.zeros(n_words, np.int64)
+        np.bitwise_or.at(words, shard_of(keys, n_shards * n_words) % n_words, cls.bits_of(keys))
+        return words
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        """Mark the keys that may have been stored. The others were not."""
+        bits = self.bits_of(keys)
+        return self.words.take(shard_of(keys, len(self.words))) & bits == bits
 
 
 @operator
 def sum_weights(
     texts: DataFrame,
     keys_of: KeysOf,
-    weights: DataFrame,
+    weights: Weights,
     min_shards: int,
     max_filter_bytes: int,
     n_passes: int,
 ) -> DataFrame:
     """Rows (text_id, weight) that add up to the weights of all keys in ``texts`` (text_id, text).
 
-    ``keys_of`` gives a batch's keys and the bounds that cut them into texts. ``weights`` holds
-    (key, count, weight), in whole numbers. Its frequent keys are added up where the text is read.
-    The others that pass its Bloom filter are joined, a part of them in each of ``n_passes``.
+    ``keys_of`` gives a batch's keys and the bounds that cut them into texts. The result counts
+    the weights' steps. Common and frequent keys are added up where the text is read. The others
+    that pass a Bloom filter are joined, a part of them in each of ``n_passes``.
     """
-    weights = stage(weights)
-    n_keys = weights.count()
+    packs, step = stage(weights.packs.select(*WEIGHTED_KEY)), weights.step
+    n_keys, n_occurrences = _totals(packs)
     n_shards = max(min_shards, n_keys // KEYS_PER_SHARD + 1)
-    frequent = broadcast_frequent(weights, "weight")
-    weights = weights.select(shard_column("key", n_shards), "key", F.col("weight").alias("value"))
+    more_than = max(1, n_occurrences // MAX_FREQUENT_KEYS)
+    frequent = _broadcast_frequent(replace(weights, packs=packs), more_than)
     fits = n_keys * BITS_PER_ENTRY <= 8 * max_filter_bytes
-    known = _broadcast_filter(weights, n_shards) if fits else None
+    known = _broadcast_filter(packs, n_keys, n_shards) if fits else None
 
     def joined(pass_no: int) -> DataFrame:
+        def in_pass(keys: np.ndarray) -> np.ndarray:
+            return (keys & 0xFFFF) * n_passes >> 16 == pass_no
+
+        def due_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+            for table in pack_records(batches, _WEIGHT):
+                due = in_pass(table["key"])
+                steps = (table["weight"][due] / step).astype(np.int64)
+                yield _in_slot(_WEIGHTS, table["key"][due], steps, n_shards)
+
         def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
             for ids, part in _identified_slices(batches):
                 keys, bounds = keys_of(part)
                 found, values = frequent.value.look_up(keys)
                 if pass_no == 0:
                     yield _in_slot(_FOUND, ids, segment_sums(values, bounds), n_shards)
-                rare = np.flatnonzero(~found & (keys % n_passes == pass_no))
+                rare = np.flatnonzero(~found & in_pass(keys) if n_passes > 1 else ~found)
                 if known:
-                    rare = rare[known.value.contains(keys[rare])]
-                yield _in_slot(_OCCURRENCES, keys[rare], ids[owners(bounds)[rare]], n_shards)
+                    rare = rare.compress(known.value.contains(keys[rare]))
+                of_rare = np.repeat(ids, np.diff(np.searchsorted(rare, bounds)))
+                yield _in_slot(_OCCURRENCES, keys[rare], of_rare, n_shards)
 
-        due = weights.where(F.pmod("key", F.lit(n_passes)) == pass_no)
-        due = due.withColumn("shard", F.col("shard") * len(_SLOTS) + _WEIGHTS)
+        offered = bundled(packs.select(*_WEIGHT), due_weights, _PAIR)
         asked = bundled(texts, lambda batches: pooled(occurrences(batches), POOL_BYTES), _PAIR)
-        return _met_and_summed(bundled(due, row_records, _PAIR).union(asked), n_shards)
+        return _met_and_summed(offered.union(asked), n_shards)
 
     try:
         return reduce(DataFrame.union, [stage(joined(pass_no)) for pass_no in range(n_passes)])
@@ -85,13 +135,47 @@ def sum_weights(
             table.destroy()
 
 
-def _broadcast_filter(keys: DataFrame, n_shards: int) -> Broadcast[BloomFilter]:
-    def fill(shard: int, records: Records) -> dict:
-        return {"shard": [shard], "bits": [shard_bits(entries(records["key"]))]}
+def _totals(packs: DataFrame) -> tuple[int, int]:
+    """The number of keys, and the sum of their counts."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in pack_records(batches, {"count": np.int64}):
+            yield pa.record_batch({"n": [len(table["count"])], "total": [table["count"].sum()]})
+
+    partial = packs.select("count").mapInArrow(add_up, "n long, total long")
+    n_keys, total = partial.select(F.sum("n"), F.sum("total")).first()
+    return n_keys or 0, total or 0
+
+
+def _broadcast_frequent(weights: Weights, more_than: int) -> Broadcast[KeyTable]:
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in pack_records(batches, WEIGHTED_KEY):
+            due = np.flatnonzero(table["count"] > more_than)
+            yield to_packs({name: table[name][due] for name in _WEIGHT}, _WEIGHT)
+
+    found = weights.packs.mapInArrow(frequent, pack_schema(_WEIGHT)).toArrow().to_batches()
+    parts = [weights.common, *pack_records(filter(len, found), _WEIGHT)]
+    keys, values = (np.concatenate([part[name] for part in parts]) for name in _WEIGHT)
+    table = KeyTable.of(keys, (values / weights.step).astype(np.int64))
+    return weights.packs.sparkSession.sparkContext.broadcast(table)
+
+
+def _broadcast_filter(packs: DataFrame, n_keys: int, n_shards: int) -> Broadcast[KeyFilter]:
+    n_words, fields = n_keys * BITS_PER_ENTRY // (64 * n_shards) + 1, {"key": np.int64}
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for table in pack_records(batches, fields):
+            yield table | {"shard": shard_of(table["key"], n_shards)}
+
+    def fill(shard: int, table: Records) -> dict:
+        bits = KeyFilter.shard_words(table["key"], n_shards, n_words).tobytes()
+        return {"shard": [shard], "bits": [bits]}
 
-    rows, schema = keys.select("shard", "key"), "shard long, bits binary"
-    shards = stage(reduce_by_shard(rows, row_records, {"key": np.int64}, fill, schema))
-    return keys.sparkSession.sparkContext.broadcast(BloomFilter.gather(shards, n_shards))
+    shards = reduce_by_shard(packs.select("key"), dealt, fields, fill, "shard long, bits binary")
+    words = np.zeros((n_shards, n_words), np.int64)
+    for shard, bits in stage(shards).toLocalIterator(prefetchPartitions=True):
+        words[shard] = np.frombuffer(bits, np.int64)
+    return packs.sparkSession.sparkContext.broadcast(KeyFilter(words.ravel()))
 
 
 def _identified_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -124,18 +208,16 @@ def _met_and_summed(slots: DataFrame, n_shards: int) -> DataFrame:
 
 def _found_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     """From bundles in the order of their slots, records of a text's id and some of its weight."""
-    keys, weights = pd.Index([], np.int64), np.zeros(0, np.int64)
+    weights = KeyTable.of(np.zeros(0, np.int64), np.zeros(0, np.int64))
     for slot, runs in groupby(_slot_runs(batches), itemgetter(0)):
         if slot % len(_SLOTS) == _WEIGHTS:
             table = from_bundles(pa.concat_tables(bundles for _, bundles in runs), _PAIR)
-            table = merged(table, table["key"], "value")
-            keys, weights = pd.Index(table["key"]), table["value"]
+            weights = KeyTable.of(table["key"], table["value"])
             continue
         for records in (from_bundles(bundles, _PAIR) for _, bundles in runs):
             if slot % len(_SLOTS) == _OCCURRENCES:
-                places = keys.get_indexer(records["key"])
-                met = places >= 0
-                records = {"key": records["value"][met], "value": weights[places[met]]}
+                met, values = weights.look_up(records["key"])
+                records = {"key": records["value"][met], "value": values[met]}
             yield records
 
 

@@ -39,6 +39,9 @@ class Words:
 
     def is_any_of(self, values: bytes) -> np.ndarray:
         """Mark the bytes of ``data`` that are among the values."""
+        if values == WHITE_SPACE:
+            codes = np.frombuffer(self.data, np.uint8)
+            return (codes - 9 < 5) | (codes == 32)
         return np.frombuffer(self.data.translate(bytes(b in values for b in range(256))), bool)
 
     @cached_property
@@ -53,7 +56,7 @@ class Words:
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash stretches of ``data``: short ones together, eight bytes a step, long ones singly."""
         lengths = ends - starts
-        hashes = chain(lengths, self._eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = chain(lengths, self._eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip"))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONGEST_SHORT_SPAN, 8):
             left = lengths[longer] - done
