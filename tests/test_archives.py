@@ -18,6 +18,7 @@ from tests.builders import (
     stored,
     voucher,
 )
+from tests.event_log import labelled, task_metrics
 from tests.signatures import whole_files
 from voucherflow import FailedCheck, open_tables
 from voucherflow.operators import archives
@@ -124,3 +125,50 @@ def test_one_unpacking_serves_the_check_and_the_result(spark, source, output, mo
         packed = export_monthly_archives(spark, folder, output)
         assert rows_of(packed, "id", "xml_sha256") == [(1, hashlib.sha256(b"a").hexdigest())]
         assert len(unpackings) == n_runs
+
+
+def test_an_export_makes_few_passes_over_its_vouchers(spark, source, output):
+    ledger = [voucher(id) for id in range(2000)]
+    folder = source(vouchers=ledger, artifacts=[stored(row["ruta_xml"]) for row in ledger])
+    with labelled(spark, "export passes"):
+        packed = export_monthly_archives(spark, folder, output)
+    assert packed.where("xml_status = 'packed'").count() == len(ledger)
+    tasks = task_metrics(spark)["export passes"]
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 17 * len(ledger)
+
+
+def test_null_paths_and_repeated_vouchers_are_archived_or_reported(spark, source, output):
+    twice = [voucher(1, ruta_xml=SHARED, ruta_cdr=SHARED), voucher(2, fecha_emision=None)] * 2
+    odd = [voucher(3, ruta_xml=None, serie=None), voucher(4, ruta_xml=archives.REGISTER)]
+    folder = source(vouchers=[*twice, *odd, voucher(5, empresa_id=None)], artifacts=[stored(SHARED)])
+    packed = export_monthly_archives(spark, folder, output)
+    assert rows_of(packed, "id", "xml_status", "cdr_status") == [
+        (1, "packed", "packed"),
+        (1, "packed", "packed"),
+        (3, "none", "none"),
+        (4, "refused", "none"),
+    ]
+    [volume] = volumes(spark, output).values()
+    assert entries(volume).keys() == {SHARED, archives.REGISTER}
+    left_out = rows_of(open_tables(spark, output)["unarchived_vouchers"], "id", "reason")
+    assert left_out == [(2, "undated"), (2, "undated"), (5, "unknown_issuer")]
+    assert export_monthly_archives(spark, folder, output, later(1), OSE_RUC).isEmpty()
+
+
+def test_files_that_are_lacking_doubled_or_unnamed_are_mismatches(spark):
+    month, kinds = date(2024, 10, 1), archives.FILE_KINDS
+    file = {name: f"{DIRECT_RUC}/{name}.xml" for name in ("sound", "lacking", "doubled", "unnamed")}
+    facts = ", ".join(f"ruta_{k} string, {k}_status string, {k}_sha256 string" for k in kinds)
+    register = spark.createDataFrame(
+        [
+            (DIRECT_RUC, month, id, file[name], "packed", "a", None, "none", None)
+            for id, name in enumerate(["sound", "sound", "lacking", "doubled", "doubled"])
+        ],
+        f"ruc string, issue_month date, id long, {facts}",
+    )
+    extracted = spark.createDataFrame(
+        [(DIRECT_RUC, month, file[name], "a") for name in ("sound", "doubled", "doubled", "unnamed")],
+        "ruc string, issue_month date, path string, sha256 string",
+    )
+    found = rows_of(archives.mismatched_files(register, extracted), "path", "surplus")
+    assert found == [(file["doubled"], 1), (file["lacking"], -1), (file["unnamed"], 1)]

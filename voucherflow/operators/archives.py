@@ -44,6 +44,9 @@ _FILE_FIELDS = [
 _LINE_FIELDS = _VOUCHER_FIELDS | dict.fromkeys(_FILE_FIELDS, "string")
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# What an archive needs to know of a voucher.
+ARCHIVED_COLUMNS = (*ARCHIVE_KEY, *_VOUCHER_FIELDS, *[f"ruta_{kind}" for kind in FILE_KINDS])
+
 
 def with_issue_month(vouchers: DataFrame) -> DataFrame:
     return vouchers.withColumn("issue_month", F.trunc(F.to_date("fecha_emision"), "month"))
@@ -57,7 +60,8 @@ def named_paths(vouchers: DataFrame) -> DataFrame:
 
 def register_of(vouchers: DataFrame, files: DataFrame) -> DataFrame:
     """Each voucher's line of the register, with the status and digest of its two files."""
-    stored = stage(parts.digests(files).where("n_bytes > 0"))
+    # Both joins read the same shuffle of the digests, so each file is hashed once.
+    stored = parts.digests(files).where("n_bytes > 0")
     for kind in FILE_KINDS:
         path = f"ruta_{kind}"
         status = (
@@ -74,9 +78,9 @@ def register_of(vouchers: DataFrame, files: DataFrame) -> DataFrame:
     return vouchers.select(*ARCHIVE_KEY, *_LINE_FIELDS, "xml_n_bytes", "cdr_n_bytes")
 
 
-def listed_files(register: DataFrame, *facts: str) -> DataFrame:
-    """A row per voucher and file of a register, with path, status, sha256 and other ``facts``."""
-    facts = ("status", "sha256", *facts)
+def listed_files(register: DataFrame) -> DataFrame:
+    """A row per voucher and file of a register, with path, status and sha256."""
+    facts = ("status", "sha256")
     values = [name for k in FILE_KINDS for name in (f"ruta_{k}", *[f"{k}_{f}" for f in facts])]
     stacked = f"stack({len(FILE_KINDS)}, {', '.join(values)}) AS (path, {', '.join(facts)})"
     return register.selectExpr(*ARCHIVE_KEY, "id", stacked)
@@ -88,12 +92,11 @@ def pack_volumes(register: DataFrame, files: DataFrame) -> DataFrame:
     lines = register.select(
         *ARCHIVE_KEY, F.lit(REGISTER).alias("name"), "id", line.alias("content")
     )
-    packed = listed_files(register, "n_bytes").where(F.col("status") == PACKED)
-    packed = stage(packed.select(*ARCHIVE_KEY, "path", "n_bytes").distinct())
-    sizes = lines.selectExpr(*ARCHIVE_KEY, "name AS path", "octet_length(content) AS n_bytes")
-    n_volumes = F.ceil(F.sum(F.col("n_bytes") + F.length("path")) / VOLUME_BYTES).alias("n_volumes")
-    counts = stage(sizes.union(packed).groupBy(*ARCHIVE_KEY).agg(n_volumes))
+    sizes = stage(_member_sizes(register, line))
+    n_volumes = F.ceil(F.sum("n_bytes") / VOLUME_BYTES).alias("n_volumes")
+    counts = stage(sizes.groupBy(*ARCHIVE_KEY).agg(n_volumes))
 
+    packed = sizes.where(F.col("path") != REGISTER)
     entries = skew_join(packed, _entries(files), ["path"]).select(*ARCHIVE_KEY, "name", "content")
     placed = skew_join(lines.unionByName(entries, allowMissingColumns=True), counts, ARCHIVE_KEY)
     placed = placed.withColumn("volume_no", F.pmod(F.xxhash64("name", "id"), "n_volumes") + 1)
@@ -157,9 +160,10 @@ def read_volumes(volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mismatched_files(register: DataFrame, extracted: DataFrame) -> DataFrame:
     """The files that an archive lacks, holds twice or altered, or has no right to hold."""
     file = [*ARCHIVE_KEY, "path", "sha256"]
-    stated = listed_files(register).where(F.col("status") == PACKED).select(*file).distinct()
-    balance = stated.withColumn("n", F.lit(-1)).union(extracted.select(*file, F.lit(1)))
-    surplus = balance.groupBy(*file).agg(F.sum("n").alias("surplus"))
+    stated = listed_files(register).where(F.col("status") == PACKED).select(*file)
+    both = stated.withColumn("is_held", F.lit(False)).union(extracted.select(*file, F.lit(True)))
+    # However many vouchers name a file, the archive owes it once.
+    surplus = both.groupBy(*file).agg(F.expr("count_if(is_held) - int(any(NOT is_held)) AS surplus"))
     return surplus.where((F.col("surplus") != 0) | ~_is_allowed("path"))
 
 
@@ -177,6 +181,21 @@ def _is_allowed(path: str) -> Column:
     return paths.is_safe(path) & F.expr(f"startswith({path}, concat(ruc, '/'))")
 
 
+def _member_sizes(register: DataFrame, line: Column) -> DataFrame:
+    """The path and n_bytes of what each archive holds: its register, and each packed file once."""
+    files = ", ".join(f"ruta_{kind}, {kind}_n_bytes" for kind in FILE_KINDS)
+    stacked = f"stack({len(FILE_KINDS) + 1}, '{REGISTER}', line_bytes, {files}) AS (path, n_bytes)"
+    with_name = F.col("n_bytes") + F.length("path")
+    n_bytes = F.when(F.col("path") == REGISTER, F.sum(with_name)).otherwise(F.max(with_name))
+    return (
+        register.withColumn("line_bytes", F.octet_length(line).cast("long"))
+        .selectExpr(*ARCHIVE_KEY, stacked)
+        .where("n_bytes IS NOT NULL")
+        .groupBy(*ARCHIVE_KEY, "path")
+        .agg(n_bytes.alias("n_bytes"))
+    )
+
+
 def _entries(files: DataFrame) -> DataFrame:
     """(path, name, content) of the ZIP entries that hold files given in parts."""
     in_order = F.sort_array(F.collect_list(F.struct("part_no", "content")))["content"]

@@ -43,26 +43,27 @@ def build_archives(
     ledger = archives.with_issue_month(join_issuers(tables["vouchers"], tables["issuers"], "left"))
     reason = first_match({"unknown_issuer": "ruc IS NULL", "undated": "issue_month IS NULL"})
     chosen = ledger.where(is_chosen).withColumn("reason", reason)
-    vouchers, expected = tallied(chosen.where("reason IS NULL"))
-    vouchers = stage(vouchers)
+    chosen, expected = tallied(chosen.select(*archives.ARCHIVED_COLUMNS, "empresa_id", "reason"))
+    chosen = stage(chosen)
+    vouchers = chosen.where("reason IS NULL")
+    left_out, reported = tallied(chosen.where("reason IS NOT NULL"))
     files = stored_files(tables, archives.named_paths(vouchers))
     register = stage(archives.register_of(vouchers, files))
 
     def match_their_registers(written: Tables) -> None:
         stated, extracted = unpack(written.written(VOLUMES))
-        check_ledger(expected(), tally_of(stated))
+        check_ledger(expected(), tally_of(stated).plus(reported()))
         check_none("archive and register disagree", archives.mismatched_files(stated, extracted))
 
     is_unpacked = F.col("status").isin(archives.MISSING, archives.REFUSED)
     unpacked = archives.listed_files(register).where(is_unpacked).drop("sha256")
-    left_out = chosen.where("reason IS NOT NULL").select("id", "empresa_id", "reason")
     earlier = {}
     if VOLUMES in tables:
         earlier[VOLUMES] = stage(tables[VOLUMES].where(is_chosen).select(*ARCHIVE_KEY).distinct())
     return Changes(
         append={
             "unarchived_files": stamped(unpacked, settings),
-            "unarchived_vouchers": stamped(left_out, settings),
+            "unarchived_vouchers": stamped(left_out.select("id", "empresa_id", "reason"), settings),
         },
         upsert={VOLUMES: archives.pack_volumes(register, files)},
         remove=earlier,
