@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import amount, later, receipt, request, rows_of, void_request, voucher, write
 from tests.event_log import labelled, task_metrics
-from voucherflow import Changes, Warehouse, open_tables
+from voucherflow import Changes, FailedCheck, Warehouse, open_tables
 from voucherflow.plans.intake import intake_issue_requests
 from voucherflow.plans.nights import run_night
 from voucherflow.sources.arrivals import IdCollision
@@ -83,3 +84,53 @@ def test_a_night_does_not_move_the_amounts_of_settled_receipts(spark, source, ou
     tasks = task_metrics(spark)["quiet night"]
     n_moved = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert n_moved < 1.1 * len(settled)
+
+
+def test_a_night_writes_the_ledger_once_and_leaves_old_source_files_shut(spark, source, output):
+    settled, new_ids = [receipt(id, estado_id=3) for id in range(5000)], range(5000, 5010)
+    folder = source(vouchers=settled, amounts=map(amount, new_ids))
+    run_night(spark, folder, output)
+    source(vouchers=map(receipt, new_ids), voucher_updates=[write(1, 5000, estado_id=4)])
+    with labelled(spark, "night with arrivals"):
+        night = run_night(spark, folder, output, later(DAY))
+    taken = rows_of(night.where(night.taken_on == SECOND), "id", "estado_id")
+    assert taken == [(5000, 4), *[(id, 3) for id in new_ids[1:]]]
+    tasks = task_metrics(spark)["night with arrivals"]
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 1.1 * len(settled)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 6 * len(settled)
+
+
+def test_a_night_takes_in_odd_vouchers_and_those_that_other_jobs_added(spark, source, output):
+    folder = source(vouchers=[receipt(1)], amounts=map(amount, range(1, 5)))
+    run_night(spark, folder, output)
+    source(vouchers=[receipt(2)])
+    Warehouse(spark, folder, output).run("other", lambda tables: Changes())
+    undated = receipt(4, fecha_emision=None, ruta_xml=None)
+    source(vouchers=[receipt(1), receipt(3), receipt(3), undated, receipt(5, empresa_id=None)])
+    night = run_night(spark, folder, output, later(DAY))
+    taken = [(1, FIRST), *[(id, SECOND) for id in (2, 3, 4, 5)]]
+    assert rows_of(night.distinct(), "id", "taken_on") == taken
+    states = rows_of(open_tables(spark, output)["vouchers"], "id", "estado_id")
+    assert states == [(1, 3), (2, 3), (3, 3), (3, 3), (4, 1), (5, 1)]
+
+
+def test_held_arrivals_survive_a_stop_and_are_never_doubled(spark, source, output):
+    def accept_all(tables) -> Changes:
+        return Changes(upsert={"vouchers": tables["vouchers"].withColumn("estado_id", F.lit(3))})
+
+    def stop(tables):
+        raise InterruptedError
+
+    warehouse = Warehouse(spark, source(vouchers=[voucher(1)]), output)
+    warehouse.run("first", accept_all)
+    source(vouchers=[voucher(2)])
+    with pytest.raises(InterruptedError):
+        warehouse.run_steps("second", {"a": accept_all, "b": stop}, holds_arrivals=True)
+    source(vouchers=[voucher(2), voucher(3)])
+    steps = {"a": stop, "b": lambda tables: Changes()}
+    resumed = warehouse.run_steps("second", steps, holds_arrivals=True)
+    assert rows_of(resumed["vouchers"], "id", "estado_id") == [(1, 3), (2, 3), (3, 1)]
+
+    source(vouchers=[voucher(4), voucher(4)])
+    with pytest.raises(FailedCheck):
+        warehouse.run_steps("third", {"a": accept_all}, holds_arrivals=True)

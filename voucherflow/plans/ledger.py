@@ -38,17 +38,24 @@ def join_ledger(tables: Tables) -> Changes:
     return Changes(replace={"ledger": ledger, "orphan_vouchers": orphans.select(*VOUCHER_COLUMNS)})
 
 
-def merge_updates(tables: Tables, only_new: bool = False) -> Changes:
+def merge_updates(
+    tables: Tables, only_new: bool = False, arrived: DataFrame | None = None
+) -> Changes:
     """Apply the update feed, remembering which writes applied and which last set each column.
 
     With ``only_new``, the writes that never applied before are taken as a feed of their own. They
-    take effect even if an earlier run has applied a write with a higher seq.
+    take effect even if an earlier run has applied a write with a higher seq. ``arrived`` holds
+    vouchers that are not in the ledger yet, to which the writes apply too.
     """
     feed = tables["voucher_updates"]
     new = lacking_key(feed, tables.near("applied_writes", feed), ["seq"])
     feed = stage(new) if only_new else feed
     vouchers, marks = tables.near("vouchers", feed), tables.near("write_marks", feed)
-    merged = stage(updates.merge_writes(vouchers, feed, marks, override=only_new))
+    merged = updates.merge_writes(vouchers, feed, marks, override=only_new)
+    if arrived is not None:
+        # Merged apart, because a union before the join would take the ledger out of its buckets.
+        merged = merged.unionByName(updates.merge_writes(arrived, feed, marks, override=only_new))
+    merged = stage(merged)
     applied = having_key(feed if only_new else new, merged, updates.WRITE_KEY)
     return Changes(
         append={"applied_writes": applied.select("seq").distinct()},

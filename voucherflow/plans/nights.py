@@ -5,11 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherflow.operators.queues import SUMMARY_BUILD, queued_vouchers
 from voucherflow.plans.ledger import merge_updates
 from voucherflow.plans.summaries import summarize_receipts
 from voucherflow.settings import OCTOBER_CLOSE, Settings
+from voucherflow.sources.arrivals import mark_first_vouchers
+from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
-from voucherflow.sources.warehouse import Changes, Warehouse
+from voucherflow.sources.tally import Tally, tally_of
+from voucherflow.sources.warehouse import HELD_ARRIVALS, Changes, Warehouse, undrafted
 
 
 def run_night(
@@ -25,9 +29,10 @@ def run_night(
     """
     steps = {
         "take_in": partial(_take_in, settings=settings),
-        "build_summaries": partial(summarize_receipts, settings=settings),
+        "build_summaries": partial(_summarize, settings=settings),
     }
-    tables = Warehouse(spark, source, output).run_steps(settings.run_id("night"), steps)
+    warehouse = Warehouse(spark, source, output)
+    tables = warehouse.run_steps(settings.run_id("night"), steps, holds_arrivals=True)
     summarised = (
         tables["summary_lines"]
         .selectExpr("voucher_id AS id", "struct(run_date, summary_no) AS summary")
@@ -50,8 +55,25 @@ def run_night(
 
 
 def _take_in(tables: Tables, settings: Settings) -> Changes:
+    dated = _untaken_ids(tables).withColumn("taken_on", F.lit(settings.run_date))
+    merged = merge_updates(undrafted(tables), only_new=True, arrived=tables.get(HELD_ARRIVALS))
+    return mark_first_vouchers(tables) + merged + Changes(append={"taken_vouchers": dated})
+
+
+def _untaken_ids(tables: Tables) -> DataFrame:
+    """The vouchers that no night has taken in: its own arrivals, and any that other jobs added."""
     ids, taken = tables["vouchers"].select("id"), tables.get("taken_vouchers")
+    if taken is None:
+        return ids
+    stored = tables.layout("vouchers").tally
+    if stored and Tally(*stored) == tally_of(taken):
+        # The stored ledger holds just what earlier nights took in, so it needn't be read.
+        return tables[HELD_ARRIVALS].select("id") if HELD_ARRIVALS in tables else ids.limit(0)
     # No id is hot, and a plain join leaves the ledger in its buckets.
-    new = ids if taken is None else ids.join(taken, "id", "left_anti")
-    dated = new.withColumn("taken_on", F.lit(settings.run_date))
-    return merge_updates(tables, only_new=True) + Changes(append={"taken_vouchers": dated})
+    return ids.join(taken, "id", "left_anti")
+
+
+def _summarize(tables: Tables, settings: Settings) -> Changes:
+    """The receipts are needed twice, to find their amounts and to join them, so they are staged."""
+    pending = queued_vouchers(tables["vouchers"], tables["issuers"], [SUMMARY_BUILD], cutoff=None)
+    return summarize_receipts(tables, settings, among=stage(pending))
