@@ -9,8 +9,10 @@ from tests.builders import amount, later, receipt, request, rows_of, void_reques
 from tests.event_log import labelled, task_metrics
 from voucherflow import Changes, FailedCheck, Warehouse, open_tables
 from voucherflow.plans.intake import intake_issue_requests
+from voucherflow.plans.ledger import compact_warehouse
 from voucherflow.plans.nights import run_night
 from voucherflow.sources.arrivals import IdCollision
+from voucherflow.sources.tally import tally_of
 from voucherflow.streaming import arrivals
 
 DAY = 24 * 60
@@ -134,3 +136,27 @@ def test_held_arrivals_survive_a_stop_and_are_never_doubled(spark, source, outpu
     source(vouchers=[voucher(4), voucher(4)])
     with pytest.raises(FailedCheck):
         warehouse.run_steps("third", {"a": accept_all}, holds_arrivals=True)
+
+
+def test_a_night_does_not_read_the_ids_that_earlier_nights_took_in(spark, source, output):
+    settled = [receipt(id, estado_id=3) for id in range(5000)]
+    folder = source(vouchers=settled)
+    run_night(spark, folder, output)
+    with labelled(spark, "night without news"):
+        night = run_night(spark, folder, output, later(DAY))
+    assert rows_of(night.groupBy("taken_on").count(), "taken_on", "count") == [(FIRST, 5000)]
+    tasks = task_metrics(spark)["night without news"]
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 1.5 * len(settled)
+
+
+def test_the_tally_of_taken_ids_survives_odd_rows_and_compaction(spark, source, output):
+    odd = [voucher(1), voucher(1), receipt(2, empresa_id=None, fecha_emision=None, ruta_xml=None)]
+    folder = source(vouchers=odd)
+    run_night(spark, folder, output)
+    compact_warehouse(spark, output, min_folders=1)
+    source(vouchers=[voucher(3)])
+    night = run_night(spark, folder, output, later(DAY))
+    assert rows_of(night.distinct(), "id", "taken_on") == [(1, FIRST), (2, FIRST), (3, SECOND)]
+    tables = open_tables(spark, output)
+    assert rows_of(tables["taken_vouchers"], "id") == [(1,), (1,), (2,), (3,)]
+    assert tables.layout("taken_vouchers").tally == list(tally_of(tables["vouchers"]))

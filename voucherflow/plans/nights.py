run_successive_nights: stop recounting the vouchers of earlier nights

Symptom: Four nights over 75,000 vouchers read 3,066,944 rows.
Evidence: Every night after the first scanned all ids taken in so far, only to compare their count and checksum with the ledger's. That scan grows with the whole history.
Fix: Count the ids while they are written, and keep the total in the manifest as the ledger already does. A night compares the two totals. An older or compacted log is counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1434 s, shuffle 2.97 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 5.23 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 608 -> 608 MB; at 6 GB of input CPU 7820 -> 5723 s, shuffle 20.25 -> 15.39 GB, spill 56.45 -> 28.25 GB, read 40.32 -> 32.79 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 1862 -> 1862 MB; with hot keys, at 1 GB of input CPU 1759 -> 1474 s, shuffle 3.07 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 5.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -12,7 +12,7 @@ from voucherflow.settings import OCTOBER_CLOSE, Settings
 from voucherflow.sources.arrivals import mark_first_vouchers
 from voucherflow.sources.scratch import stage
 from voucherflow.sources.tables import Tables
-from voucherflow.sources.tally import Tally, tally_of
+from voucherflow.sources.tally import Tally
 from voucherflow.sources.warehouse import HELD_ARRIVALS, Changes, Warehouse, undrafted
 
 
@@ -62,15 +62,15 @@ def _take_in(tables: Tables, settings: Settings) -> Changes:
 
 def _untaken_ids(tables: Tables) -> DataFrame:
     """The vouchers that no night has taken in: its own arrivals, and any that other jobs added."""
-    ids, taken = tables["vouchers"].select("id"), tables.get("taken_vouchers")
-    if taken is None:
+    ids = tables["vouchers"].select("id")
+    if "taken_vouchers" not in tables:
         return ids
-    stored = tables.layout("vouchers").tally
-    if stored and Tally(*stored) == tally_of(taken):
-        # The stored ledger holds just what earlier nights took in, so it needn't be read.
+    stored, taken = tables.layout("vouchers").tally, tables.layout("taken_vouchers").tally
+    if stored and taken and Tally(*stored) == Tally(*taken):
+        # The stored ledger holds just what earlier nights took in, so neither needs to be read.
         return tables[HELD_ARRIVALS].select("id") if HELD_ARRIVALS in tables else ids.limit(0)
     # No id is hot, and a plain join leaves the ledger in its buckets.
-    return ids.join(taken, "id", "left_anti")
+    return ids.join(tables["taken_vouchers"], "id", "left_anti")
 
 
 def _summarize(tables: Tables, settings: Settings) -> Changes:

@@ -16,7 +16,7 @@ from voucherflow.sources import partitions
 from voucherflow.sources.files import Location, holds_documents, write_parquet
 from voucherflow.sources.parallel import side_by_side
 from voucherflow.sources.partitions import Layout
-from voucherflow.sources.schemas import BUCKET_ORDER, TABLE_KEYS, check_schema
+from voucherflow.sources.schemas import BUCKET_ORDER, TABLE_KEYS, TALLIED_LOGS, check_schema
 from voucherflow.sources.tables import SHARED_TABLES, Tables
 from voucherflow.sources.tally import FailedCheck, Tally, check_ledger, observed, tallied, tally_of
 
@@ -101,6 +101,8 @@ def _write_table(before: Tables, changes: Changes, name: str, path: str) -> Layo
     if name in before:
         for rows in changes.new_rows(name):
             check_schema(name, before.layout(name).columns, rows.schema)
+    if name in TALLIED_LOGS:
+        return _extend_tallied_log(before, name, changes.append[name], path)
     if name not in before or name in SHARED_TABLES and name not in before.layouts:
         return _write_anew(before, changes, name, _united(before, changes, name), path)
     if name not in TABLE_KEYS:
@@ -111,6 +113,17 @@ def _write_table(before: Tables, changes: Changes, name: str, path: str) -> Layo
     return _revise(before, changes, name, path)
 
 
+def _extend_tallied_log(before: Tables, name: str, rows: DataFrame, path: str) -> Layout:
+    """Append rows and add them to the log's tally. A log that has none yet is counted once."""
+    rows, added = tallied(rows)
+    write_parquet(rows, path)
+    if name not in before:
+        return Layout(rows.schema.jsonValue(), [path], tally=added())
+    old = before.layout(name)
+    total = Tally(*old.tally or tally_of(before[name])).plus(added())
+    return replace(old, folders=[*old.folders, path], tally=total)
+
+
 def _write_anew(before: Tables, changes: Changes, name: str, rows: DataFrame, path: str) -> Layout:
     schema = rows.schema.jsonValue()
     if name not in TABLE_KEYS:

@@ -42,7 +42,7 @@ _declaring = threading.Lock()
 class Layout:
     """Where a table's rows lie. With ``n_shards``, each folder is named after its partition.
 
-    ``tally`` is the ledger's number of vouchers and the checksum of their ids.
+    ``tally`` is the number of vouchers and the checksum of their ids, in the ledger or a log of it.
     """
 
     schema: dict

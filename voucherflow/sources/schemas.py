@@ -170,6 +170,9 @@ RISING_IDS = ("id", "comprobante_id", "request_id", "response_id", "seq")
 # state, so that a queue's scan skips the rest.
 BUCKET_ORDER = {"vouchers": ("estado_id", "id"), "amounts": ("comprobante_id",)}
 
+# Logs of voucher ids that are tallied while they grow, as the ledger is, to be compared with it.
+TALLIED_LOGS = ("taken_vouchers",)
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
