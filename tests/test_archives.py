@@ -172,3 +172,21 @@ def test_files_that_are_lacking_doubled_or_unnamed_are_mismatches(spark):
     )
     found = rows_of(archives.mismatched_files(register, extracted), "path", "surplus")
     assert found == [(file["doubled"], 1), (file["lacking"], -1), (file["unnamed"], 1)]
+
+
+def test_a_checked_export_gives_the_files_digests_without_another_shuffle(spark, source, output):
+    twice = [voucher(1, ruta_xml=SHARED, ruta_cdr=SHARED)] * 2
+    odd = [voucher(2, ruta_xml=None, ruta_cdr=EMPTY), voucher(3, empresa_id=OSE_ID, ruta_xml=SHARED)]
+    folder = source(vouchers=[*twice, *odd], artifacts=[stored(SHARED, b"a"), stored(EMPTY, b"")])
+    digest, columns = hashlib.sha256(b"a").hexdigest(), ("id", "xml_sha256", "cdr_sha256")
+    expected = [(1, digest, digest), (1, digest, digest), (2, None, None), (3, None, None)]
+    checked = export_monthly_archives(spark, folder, output)
+    with labelled(spark, "checked export"):
+        assert sorted(checked.select(*columns).collect()) == expected
+    tasks = task_metrics(spark)["checked export"]
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == len(expected)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) == 0
+
+    repeated = export_monthly_archives(spark, folder, output)
+    assert repeated.dtypes == checked.dtypes
+    assert rows_of(repeated, *checked.columns) == rows_of(checked, *checked.columns)

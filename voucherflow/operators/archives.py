@@ -167,11 +167,18 @@ def mismatched_files(register: DataFrame, extracted: DataFrame) -> DataFrame:
     return surplus.where((F.col("surplus") != 0) | ~_is_allowed("path"))
 
 
-def archived_vouchers(register: DataFrame, extracted: DataFrame) -> DataFrame:
-    """A register's vouchers, with the digests of the files that their own archive gave."""
-    for kind in FILE_KINDS:
-        found = extracted.toDF(*ARCHIVE_KEY, f"ruta_{kind}", f"{kind}_sha256")
-        register = skew_join(register.drop(f"{kind}_sha256"), found, found.columns[:-1], "left")
+def archived_vouchers(
+    register: DataFrame, extracted: DataFrame, is_checked: bool = False
+) -> DataFrame:
+    """A register's vouchers, with the digests of the files that their own archive gave.
+
+    ``is_checked`` says that these two have no ``mismatched_files``. The register's digests are then
+    exactly those of the extracted files, and are not looked up again.
+    """
+    if not is_checked:
+        for kind in FILE_KINDS:
+            found = extracted.toDF(*ARCHIVE_KEY, f"ruta_{kind}", f"{kind}_sha256")
+            register = skew_join(register.drop(f"{kind}_sha256"), found, found.columns[:-1], "left")
     facts = [name for name in _LINE_FIELDS if name != "id" and not name.startswith("ruta_")]
     return register.select("id", *ARCHIVE_KEY, *facts)
 

@@ -100,7 +100,9 @@ def export_monthly_archives(
     choice = hashlib.sha256(f"{ruc} {month}".encode()).hexdigest()[:12]
     job = partial(build_archives, settings=settings, ruc=ruc, month=month, unpack=unpack_once)
     published = Warehouse(spark, source, output).run(settings.run_id(f"archives_{choice}"), job)
-    return archives.archived_vouchers(*unpack_once(published.written(VOLUMES)))
+    # A run that was already published is not checked again, so nothing has unpacked it yet.
+    is_checked = bool(contents)
+    return archives.archived_vouchers(*unpack_once(published.written(VOLUMES)), is_checked)
 
 
 def deliver_monthly_archives(
